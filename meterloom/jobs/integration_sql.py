@@ -19,7 +19,8 @@ cells AS (
     FROM (SELECT body_lines[1] AS header, unnest(body_lines[2:]) AS line FROM response)
 ),
 balance AS (
-    SELECT left(label, length(label) - 5) AS metric, right(label, 4)::INT AS year, avg(cell::DOUBLE) AS gwh
+    SELECT left(label, length(label) - 5) AS metric, try_cast(right(label, 4) AS INT) AS year,
+           avg(try_cast(cell AS DOUBLE)) AS gwh
     FROM cells
     WHERE label NOT ILIKE '%unnamed%' AND regexp_matches(label, ' \d{4}$') AND regexp_full_match(cell, '-?\d+(\.\d+)?')
     GROUP BY ALL
