@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.operators.clipping import clip_repeatedly
 from meterloom.operators.interpolation import fill_hours, interpolate_marked
 from meterloom.operators.lineage import stage
-from meterloom.operators.spikes import clip_repeatedly, is_spike, with_bands
+from meterloom.operators.spikes import is_spike, with_bands
 from meterloom.plans import gaps, submission, validation
 from meterloom.rules import SHORT_GAP_HOURS, SPIKE_SIGMAS
 from meterloom.session import together

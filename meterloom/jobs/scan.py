@@ -52,12 +52,21 @@ def anomaly_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     summary, _ = together(
         spark,
         views.key_findings(report).first,
-        lambda: store.write(_NEGATIVE_POSITIONS, scan.negative_positions(result.series, report), "json"),
+        lambda: store.write(_NEGATIVE_POSITIONS, scan.negative_positions(result.negatives, report), "json"),
     )
     store.report("anomaly_scan", **summary.asDict())
     return report
 
 
+def single_format_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the anomaly report as it comes out if each file's first time format is the only one accepted.
+
+    Parsers that guess one format per file see the archive this way, so this explains their reports.
+    """
+    tables = read_tables(spark, data_dir, "file_lines", "landed_files")
+    return scan.scan_meter_files(*tables, first_form_only=True).report
+
+
 def incremental_anomaly_scan(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | str | None = None
 ) -> DataFrame:
@@ -141,5 +150,5 @@ def top_spike_node_series(spark: SparkSession, data_dir: str, out_dir: str | Non
 def node_drilldown(spark: SparkSession, data_dir: str, node: str = "G1V22N1") -> DataFrame:
     """Look up one node: its scan status and its whole series with spikes marked. Reads only its file."""
     is_its_file = F.col("file_name") == node + SUFFIX
-    tables = [table.where(is_its_file) for table in read_tables(spark, data_dir, "file_lines", "landed_files")]
-    return views.drill_down(scan.scan_meter_files(*tables))
+    lines, listed = (table.where(is_its_file) for table in read_tables(spark, data_dir, "file_lines", "landed_files"))
+    return views.drill_down(scan.scan_meter_files(lines, listed).report, lines)

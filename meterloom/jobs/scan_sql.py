@@ -2,9 +2,7 @@
 
 from meterloom.jobs.shared_sql import METER_LINES, half_even, hourly_grid, runs, scored
 
-REPORT = f"""
-{METER_LINES},
-series AS (SELECT file_node AS node, line_no, ts, kwh FROM reading_lines),
+_REPORT_ON_SERIES = f"""
 {scored("series")}, {hourly_grid("series")}, {runs("series", "line_no")},
 checked AS (
     SELECT node, count(*) AS records,
@@ -30,6 +28,10 @@ report AS MATERIALIZED (
 )
 """
 
+REPORT = f"""
+{METER_LINES}, series AS (SELECT file_node AS node, line_no, ts, kwh FROM reading_lines), {_REPORT_ON_SERIES}
+"""
+
 _FINDINGS = """
 finding_types (place, finding_type) AS (
     VALUES (1, 'missing_timestamps'), (2, 'negative_values'), (3, 'spikes'), (4, 'extended_zero_consumption')
@@ -41,8 +43,7 @@ findings AS (
 )
 """
 
-ANOMALY_SCAN = f"""
-WITH {REPORT},
+_WITH_ERRORS = """
 wide AS (SELECT file_node AS node, min(line_no) AS line_no FROM lines WHERE len(fields) > 3 GROUP BY file_node)
 SELECT report.* EXCLUDE (kinds),
        CASE WHEN status = 'ERROR'
@@ -50,6 +51,17 @@ SELECT report.* EXCLUDE (kinds),
 FROM report LEFT JOIN wide USING (node)
 """
 
+ANOMALY_SCAN = f"WITH {REPORT}, {_WITH_ERRORS}"
+
+SINGLE_FORMAT_SCAN = f"""
+WITH {METER_LINES},
+series AS (
+    SELECT file_node AS node, line_no, ts, kwh FROM reading_lines
+    QUALIFY length(time_text) = first_value(length(time_text)) OVER (PARTITION BY file_node ORDER BY line_no)
+),
+{_REPORT_ON_SERIES}, {_WITH_ERRORS}
+"""
+
 INCREMENTAL_ANOMALY_SCAN = f"""
 WITH {REPORT},
 scanned AS (SELECT landed_at::DATE AS day, status, kinds FROM report JOIN landed_files ON file_name = node || '.txt')

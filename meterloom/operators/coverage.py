@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions import hour_sets
 from meterloom.functions.clock import day_of, days_spanned, hours, midnight, past_the_hour, whole_hours_between
+from meterloom.functions.columns import ColumnOrName
 
 
 def hour_marks(series: DataFrame, *aggregates: Column, keys: Sequence[str] = ("node",)) -> DataFrame:
@@ -27,9 +28,9 @@ def hour_marks(series: DataFrame, *aggregates: Column, keys: Sequence[str] = ("n
     )
 
 
-def expected_hours() -> Column:
-    """The number of expected times from ``first_ts`` to ``last_ts``."""
-    return whole_hours_between("first_ts", "last_ts") + 1
+def expected_hours(first_ts: ColumnOrName = "first_ts", last_ts: ColumnOrName = "last_ts") -> Column:
+    """The number of expected times from a node's first time to its last."""
+    return whole_hours_between(first_ts, last_ts) + 1
 
 
 def marked_coverage(marks: DataFrame, *carried: Column, keys: Sequence[str] = ("node",)) -> DataFrame:

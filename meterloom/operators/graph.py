@@ -13,10 +13,10 @@ import math
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.numbers import or_zero
+from meterloom.functions.numbers import or_zero, total
 from meterloom.operators.joins import join_lookup
 from meterloom.operators.lineage import checkpoint, stage
 
@@ -25,11 +25,15 @@ LINKS_PER_BLOCK = 100_000
 
 def _in_blocks(links: DataFrame, links_per_block: int) -> DataFrame:
     links = stage(links.withColumn("region", F.xxhash64("region")))
-    blocks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / links_per_block))
-    pieces = links.groupBy("region").agg(F.ceil(F.count("*") / links_per_block).alias("pieces"))
-    sized = join_lookup(links, pieces.where(F.col("pieces") > 1), "region", "left", spread_by=F.struct("a", "b"))
-    piece = or_zero(F.pmod(F.xxhash64("a", "b"), "pieces"))
-    return sized.select(((F.pmod("region", F.lit(blocks)) + piece) % blocks).alias("block"), "a", "b")
+    regions = links.groupBy("region").count()
+    size, largest = regions.agg(total("count"), or_zero(F.max("count"))).first()
+    blocks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(size / links_per_block))
+    block = F.pmod("region", F.lit(blocks))
+    if largest <= links_per_block:
+        return links.select(block.alias("block"), "a", "b")
+    piece = F.pmod(F.xxhash64("a", "b"), F.ceil(F.col("count") / links_per_block))
+    sized = join_lookup(links, regions, "region", spread_by=F.struct("a", "b"))
+    return stage(sized.select(((block + piece) % blocks).alias("block"), "a", "b"))
 
 
 def _settle_blocks(links: DataFrame, offers: DataFrame, grow: bool) -> DataFrame:
@@ -71,22 +75,21 @@ def _spread(links: DataFrame, seeds: DataFrame | None, grow: bool, links_per_blo
     A seed starts with its own name. With ``grow``, each vertex puts its name in front as it passes a label on.
     """
     links = _in_blocks(links, links_per_block)
-    members = links.select("block", F.explode(F.array("a", "b")).alias("vertex")).distinct()
+    # A vertex has one row for each block that it is in.
+    candidate = F.when(F.isnotnull("label"), F.struct(F.size("label"), "label", "block"))
+    best = F.min(candidate).over(Window.partitionBy("vertex"))
+    ends = links.select("block", F.explode(F.array("a", "b")).alias("vertex"))
     if seeds is not None:
-        members = members.join(seeds, "vertex", "left_semi")
-    held = checkpoint(_settle_blocks(links, members.withColumn("label", F.array("vertex")), grow))
+        ends = join_lookup(ends, seeds, "vertex", "left_semi", spread_by="block")
+    labels = _settle_blocks(links, ends.withColumn("label", F.array("vertex")), grow)
     while True:
-        best = (
-            held.where(F.col("label").isNotNull())
-            .groupBy("vertex")
-            .agg(F.min(F.struct(F.size("label"), "label"))["label"].alias("label"))
-        )
-        offers = held.withColumnRenamed("label", "held_label").join(best, "vertex")
-        outdated = offers.where(~F.col("label").eqNullSafe(F.col("held_label"))).select("block").distinct().collect()
+        held = checkpoint(labels.withColumn("best", best))
+        outdated = held.where("label IS DISTINCT FROM best.label").select("block").distinct().collect()
         if not outdated:
-            return best
+            return held.where("block = best.block").select("vertex", "label")
         again = F.col("block").isin([block for (block,) in outdated])
-        held = checkpoint(held.where(~again).union(_settle_blocks(links.where(again), offers.where(again), grow)))
+        offers = held.where(again & F.isnotnull("best")).select("block", "vertex", "best.label")
+        labels = held.where(~again).drop("best").union(_settle_blocks(links.where(again), offers, grow))
 
 
 def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Attaching per-key figures to rows whose keys may be very unevenly used."""
+"""Bringing tables together when their keys may be very unevenly used."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,14 @@ from pyspark.sql import functions as F
 from meterloom.functions.columns import ColumnOrName
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with nulls for the columns that one lacks.
+
+    Aggregating them by a key does the work of several outer joins in one pre-aggregated shuffle.
+    """
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,20 +1,39 @@
 """Computing a result once, in a way that survives the loss of any executor."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.sources.folders import ScratchFolder, shared_folder
 
+_scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged within a block as soon as the block ends, for applications that never do."""
+    folder = ScratchFolder(shared_folder(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table in the shared folder and read them back.
 
     Later steps can prune its columns, and Spark plans joins from its real size. The table is
-    removed when the application ends.
+    removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    spark = rows.sparkSession
-    folder = ScratchFolder(shared_folder(spark))
+    spark, scope = rows.sparkSession, _scope.get()
+    folder = ScratchFolder(scope or shared_folder(spark))
     rows.write.parquet(folder.path)
-    folder.remove_on_exit()
+    if scope is None:
+        folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -1,4 +1,4 @@
-"""Mean and standard deviation over a trailing span of time, at constant cost per row.
+"""The sigma test against a trailing span of time, at constant cost per row.
 
 Spark's range frame would add up the whole span again for every row, and needs a node in one task.
 Here the span is cut into the rest of its oldest day, the whole days between, and the current day so
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.clock import day_of, hours
 from meterloom.functions.columns import computed_once
+from meterloom.functions.numbers import is_true
 
 
 def _moments(value: Column, window: WindowSpec | None = None) -> Column:
@@ -33,19 +34,35 @@ def _merged(a: Column, b: Column) -> Column:
     return F.when(b["mean"].isNull(), a).when(a["mean"].isNull(), b).otherwise(both)
 
 
-def _whole_days_before(values: DataFrame, days: int) -> DataFrame:
-    """Per node and day with values, the moments of so many days before it."""
-    daily = values.groupBy("node", day_of("ts").alias("day")).agg(_moments(F.col("kwh")).alias("moments"))
-    window = Window.partitionBy("node").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
-    earlier = daily.select("node", "day", F.collect_list("moments").over(window).alias("earlier"))
-    merged = F.aggregate(F.slice("earlier", 2, days), F.get("earlier", 0), _merged)
-    return earlier.select("node", "day", merged.alias("whole_days"))
+def _doubtful_days(values: DataFrame, days: int, sigmas: float) -> DataFrame:
+    """Each node's days on which a value could be an outlier, with the moments of the ``whole_days`` before.
+
+    The whole days are at least a known share of every history on that day. Whatever the rest holds, a
+    value within ``sqrt(sigmas**2 * share - 1)`` of their standard deviations from their mean is no outlier.
+    """
+    daily = values.groupBy("node", day_of("ts").alias("day")).agg(_moments(F.col("kwh")).alias("own"))
+    by_date = Window.partitionBy("node").orderBy(F.unix_date("day"))
+    share = F.col("whole_days.n") / F.col("most_values")
+    farthest = F.expr("greatest(own.high - whole_days.mean, whole_days.mean - own.low)")
+    is_calm = farthest * farthest < F.col("whole_days.variance") * (sigmas**2 * share - 1)
+    return (
+        daily.withColumns(
+            {
+                "earlier": F.collect_list("own").over(by_date.rangeBetween(1 - days, -1)),
+                "most_values": F.sum("own.n").over(by_date.rangeBetween(-days, 0)),
+            }
+        )
+        .withColumn("whole_days", computed_once(F.aggregate(F.slice("earlier", 2, days), F.get("earlier", 0), _merged)))
+        .where(~is_true(is_calm))
+        .select("node", "day", "whole_days")
+    )
 
 
-def with_trailing_stats(values: DataFrame, days: int) -> DataFrame:
-    """Add ``history_count``, ``rolling_mean`` and ``rolling_std`` (null without spread) to each value.
+def rolling_outliers(values: DataFrame, days: int, sigmas: float) -> DataFrame:
+    """The values more than so many standard deviations from the mean of their own history.
 
-    A value's history runs from ``days`` days before it, inclusive, up to but excluding itself.
+    A value's history runs from ``days`` days before it, inclusive, up to but excluding itself; it is
+    described by ``history_count``, ``rolling_mean`` and ``rolling_std``. One without spread has no outlier.
     ``values`` is a series with one non-null value per node and time.
     """
     if days < 2:
@@ -54,8 +71,8 @@ def with_trailing_stats(values: DataFrame, days: int) -> DataFrame:
     moment = F.when(F.col("expiring"), F.col("ts") + hours(24 * days)).otherwise(F.col("ts"))
     rows = (
         values.withColumn("expiring", F.explode(F.lit([False, True])))
-        .withColumn("moment", moment)
-        .withColumn("day", day_of("moment"))
+        .withColumns({"moment": moment, "day": day_of(moment)})
+        .join(_doubtful_days(values, days, sigmas), ["day", "node"])
     )
     day = Window.partitionBy("day", "node")
     before = day.orderBy("moment").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,17 +83,16 @@ def with_trailing_stats(values: DataFrame, days: int) -> DataFrame:
             "oldest_day": _moments(F.when(F.col("expiring"), F.col("kwh")), onwards),
         }
     )
-    history = F.col("history")
-    sample_std = F.sqrt(F.try_divide(history["variance"] * history["n"], history["n"] - 1))
     return (
-        parts.where(~F.col("expiring"))
-        .join(_whole_days_before(values, days - 1), ["day", "node"], "left")
+        parts.where("NOT expiring")
         .withColumn("edges", _merged(F.col("today"), F.col("oldest_day")))
         .withColumn("history", computed_once(_merged(F.col("edges"), F.col("whole_days"))))
-        .select(
+        .where("history.low < history.high")
+        .selectExpr(
             *values.columns,
-            history["n"].alias("history_count"),
-            history["mean"].alias("rolling_mean"),
-            F.when(history["low"] < history["high"], sample_std).alias("rolling_std"),
+            "history.n AS history_count",
+            "history.mean AS rolling_mean",
+            "sqrt(try_divide(history.variance * history.n, history.n - 1)) AS rolling_std",
         )
+        .where(F.abs(F.col("kwh") - F.col("rolling_mean")) > sigmas * F.col("rolling_std"))
     )

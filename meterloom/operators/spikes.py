@@ -1,13 +1,10 @@
 """The sigma test: values far from the mean of their node."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.numbers import is_true, total
+from meterloom.functions.numbers import is_true
 from meterloom.operators.joins import join_lookup
-from meterloom.operators.lineage import stage
 from meterloom.rules import SPIKE_SIGMAS
 
 
@@ -30,6 +27,25 @@ def with_bands(series: DataFrame) -> DataFrame:
     return join_lookup(series, node_bands(series), "node")
 
 
+def day_moments() -> list[Column]:
+    """Aggregates for a node's day from which ``with_pooled_bands`` works out the band of the whole node."""
+    moments = {"values": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    return [aggregate("kwh").alias(name) for name, aggregate in moments.items()]
+
+
+def with_pooled_bands(days: DataFrame) -> DataFrame:
+    """Give each row of ``day_moments`` its ``node_mean`` and ``node_std``, without another pass over the values."""
+    node = Window.partitionBy("node")
+    values = F.sum("values").over(node)
+    squares = F.sum(F.expr("values * (variance + pow(mean - node_mean, 2))")).over(node)
+    has_spread = F.min("low").over(node) < F.max("high").over(node)
+    return (
+        days.withColumn("node_mean", F.try_divide(F.sum(F.expr("values * mean")).over(node), values))
+        .withColumn("node_std", F.when(has_spread, F.sqrt(F.try_divide(squares, values - 1))))
+        .drop("values", "mean", "variance")
+    )
+
+
 def z_score() -> Column:
     """How many standard deviations ``kwh`` lies above its node's mean; null without spread."""
     return F.try_divide(F.col("kwh") - F.col("node_mean"), "node_std")
@@ -43,51 +59,3 @@ def is_spike(sigmas: float = SPIKE_SIGMAS, kwh: str = "kwh") -> Column:
 def without_spikes(series: DataFrame, sigmas: float = SPIKE_SIGMAS) -> DataFrame:
     """The series less its spikes."""
     return with_bands(series).where(~is_spike(sigmas)).drop("node_mean", "node_std")
-
-
-def _levels(values: DataFrame, passes: int) -> DataFrame:
-    levels = values.groupBy("node").agg(
-        F.count("*").alias("kept"), F.min("kwh").alias("low"), F.max("kwh").alias("high"), *band_aggregates()
-    )
-    return stage(levels.withColumn("passes", F.lit(passes)))
-
-
-def clip_repeatedly(values: DataFrame, max_passes: int = 10, sigmas: float = SPIKE_SIGMAS) -> DataFrame:
-    """Drop each node's spikes, then test what is left again, until nothing drops or the passes run out.
-
-    What a node keeps is always one interval of values, so its whole state is a row of statistics.
-    A node takes part in a pass only if one of its extremes will drop, and the values are rewritten
-    whenever those nodes hold less than half of them.
-    """
-    values = stage(values.select("node", "kwh"))
-    history = [_levels(values, 0)]
-    stored_values = values.count()
-    for passes in range(1, max_passes + 1):
-        unsettled = history[-1].where(is_spike(sigmas, "low") | is_spike(sigmas, "high"))
-        (unsettled_values,) = unsettled.agg(total("kept")).first()
-        if not unsettled_values:
-            break
-        kept = (
-            join_lookup(values, unsettled, "node", spread_by="kwh")
-            .where(F.col("kwh").between(F.col("low"), F.col("high")) & ~is_spike(sigmas))
-            .select("node", "kwh")
-        )
-        if unsettled_values < stored_values / 2:
-            values = kept = stage(kept)
-            stored_values = unsettled_values
-        history.append(_levels(kept, passes))
-
-    kept_after_first = F.min(F.when(F.col("passes") <= 1, F.col("kept")))
-    last_std = F.coalesce(F.max_by("node_std", "passes"), F.lit(0.0))
-    return (
-        reduce(DataFrame.union, history)
-        .groupBy("node")
-        .agg(
-            F.max("passes").alias("rounds"),
-            (F.max("kept") - kept_after_first).alias("first_round_dropped"),
-            (F.max("kept") - F.min("kept")).alias("dropped"),
-            F.min("kept").alias("kept"),
-            F.max_by("node_mean", "passes").alias("clean_mean"),
-            F.when(F.min("kept") > 1, last_std).alias("clean_std"),
-        )
-    )

@@ -1,90 +1,116 @@
 """Long stretches of consecutive zero readings, found without sorting a whole node.
 
-The series is a sequence of *segments*: stretches of zeros, and breaks. Within one block of time it
-shrinks to the zeros at each edge, one break between them, and the long runs that are complete inside.
-Doing that for ever larger blocks joins runs of any length while every window stays small.
+A series is a sequence of *pieces*, each a number of zeros that may have a break in front. A piece
+without a break continues the one before it. Within a block of time, only the first and the last
+piece can still grow; the others are complete, and dropped unless they are long. Doing that for ever
+larger blocks joins runs of any length while every window stays small.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import day_of, midnight
-from meterloom.functions.numbers import is_true
 from meterloom.operators.lineage import stage
 from meterloom.rules import MAX_NORMAL_ZEROS
 
-# Rows that share a time, as from a meter with a stuck clock, are first taken 2**16 ids at a time.
+# A node's day with more rows than this is not sorted in one task.
+CROWDED_DAY_ROWS = 100_000
+
+# On such a day, rows that share a time, as from a meter with a stuck clock, are taken 2**16 ids at a time.
 _ID_BLOCK_BITS = 16
 
 
 def is_zero() -> Column:
     """Whether a row reports zero energy; false without a value."""
-    return is_true(F.col("kwh") == 0)
+    return F.col("kwh").eqNullSafe(0)
 
 
-def _condense(segments: DataFrame, block: list[Column], max_normal: int) -> DataFrame:
+def _join_pieces(pieces: DataFrame, block: list[str], max_normal: int) -> DataFrame:
     # Complete runs need no neighbours. Each passes through as a partition of its own.
-    keys = {f"block_{index}": key for index, key in enumerate([*block, F.when(F.col("complete"), F.col("start"))])}
-    window = Window.partitionBy("node", *keys).orderBy("start")
-    breaks = F.count_if(~F.col("zero"))
-    counted = segments.withColumns(keys).withColumns(
+    keys = [*block, "complete_at"]
+    in_order = Window.partitionBy(*keys).orderBy("place")
+    breaks = F.count_if("broken")
+    numbered = pieces.withColumns(
         {
-            "breaks_so_far": breaks.over(window.rowsBetween(Window.unboundedPreceding, 0)),
-            "breaks": breaks.over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "piece": breaks.over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+            "last_piece": breaks.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
         }
     )
-    enclosed = F.col("zero") & F.col("breaks_so_far").between(1, F.col("breaks") - 1)
     return (
-        counted.where(F.col("zero") | (F.col("breaks_so_far") == 1))
-        .groupBy("node", *keys, "zero", "complete", "breaks_so_far", "breaks")
-        .agg(F.min("start").alias("start"), F.max("last_ts").alias("last_ts"), F.sum("run_rows").alias("run_rows"))
-        .withColumn("complete", F.col("complete") | enclosed)
-        .withColumn("ongoing", ~F.col("complete") & (F.col("breaks_so_far") == F.col("breaks")))
-        .where(~F.col("complete") | (F.col("run_rows") > max_normal))
-        .select("node", "start", "zero", "complete", "last_ts", "run_rows", "ongoing")
+        numbered.where("run_rows > 0 OR piece = last_piece")
+        .groupBy(*keys, "piece", "last_piece")
+        .agg(
+            F.min("place").alias("place"),
+            F.min("first_zero").alias("first_zero"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("run_rows").alias("run_rows"),
+        )
+        .withColumns(
+            {
+                "broken": F.expr("piece > 0"),
+                "complete_at": F.expr("if(piece > 0 AND piece < last_piece, first_zero, complete_at)"),
+                "ongoing": F.expr("piece = last_piece AND complete_at IS NULL"),
+            }
+        )
+        .where(F.isnull("complete_at") | (F.col("run_rows") > max_normal))
     )
 
 
-def split_by_zero_days(series: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of the days on which their node has a zero, and the ``node`` and ``day`` of all other days."""
-    series = series.withColumn("day", day_of("ts"))
-    days = stage(series.groupBy("node", "day").agg(F.bool_or(is_zero()).alias("has_zero")))
-    rows = series.join(days.where("has_zero"), ["node", "day"], "left_semi")
-    return rows, days.where(~F.col("has_zero")).drop("has_zero")
+def runs_across_days(
+    rows: DataFrame, zero_free_days: DataFrame, order: str, max_normal: int, crowded: bool = False
+) -> DataFrame:
+    """``long_zero_runs`` for a series given in two parts: the rows of days with a zero, and the other days.
 
-
-def runs_across_days(rows: DataFrame, zero_free_days: DataFrame, order: str, max_normal: int) -> DataFrame:
-    """``long_zero_runs`` for a series given in two parts: the rows of days with a zero, and the other days."""
-    segments = (
-        rows.groupBy("node", "ts", order, is_zero().alias("zero"))
-        .agg(F.count("*").alias("run_rows"))
-        .withColumns(
-            {"start": F.struct("ts", F.col(order).alias("id")), "complete": F.lit(False), "last_ts": F.col("ts")}
-        )
+    Both have a ``day``. With ``crowded``, copies and rows that share a time are condensed before a day is sorted.
+    """
+    rows = rows.select("node", "day", "ts", F.col(order).alias("id"), (~is_zero()).alias("broken"))
+    counted = rows.groupBy(*rows.columns).count() if crowded else rows.withColumn("count", F.lit(1))
+    pieces = counted.selectExpr(
+        "*",
+        "struct(ts, id) AS place",
+        "if(broken, NULL, struct(ts, id)) AS first_zero",
+        "if(broken, NULL, ts) AS last_ts",
+        "if(broken, 0, count) AS run_rows",
+        "cast(NULL AS struct<ts: timestamp_ntz, id: bigint>) AS complete_at",
+        f"shiftright(id, {_ID_BLOCK_BITS}) AS id_block",
     )
-    segments = _condense(segments, [F.col("start.ts"), F.shiftright("start.id", _ID_BLOCK_BITS)], max_normal)
-    segments = _condense(segments, [day_of("start.ts")], max_normal)
+    if crowded:
+        pieces = _join_pieces(pieces, ["node", "day", "ts", "id_block"], max_normal)
+    pieces = _join_pieces(pieces, ["node", "day"], max_normal)
     day_breaks = zero_free_days.select(
-        "node",
-        F.struct(midnight("day").alias("ts"), F.lit(0).cast("long").alias("id")).alias("start"),
-        F.lit(False).alias("zero"),
-        F.lit(False).alias("complete"),
+        "node", F.struct(midnight("day").alias("ts")).alias("place"), F.lit(True).alias("broken")
     )
-    segments = _condense(segments.unionByName(day_breaks, allowMissingColumns=True), [], max_normal)
-    return segments.where(F.col("zero") & (F.col("run_rows") > max_normal)).select(
-        "node",
-        F.col("start.id").alias(f"first_{order}"),
-        F.col("start.ts").alias("first_ts"),
-        "last_ts",
-        "run_rows",
-        "ongoing",
+    return (
+        _join_pieces(pieces.unionByName(day_breaks, allowMissingColumns=True), ["node"], max_normal)
+        .where(F.col("run_rows") > max_normal)
+        .selectExpr(
+            "node", f"first_zero.id AS first_{order}", "first_zero.ts AS first_ts", "last_ts", "run_rows", "ongoing"
+        )
     )
 
 
+def zero_day_aggregates() -> list[Column]:
+    """Aggregates for a node's day: its number of ``rows``, and whether it ``has_zero``."""
+    return [F.count("*").alias("rows"), F.bool_or(is_zero()).alias("has_zero")]
+
+
+def has_crowded_day(days: DataFrame) -> bool:
+    """Whether any day with a zero has too many rows to be sorted in one task."""
+    return not days.where(F.col("has_zero") & (F.col("rows") > CROWDED_DAY_ROWS)).isEmpty()
+
+
+def find_zero_days(series: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the days on which their node has a zero, and the ``zero_day_aggregates`` of all days."""
+    series = series.withColumn("day", day_of("ts"))
+    days = stage(series.groupBy("node", "day").agg(*zero_day_aggregates()))
+    return series.join(days.where("has_zero"), ["node", "day"], "left_semi"), days
+
+
 def long_zero_runs(series: DataFrame, order: str = "reading_id", max_normal: int = MAX_NORMAL_ZEROS) -> DataFrame:
     """One row per maximal run of more than ``max_normal`` zero rows, ordered by time and then ``order``.
 
     Repeated rows count. Any other value, or none, ends a run; a gap in time does not. A run is
     ``ongoing`` if no row of its node follows. Only the rows of days with a zero are ever sorted.
     """
-    return runs_across_days(*split_by_zero_days(series), order, max_normal)
+    rows, days = find_zero_days(series)
+    return runs_across_days(rows, days.where("NOT has_zero"), order, max_normal, has_crowded_day(days))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import finite, total
 from meterloom.operators.joins import join_lookup
-from meterloom.operators.lineage import checkpoint
+from meterloom.operators.lineage import checkpoint, stage
 from meterloom.operators.ordering import first_per_group
-from meterloom.operators.rolling import with_trailing_stats
+from meterloom.operators.rolling import rolling_outliers
 from meterloom.operators.spikes import is_spike, with_bands, z_score
 from meterloom.operators.time_joins import join_overlapping
 from meterloom.operators.zero_runs import long_zero_runs
@@ -72,8 +72,7 @@ def first_upward_spikes(readings: DataFrame, count: int = 10, sigmas: float = SP
 def rolling_spikes(readings: DataFrame, days: int = 7, sigmas: float = SPIKE_SIGMAS) -> DataFrame:
     """The current values that lie far from the mean of their node's preceding days."""
     values = current_values(readings).select("node", "ts", "reading_id", "kwh")
-    is_far = F.abs(F.col("kwh") - F.col("rolling_mean")) > sigmas * F.col("rolling_std")
-    return with_trailing_stats(values, days).where((F.col("history_count") >= MIN_HISTORY_VALUES) & is_far)
+    return rolling_outliers(values, days, sigmas).where(F.col("history_count") >= MIN_HISTORY_VALUES)
 
 
 def spike_rates_by_firmware(readings: DataFrame, node_registry: DataFrame) -> DataFrame:
@@ -100,7 +99,14 @@ def spike_rates_by_firmware(readings: DataFrame, node_registry: DataFrame) -> Da
 
 def repeated_times(readings: DataFrame) -> DataFrame:
     """Each node and time with several rows: 'redelivered', 'resent' under a new id, or a 'conflict'."""
-    per_message = placed_rows(readings).groupBy("node", "ts", "kwh", "reading_id").agg(F.count("*").alias("rows"))
+    rows = placed_rows(readings)
+    # Few times are repeated, so they are found first, and only their rows are told apart by id and value.
+    repeated = stage(rows.groupBy("node", "ts").count().where("count > 1").drop("count"))
+    per_message = (
+        join_lookup(rows, repeated, ["node", "ts"], "left_semi", spread_by="reading_id", salt_bits=3)
+        .groupBy("node", "ts", "kwh", "reading_id")
+        .agg(F.count("*").alias("rows"))
+    )
     per_value = per_message.groupBy("node", "ts", "kwh").agg(F.sum("rows").alias("rows"), F.count("*").alias("ids"))
     kind = F.when(F.col("distinct_values") > 1, "conflict").when(F.col("messages") > 1, "resent")
     return (

@@ -1,17 +1,21 @@
-"""The four checks that decide whether a node can be trusted: gaps, negatives, spikes and zero runs."""
+"""The four checks that decide whether a node can be trusted: gaps, negatives, spikes and zero runs.
+
+They share two passes over the series. The first condenses it to one row per node and day, which
+settles most days. The second picks out the few rows of the other days that need a closer look.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import day_of, past_the_hour
-from meterloom.functions.numbers import total
-from meterloom.operators.coverage import expected_hours, hour_marks
-from meterloom.operators.joins import join_lookup
-from meterloom.operators.lineage import stage
-from meterloom.operators.spikes import band_aggregates, is_spike
-from meterloom.operators.zero_runs import is_zero, runs_across_days
+from meterloom.functions.hour_sets import collect_hours
+from meterloom.operators.coverage import expected_hours
+from meterloom.operators.joins import stacked
+from meterloom.operators.lineage import checkpoint, stage
+from meterloom.operators.spikes import day_moments, is_spike, with_pooled_bands
+from meterloom.operators.zero_runs import has_crowded_day, runs_across_days, zero_day_aggregates
 from meterloom.rules import MAX_NORMAL_ZEROS, SPIKE_SIGMAS
 
 # Name of a finding -> the column that counts it, in the order in which reports list them.
@@ -25,71 +29,69 @@ FINDING_COUNTS = {
 
 @dataclass(frozen=True)
 class Checks:
-    """The counts and status of each node, and the rows that are spikes."""
+    """The counts and status of each node, and the rows that are spikes or negative."""
 
     nodes: DataFrame
     spikes: DataFrame
+    negatives: DataFrame
 
 
 def finding_count() -> Column:
     """How many of the four findings a node has."""
-    return sum(F.when(F.col(count) > 0, 1).otherwise(0) for count in FINDING_COUNTS.values())
+    return F.expr(" + ".join(f"if({count} > 0, 1, 0)" for count in FINDING_COUNTS.values()))
+
 
+def _digest_days(rows: DataFrame, sigmas: float) -> DataFrame:
+    """Per node and day: what its rows hold, and the node's own band and phase.
 
-def _digest_days(series: DataFrame, sigmas: float) -> DataFrame:
-    """Per node and day: its filled hours, whether it has a zero or a spike, and the node's own figures."""
-    nodes = series.groupBy("node").agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("kwh") < 0).alias("negatives"),
+    A day is ``uneven`` if its rows differ in phase. On any other, all its hours are filled or none is.
+    """
+    days = rows.groupBy("node", "day").agg(
+        *zero_day_aggregates(),
+        *day_moments(),
+        F.expr("count_if(kwh < 0) AS negatives"),
+        F.expr("min(phase) < max(phase) AS uneven"),
+        F.bit_count(collect_hours("ts")).alias("hours"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        *band_aggregates(),
     )
-    marks = hour_marks(
-        series, F.bool_or(is_zero()).alias("has_zero"), F.min("kwh").alias("low"), F.max("kwh").alias("high")
-    )
-    return (
-        join_lookup(marks.drop("first_ts", "last_ts"), nodes, "node", spread_by=F.struct("day", "phase"))
-        .groupBy("node", "day")
-        .agg(
-            total(F.bit_count("marks"), F.col("phase") == past_the_hour("first_ts")).alias("filled_hours"),
-            F.bool_or("has_zero").alias("has_zero"),
-            F.bool_or(is_spike(sigmas, "low") | is_spike(sigmas, "high")).alias("has_spike"),
-            *(F.max(name).alias(name) for name in nodes.columns[1:]),
-        )
+    node_phase = past_the_hour(F.min("first_ts").over(Window.partitionBy("node")))
+    is_in_phase = ~F.col("uneven") & (past_the_hour("first_ts") == F.col("node_phase"))
+    return with_pooled_bands(days.withColumn("node_phase", node_phase)).withColumns(
+        {"hours": F.when(is_in_phase, F.col("hours")), "has_spike": is_spike(sigmas, "low") | is_spike(sigmas, "high")}
     )
 
 
 def run_checks(
     series: DataFrame, order: str, sigmas: float = SPIKE_SIGMAS, max_normal_zeros: int = MAX_NORMAL_ZEROS
 ) -> Checks:
-    """Check every node of a series. Every row counts, and ``order`` ranks the rows that share a time.
-
-    The series is first condensed to days without shuffling its rows. Only the days with a zero or a
-    spike are then looked at row by row.
-    """
-    days = stage(_digest_days(series, sigmas))
-    suspect_days = days.where(F.col("has_zero") | F.col("has_spike"))
-    suspects = stage(
-        series.withColumn("day", day_of("ts"))
-        .join(suspect_days, ["node", "day"])
-        .select("node", "ts", order, "kwh", "has_zero", is_spike(sigmas).alias("is_spike"))
-        .where(F.col("has_zero") | F.col("is_spike"))
+    """Check every node of a series. Every row counts, and ``order`` ranks the rows that share a time."""
+    columns = ["node", order, "ts", "kwh"]
+    rows = series.select(*columns, day_of("ts").alias("day"), past_the_hour("ts").alias("phase"))
+    days = stage(_digest_days(rows, sigmas))
+    suspects = checkpoint(
+        rows.join(days.where("has_zero OR has_spike OR uneven OR negatives > 0"), ["node", "day"])
+        .withColumns({"is_spike": is_spike(sigmas), "fills": F.expr("uneven AND phase = node_phase")})
+        .where("has_zero OR is_spike OR fills OR kwh < 0")
+        .select(*columns, "day", "has_zero", "is_spike", "fills")
     )
-    spikes = suspects.where("is_spike").select("node", "ts", order, "kwh")
-    runs = runs_across_days(suspects.where("has_zero"), days.where(~F.col("has_zero")), order, max_normal_zeros)
 
+    spikes = suspects.where("is_spike").select(*columns)
+    filled = suspects.where("fills").groupBy("node", "day").agg(F.bit_count(collect_hours("ts")).alias("hours"))
+    runs = runs_across_days(
+        suspects.where("has_zero"), days.where("NOT has_zero"), order, max_normal_zeros, has_crowded_day(days)
+    )
     nodes = (
-        days.unionByName(spikes.select("node", F.col("kwh").alias("spike_kwh")), allowMissingColumns=True)
-        .unionByName(runs.select("node", "run_rows"), allowMissingColumns=True)
+        stacked(days, filled, spikes.select("node", "kwh"), runs.select("node", "run_rows"))
         .groupBy("node")
         .agg(
-            F.max("records").alias("records"),
-            (F.max(expected_hours()) - F.sum("filled_hours")).alias("missing_hours"),
-            F.max("negatives").alias("negatives"),
-            F.count("spike_kwh").alias("spikes"),
-            F.max("spike_kwh").alias("max_spike_kwh"),
+            F.sum("rows").alias("records"),
+            (expected_hours(F.min("first_ts"), F.max("last_ts")) - F.sum("hours")).alias("missing_hours"),
+            F.sum("negatives").alias("negatives"),
+            F.count("kwh").alias("spikes"),
+            F.max("kwh").alias("max_spike_kwh"),
             F.count("run_rows").alias("zero_runs"),
         )
+        .withColumn("status", F.when(finding_count() > 0, "ANOMALY").otherwise("OK"))
     )
-    return Checks(nodes.withColumn("status", F.when(finding_count() > 0, "ANOMALY").otherwise("OK")), spikes)
+    return Checks(nodes, spikes, suspects.where("kwh < 0").select(*columns))

@@ -9,9 +9,9 @@ from meterloom.operators.lineage import stage
 from meterloom.operators.ordering import with_position
 from meterloom.operators.spikes import is_spike, node_bands, with_bands
 from meterloom.plans.checks import FINDING_COUNTS, finding_count
-from meterloom.plans.scan import Scan
+from meterloom.plans.scan import file_series
 from meterloom.rules import SPIKE_SIGMAS
-from meterloom.sources.meter_files import SUFFIX, reading_lines
+from meterloom.sources.meter_files import SUFFIX
 
 # A count above the first figure is orange, and above the second red.
 MISSING_HOURS_LEVELS = (20, 100)
@@ -127,9 +127,7 @@ def worst_spike_series(report: DataFrame, file_lines: DataFrame, nodes: int = 3)
     file_name = F.concat("node", F.lit(SUFFIX))
     worst = report.where(F.col("max_spike_kwh").isNotNull()).orderBy(F.desc("max_spike_kwh"), file_name).limit(nodes)
     names = [name for (name,) in worst.select(file_name).collect()]
-    lines = reading_lines(file_lines.where(F.col("file_name").isin(names)))
-    series = lines.select(F.col("file_node").alias("node"), "line_no", "ts", "kwh")
-    return with_bands(series).select(
+    return with_bands(file_series(file_lines.where(F.col("file_name").isin(names)))).select(
         "node",
         "line_no",
         F.array_position(F.lit(names).cast("array<string>"), file_name).cast("int").alias("node_rank"),
@@ -140,10 +138,11 @@ def worst_spike_series(report: DataFrame, file_lines: DataFrame, nodes: int = 3)
     )
 
 
-def drill_down(scan: Scan) -> DataFrame:
+def drill_down(report: DataFrame, file_lines: DataFrame) -> DataFrame:
     """The reading lines of a scanned file in time order, with its spikes marked and its status."""
-    node = stage(node_bands(scan.series).join(scan.report.select("node", "status"), "node"))
-    marked = join_lookup(scan.series, node, "node", spread_by="line_no").select(
+    series = file_series(file_lines)
+    node = stage(node_bands(series).join(report.select("node", "status"), "node"))
+    marked = join_lookup(series, node, "node", spread_by="line_no").select(
         "line_no", "ts", "kwh", is_spike().alias("is_spike"), "status"
     )
     return with_position(marked, "ts", "line_no").select("line_no", "position", "ts", "kwh", "is_spike", "status")

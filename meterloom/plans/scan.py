@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.clock import day_of, minute_label
 from meterloom.functions.numbers import or_zero
-from meterloom.operators.joins import join_lookup
-from meterloom.operators.lineage import stage
+from meterloom.operators.joins import join_lookup, stacked
+from meterloom.operators.lineage import checkpoint
 from meterloom.operators.ordering import first_per_group
 from meterloom.plans.checks import FINDING_COUNTS, finding_count, run_checks
-from meterloom.sources.meter_files import meter_files, parse_meter_lines
+from meterloom.sources.meter_files import is_too_wide, meter_files, parse_meter_lines
 
 LISTED_SPIKE_TIMES = 5
 STATUSES = ("OK", "ANOMALY", "ERROR")
@@ -28,10 +28,29 @@ NESTED_REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class Scan:
-    """The report, with one row per meter file, and the reading lines that it rests on."""
+    """The report, with one row per meter file, and the reading lines with a negative value."""
 
     report: DataFrame
-    series: DataFrame
+    negatives: DataFrame
+
+
+def file_series(file_lines: DataFrame, first_form_only: bool = False) -> DataFrame:
+    """The reading lines of all meter files as a series. The file's name is its node, whatever the lines say.
+
+    With ``first_form_only``, a line is left out unless its time is written like the first of its file.
+    """
+    lines = parse_meter_lines(file_lines).where(F.isnotnull("ts"))
+    if first_form_only:
+        forms = checkpoint(lines.groupBy("file_node").agg(F.min_by("time_form", "line_no").alias("time_form")))
+        lines = join_lookup(lines, forms, forms.columns, "left_semi", spread_by="line_no")
+    return lines.selectExpr("file_node AS node", "line_no", "ts", "kwh")
+
+
+def _files(file_lines: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """The ``node`` of each meter file that has lines or is listed, and its first ``wide_line`` if it has any."""
+    wide_lines = file_lines.select("file_name", F.when(is_too_wide(), F.col("line_no")).alias("wide_line"))
+    files = stacked(wide_lines, landed_files).groupBy("file_name").agg(F.min("wide_line").alias("wide_line"))
+    return meter_files(files).selectExpr("file_node AS node", "wide_line")
 
 
 def _first_spike_times(spikes: DataFrame) -> DataFrame:
@@ -40,27 +59,20 @@ def _first_spike_times(spikes: DataFrame) -> DataFrame:
     return first.groupBy("node").agg(listed["label"].alias("spike_times"))
 
 
-def scan_meter_files(file_lines: DataFrame, landed_files: DataFrame) -> Scan:
-    """Run the four checks on every meter file, parsing each line once. The file's name is its node.
+def scan_meter_files(file_lines: DataFrame, landed_files: DataFrame, first_form_only: bool = False) -> Scan:
+    """Run the four checks on every meter file.
 
     A file without a reading line, or with any line that is too wide, gets the status ERROR.
     """
-    node = F.col("file_node").alias("node")
-    lines = stage(parse_meter_lines(file_lines).select(node, "line_no", "ts", "kwh", "too_wide"))
-    series = lines.where(F.col("ts").isNotNull()).drop("too_wide")
-    checks = run_checks(series, "line_no")
-    files = (
-        lines.unionByName(meter_files(landed_files).select(node), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.min(F.when(F.col("too_wide"), F.col("line_no"))).alias("wide_line"))
-    )
+    checks = run_checks(file_series(file_lines, first_form_only), "line_no")
     error = F.when(F.col("wide_line").isNotNull(), F.format_string("line %d has too many fields", "wide_line")).when(
         F.col("records").isNull(), "no line with a readable time"
     )
     is_sound = F.col("error").isNull()
     figures = ("records", "missing_hours", "negatives", "spikes", "max_spike_kwh", "spike_times", "zero_runs")
     report = (
-        files.join(checks.nodes, "node", "left")
+        _files(file_lines, landed_files)
+        .join(checks.nodes, "node", "left")
         .join(_first_spike_times(checks.spikes), "node", "left")
         .withColumns({"error": error, "max_spike_kwh": F.bround("max_spike_kwh", 3)})
         .select(
@@ -70,7 +82,7 @@ def scan_meter_files(file_lines: DataFrame, landed_files: DataFrame) -> Scan:
             "error",
         )
     )
-    return Scan(report, series)
+    return Scan(report, checks.negatives)
 
 
 def nest_report(report: DataFrame) -> DataFrame:
@@ -125,10 +137,10 @@ def unnest_findings(nested: DataFrame) -> DataFrame:
     )
 
 
-def negative_positions(series: DataFrame, report: DataFrame) -> DataFrame:
+def negative_positions(negatives: DataFrame, report: DataFrame) -> DataFrame:
     """The line of every negative value that a report counts. They are rows, as a file may have any number."""
     reported = report.where(F.col("negatives") > 0).select("node")
-    return join_lookup(series.where(F.col("kwh") < 0), reported, "node", "left_semi", spread_by="line_no")
+    return join_lookup(negatives, reported, "node", "left_semi", spread_by="line_no")
 
 
 def runs_by_landing_date(standing_report: DataFrame) -> DataFrame:

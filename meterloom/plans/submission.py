@@ -17,6 +17,7 @@ from meterloom.sources.feed import placed_rows
 QUALITY_CODES = {"measured": "M", "estimated": "E", "missing": "X"}
 
 _ENERGY = "decimal(24,3)"
+_DIRECTIONS = ("drawn_kwh", "fed_in_kwh")
 
 
 def metering_points(node_registry: DataFrame, buses: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def delivery_records(series: DataFrame) -> DataFrame:
         F.col("node").alias("metering_point"),
         F.concat(F.replace(minute_label("start_utc"), F.lit(" "), F.lit("T")), F.lit("Z")).alias("start"),
         F.lit("PT1H").alias("resolution"),
-        *(_with_decimal_comma(F.col(name).try_cast(_ENERGY)).alias(name) for name in ("drawn_kwh", "fed_in_kwh")),
+        *(_with_decimal_comma(F.col(name).try_cast(_ENERGY)).alias(name) for name in _DIRECTIONS),
         codes[F.col("quality")].alias("quality"),
         "remark",
     )
@@ -103,5 +104,5 @@ def control_totals(series: DataFrame) -> DataFrame:
     return series.groupBy("year_month", F.col("area").alias("grid_area")).agg(
         F.count_distinct("node").alias("metering_points"),
         *(F.count_if(F.col("quality") == quality).alias(f"{quality}_hours") for quality in QUALITY_CODES),
-        *(_with_decimal_comma(F.sum(F.col(name).try_cast(_ENERGY))).alias(name) for name in ("drawn_kwh", "fed_in_kwh")),
+        *(_with_decimal_comma(F.sum(F.col(name).try_cast(_ENERGY))).alias(name) for name in _DIRECTIONS),
     )

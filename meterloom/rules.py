@@ -6,7 +6,7 @@ LOCAL_ZONE = "Europe/Oslo"
 # A value farther than this many sample standard deviations from its node's mean is a spike.
 SPIKE_SIGMAS = 3.0
 
-# A mean and a standard deviation judge later readings only if they rest on this many values.
+# Later readings are tested against a mean and a standard deviation only if these rest on this many values.
 MIN_HISTORY_VALUES = 24
 
 # More zero readings in a row than this point to an outage or a dead meter.

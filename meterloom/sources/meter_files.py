@@ -1,6 +1,6 @@
 """Meter files: one ``<node>.txt`` per node, a header and then ``node;time;energy`` lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.columns import computed_once
@@ -17,37 +17,30 @@ def meter_files(files: DataFrame) -> DataFrame:
     return files.where(name.endswith(SUFFIX)).withColumn("file_node", F.left(name, F.length(name) - len(SUFFIX)))
 
 
+def is_too_wide() -> Column:
+    """Whether a line has more fields than a meter file should, empty ones included."""
+    return F.substring_index("line", SEPARATOR, len(FIELDS)) != F.col("line")
+
+
 def parse_meter_lines(file_lines: DataFrame) -> DataFrame:
-    """Every line of every meter file, typed. Works on a batch or a stream, without a shuffle.
+    """Every line after the header of every meter file, typed. Works on a batch or a stream, without a shuffle.
 
-    ``ts`` is set exactly for the reading lines, and ``reason`` exactly for the rejected ones;
-    headers and blank lines have neither. ``too_wide`` also marks a header with too many fields.
+    ``ts`` is set exactly for the reading lines, and ``reason`` exactly for the rejected ones; blank lines have neither.
     """
-    node, time, energy = (field("fields", index) for index in range(len(FIELDS)))
-    too_wide = F.size("fields") > len(FIELDS)
-    is_header = F.col("line_no") <= 1
+    time, too_wide = F.col("time"), F.size("fields") > len(FIELDS)
     reason = (
-        F.when(is_header | F.col("ts").isNotNull() | is_blank("line"), None)
+        F.when(F.isnotnull("ts") | is_blank("line"), None)
         .when(too_wide, "too_many_fields")
         .when(time.isNull(), "missing_time")
         .otherwise("bad_time")
     )
     return (
-        meter_files(file_lines)
+        meter_files(file_lines.where("line_no > 1"))
         .withColumn("fields", F.split("line", SEPARATOR, len(FIELDS) + 1))
-        .withColumn("ts", computed_once(F.when(~is_header & ~too_wide, parse_day_first_time(time))))
-        .select(
-            "file_name",
-            "file_node",
-            "line_no",
-            "line",
-            node.alias("node"),
-            "ts",
-            parse_decimal_comma(energy).alias("kwh"),
-            day_first_form(time).alias("time_form"),
-            too_wide.alias("too_wide"),
-            reason.alias("reason"),
-        )
+        .withColumns({name: field("fields", index) for index, name in enumerate(FIELDS)})
+        .withColumn("ts", computed_once(F.when(~too_wide, parse_day_first_time(time))))
+        .withColumns({"kwh": parse_decimal_comma(F.col("energy")), "time_form": day_first_form(time), "reason": reason})
+        .drop("fields", "time", "energy")
     )
 
 

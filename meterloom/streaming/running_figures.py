@@ -18,17 +18,13 @@ NODE_STATUS_SCHEMA = (
 
 def load_records(parsed_lines: DataFrame) -> DataFrame:
     """Per meter file: its accepted, blank and rejected lines after the header, its energy and its times."""
-    return (
-        parsed_lines.where(F.col("line_no") > 1)
-        .groupBy("file_name")
-        .agg(
-            F.count("ts").alias("accepted"),
-            (F.count("*") - F.count("ts") - F.count("reason")).alias("blank"),
-            F.count("reason").alias("rejected"),
-            total("kwh", F.col("ts").isNotNull()).alias("total_kwh"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
+    return parsed_lines.groupBy("file_name").agg(
+        F.count("ts").alias("accepted"),
+        (F.count("*") - F.count("ts") - F.count("reason")).alias("blank"),
+        F.count("reason").alias("rejected"),
+        total("kwh", F.col("ts").isNotNull()).alias("total_kwh"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
 
 

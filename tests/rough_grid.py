@@ -51,7 +51,8 @@ def _readings(rng: Random) -> list[tuple]:
     points = [("autumn", ts, kwh) for ts, kwh in _series(rng, "autumn", AUTUMN, 140)]
     for node in NODES:
         first = rng.choice([0, 0, 5, 100, 600])
-        for ts, kwh in _series(rng, node, FEED_START + timedelta(hours=first), FEED_HOURS - first - rng.choice([0, 30])):
+        hours = FEED_HOURS - first - rng.choice([0, 30])
+        for ts, kwh in _series(rng, node, FEED_START + timedelta(hours=first), hours):
             is_dark = node.startswith("n") and ts.date() in dark_days and not 4 < ts.hour < 20
             points.append((node, ts, 0.0 if is_dark else kwh))
     points += [("lone", FEED_START, 5.0), ("blank", FEED_START, None), ("n0", AUTUMN, 1.0)]
@@ -71,7 +72,7 @@ def _readings(rng: Random) -> list[tuple]:
 
 
 def _meter_file(rng: Random, node: str) -> list[str]:
-    lines = [rng.choice(["Node;Time;kWh", "﻿node;time;energy", f"{node};01.01.2021 00:00;1"])]
+    lines = [rng.choice(["Node;Time;kWh", "\ufeffnode;time;energy", f"{node};01.01.2021 00:00;1"])]
     for ts, kwh in _series(rng, node, ARCHIVE_START + timedelta(days=rng.choice([0, 44, 150, 690])), 260):
         forms = ["%d.%m.%Y %H:%M:%S"] + ["%d.%m.%Y %H:%M"] * (not ts.second) * 9
         time = ts.strftime(rng.choice(forms + ["%d.%m.%Y"] * (ts.time() == datetime.min.time()) * 20))
@@ -80,7 +81,8 @@ def _meter_file(rng: Random, node: str) -> list[str]:
             _sometimes(rng, 0.02, [*_BAD_TIMES, f" {time} ", f"{time}\t"], time),
             _sometimes(rng, 0.02, _BAD_ENERGIES, f"{kwh:.3f}".replace(".", ",")),
         ]
-        lines += _sometimes(rng, 0.03, [[""], ["  "], [node], [";".join(fields[:2])], lines[-3:]], []) + [";".join(fields)]
+        lines += _sometimes(rng, 0.03, [[""], ["  "], [node], [";".join(fields[:2])], lines[-3:]], [])
+        lines.append(";".join(fields))
     cut = rng.randrange(1, len(lines))
     return lines[:1] + lines[cut:] + lines[1:cut]
 
@@ -179,14 +181,19 @@ def _operations(rng: Random) -> dict[str, list[tuple]]:
         voltage = _sometimes(rng, 0.3, [*ODD_NUMBERS, 0.9, 0.95, 1.05, 1.1], 1.0)
         received = time + timedelta(hours=_sometimes(rng, 0.1, [48, 49], 0))
         states.append((event_id, bus, _sometimes(rng, 0.02, [None], time), voltage, rng.choice(flags), received))
-    return {"node_registry": registry, "fault_tickets": _with_copies(rng, tickets), "grid_states": _with_copies(rng, states)}
+    return {
+        "node_registry": registry,
+        "fault_tickets": _with_copies(rng, tickets),
+        "grid_states": _with_copies(rng, states),
+    }
 
 
 def _forecast(rng: Random) -> str | None:
     keys = ["air_temperature", "wind_speed", "relative_humidity", "cloud_area_fraction", "Wind_Speed"]
     entries = []
     for hours in rng.sample([0, 1, 2, 2, 3.5, 9, 15, 21.25], 7):
-        details = {key: _sometimes(rng, 0.2, [None, "1.5", True, [1], 7], rng.uniform(0, 9)) for key in rng.sample(keys, 4)}
+        given = rng.sample(keys, 4)
+        details = {key: _sometimes(rng, 0.2, [None, "1.5", True, [1], 7], rng.uniform(0, 9)) for key in given}
         time = f"{datetime(2024, 3, 30, 20) + timedelta(hours=hours):%Y-%m-%dT%H:%M:%SZ}"
         entries.append({"data": {"instant": {"details": details}, "extra": 1}, "time": time})
     bad_entries = [None, 3, {"time": time}, {**entries[0], "time": "2024-02-30T00:00:00Z"}, {**entries[0], "time": 5}]
@@ -201,7 +208,8 @@ def _national_balance(rng: Random) -> str:
     labels = [f"{metric} {year}" for metric in metrics for year in (2019, 2020, 2021)]
     labels += ["", "Unnamed: 0", "UNNAMED 2020", "Footnote", "Import 20", " Import 2020 ", "Net consumption 2022"]
     rng.shuffle(labels)
-    lines = [[_sometimes(rng, 0.2, ["..", "", "1e3", " -4.5", "0"], str(rng.randrange(9))) for _ in labels] for _ in "ab"]
+    odd_cells = ["..", "", "1e3", " -4.5", "0"]
+    lines = [[_sometimes(rng, 0.2, odd_cells, str(rng.randrange(9))) for _ in labels] for _ in range(2)]
     return "\n".join(",".join(line) for line in [labels, lines[0], lines[1][:9], []])
 
 
@@ -216,8 +224,8 @@ def _outside_data(rng: Random) -> dict[str, list[tuple]]:
     bodies = [_national_balance(rng), _national_balance(rng), _national_balance(rng), None, " \n", "\t<html>"]
     return {
         "weather_history": _with_copies(rng, weather),
-        "weather_payloads": [(number, number % 9, FEED_START + timedelta(number % 4), _forecast(rng)) for number in range(70)],
-        "national_payloads": [(number, FEED_START + timedelta((number + 1) // 2), body) for number, body in enumerate(bodies)],
+        "weather_payloads": [(n, n % 9, FEED_START + timedelta(days=n % 4), _forecast(rng)) for n in range(70)],
+        "national_payloads": [(n, FEED_START + timedelta(days=(n + 1) // 2), body) for n, body in enumerate(bodies)],
     }
 
 

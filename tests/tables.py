@@ -1,5 +1,6 @@
 """Building small input tables, and reading results back as plain tuples."""
 
+import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -39,7 +40,7 @@ def land(data_dir: str | Path, name: str, rows: Iterable[Sequence | Mapping]) ->
     pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{uuid.uuid4().hex}.parquet")
 
 
-def write_tables(data_dir: Path, **tables: Iterable[Sequence | Mapping]) -> str:
+def write_tables(data_dir: str | Path, **tables: Iterable[Sequence | Mapping]) -> str:
     """Write all input tables to a folder, empty unless their rows are given, and return its path."""
     for name in SCHEMAS:
         land(data_dir, name, tables.pop(name, []))
@@ -77,7 +78,27 @@ def meter_file(node: str, values: Sequence[float | None], start: datetime = STAR
     return ["Node;Time;kWh", *(f"{node};{at(hour, start):%d.%m.%Y %H:%M};{kwh}" for hour, kwh in enumerate(written))]
 
 
+def forecast_body(details_by_time: Mapping[str, dict | None]) -> str:
+    """The text of a forecast response."""
+    entries = [{"time": time, "data": {"instant": {"details": details}}} for time, details in details_by_time.items()]
+    return json.dumps({"properties": {"timeseries": entries}}, indent=1)
+
+
+def summary(out_dir: str, name: str) -> dict:
+    """The figures that a job has reported."""
+    return json.loads((Path(out_dir) / f"{name}.json").read_text())
+
+
+def _ascending(rows: Iterable[Iterable]) -> list[tuple]:
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a result as tuples in ascending order, nulls first."""
-    rows = (result.select(*columns) if columns else result).collect()
-    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+    return _ascending((result.select(*columns) if columns else result).collect())
+
+
+def stored_rows(out_dir: str, name: str, *columns: str) -> list[tuple]:
+    """Like ``rows_of`` for a table that a job has written, read without Spark."""
+    table = pq.read_table(Path(out_dir) / name, columns=list(columns) or None)
+    return _ascending(row.values() for row in table.to_pylist())
