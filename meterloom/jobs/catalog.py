@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +13,17 @@ Job = Callable[..., DataFrame]
 TOPICS = (archive, scan, integration, quality, cleaning, scheduled, grid, network, live, learning)
 
 
-def _is_job(candidate: object) -> bool:
-    return inspect.isfunction(candidate) and list(inspect.signature(candidate).parameters)[:2] == ["spark", "data_dir"]
+def jobs_of(topic: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that start from a session, in the order in which they are written."""
+    return {
+        name: job
+        for name, job in vars(topic).items()
+        if inspect.isfunction(job)
+        and job.__module__ == topic.__name__
+        and not name.startswith("_")
+        and "spark" in inspect.signature(job).parameters
+    }
 
 
-JOBS: dict[str, Job] = {
-    name: job
-    for topic in TOPICS
-    for name, job in vars(topic).items()
-    if _is_job(job) and job.__module__ == topic.__name__ and not name.startswith("_")
-}
+# The jobs that need nothing but a session and the folder of the input tables.
+JOBS = {name: job for topic in TOPICS for name, job in jobs_of(topic).items()}

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 # Makes Spark leave a _SUCCESS file, which tells a finished table from the remains of a stopped write.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_FORMAT_OPTIONS = {
+FORMAT_OPTIONS = {
     "parquet": {},
     "json": {},
     "csv": {
@@ -63,7 +63,7 @@ class Store:
 
     def read(self, name: str, schema: StructType | str, file_format: str = "parquet", **options: str) -> DataFrame:
         """Read a table with a declared schema."""
-        reader = self.spark.read.format(file_format).options(**{**_FORMAT_OPTIONS[file_format], **options})
+        reader = self.spark.read.format(file_format).options(**{**FORMAT_OPTIONS[file_format], **options})
         return reader.schema(schema).load((self.root / name).path)
 
     def write(
@@ -75,7 +75,7 @@ class Store:
         **options: str,
     ) -> DataFrame:
         """Write a table in place of its earlier version, and return it as stored."""
-        writer = rows.write.format(file_format).options(**{**_FORMAT_OPTIONS[file_format], **MARK_SUCCESS, **options})
+        writer = rows.write.format(file_format).options(**{**FORMAT_OPTIONS[file_format], **MARK_SUCCESS, **options})
         writer.save(
             (self.root / name).path, mode="overwrite", partitionBy=partition_by, partitionOverwriteMode="static"
         )

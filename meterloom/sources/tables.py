@@ -1,8 +1,10 @@
 """The input tables: their declared schemas, read as a batch or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterloom.sources.folders import Location
+from meterloom.sources.store import no_rows
 
 SCHEMAS = {
     "readings": "reading_id bigint, node string, ts timestamp_ntz, kwh double, received_at timestamp_ntz",
@@ -38,9 +40,13 @@ SCHEMAS = {
 }
 
 
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which is one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -48,9 +54,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_table_or_nothing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that may not have been started yet."""
+    exists = Location(spark, _path(data_dir, name)).exists()
+    return read_table(spark, data_dir, name) if exists else no_rows(spark, SCHEMAS[name])
+
+
+def append_to_table(data_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """Add rows to a table, and return all of it."""
+    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(_path(data_dir, name), mode="append")
+    return read_table(rows.sparkSession, data_dir, name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream that picks up its files as they land."""
-    path = f"{data_dir}/{name}.parquet"
+    path = _path(data_dir, name)
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, but not the plain path of one file.
         path = f"{data_dir}/{{{name}.parquet}}"
