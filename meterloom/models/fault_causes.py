@@ -63,7 +63,7 @@ def _node_traces(tickets: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _area_traces(tickets: DataFrame, readings: DataFrame, buses: DataFrame) -> DataFrame:
-    """Per ticket in an area, how many of the area's nodes are down just after the start, and how many more than before."""
+    """Per ticket in an area: the area's nodes that are down just after the start, and how many more than before."""
     after = F.col("offset") > 0
     down_after = F.avg(F.when(after, F.col("down")))
     return (

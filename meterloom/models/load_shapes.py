@@ -34,7 +34,8 @@ def assign_clusters(shapes: DataFrame, clusters: int) -> DataFrame:
     points = checkpoint(shapes.withColumn("features", array_to_vector("shape")))
     if points.isEmpty():
         return points.select(*shapes.columns, F.lit(0).alias("cluster"))
-    starts = [KMeans(k=clusters, seed=seed, predictionCol="cluster") for seed in _SEEDS]
+    # The block solver fails when there are fewer distinct shapes than clusters.
+    starts = [KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster") for seed in _SEEDS]
     models = together(points.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
