@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from meterloom.operators.lineage import stage
 from meterloom.sources.folders import Location, ScratchFolder
@@ -127,31 +127,30 @@ class StandingTable:
 
 
 class BatchLog:
-    """An append-only table with one folder per micro-batch, so a repeated batch replaces itself.
+    """An append-only table with one folder per ``month`` label and micro-batch.
 
-    With a ``month`` label, each batch is split by month and reads can leave other months unopened.
+    A repeated batch replaces itself, and a read neither lists nor opens the months that it does not ask for.
     """
 
-    def __init__(self, store: Store, name: str, schema: str, month: Column | None = None):
-        self._store = store
+    def __init__(self, store: Store, name: str, schema: str, month: Column):
+        self._spark = store.spark
         self._folder = store.root / name
         self._schema = StructType.fromDDL(schema)
         self._month = month
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store the rows of one batch."""
-        rows = rows.select(*self._schema.names)
-        writer = rows.write if self._month is None else rows.withColumn("month", self._month).write.partitionBy("month")
-        path = (self._folder / f"batch={batch_id}").path
-        writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+        labelled = rows.select(*self._schema.names, self._month.alias("month"), F.lit(batch_id).alias("batch"))
+        writer = labelled.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder.path, mode="overwrite", partitionBy=["month", "batch"])
 
     def read(self, months: Sequence[str] = ("*",), before_batch: int | None = None) -> DataFrame:
         """The stored rows, optionally only those of some months or of earlier batches."""
-        folders = [
-            batch
-            for batch in self._folder.glob("batch=*")
-            if before_batch is None or int(batch.name.partition("=")[2]) < before_batch
-        ]
-        if self._month is not None:
-            folders = [month for batch in folders for month in batch.glob(f"month={{{','.join(months)}}}")]
-        return _read_folders(self._store, folders, self._schema)
+        paths = [folder.path for folder in self._folder.glob(f"month={{{','.join(months)}}}")]
+        if not paths:
+            return no_rows(self._spark, self._schema)
+        reader = self._spark.read.schema(StructType([*self._schema, StructField("batch", LongType())]))
+        rows = reader.option("basePath", self._folder.path).parquet(*paths)
+        if before_batch is not None:
+            rows = rows.where(F.col("batch") < before_batch)
+        return rows.select(*self._schema.names)

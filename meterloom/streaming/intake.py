@@ -69,7 +69,8 @@ class Intake:
 
     def __init__(self, store: Store):
         self._spark = store.spark
-        self._set_aside = BatchLog(store, "set_aside", f"{SCHEMAS['readings']}, reason string")
+        with_reason = f"{SCHEMAS['readings']}, reason string"
+        self._set_aside = BatchLog(store, "set_aside", with_reason, year_month("received_at"))
         self.log = BatchLog(store, "timely_readings", SCHEMAS["readings"], year_month("ts"))
 
     def screen(self, batch: DataFrame, batch_id: int) -> Days:

@@ -1,12 +1,13 @@
 """Starting streaming queries with a checkpoint in their output folder, and waiting for them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterloom.operators.lineage import scratch_scope
 from meterloom.sources.standing import BatchLog, StandingTable
 from meterloom.sources.store import Store
 
@@ -49,9 +50,17 @@ def run_queries(store: Store, pace: Pace, writers: Mapping[str, DataStreamWriter
             query.stop()
 
 
+def _for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(handle_and_tidy)
+
+
 def maintain(store: Store, pace: Pace, stream: DataFrame, handler: BatchHandler) -> DataFrame:
     """Pass a stream's batches to a handler, and return the handler's table once the stream has ended."""
-    run_queries(store, pace, {"batches": stream.writeStream.foreachBatch(handler)})
+    run_queries(store, pace, {"batches": _for_each_batch(stream, handler)})
     return handler.table.read()
 
 
@@ -67,4 +76,4 @@ def upsert_into(store: Store, table: StandingTable, key: str, aggregates: DataFr
         # Written first, so that the stateful plan runs once however often the upsert reads its rows.
         table.upsert(store.write(f"checkpoints/changed_by_{key}", changed), [key])
 
-    return aggregates.writeStream.outputMode("update").foreachBatch(upsert)
+    return _for_each_batch(aggregates, upsert).outputMode("update")
