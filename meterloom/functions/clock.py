@@ -37,6 +37,11 @@ def hour_start(ts: ColumnOrName) -> Column:
     return origin + (as_column(ts) - origin).cast("interval hour")
 
 
+def hourly(ts: ColumnOrName) -> Column:
+    """``hour_start`` for the rows of a large table: plain arithmetic, but it leaves out rows without a time."""
+    return F.window(ts, "1 hour")["start"]
+
+
 def past_the_hour(ts: ColumnOrName) -> Column:
     """The interval from the start of its clock hour to a time."""
     elapsed = as_column(ts) - wall_time(_ORIGIN)

@@ -40,6 +40,16 @@ def holds(hour_set: ColumnOrName, hour: Column | int) -> Column:
     return F.getbit(hour_set, F.lit(hour))
 
 
+def earliest(hour_set: str) -> Column:
+    """The first hour of a set that is not empty."""
+    return F.expr(f"bit_count(({hour_set} & -{hour_set}) - 1)")
+
+
+def latest(hour_set: str) -> Column:
+    """The last hour of a set that is not empty."""
+    return F.length(F.bin(hour_set)) - 1
+
+
 def members(hour_set: ColumnOrName) -> Column:
     """The hours of a set as an ascending array."""
     return F.filter(F.sequence(F.lit(0), F.lit(23)), lambda hour: holds(hour_set, hour) == 1)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from meterloom.operators.clipping import clip_repeatedly
 from meterloom.operators.interpolation import fill_hours, interpolate_marked
-from meterloom.operators.lineage import stage
-from meterloom.operators.spikes import is_spike, with_bands
+from meterloom.operators.lineage import checkpoint, stage
+from meterloom.operators.spikes import is_spike, with_bands_in_place
 from meterloom.plans import gaps, submission, validation
 from meterloom.rules import SHORT_GAP_HOURS, SPIKE_SIGMAS
 from meterloom.session import together
@@ -23,7 +23,7 @@ def node_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def spike_interpolation(spark: SparkSession, data_dir: str, sigmas: float = SPIKE_SIGMAS) -> DataFrame:
     """Replace the spikes among the current readings by values interpolated in time."""
     current = current_readings(read_table(spark, data_dir, "readings"))
-    marked = with_bands(current).select("node", "ts", "kwh", is_spike(sigmas).alias("replaced"))
+    marked = with_bands_in_place(current).withColumn("replaced", is_spike(sigmas))
     return interpolate_marked(marked, "replaced").select("node", "ts", "kwh", "clean_kwh", "replaced")
 
 
@@ -49,11 +49,11 @@ def totals_excluding_gappy_nodes(
 def billing_month_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each node's monthly energy for billing, holding doubtful readings back in ``billing_review``."""
     readings = read_table(spark, data_dir, "readings")
-    screened = stage(validation.with_billing_holds(readings))
+    items = checkpoint(validation.billing_items(readings))
     totals, _ = Store(spark, out_dir).write_all(
         {
-            "billing_month_totals": validation.billing_months(screened, readings),
-            "billing_review": screened.where(F.col("hold_reason").isNotNull()),
+            "billing_month_totals": validation.billing_months(items, readings),
+            "billing_review": items.where(F.isnotnull("hold_reason")).drop("day"),
         }
     )
     return totals

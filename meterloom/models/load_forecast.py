@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import hour_start, hours, is_weekend, wall_time, whole_hours_between
-from meterloom.operators.joins import join_lookup
+from meterloom.functions.clock import hourly, hours, is_weekend, wall_time, whole_hours_between
+from meterloom.operators.joins import join_lookup, stacked
 from meterloom.operators.lineage import stage
 from meterloom.operators.spikes import band_aggregates, is_spike
 from meterloom.plans.areas import node_areas
@@ -70,7 +70,7 @@ def forecast_node_loads(
     loads = stage(
         placed_rows(readings)
         .where(F.col("kwh").isNotNull() & (F.col("ts") < start + hours(HORIZON_HOURS)))
-        .groupBy("node", hour_start("ts").alias("hour_start"))
+        .groupBy("node", hourly("ts").alias("hour_start"))
         .agg(F.avg("kwh").alias("kwh"))
     )
     history = loads.where(F.col("hour_start") < start)
@@ -90,7 +90,7 @@ def forecast_node_loads(
     )
     coldness = HEATING_BELOW_C - F.col("air_temp_c")
     timeline = (
-        past.unionByName(future, allowMissingColumns=True)
+        stacked(past, future)
         .join(hourly_weather(weather_history, "air_temp_c", "cloud_cover_pct"), ["area", "hour_start"], "left")
         .select(
             "node",

@@ -32,7 +32,7 @@ def _unsettled(level: DataFrame, sigmas: float) -> DataFrame:
     return level.where(is_spike(sigmas, "low") | is_spike(sigmas, "high"))
 
 
-def _levels_within_tasks(values: DataFrame, nodes: DataFrame, max_passes: int, sigmas: float) -> DataFrame:
+def _levels_within_tasks(values: DataFrame, max_passes: int, sigmas: float) -> DataFrame:
     def levels(kept: np.ndarray) -> list[dict]:
         found = []
         while len(found) < max_passes and kept.min() < kept.max():
@@ -48,12 +48,8 @@ def _levels_within_tasks(values: DataFrame, nodes: DataFrame, max_passes: int, s
     def levels_of_each(node_values: pd.Series) -> pd.Series:
         return node_values.map(levels)
 
-    return (
-        join_lookup(values, nodes.select("node"), "node", "left_semi", spread_by="kwh")
-        .groupBy("node")
-        .agg(F.collect_list("kwh").alias("values"))
-        .select("node", F.inline(levels_of_each("values")))
-    )
+    nodes = values.groupBy("node").agg(F.collect_list("kwh").alias("values"))
+    return nodes.select("node", F.inline(levels_of_each("values")))
 
 
 def _levels_across_tasks(values: DataFrame, nodes: DataFrame, max_passes: int, sigmas: float) -> list[DataFrame]:
@@ -75,11 +71,11 @@ def clip_repeatedly(values: DataFrame, max_passes: int = 10, sigmas: float = SPI
         raise ValueError("A band narrower than one standard deviation could drop all of a node's values.")
     values = stage(values.select("node", "kwh"))
     untouched = _level(values, 0)
-    unsettled, fits = _unsettled(untouched, sigmas), F.col("kept") <= MAX_VALUES_IN_TASK
+    large = stage(untouched.where(F.col("kept") > MAX_VALUES_IN_TASK))
     levels = stacked(
         untouched,
-        _levels_within_tasks(values, unsettled.where(fits), max_passes, sigmas),
-        *_levels_across_tasks(values, unsettled.where(~fits), max_passes, sigmas),
+        _levels_within_tasks(join_lookup(values, large, "node", "left_anti", spread_by="kwh"), max_passes, sigmas),
+        *_levels_across_tasks(values, _unsettled(large, sigmas), max_passes, sigmas),
     )
     kept_after_first = F.min(F.when(F.col("passes") <= 1, F.col("kept")))
     last_std = F.coalesce(F.max_by("node_std", "passes"), F.lit(0.0))

@@ -11,8 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions import hour_sets
-from meterloom.functions.clock import day_of, days_spanned, hours, midnight, past_the_hour, whole_hours_between
+from meterloom.functions.clock import days_spanned, hourly, hours, midnight, past_the_hour, whole_hours_between
 from meterloom.functions.columns import ColumnOrName
+from meterloom.operators.node_days import with_day
+
+
+def with_phase(series: DataFrame) -> DataFrame:
+    """Add each row's ``day`` and ``phase``."""
+    # Most rows are on the hour, and need no calendar arithmetic.
+    phase = F.expr("coalesce(CASE WHEN ts > hour_start THEN ts - hour_start END, INTERVAL 0 SECOND)")
+    return with_day(series).withColumn("hour_start", hourly("ts")).withColumn("phase", phase).drop("hour_start")
+
+
+def _time_at(hour: ColumnOrName) -> Column:
+    return midnight("day") + (hours(hour) + F.col("phase"))
+
+
+def _marked_span() -> list[Column]:
+    """Aggregates for the ``first_ts`` and ``last_ts`` of some ``hour_marks``."""
+    return [
+        F.min(_time_at(hour_sets.earliest("marks"))).alias("first_ts"),
+        F.max(_time_at(hour_sets.latest("marks"))).alias("last_ts"),
+    ]
 
 
 def hour_marks(series: DataFrame, *aggregates: Column, keys: Sequence[str] = ("node",)) -> DataFrame:
@@ -20,12 +40,8 @@ def hour_marks(series: DataFrame, *aggregates: Column, keys: Sequence[str] = ("n
 
     ``marks`` is the set of hours with a row. Further aggregates ride along in the same pass.
     """
-    return series.groupBy(*keys, day_of("ts").alias("day"), past_the_hour("ts").alias("phase")).agg(
-        hour_sets.collect_hours("ts").alias("marks"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        *aggregates,
-    )
+    marks = hour_sets.collect_hours("ts").alias("marks")
+    return with_phase(series).groupBy(*keys, "day", "phase").agg(marks, *aggregates)
 
 
 def expected_hours(first_ts: ColumnOrName = "first_ts", last_ts: ColumnOrName = "last_ts") -> Column:
@@ -38,14 +54,17 @@ def marked_coverage(marks: DataFrame, *carried: Column, keys: Sequence[str] = ("
 
     ``carried`` aggregates are applied in two steps, so each must keep its input's name and be mergeable.
     """
-    carried = (F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *carried)
+    expected = expected_hours(F.min("first_ts"), F.max("last_ts"))
     return (
         marks.groupBy(*keys, "phase")
-        .agg(F.sum(F.bit_count("marks")).alias("times"), *carried)
+        .agg(F.sum(F.bit_count("marks")).alias("times"), *_marked_span(), *carried)
         .groupBy(*keys)
-        .agg(F.sum("times").alias("distinct_times"), F.min_by("times", "first_ts").alias("filled"), *carried)
-        .withColumns({"expected_hours": expected_hours(), "missing_hours": expected_hours() - F.col("filled")})
-        .drop("first_ts", "last_ts", "filled")
+        .agg(
+            F.sum("times").alias("distinct_times"),
+            expected.alias("expected_hours"),
+            (expected - F.min_by("times", "first_ts")).alias("missing_hours"),
+            *carried,
+        )
     )
 
 
@@ -59,8 +78,8 @@ def daily_coverage(series: DataFrame) -> DataFrame:
     marks = hour_marks(series)
     last_expected = F.col("first_ts") + hours(expected_hours() - 1)
     calendar = (
-        series.groupBy("node")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        marks.groupBy("node")
+        .agg(*_marked_span())
         .withColumns({"last_ts": last_expected, "phase": past_the_hour("first_ts")})
         .withColumn("day", F.explode(days_spanned("first_ts", "last_ts")))
         .select("node", "day", "phase", hour_sets.hours_spanned("day", "first_ts", "last_ts").alias("expected"))
@@ -76,5 +95,5 @@ def missing_times(series: DataFrame) -> DataFrame:
         daily_coverage(series)
         .where(F.col("missing") != 0)
         .withColumn("hour", F.explode(hour_sets.members("missing")))
-        .select("node", (midnight("day") + hours("hour") + F.col("phase")).alias("missing_ts"))
+        .select("node", _time_at("hour").alias("missing_ts"))
     )

@@ -3,11 +3,22 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import day_of, hours, seconds_between, whole_hours_between
+from meterloom.functions.clock import hours, seconds_between, whole_hours_between
+from meterloom.operators.node_days import NODE_DAY, join_days, with_day
 
 
 def _previous(point: str, window: WindowSpec) -> Column:
-    return F.last(point, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    return F.expr(f"lag({point}) IGNORE NULLS").over(window)
+
+
+def _next(point: str, window: WindowSpec) -> Column:
+    return F.expr(f"lead({point}) IGNORE NULLS").over(window)
+
+
+def _on_the_line(ts: str) -> Column:
+    """The value at a time on the line between the points ``before`` and ``after``."""
+    progress = F.try_divide(seconds_between("before.ts", ts), seconds_between("before.ts", "after.ts"))
+    return F.col("before.kwh") + progress * (F.col("after.kwh") - F.col("before.kwh"))
 
 
 def interpolate_marked(series: DataFrame, marked: str) -> DataFrame:
@@ -17,51 +28,46 @@ def interpolate_marked(series: DataFrame, marked: str) -> DataFrame:
     sought within the day, and beyond it in a table of each day's first and last good value.
     """
     good = F.when(F.col("kwh").isNotNull() & ~F.col(marked), F.struct("ts", "kwh"))
-    rows = series.withColumns({"day": day_of("ts"), "good": good})
+    rows = with_day(series).withColumn("good", good)
 
-    node = Window.partitionBy("node")
+    by_date = Window.partitionBy("node").orderBy("day")
     beyond_the_day = (
-        rows.groupBy("day", "node")
-        .agg(F.min("good").alias("first"), F.max("good").alias("last"), F.bool_or(marked).alias("needed"))
-        .withColumns(
-            {
-                "before": _previous("last", node.orderBy("day")),
-                "after": _previous("first", node.orderBy(F.desc("day"))),
-            }
-        )
+        rows.groupBy(*NODE_DAY)
+        .agg(F.min("good").alias("first_good"), F.max("good").alias("last_good"), F.bool_or(marked).alias("needed"))
+        .withColumns({"before": _previous("last_good", by_date), "after": _next("first_good", by_date)})
         .where("needed")
     )
 
-    day = Window.partitionBy("day", "node")
-    rows = rows.join(beyond_the_day, ["day", "node"], "left").withColumns(
-        {
-            "before": F.coalesce(_previous("good", day.orderBy("ts")), "before"),
-            "after": F.coalesce(_previous("good", day.orderBy(F.desc("ts"))), "after"),
-        }
+    day = Window.partitionBy(*NODE_DAY).orderBy("ts")
+    rows = join_days(rows, beyond_the_day, "left").withColumns(
+        {"before": F.coalesce(_previous("good", day), "before"), "after": F.coalesce(_next("good", day), "after")}
     )
-    progress = F.try_divide(seconds_between("before.ts", "ts"), seconds_between("before.ts", "after.ts"))
-    on_the_line = F.col("before.kwh") + progress * (F.col("after.kwh") - F.col("before.kwh"))
-    clean = F.when(F.col(marked), F.coalesce(on_the_line, "before.kwh", "after.kwh")).otherwise(F.col("kwh"))
+    clean = F.when(F.col(marked), F.coalesce(_on_the_line("ts"), "before.kwh", "after.kwh")).otherwise(F.col("kwh"))
     return rows.select(*series.columns, clean.alias("clean_kwh"))
 
 
-def fill_hours(loads: DataFrame, max_gap_hours: int) -> DataFrame:
+def fill_hours(loads: DataFrame, max_gap_hours: int, *carried: str) -> DataFrame:
     """Complete each node's hourly ``kwh`` from its first ``hour_start`` to its last, and give each its ``origin``.
 
-    The given hours are 'measured'. Gaps up to ``max_gap_hours`` are 'interpolated', and longer ones
-    are left 'unfilled'. ``loads`` has one non-null value per node and clock hour.
+    Hours with a value are 'measured'. Gaps of up to ``max_gap_hours`` between them are 'interpolated',
+    and all other hours 'unfilled'. ``loads`` has at most one row per node and clock hour. Its ``carried``
+    columns are kept, and are null in the added hours.
     """
-    window = Window.partitionBy("node").orderBy("hour_start")
-    steps = F.coalesce(whole_hours_between("hour_start", F.lead("hour_start").over(window)), F.lit(1))
-    rows = loads.withColumns({"steps": steps, "next_kwh": F.lead("kwh").over(window)}).withColumn(
-        "step", F.explode(F.sequence(F.lit(0), F.col("steps") - 1))
+    in_order = Window.partitionBy("node").orderBy("hour_start")
+    steps = F.coalesce(whole_hours_between("hour_start", F.lead("hour_start").over(in_order)), F.lit(1))
+    before, after = F.coalesce("good", _previous("good", in_order)), _next("good", in_order)
+    given = {name: F.when(F.col("step") == 0, F.col(name)) for name in ("kwh", *carried)}
+    rows = (
+        loads.withColumn("good", F.expr("if(kwh IS NULL, NULL, struct(hour_start AS ts, kwh))"))
+        .withColumns({"steps": steps, "before": before, "after": after})
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)))
+        .withColumns({"hour_start": F.col("hour_start") + hours("step"), **given})
     )
-    is_measured = F.col("step") == 0
-    is_short = F.col("steps") - 1 <= max_gap_hours
-    on_the_line = F.col("kwh") + (F.col("next_kwh") - F.col("kwh")) * F.col("step") / F.col("steps")
+    is_short = F.col("after.ts") <= F.col("before.ts") + hours(max_gap_hours + 1)
     return rows.select(
         "node",
-        (F.col("hour_start") + hours("step")).alias("hour_start"),
-        F.when(is_measured, F.col("kwh")).when(is_short, on_the_line).alias("kwh"),
-        F.when(is_measured, "measured").when(is_short, "interpolated").otherwise("unfilled").alias("origin"),
+        "hour_start",
+        F.coalesce("kwh", F.when(is_short, _on_the_line("hour_start"))).alias("kwh"),
+        F.when(F.isnotnull("kwh"), "measured").when(is_short, "interpolated").otherwise("unfilled").alias("origin"),
+        *carried,
     )

@@ -33,14 +33,15 @@ def join_lookup(
     """Join rows to a much smaller table with one row per key, with an inner, left, semi or anti join.
 
     A lookup within the broadcast limit is broadcast. A larger one is copied once per salt and the
-    rows of each key are salted by ``spread_by``, so a hot key is shared among many tasks. No later
-    step relies on that partitioning, which leaves adaptive execution free to split it further.
+    rows of each key are salted by ``spread_by`` and by their partition, so a hot key is shared among many
+    tasks even if its rows are copies. A repeated task gives the same salts. No later step relies on that
+    partitioning, which leaves adaptive execution free to split it further.
     """
     keys = [on] if isinstance(on, str) else on
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     last_salt = 2**salt_bits - 1
     # A mask, unlike pmod, cannot be null, so Spark adds no filter that would stop it reusing a shuffle.
-    salted = rows.withColumn("salt", F.hash(spread_by).bitwiseAND(last_salt))
+    salted = rows.withColumn("salt", F.hash(spread_by, F.spark_partition_id()).bitwiseAND(last_salt))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(last_salt))))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")

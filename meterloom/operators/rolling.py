@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import day_of, hours
 from meterloom.functions.columns import computed_once
 from meterloom.functions.numbers import is_true
+from meterloom.operators.node_days import NODE_DAY, join_days, with_day
 
 
 def _moments(value: Column, window: WindowSpec | None = None) -> Column:
@@ -40,7 +41,7 @@ def _doubtful_days(values: DataFrame, days: int, sigmas: float) -> DataFrame:
     The whole days are at least a known share of every history on that day. Whatever the rest holds, a
     value within ``sqrt(sigmas**2 * share - 1)`` of their standard deviations from their mean is no outlier.
     """
-    daily = values.groupBy("node", day_of("ts").alias("day")).agg(_moments(F.col("kwh")).alias("own"))
+    daily = values.groupBy(*NODE_DAY).agg(_moments(F.col("kwh")).alias("own"))
     by_date = Window.partitionBy("node").orderBy(F.unix_date("day"))
     share = F.col("whole_days.n") / F.col("most_values")
     farthest = F.expr("greatest(own.high - whole_days.mean, whole_days.mean - own.low)")
@@ -67,14 +68,15 @@ def rolling_outliers(values: DataFrame, days: int, sigmas: float) -> DataFrame:
     """
     if days < 2:
         raise ValueError("The trailing span must be at least two days.")
-    # Each value appears twice: at its own time, and at the last time whose history still holds it.
-    moment = F.when(F.col("expiring"), F.col("ts") + hours(24 * days)).otherwise(F.col("ts"))
-    rows = (
-        values.withColumn("expiring", F.explode(F.lit([False, True])))
-        .withColumns({"moment": moment, "day": day_of(moment)})
-        .join(_doubtful_days(values, days, sigmas), ["day", "node"])
+    # A doubtful day needs its own values, and those that expire from the history in its course.
+    needed_days = (
+        _doubtful_days(with_day(values), days, sigmas)
+        .withColumn("expiring", F.explode(F.lit([False, True])))
+        .selectExpr("node", "expiring", f"if(expiring, day - {days}, day) AS day", "whole_days")
     )
-    day = Window.partitionBy("day", "node")
+    moment = F.when(F.col("expiring"), F.col("ts") + hours(24 * days)).otherwise(F.col("ts"))
+    rows = join_days(with_day(values), needed_days).withColumns({"moment": moment, "day": day_of(moment)})
+    day = Window.partitionBy(*NODE_DAY)
     before = day.orderBy("moment").rowsBetween(Window.unboundedPreceding, -1)
     onwards = day.orderBy(F.desc("moment"), F.desc("expiring")).rowsBetween(Window.unboundedPreceding, 0)
     parts = rows.withColumns(

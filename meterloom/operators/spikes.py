@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import is_true
 from meterloom.operators.joins import join_lookup
+from meterloom.operators.node_days import NODE_DAY, join_days
 from meterloom.rules import SPIKE_SIGMAS
 
 
@@ -46,6 +47,16 @@ def with_pooled_bands(days: DataFrame) -> DataFrame:
     )
 
 
+def daily_bands(series: DataFrame) -> DataFrame:
+    """The ``node_mean`` and ``node_std`` of each node, once for each of its days."""
+    return with_pooled_bands(series.groupBy(*NODE_DAY).agg(*day_moments())).drop("low", "high")
+
+
+def with_bands_in_place(series: DataFrame) -> DataFrame:
+    """``with_bands`` for a series that is partitioned by node and day, and stays so."""
+    return join_days(series, daily_bands(series))
+
+
 def z_score() -> Column:
     """How many standard deviations ``kwh`` lies above its node's mean; null without spread."""
     return F.try_divide(F.col("kwh") - F.col("node_mean"), "node_std")
@@ -54,8 +65,3 @@ def z_score() -> Column:
 def is_spike(sigmas: float = SPIKE_SIGMAS, kwh: str = "kwh") -> Column:
     """Whether a value lies outside its node's band; false for null and without spread."""
     return is_true(F.abs(F.col(kwh) - F.col("node_mean")) > sigmas * F.col("node_std"))
-
-
-def without_spikes(series: DataFrame, sigmas: float = SPIKE_SIGMAS) -> DataFrame:
-    """The series less its spikes."""
-    return with_bands(series).where(~is_spike(sigmas)).drop("node_mean", "node_std")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.clock import day_of, days_spanned, hours
 from meterloom.functions.numbers import or_zero
-from meterloom.operators.joins import join_lookup
+from meterloom.operators.joins import join_lookup, stacked
+from meterloom.operators.node_days import NODE_DAY, with_day
 
 
 def attach_latest(series: DataFrame, spans: DataFrame, payload: str) -> DataFrame:
@@ -25,9 +26,9 @@ def attach_latest(series: DataFrame, spans: DataFrame, payload: str) -> DataFram
         F.col("start").alias("ts"),
         F.struct("end", payload).alias("span"),
     )
-    timeline = series.withColumn("day", day_of("ts")).unionByName(openings, allowMissingColumns=True)
+    timeline = stacked(with_day(series), openings)
     is_row = F.col("span").isNull()
-    so_far = Window.partitionBy("day", "node").orderBy("ts", is_row).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*NODE_DAY).orderBy("ts", is_row).rowsBetween(Window.unboundedPreceding, 0)
     return (
         timeline.withColumn("latest", F.last("span", ignorenulls=True).over(so_far))
         .where(is_row)
@@ -73,9 +74,9 @@ def count_following(events: DataFrame, series: DataFrame, within_hours: int, cou
         .agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
     )
     is_end = F.col("sign").isNotNull()
-    so_far = Window.partitionBy("day", "node").orderBy("ts", is_end).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*NODE_DAY).orderBy("ts", is_end).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ends.unionByName(tallies, allowMissingColumns=True)
+        stacked(ends, tallies)
         .withColumns({name: or_zero(F.sum(name).over(so_far)) for name in counts})
         .where(is_end)
         .groupBy("day", "node", "event")

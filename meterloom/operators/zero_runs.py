@@ -9,14 +9,13 @@ larger blocks joins runs of any length while every window stays small.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import day_of, midnight
+from meterloom.functions.clock import midnight
+from meterloom.operators.joins import join_lookup, stacked
 from meterloom.operators.lineage import stage
+from meterloom.operators.node_days import CROWDED_DAY_ROWS, NODE_DAY, with_day
 from meterloom.rules import MAX_NORMAL_ZEROS
 
-# A node's day with more rows than this is not sorted in one task.
-CROWDED_DAY_ROWS = 100_000
-
-# On such a day, rows that share a time, as from a meter with a stuck clock, are taken 2**16 ids at a time.
+# On a crowded day, rows that share a time, as from a meter with a stuck clock, are taken 2**16 ids at a time.
 _ID_BLOCK_BITS = 16
 
 
@@ -75,13 +74,13 @@ def runs_across_days(
         f"shiftright(id, {_ID_BLOCK_BITS}) AS id_block",
     )
     if crowded:
-        pieces = _join_pieces(pieces, ["node", "day", "ts", "id_block"], max_normal)
-    pieces = _join_pieces(pieces, ["node", "day"], max_normal)
+        pieces = _join_pieces(pieces, [*NODE_DAY, "ts", "id_block"], max_normal)
+    pieces = _join_pieces(pieces, NODE_DAY, max_normal)
     day_breaks = zero_free_days.select(
         "node", F.struct(midnight("day").alias("ts")).alias("place"), F.lit(True).alias("broken")
     )
     return (
-        _join_pieces(pieces.unionByName(day_breaks, allowMissingColumns=True), ["node"], max_normal)
+        _join_pieces(stacked(pieces, day_breaks), ["node"], max_normal)
         .where(F.col("run_rows") > max_normal)
         .selectExpr(
             "node", f"first_zero.id AS first_{order}", "first_zero.ts AS first_ts", "last_ts", "run_rows", "ongoing"
@@ -99,11 +98,11 @@ def has_crowded_day(days: DataFrame) -> bool:
     return not days.where(F.col("has_zero") & (F.col("rows") > CROWDED_DAY_ROWS)).isEmpty()
 
 
-def find_zero_days(series: DataFrame) -> tuple[DataFrame, DataFrame]:
+def find_zero_days(series: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
     """The rows of the days on which their node has a zero, and the ``zero_day_aggregates`` of all days."""
-    series = series.withColumn("day", day_of("ts"))
-    days = stage(series.groupBy("node", "day").agg(*zero_day_aggregates()))
-    return series.join(days.where("has_zero"), ["node", "day"], "left_semi"), days
+    series = with_day(series)
+    days = stage(series.groupBy(*NODE_DAY).agg(*zero_day_aggregates()))
+    return join_lookup(series, days.where("has_zero"), NODE_DAY, "left_semi", spread_by=order, salt_bits=3), days
 
 
 def long_zero_runs(series: DataFrame, order: str = "reading_id", max_normal: int = MAX_NORMAL_ZEROS) -> DataFrame:
@@ -112,5 +111,5 @@ def long_zero_runs(series: DataFrame, order: str = "reading_id", max_normal: int
     Repeated rows count. Any other value, or none, ends a run; a gap in time does not. A run is
     ``ongoing`` if no row of its node follows. Only the rows of days with a zero are ever sorted.
     """
-    rows, days = find_zero_days(series)
+    rows, days = find_zero_days(series, order)
     return runs_across_days(rows, days.where("NOT has_zero"), order, max_normal, has_crowded_day(days))

@@ -8,7 +8,7 @@ from meterloom.operators.joins import join_lookup
 from meterloom.operators.lineage import checkpoint, stage
 from meterloom.operators.ordering import first_per_group
 from meterloom.operators.rolling import rolling_outliers
-from meterloom.operators.spikes import is_spike, with_bands, z_score
+from meterloom.operators.spikes import is_spike, with_bands, with_bands_in_place, z_score
 from meterloom.operators.time_joins import join_overlapping
 from meterloom.operators.zero_runs import long_zero_runs
 from meterloom.rules import DEFAULT_LIMIT_KWH, MIN_HISTORY_VALUES, SPIKE_SIGMAS
@@ -71,14 +71,14 @@ def first_upward_spikes(readings: DataFrame, count: int = 10, sigmas: float = SP
 
 def rolling_spikes(readings: DataFrame, days: int = 7, sigmas: float = SPIKE_SIGMAS) -> DataFrame:
     """The current values that lie far from the mean of their node's preceding days."""
-    values = current_values(readings).select("node", "ts", "reading_id", "kwh")
-    return rolling_outliers(values, days, sigmas).where(F.col("history_count") >= MIN_HISTORY_VALUES)
+    values = current_values(readings).select("day", "node", "ts", "reading_id", "kwh")
+    return rolling_outliers(values, days, sigmas).where(F.col("history_count") >= MIN_HISTORY_VALUES).drop("day")
 
 
 def spike_rates_by_firmware(readings: DataFrame, node_registry: DataFrame) -> DataFrame:
     """Spikes per thousand current values for each firmware version, and relative to the whole fleet."""
     nodes = (
-        with_bands(current_values(readings))
+        with_bands_in_place(current_values(readings))
         .groupBy("node")
         .agg(F.count("*").alias("value_count"), F.count_if(is_spike()).alias("spikes"))
     )

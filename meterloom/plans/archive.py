@@ -85,9 +85,7 @@ def loss_under_one_format(file_lines: DataFrame) -> DataFrame:
         F.min_by("lines", "line_no").alias("kept"),
         F.min_by("missing_hours", "line_no").alias("missing_hours_kept"),
     )
-    all_forms = marks.groupBy("node", "day", "phase").agg(
-        F.bit_or("marks").alias("marks"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-    )
+    all_forms = marks.groupBy("node", "day", "phase").agg(F.bit_or("marks").alias("marks"))
     return first_form.join(marked_coverage(all_forms), "node").select(
         "node",
         "first_form",

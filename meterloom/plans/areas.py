@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import hour_start, is_weekend, month_of, year_month
-from meterloom.functions.columns import ColumnOrName
+from meterloom.functions.clock import hourly, is_weekend, month_of, year_month
 from meterloom.functions.numbers import at_meter_precision, is_true, peak, percent, quantiles, total
 from meterloom.operators.joins import join_lookup
 from meterloom.operators.lineage import checkpoint
-from meterloom.operators.spikes import is_spike, node_bands
-from meterloom.sources.feed import current_values, placed_rows
+from meterloom.operators.node_days import join_days, join_nodes
+from meterloom.operators.spikes import daily_bands, is_spike
+from meterloom.sources.feed import current_values, node_loads, placed_rows
 
 
 def node_areas(buses: DataFrame) -> DataFrame:
@@ -19,28 +19,28 @@ def node_areas(buses: DataFrame) -> DataFrame:
     )
 
 
-def in_areas(rows: DataFrame, buses: DataFrame, spread_by: ColumnOrName = "ts") -> DataFrame:
-    """Give rows the ``area`` of their node, leaving out nodes without one."""
-    return join_lookup(rows, node_areas(buses), "node", spread_by=spread_by)
+def in_areas(series: DataFrame, buses: DataFrame) -> DataFrame:
+    """Give a series that is partitioned by node and day the ``area`` of its nodes, leaving out those without one."""
+    return join_nodes(series, node_areas(buses))
 
 
 def clean_area_values(readings: DataFrame, buses: DataFrame) -> DataFrame:
     """The current values without spikes, with their ``area``. Band and area reach the rows in one join."""
     values = current_values(readings)
-    nodes = node_bands(values).join(node_areas(buses), "node")
-    return join_lookup(values, nodes, "node").where(~is_spike()).select("area", "node", "ts", "kwh")
+    days = daily_bands(values).join(node_areas(buses), "node")
+    return join_days(values, days).where(~is_spike()).select("area", "day", "node", "ts", "kwh")
 
 
 def area_loads(values: DataFrame) -> DataFrame:
     """Each area's ``kwh`` per clock ``hour`` with a value."""
-    return values.groupBy("area", hour_start("ts").alias("hour")).agg(F.sum("kwh").alias("kwh"))
+    return values.groupBy("area", hourly("ts").alias("hour")).agg(F.sum("kwh").alias("kwh"))
 
 
 def monthly_trend(readings: DataFrame, buses: DataFrame) -> DataFrame:
     """Each area's drawn energy per month, without spikes, and its change from the calendar month before."""
     months = (
         clean_area_values(readings, buses)
-        .groupBy("area", month_of("ts").alias("month"), "node")
+        .groupBy("area", month_of("day").alias("month"), "node")
         .agg(F.sum(F.when(F.col("kwh") >= 0, F.col("kwh"))).alias("drawn_kwh"))
         .where(F.col("drawn_kwh").isNotNull())
         .groupBy("area", "month")
@@ -86,16 +86,14 @@ def consumption_rollup(readings: DataFrame, buses: DataFrame) -> DataFrame:
 
 def peak_coincidence(readings: DataFrame, buses: DataFrame) -> DataFrame:
     """Each area's peak hour per month, and that peak as a share of the sum of its nodes' own peaks."""
-    node_hours = (
-        clean_area_values(readings, buses)
-        .groupBy("area", "node", hour_start("ts").alias("hour"))
-        .agg(F.sum("kwh").alias("kwh"))
-    )
-    area_month = ["area", month_of("hour").alias("month")]
-    area_hours = node_hours.groupBy(*area_month, "hour").agg(F.sum("kwh").alias("area_kwh"))
-    node_peaks = node_hours.groupBy(*area_month, "node").agg(F.max("kwh").alias("node_peak_kwh"))
     return (
-        area_hours.unionByName(node_peaks, allowMissingColumns=True)
+        node_loads(clean_area_values(readings, buses), "area")
+        .withColumns({"month": month_of("day"), "hour": F.col("hour_start")})
+        .groupingSets([["area", "month", "hour"], ["area", "month", "node"]], "area", "month", "hour", "node")
+        .agg(
+            F.when(F.grouping("node") == 1, F.sum("kwh")).alias("area_kwh"),
+            F.when(F.grouping("hour") == 1, F.max("kwh")).alias("node_peak_kwh"),
+        )
         .groupBy("area", year_month("month").alias("year_month"))
         .agg(
             peak("area_kwh", "hour")["ts"].alias("peak_hour"),
@@ -128,8 +126,8 @@ def prosumer_balance(readings: DataFrame, buses: DataFrame, node_registry: DataF
     """Per area and month: what registered prosumers draw and feed in, and the hours in which the area exports."""
     nodes = node_areas(buses).join(node_registry, "node", "left").select("node", "area", "prosumer")
     prosumer = is_true("prosumer")
-    values = join_lookup(current_values(readings), nodes, "node").withColumns(
-        {"month": month_of("ts"), "hour": hour_start("ts"), "owner": F.when(prosumer, F.col("node"))}
+    values = join_nodes(current_values(readings), nodes).withColumns(
+        {"month": month_of("day"), "hour": hourly("ts"), "owner": F.when(prosumer, F.col("node"))}
     )
     hours_and_owners = values.groupingSets(
         [["area", "month", "hour"], ["area", "month", "owner"]], "area", "month", "hour", "owner"
@@ -151,7 +149,7 @@ def prosumer_balance(readings: DataFrame, buses: DataFrame, node_registry: DataF
 def value_quantiles(readings: DataFrame, buses: DataFrame) -> DataFrame:
     """Per area and month: the exact range and estimated quantiles of the size of single readings."""
     return (
-        in_areas(placed_rows(readings).where(F.col("kwh").isNotNull()), buses)
+        join_lookup(placed_rows(readings).where(F.col("kwh").isNotNull()), node_areas(buses), "node")
         .groupBy("area", month_of("ts").alias("year_month"))
         .agg(
             F.count("*").alias("value_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterloom.functions import hour_sets
 from meterloom.functions.clock import day_of, hour_start, hours, wall_time, whole_hours_between
 from meterloom.functions.numbers import total
+from meterloom.operators.joins import stacked
 from meterloom.sources.feed import messages, newest_message, placed_rows
 
 CURRENT_SCHEMA = (
@@ -75,7 +76,7 @@ def advance_figures(arrivals: DataFrame, seen_hours: DataFrame, standing: DataFr
     """
     earlier_runs = Window.partitionBy("node", "day").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     runs = (
-        arrivals.unionByName(seen_hours, allowMissingColumns=True)
+        stacked(arrivals, seen_hours)
         .withColumn("first_seen", hour_sets.without("marks", F.bit_or("marks").over(earlier_runs)))
         .where(F.col("messages").isNotNull())
         .groupBy("node", "run_date")
@@ -92,7 +93,7 @@ def advance_figures(arrivals: DataFrame, seen_hours: DataFrame, standing: DataFr
     so_far = Window.partitionBy("node").orderBy("run_date")
     running = {"messages": F.sum, "negatives": F.sum, "covered_hours": F.sum, "first_hour": F.min, "last_hour": F.max}
     return (
-        runs.unionByName(standing, allowMissingColumns=True)
+        stacked(runs, standing)
         .withColumns({name: aggregate(name).over(so_far) for name, aggregate in running.items()})
         .withColumn("missing_hours", whole_hours_between("first_hour", "last_hour") + 1 - F.col("covered_hours"))
         .withColumns(

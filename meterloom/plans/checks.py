@@ -9,11 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import day_of, past_the_hour
+from meterloom.functions.clock import past_the_hour
 from meterloom.functions.hour_sets import collect_hours
-from meterloom.operators.coverage import expected_hours
-from meterloom.operators.joins import stacked
+from meterloom.operators.coverage import expected_hours, with_phase
+from meterloom.operators.joins import join_lookup, stacked
 from meterloom.operators.lineage import checkpoint, stage
+from meterloom.operators.node_days import NODE_DAY
 from meterloom.operators.spikes import day_moments, is_spike, with_pooled_bands
 from meterloom.operators.zero_runs import has_crowded_day, runs_across_days, zero_day_aggregates
 from meterloom.rules import MAX_NORMAL_ZEROS, SPIKE_SIGMAS
@@ -46,7 +47,7 @@ def _digest_days(rows: DataFrame, sigmas: float) -> DataFrame:
 
     A day is ``uneven`` if its rows differ in phase. On any other, all its hours are filled or none is.
     """
-    days = rows.groupBy("node", "day").agg(
+    days = rows.groupBy(*NODE_DAY).agg(
         *zero_day_aggregates(),
         *day_moments(),
         F.expr("count_if(kwh < 0) AS negatives"),
@@ -67,17 +68,18 @@ def run_checks(
 ) -> Checks:
     """Check every node of a series. Every row counts, and ``order`` ranks the rows that share a time."""
     columns = ["node", order, "ts", "kwh"]
-    rows = series.select(*columns, day_of("ts").alias("day"), past_the_hour("ts").alias("phase"))
+    rows = with_phase(series.select(*columns))
     days = stage(_digest_days(rows, sigmas))
+    suspect_days = days.where("has_zero OR has_spike OR uneven OR negatives > 0")
     suspects = checkpoint(
-        rows.join(days.where("has_zero OR has_spike OR uneven OR negatives > 0"), ["node", "day"])
+        join_lookup(rows, suspect_days, NODE_DAY, spread_by=order, salt_bits=3)
         .withColumns({"is_spike": is_spike(sigmas), "fills": F.expr("uneven AND phase = node_phase")})
         .where("has_zero OR is_spike OR fills OR kwh < 0")
         .select(*columns, "day", "has_zero", "is_spike", "fills")
     )
 
     spikes = suspects.where("is_spike").select(*columns)
-    filled = suspects.where("fills").groupBy("node", "day").agg(F.bit_count(collect_hours("ts")).alias("hours"))
+    filled = suspects.where("fills").groupBy(*NODE_DAY).agg(F.bit_count(collect_hours("ts")).alias("hours"))
     runs = runs_across_days(
         suspects.where("has_zero"), days.where("NOT has_zero"), order, max_normal_zeros, has_crowded_day(days)
     )

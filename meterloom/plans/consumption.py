@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.clock import day_of, hours, midnight, month_of, wall_time, whole_hours_between, year_month
 from meterloom.functions.numbers import or_zero, peak, percent, round_half_even, total
+from meterloom.operators.joins import stacked
 from meterloom.operators.lineage import checkpoint
 
 KWH_PER_MWH = 1_000
@@ -135,15 +136,11 @@ def share_of_nation(annual: DataFrame) -> DataFrame:
 def dashboard_headline(report: DataFrame, totals: DataFrame) -> DataFrame:
     """One row: node health from the anomaly report, and the energy and dates of the series."""
     anomalous = F.count_if(F.col("status") == "ANOMALY")
-    return (
-        report.select("status")
-        .unionByName(totals, allowMissingColumns=True)
-        .agg(
-            F.count("status").alias("nodes"),
-            F.count_if(F.col("status") == "OK").alias("clean_nodes"),
-            anomalous.alias("anomaly_nodes"),
-            F.rint(percent(anomalous, F.count("status"))).cast("int").alias("anomaly_pct"),
-            round_half_even(total("total_kwh") / KWH_PER_GWH, 2).alias("total_gwh"),
-            *date_range(),
-        )
+    return stacked(report.select("status"), totals).agg(
+        F.count("status").alias("nodes"),
+        F.count_if(F.col("status") == "OK").alias("clean_nodes"),
+        anomalous.alias("anomaly_nodes"),
+        F.rint(percent(anomalous, F.count("status"))).cast("int").alias("anomaly_pct"),
+        round_half_even(total("total_kwh") / KWH_PER_GWH, 2).alias("total_gwh"),
+        *date_range(),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import hours, midnight, month_of, year_month
 from meterloom.functions.numbers import is_true, total
 from meterloom.operators.coverage import daily_coverage, missing_times, node_coverage
-from meterloom.operators.joins import join_lookup
+from meterloom.operators.node_days import join_nodes
 from meterloom.rules import SHORT_GAP_HOURS
 from meterloom.sources.feed import current_readings, node_loads, placed_rows
 
@@ -79,7 +79,7 @@ def hourly_totals_without(readings: DataFrame, excluded_nodes: DataFrame) -> Dat
     flags = excluded_nodes.select("node", F.lit(True).alias("excluded"))
     excluded = is_true("excluded")
     return (
-        join_lookup(node_loads(current_readings(readings)), flags, "node", "left", spread_by="hour_start")
+        join_nodes(node_loads(current_readings(readings)), flags, "left")
         .groupBy("hour_start")
         .agg(
             total("kwh", ~excluded).alias("total_kwh"),

@@ -6,12 +6,12 @@ A branch is named by the bus that it feeds. ``paths`` is the result of ``topolog
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import day_of, hours, midnight
+from meterloom.functions.clock import hours, midnight
 from meterloom.functions.hour_sets import HOURS_OF_DAY
 from meterloom.functions.numbers import at_meter_precision, finite, or_zero, peak, percent
 from meterloom.operators.lineage import checkpoint
 from meterloom.operators.ordering import with_position
-from meterloom.operators.spikes import without_spikes
+from meterloom.operators.spikes import is_spike, with_bands_in_place
 from meterloom.plans.areas import node_areas
 from meterloom.plans.topology import in_service_branches
 from meterloom.plans.weather import daily_temperature
@@ -36,8 +36,8 @@ _HOUR_COLUMNS = [f"hour_{hour}" for hour in HOURS_OF_DAY]
 
 def node_day_loads(readings: DataFrame) -> DataFrame:
     """Per node and day, its load without spikes in each of 24 hour columns."""
-    values = without_spikes(current_values(readings)).withColumn("hour", F.hour("ts"))
-    return values.groupBy("node", day_of("ts").alias("day")).agg(
+    values = with_bands_in_place(current_values(readings)).where(~is_spike()).withColumn("hour", F.hour("ts"))
+    return values.groupBy("day", "node").agg(
         *(F.sum(F.when(F.col("hour") == hour, F.col("kwh"))).alias(name) for hour, name in enumerate(_HOUR_COLUMNS))
     )
 

@@ -8,10 +8,11 @@ from meterloom.functions.clock import day_of, days_spanned, hours, local_to_utc,
 from meterloom.functions.numbers import finite
 from meterloom.operators.joins import join_lookup
 from meterloom.operators.lineage import checkpoint, stage
+from meterloom.operators.node_days import NODE_DAY, with_day
 from meterloom.operators.time_joins import attach_latest
 from meterloom.plans.areas import node_areas
 from meterloom.rules import LOCAL_ZONE
-from meterloom.sources.feed import current_readings, messages, placed_rows
+from meterloom.sources.feed import current_readings, messages, placed_rows, versions, without_superseded
 
 # An area's hour is dark if at least this many nodes, and this share of those in service, are down.
 DARK_MIN_NODES = 3
@@ -45,8 +46,8 @@ def with_grid_state(readings: DataFrame, grid_states: DataFrame, max_age_hours:
         )
         .withColumn("end", F.col("start") + hours(max_age_hours))
     )
-    series = current_readings(readings).select("node", "ts", "kwh")
-    return attach_latest(series, states, "state").select(*series.columns, "state.*")
+    # In this order, both steps use the same shuffle.
+    return without_superseded(attach_latest(versions(readings), states, "state")).select("node", "ts", "kwh", "state.*")
 
 
 def voltage_violations(grid_states: DataFrame, buses: DataFrame, readings: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def voltage_violations(grid_states: DataFrame, buses: DataFrame, readings: DataF
     )
     energy = (
         current_readings(readings)
-        .groupBy(F.col("node").alias("bus"), day_of("ts").alias("day"))
+        .groupBy("day", F.col("node").alias("bus"))
         .agg(F.sum("kwh").alias("day_kwh"))
     )
     return days.join(energy, ["bus", "day"], "left")
@@ -84,19 +85,25 @@ def service_days(readings: DataFrame, buses: DataFrame) -> DataFrame:
     value, so silence counts.
     """
     days = (
-        placed_rows(readings)
-        .groupBy("node", day_of("ts").alias("day"))
-        .agg(hour_sets.collect_hours("ts", F.col("kwh") != 0).alias("live"))
+        with_day(placed_rows(readings))
+        .groupBy(*NODE_DAY)
+        .agg(
+            hour_sets.collect_hours("ts", F.col("kwh") != 0).alias("live"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
     )
+    # A day with rows stands for itself and for the silent days after it.
+    node = Window.partitionBy("node")
+    until = F.coalesce(F.date_sub(F.lead("day").over(node.orderBy("day")), 1), "day")
+    span = {"first_ts": F.min("first_ts").over(node), "last_ts": F.max("last_ts").over(node)}
     return (
-        placed_rows(readings)
-        .groupBy("node")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        days.withColumns({"reported_on": F.col("day"), "until": until, **span})
         .join(node_areas(buses), "node")
-        .withColumn("day", F.explode(days_spanned("first_ts", "last_ts")))
+        .withColumn("day", F.explode(F.sequence("reported_on", "until")))
         .withColumn("in_service", hour_sets.hours_spanned("day", "first_ts", "last_ts"))
-        .join(days, ["node", "day"], "left")
-        .select("area", "node", "day", "in_service", hour_sets.without("in_service", "live").alias("down"))
+        .withColumn("down", hour_sets.without("in_service", F.expr("if(day = reported_on, live, 0)")))
+        .select("area", "node", "day", "in_service", "down")
     )
 
 

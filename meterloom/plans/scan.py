@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import day_of, minute_label
@@ -25,6 +25,9 @@ NESTED_REPORT_SCHEMA = (
     "findings array<struct<type: string, count: bigint, max_kwh: double, timestamps: array<string>>>"
 )
 
+# The report's columns that are null for a file with an error.
+_FIGURES = ("records", "missing_hours", "negatives", "spikes", "max_spike_kwh", "spike_times", "zero_runs")
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -49,8 +52,8 @@ def file_series(file_lines: DataFrame, first_form_only: bool = False) -> DataFra
 def _files(file_lines: DataFrame, landed_files: DataFrame) -> DataFrame:
     """The ``node`` of each meter file that has lines or is listed, and its first ``wide_line`` if it has any."""
     wide_lines = file_lines.select("file_name", F.when(is_too_wide(), F.col("line_no")).alias("wide_line"))
-    files = stacked(wide_lines, landed_files).groupBy("file_name").agg(F.min("wide_line").alias("wide_line"))
-    return meter_files(files).selectExpr("file_node AS node", "wide_line")
+    files = meter_files(stacked(wide_lines, landed_files))
+    return files.groupBy(F.col("file_node").alias("node")).agg(F.min("wide_line").alias("wide_line"))
 
 
 def _first_spike_times(spikes: DataFrame) -> DataFrame:
@@ -65,20 +68,19 @@ def scan_meter_files(file_lines: DataFrame, landed_files: DataFrame, first_form_
     A file without a reading line, or with any line that is too wide, gets the status ERROR.
     """
     checks = run_checks(file_series(file_lines, first_form_only), "line_no")
-    error = F.when(F.col("wide_line").isNotNull(), F.format_string("line %d has too many fields", "wide_line")).when(
-        F.col("records").isNull(), "no line with a readable time"
-    )
-    is_sound = F.col("error").isNull()
-    figures = ("records", "missing_hours", "negatives", "spikes", "max_spike_kwh", "spike_times", "zero_runs")
+    error = """
+        CASE WHEN wide_line IS NOT NULL THEN concat('line ', wide_line, ' has too many fields')
+             WHEN records IS NULL THEN 'no line with a readable time' END
+    """
     report = (
         _files(file_lines, landed_files)
         .join(checks.nodes, "node", "left")
         .join(_first_spike_times(checks.spikes), "node", "left")
-        .withColumns({"error": error, "max_spike_kwh": F.bround("max_spike_kwh", 3)})
-        .select(
+        .withColumns({"error": F.expr(error), "max_spike_kwh": F.bround("max_spike_kwh", 3)})
+        .selectExpr(
             "node",
-            F.when(is_sound, F.col("status")).otherwise("ERROR").alias("status"),
-            *(F.when(is_sound, F.col(name)).alias(name) for name in figures),
+            "if(error IS NULL, status, 'ERROR') AS status",
+            *(f"if(error IS NULL, {name}, NULL) AS {name}" for name in _FIGURES),
             "error",
         )
     )
@@ -87,41 +89,29 @@ def scan_meter_files(file_lines: DataFrame, landed_files: DataFrame, first_form_
 
 def nest_report(report: DataFrame) -> DataFrame:
     """Turn each node's counts into a list of the findings that it has."""
-    findings = [
-        F.struct(
-            F.lit(finding).alias("type"),
-            F.col(count).alias("count"),
-            F.when(F.lit(finding == "spikes"), F.col("max_spike_kwh")).alias("max_kwh"),
-            F.when(F.lit(finding == "spikes"), F.col("spike_times")).alias("timestamps"),
-        )
-        for finding, count in FINDING_COUNTS.items()
-    ]
-    present = F.filter(F.array(*findings), lambda finding: finding["count"] > 0)
-    return report.select("node", "status", "records", "error", present.alias("findings"))
 
+    def entry(finding: str, count: str) -> str:
+        max_kwh, timestamps = ("max_spike_kwh", "spike_times") if finding == "spikes" else ("NULL", "NULL")
+        return f"struct('{finding}' AS type, {count} AS count, {max_kwh} AS max_kwh, {timestamps} AS timestamps)"
 
-def _finding(name: str) -> Column:
-    return F.get(F.filter("findings", lambda finding: finding["type"] == name), 0)
+    entries = ", ".join(entry(finding, count) for finding, count in FINDING_COUNTS.items())
+    findings = f"filter(array({entries}), finding -> finding.count > 0) AS findings"
+    return report.selectExpr("node", "status", "records", "error", findings)
 
 
 def flatten_report(nested: DataFrame) -> DataFrame:
     """The inverse of ``nest_report``."""
-    counts = {
-        count: F.when(F.col("status") != "ERROR", or_zero(_finding(finding)["count"]))
+
+    def entry(finding: str) -> str:
+        return f"get(filter(findings, finding -> finding.type = '{finding}'), 0)"
+
+    figures = {
+        count: f"if(status = 'ERROR', NULL, coalesce({entry(finding)}.count, 0))"
         for finding, count in FINDING_COUNTS.items()
     }
-    return nested.withColumns(counts).select(
-        "node",
-        "status",
-        "records",
-        "missing_hours",
-        "negatives",
-        "spikes",
-        _finding("spikes")["max_kwh"].alias("max_spike_kwh"),
-        _finding("spikes")["timestamps"].alias("spike_times"),
-        "zero_runs",
-        "error",
-    )
+    figures |= {"max_spike_kwh": f"{entry('spikes')}.max_kwh", "spike_times": f"{entry('spikes')}.timestamps"}
+    flat = nested.selectExpr("*", *(f"{figure} AS {name}" for name, figure in figures.items()))
+    return flat.select("node", "status", *_FIGURES, "error")
 
 
 def unnest_findings(nested: DataFrame) -> DataFrame:

@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import hour_start, local_to_utc, midnight, minute_label, utc_to_local, year_month
+from meterloom.functions.clock import hourly, local_to_utc, midnight, minute_label, utc_to_local, year_month
 from meterloom.functions.numbers import is_true
 from meterloom.operators.interpolation import fill_hours
-from meterloom.operators.joins import join_lookup
-from meterloom.operators.lineage import stage
 from meterloom.plans.areas import node_areas
 from meterloom.plans.validation import flagged_readings
 from meterloom.rules import SHORT_GAP_HOURS
@@ -46,19 +44,26 @@ def settlement_series(readings: DataFrame, points: DataFrame) -> DataFrame:
     node that may not feed in. Such hours and those without a reading are 'estimated' on a straight
     line across short gaps and 'missing' across long ones. ``remark`` says why, or notes a zero run.
     """
-    refused = F.col("flag").isin("no_value", "spike") | ((F.col("flag") == "negative") & ~is_true("prosumer"))
-    delivered = stage(
-        join_lookup(flagged_readings(readings), points, "node")
-        .groupBy("node", hour_start(local_to_utc("ts")).alias("hour_start"))
-        .agg(
-            F.when(~F.bool_or(refused), F.sum("kwh")).alias("kwh"),
-            F.min(F.when(refused | (F.col("flag") == "zero_run"), F.col("flag"))).alias("remark"),
-        )
+    # With one row per hour no node is large, so the joins and the filling share one partitioning by node.
+    doubts = (F.bool_or(F.col("flag") == name).alias(name) for name in ("negative", "no_value", "spike", "zero_run"))
+    hours = (
+        flagged_readings(readings)
+        .withColumn("ts_utc", local_to_utc("ts"))
+        .groupBy("node", hourly("ts_utc").alias("hour_start"))
+        .agg(F.sum("kwh").alias("kwh"), *doubts)
     )
-    remarks = delivered.where(F.col("remark").isNotNull()).drop("kwh")
-    series = fill_hours(delivered.where(F.col("kwh").isNotNull()), SHORT_GAP_HOURS).join(
-        remarks, ["node", "hour_start"], "full"
+    refusal = (
+        F.when(F.col("negative") & ~is_true("prosumer"), "negative")
+        .when(F.col("no_value"), "no_value")
+        .when(F.col("spike"), "spike")
     )
+    delivered = hours.join(points.select("node", "prosumer"), "node").withColumns(
+        {
+            "kwh": F.when(refusal.isNull(), F.col("kwh")),
+            "remark": F.coalesce(refusal, F.when(F.col("zero_run"), "zero_run")),
+        }
+    )
+    series = fill_hours(delivered, SHORT_GAP_HOURS, "remark")
 
     origin, local_start = F.col("origin"), utc_to_local("hour_start")
     quality = F.when(origin == "measured", "measured").when(origin == "interpolated", "estimated").otherwise("missing")
@@ -68,7 +73,7 @@ def settlement_series(readings: DataFrame, points: DataFrame) -> DataFrame:
         .when(origin == "interpolated", "transmission_error")
         .otherwise("meter_fault")
     )
-    return join_lookup(series, points, "node", spread_by="hour_start").select(
+    return series.join(points, "node").select(
         "area",
         "node",
         F.col("hour_start").alias("start_utc"),

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import day_of, month_of, year_month
+from meterloom.functions.clock import month_of, year_month
 from meterloom.functions.numbers import or_zero, total
 from meterloom.operators.coverage import missing_times
-from meterloom.operators.joins import join_lookup
-from meterloom.operators.lineage import stage
-from meterloom.operators.spikes import is_spike, node_bands, with_bands
+from meterloom.operators.joins import stacked
+from meterloom.operators.lineage import checkpoint, stage
+from meterloom.operators.node_days import NODE_DAY, join_days
+from meterloom.operators.spikes import day_moments, is_spike, with_bands_in_place, with_pooled_bands
 from meterloom.operators.time_joins import attach_latest
-from meterloom.operators.zero_runs import is_zero, long_zero_runs
+from meterloom.operators.zero_runs import is_zero, runs_across_days, zero_day_aggregates
 from meterloom.plans.gaps import monthly_coverage
+from meterloom.rules import MAX_NORMAL_ZEROS
 from meterloom.session import together
-from meterloom.sources.feed import current_readings, placed_rows
+from meterloom.sources.feed import current_readings
 
 
 def daily_series(readings: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def daily_series(readings: DataFrame) -> DataFrame:
     largest = F.min(F.when(F.col("kwh").isNotNull(), F.struct(-F.col("kwh"), "ts")))
     return (
         current_readings(readings)
-        .groupBy(day_of("ts").alias("day"), "node")
+        .groupBy(*NODE_DAY)
         .agg(
             F.count("*").alias("readings"),
             total("kwh").alias("total_kwh"),
@@ -33,37 +35,43 @@ def daily_series(readings: DataFrame) -> DataFrame:
     )
 
 
-def _zeros_with_run_mark(current: DataFrame) -> DataFrame:
-    runs = long_zero_runs(current).select(
-        "node", F.col("first_ts").alias("start"), F.col("last_ts").alias("end"), F.lit(True).alias("in_run")
-    )
-    return attach_latest(current.where(is_zero()), runs, "in_run")
-
-
-def flagged_readings(readings: DataFrame) -> DataFrame:
-    """Every current reading with the first ``flag`` that applies: no_value, negative, zero_run, spike or valid."""
-    current = stage(current_readings(readings).drop("received_at"))
-    zeros, bands = together(
-        current.sparkSession, lambda: stage(_zeros_with_run_mark(current)), lambda: stage(node_bands(current))
-    )
+def _screened(readings: DataFrame) -> DataFrame:
+    """The current readings with every ``flag`` but zero_run, and with what it takes to find those without a join."""
+    current = current_readings(readings)
+    days = current.groupBy(*NODE_DAY).agg(*day_moments(), *zero_day_aggregates(), F.min("ts").alias("first_ts"))
     flag = (
         F.when(F.col("kwh").isNull(), "no_value")
         .when(F.col("kwh") < 0, "negative")
-        .when(F.col("in_run"), "zero_run")
         .when(is_spike(), "spike")
         .otherwise("valid")
     )
-    marked = current.where(~is_zero()).unionByName(zeros, allowMissingColumns=True)
-    return join_lookup(marked, bands, "node").select(*current.columns, flag.alias("flag"))
+    return join_days(current, with_pooled_bands(days)).select(
+        *NODE_DAY, "ts", "reading_id", "kwh", flag.alias("flag"), "has_zero", F.expr("ts = first_ts AS opens_day")
+    )
+
+
+def _with_zero_runs_flagged(screened: DataFrame) -> DataFrame:
+    runs = runs_across_days(
+        screened.where("has_zero"), screened.where("opens_day AND NOT has_zero"), "reading_id", MAX_NORMAL_ZEROS
+    )
+    spans = runs.selectExpr("node", "first_ts AS start", "last_ts AS end", "'zero_run' AS run_flag")
+    zeros = attach_latest(screened.where(is_zero()), spans, "run_flag").withColumn("flag", F.nvl("run_flag", "flag"))
+    return stacked(screened.where(~is_zero()), checkpoint(zeros)).select("node", "ts", "reading_id", "kwh", "flag")
+
+
+def flagged_readings(readings: DataFrame) -> DataFrame:
+    """Every current reading with the first ``flag`` that applies: no_value, negative, zero_run, spike or valid."""
+    return _with_zero_runs_flagged(stage(_screened(readings)))
 
 
 def flagged_series(readings: DataFrame) -> DataFrame:
     """The flagged readings, unaltered, and a row flagged 'missing' for every expected hour without one."""
+    screened = stage(_screened(readings))
     delivered, missing = together(
-        readings.sparkSession, lambda: flagged_readings(readings), lambda: stage(missing_times(placed_rows(readings)))
+        readings.sparkSession, lambda: _with_zero_runs_flagged(screened), lambda: checkpoint(missing_times(screened))
     )
-    gaps = missing.select("node", F.col("missing_ts").alias("ts"), F.lit("missing").alias("flag"))
-    return delivered.unionByName(gaps, allowMissingColumns=True).select(
+    gaps = missing.selectExpr("node", "missing_ts AS ts", "'missing' AS flag")
+    return stacked(delivered, gaps).select(
         "node", "ts", year_month("ts").alias("year_month"), "reading_id", "kwh", "flag"
     )
 
@@ -73,16 +81,22 @@ def flag_counts(flagged: DataFrame) -> DataFrame:
     return flagged.groupBy("year_month", "flag").agg(F.count("*").alias("rows"))
 
 
-def with_billing_holds(readings: DataFrame) -> DataFrame:
-    """The current readings with a ``hold_reason``, which is null for those that may be billed."""
+def billing_items(readings: DataFrame) -> DataFrame:
+    """Each current reading that has a ``hold_reason``, and per node and day one row that sums up all others."""
     reason = F.when(F.col("kwh").isNull(), "no_value").when(F.col("kwh") < 0, "negative").when(is_spike(), "spike")
-    return with_bands(current_readings(readings)).select("node", "ts", "reading_id", "kwh", reason.alias("hold_reason"))
+    if_held = (F.when(F.isnotnull("hold_reason"), F.col(name)).alias(name) for name in ("ts", "reading_id"))
+    return (
+        with_bands_in_place(current_readings(readings))
+        .withColumn("hold_reason", reason)
+        .groupBy(*NODE_DAY, *if_held, "hold_reason")
+        .agg(F.sum("kwh").alias("kwh"))
+    )
 
 
-def billing_months(screened: DataFrame, readings: DataFrame) -> DataFrame:
+def billing_months(items: DataFrame, readings: DataFrame) -> DataFrame:
     """Billable and held energy per node and month, which is ``ready`` once nothing is held or missing."""
     held = F.col("hold_reason").isNotNull()
-    months = screened.groupBy("node", month_of("ts").alias("month")).agg(
+    months = items.groupBy("node", month_of("day").alias("month")).agg(
         total("kwh", ~held).alias("billable_kwh"),
         total("kwh", held).alias("held_kwh"),
         F.count_if(held).alias("held_readings"),

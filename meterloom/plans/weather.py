@@ -41,7 +41,7 @@ def daily_temperature(weather_history: DataFrame) -> DataFrame:
 def consumption_with_weather(readings: DataFrame, buses: DataFrame, weather_history: DataFrame) -> DataFrame:
     """Each area's hourly consumption with that hour's weather. Weather never adds or removes a row."""
     consumption = (
-        in_areas(node_loads(current_readings(readings)), buses, spread_by="hour_start")
+        in_areas(node_loads(current_readings(readings)), buses)
         .groupBy("area", "hour_start")
         .agg(total("kwh").alias("total_kwh"), F.count("*").alias("nodes"))
     )
@@ -82,11 +82,7 @@ def _varies(name: str) -> Column:
 
 def temperature_response(readings: DataFrame, buses: DataFrame, weather_history: DataFrame) -> DataFrame:
     """Per node, the least-squares line of its mean daily value on its area's mean daily temperature."""
-    node_days = (
-        clean_area_values(readings, buses)
-        .groupBy("area", "node", day_of("ts").alias("day"))
-        .agg(F.avg("kwh").alias("kwh"))
-    )
+    node_days = clean_area_values(readings, buses).groupBy("area", "day", "node").agg(F.avg("kwh").alias("kwh"))
     covariance = F.covar_pop("kwh", "air_temp_c")
     slope = F.when(_varies("kwh"), F.try_divide(covariance, F.var_pop("air_temp_c"))).otherwise(0.0)
     correlation = F.try_divide(covariance, F.stddev_pop("kwh") * F.stddev_pop("air_temp_c"))

@@ -1,10 +1,11 @@
 """The three views of the live meter feed: its rows, its messages and its current readings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import hour_start
+from meterloom.functions.clock import hourly
 from meterloom.functions.numbers import finite
+from meterloom.operators.node_days import NODE_DAY, thin_out, with_day
 
 
 def is_placed() -> Column:
@@ -27,22 +28,35 @@ def newest_message() -> Column:
     return F.max(F.struct("received_at", "reading_id", "kwh"))
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
-    """The newest message for each node and time, even if it has no value.
+def newest_per_time(rows: DataFrame) -> DataFrame:
+    """The newest of the rows for each node and time. Any number of them shrink to one per task before the shuffle."""
+    return rows.groupBy("ts", *NODE_DAY).agg(newest_message().alias("newest")).select("ts", *NODE_DAY, "newest.*")
+
+
+def versions(readings: DataFrame) -> DataFrame:
+    """The rows that may be current, with their ``day``. No node has too many of them on one day."""
+    return thin_out(with_day(placed_rows(readings)), newest_per_time)
+
 
-    An aggregate rather than a window: any number of copies of one key shrink to one row per task
-    before the shuffle.
-    """
-    # With the time first, the sort under this aggregate seldom has to compare the similar node names.
-    newest = placed_rows(readings).groupBy("ts", "node").agg(newest_message().alias("newest"))
-    return newest.select("node", "ts", "newest.reading_id", "newest.kwh", "newest.received_at")
+def without_superseded(rows: DataFrame) -> DataFrame:
+    """Of the ``versions`` for each node and time, the last to arrive. They come out partitioned by node and day."""
+    # Equal ids have equal values. With kwh in the order, every use of the result can share one shuffle.
+    in_order = Window.partitionBy(*NODE_DAY).orderBy("ts", "received_at", "reading_id", "kwh")
+    return rows.withColumn("next_ts", F.lead("ts").over(in_order)).where("next_ts IS DISTINCT FROM ts").drop("next_ts")
+
+
+def current_readings(readings: DataFrame) -> DataFrame:
+    """The newest message for each node and time, even if it has no value, partitioned by node and ``day``."""
+    return without_superseded(versions(readings))
 
 
 def current_values(readings: DataFrame) -> DataFrame:
     """The current readings that have a value."""
-    return current_readings(readings).where(F.col("kwh").isNotNull())
+    return current_readings(readings).where("kwh IS NOT NULL")
 
 
-def node_loads(series: DataFrame) -> DataFrame:
-    """Each node's summed ``kwh`` per clock hour (``hour_start``) with a reading; null if none has a value."""
-    return series.groupBy("node", hour_start("ts").alias("hour_start")).agg(F.sum("kwh").alias("kwh"))
+def node_loads(series: DataFrame, *carried: str) -> DataFrame:
+    """Each node's ``readings`` and summed ``kwh`` per clock hour (``hour_start``); null if none has a value."""
+    return series.groupBy(*NODE_DAY, *carried, hourly("ts").alias("hour_start")).agg(
+        F.count("*").alias("readings"), F.sum("kwh").alias("kwh")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from meterloom.functions.text import field, is_blank, opens_markup, parse_integer, parse_scientific
+from meterloom.functions.text import is_blank, opens_markup, parse_integer, parse_scientific
 from meterloom.operators.joins import join_lookup
 from meterloom.sources.tables import SCHEMAS
 
@@ -59,14 +59,14 @@ def check_topology_files(file_lines: DataFrame, landed_files: DataFrame) -> Data
     )
 
 
-def _typed(text: Column, column: StructField) -> Column:
+def _typed(index: int, column: StructField) -> str:
     if isinstance(column.dataType, StringType):
-        return text
+        return f"nullif(get(texts, {index}), '')"
     if isinstance(column.dataType, DoubleType):
-        return parse_scientific(text)
+        return f"get(numbers, {index})"
     if column.name == "br_status":
-        text = F.when(text.isin("0", "1"), text)
-    return parse_integer(text).try_cast(column.dataType)
+        return f"CASE get(texts, {index}) WHEN '0' THEN 0 WHEN '1' THEN 1 END"
+    return f"try_cast(get(integers, {index}) AS {column.dataType.simpleString()})"
 
 
 def parse_exports(file_lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
@@ -82,13 +82,12 @@ def parse_exports(file_lines: DataFrame, table: str) -> tuple[DataFrame, DataFra
         _width(F.lit(";")) > len(schema), "too_many_fields"
     )
     lines = join_lookup(lines, _headers(lines, F.lit(";")), "file_name", spread_by="line_no")
+    columns = [f"{_typed(index, column)} AS {column.name}" for index, column in enumerate(schema)]
     rows = (
         lines.where(reason.isNull() & (F.col("line_no") > F.col("header_line_no")))
-        .withColumn("fields", F.split("line", ";"))
-        .select(
-            "file_name",
-            "line_no",
-            *(_typed(field("fields", index), column).alias(column.name) for index, column in enumerate(schema)),
-        )
+        .withColumn("texts", F.transform(F.split("line", ";"), lambda text: F.trim(text)))
+        .withColumn("numbers", F.transform("texts", parse_scientific))
+        .withColumn("integers", F.transform("texts", parse_integer))
+        .selectExpr("file_name", "line_no", *columns)
     )
     return rows, lines.where(reason.isNotNull()).select("file_name", "line_no", reason.alias("reason"), "line")

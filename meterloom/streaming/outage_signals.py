@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import day_of, days_spanned, hours, year_month
+from meterloom.functions.clock import days_spanned, hours, year_month
 from meterloom.functions.numbers import finite, is_true
+from meterloom.operators.joins import join_lookup
 from meterloom.operators.lineage import stage
+from meterloom.operators.node_days import NODE_DAY, with_day
 from meterloom.operators.time_joins import count_following
 from meterloom.session import together
 from meterloom.sources.feed import is_placed
@@ -35,7 +37,7 @@ def verdicts(signals: DataFrame, metered: DataFrame) -> DataFrame:
     watched_days = signals.select(
         "node", F.explode(days_spanned("ts", F.col("ts") + hours(CONFIRM_WITHIN_HOURS))).alias("day")
     )
-    nearby = metered.withColumn("day", day_of("ts")).join(watched_days.distinct(), ["node", "day"], "left_semi")
+    nearby = join_lookup(with_day(metered), watched_days.distinct(), NODE_DAY, "left_semi", spread_by="id", salt_bits=3)
     counts = {"readings": F.lit(True), "live_readings": F.col("live")}
     verdict = F.when(F.col("readings") == 0, "silent").when(F.col("live_readings") == 0, "confirmed")
     return count_following(signals, nearby.drop("day").distinct(), CONFIRM_WITHIN_HOURS, counts).select(

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import hour_start, year_month
+from meterloom.functions.clock import year_month
 from meterloom.functions.numbers import total
-from meterloom.sources.feed import current_readings
+from meterloom.sources.feed import current_readings, node_loads
 from meterloom.sources.standing import BatchLog, StandingTable
 from meterloom.sources.store import Store
 from meterloom.streaming.intake import Intake, timely_rows
@@ -52,12 +52,8 @@ class HourlyTotals:
         if not days:
             return
         totals = (
-            current_readings(days.read(self._intake.log))
-            .groupBy(hour_start("ts").alias("hour_start"))
-            .agg(
-                total("kwh").alias("total_kwh"),
-                F.count("*").alias("readings"),
-                F.count_distinct("node").alias("nodes"),
-            )
+            node_loads(current_readings(days.read(self._intake.log)))
+            .groupBy("hour_start")
+            .agg(total("kwh").alias("total_kwh"), F.sum("readings").alias("readings"), F.count("*").alias("nodes"))
         )
         self.table.upsert(totals, ["hour_start"])

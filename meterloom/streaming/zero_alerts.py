@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import day_of, wall_time, year_month
+from meterloom.functions.clock import wall_time, year_month
 from meterloom.operators.joins import join_lookup, stacked
 from meterloom.operators.lineage import checkpoint, stage
 from meterloom.operators.ordering import first_per_group
 from meterloom.operators.time_joins import attach_latest
 from meterloom.operators.zero_runs import find_zero_days, is_zero, runs_across_days
 from meterloom.rules import MAX_NORMAL_ZEROS
-from meterloom.sources.feed import current_readings
+from meterloom.sources.feed import newest_per_time
 from meterloom.sources.standing import StandingTable
 from meterloom.sources.store import Store
 from meterloom.streaming.intake import Intake
@@ -18,9 +18,8 @@ from meterloom.streaming.intake import Intake
 
 def outline(rows: DataFrame) -> DataFrame:
     """All that zero runs depend on: the current readings of days with a zero, and a bare row for other days."""
-    zero_day_rows, days = find_zero_days(rows)
-    current = current_readings(zero_day_rows).withColumn("day", day_of("ts"))
-    return stacked(current, days.where("NOT has_zero").select("node", "day"))
+    zero_day_rows, days = find_zero_days(rows, "reading_id")
+    return stacked(newest_per_time(zero_day_rows), days.where("NOT has_zero").select("node", "day"))
 
 
 def run_alerts(outlined: DataFrame, max_normal: int) -> DataFrame:
