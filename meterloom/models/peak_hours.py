@@ -14,25 +14,27 @@ from meterloom.sources.feed import current_values
 HORIZON_DAYS = 7
 MIN_HISTORY_DAYS = 14
 
-# An area's mix of meters changes as they are rolled out, so only its latest days describe it.
-RECENT_DAYS = 21
+# An area's mix of meters changes as they are rolled out, so a day counts half as much for each week of age.
+HALF_LIFE_DAYS = 7
+_NEWEST_WEIGHT = 1000
 
 
 def _usual_peak_hours(history: DataFrame) -> DataFrame:
     """Per area with enough history, the hour that is typically highest on a weekday and at a weekend.
 
-    Loads are taken relative to their day and summarised by medians, so weather, spikes and outages
-    hardly move the result.
+    Loads are taken relative to their day and summarised by weighted medians, so weather, spikes and
+    outages hardly move the result.
     """
     day = Window.partitionBy("area", "day")
     dated = (
         history.withColumn("age", F.dense_rank().over(Window.partitionBy("area").orderBy(F.desc("day"))))
         .withColumn("days", F.max("age").over(Window.partitionBy("area")))
-        .where((F.col("days") >= MIN_HISTORY_DAYS) & (F.col("age") <= RECENT_DAYS))
+        .where(F.col("days") >= MIN_HISTORY_DAYS)
         .withColumn("relative", F.try_divide("kwh", F.avg(F.abs("kwh")).over(day)))
     )
+    weight = F.ceil(_NEWEST_WEIGHT * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))
     profile = dated.groupBy("area", is_weekend("day").alias("weekend"), "hour_of_day").agg(
-        F.round(F.median("relative"), 9).alias("typical")
+        F.round(F.percentile("relative", 0.5, weight), 9).alias("typical")
     )
     candidate = F.struct("typical", "hour_of_day")
     return profile.groupBy("area").agg(

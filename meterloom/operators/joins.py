@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.columns import ColumnOrName
+from meterloom.operators.lineage import stage
 
 
 def stacked(*tables: DataFrame) -> DataFrame:
@@ -17,7 +18,11 @@ def stacked(*tables: DataFrame) -> DataFrame:
 
 
 def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a table's size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    For a stored table that is the size of its files, and for a computed one Spark's cautious estimate.
+    PySpark has no public call for either figure.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
@@ -32,16 +37,19 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a much smaller table with one row per key, with an inner, left, semi or anti join.
 
-    A lookup within the broadcast limit is broadcast. A larger one is copied once per salt and the
-    rows of each key are salted by ``spread_by`` and by their partition, so a hot key is shared among many
-    tasks even if its rows are copies. A repeated task gives the same salts. No later step relies on that
-    partitioning, which leaves adaptive execution free to split it further.
+    A lookup within the broadcast limit is broadcast; unless that is plain from the start, it is staged
+    and measured. A larger one is copied once per salt, and the rows are salted by ``spread_by`` and by
+    their partition. So a hot key is shared among many tasks even if its rows are copies, and a repeated
+    task gives the same salts. Adaptive execution is free to split these tasks further.
     """
     keys = [on] if isinstance(on, str) else on
-    if fits_in_broadcast(lookup):
+    fits = fits_in_broadcast(lookup)
+    if not fits:
+        lookup = stage(lookup)
+        fits = fits_in_broadcast(lookup)
+    if fits:
         return rows.join(F.broadcast(lookup), keys, how)
     last_salt = 2**salt_bits - 1
-    # A mask, unlike pmod, cannot be null, so Spark adds no filter that would stop it reusing a shuffle.
     salted = rows.withColumn("salt", F.hash(spread_by, F.spark_partition_id()).bitwiseAND(last_salt))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(last_salt))))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")

@@ -1,5 +1,7 @@
 """Comparing a Spark result with what DuckDB computes from the same tables."""
 
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -7,9 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from meterloom.jobs.catalog import JOBS
 from meterloom.sources.tables import SCHEMAS
 
 
+def sql_of(job: str) -> str | None:
+    """The statement that is kept beside a job, if SQL can state its result."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), job.upper(), None) if find_spec(module) else None
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run a statement in DuckDB, with each input table of a folder as a view under its name."""
     with duckdb.connect(config={"threads": 4}) as connection:

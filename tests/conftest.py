@@ -73,3 +73,9 @@ def configure(spark):
     yield change
     for key, value in earlier.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Make Spark plan as it does for tables of any size: nothing is broadcast, and no partitions are merged."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -49,6 +49,7 @@ def _series(rng: Random, node: str, start: datetime, hours: int) -> list[tuple[d
 def _readings(rng: Random) -> list[tuple]:
     dark_days = {date(2024, 3, 20), date(2024, 3, 31), date(2024, 4, 1)}
     points = [("autumn", ts, kwh) for ts, kwh in _series(rng, "autumn", AUTUMN, 140)]
+    points += [("reset", ts, kwh) for ts, kwh in _series(rng, BUSY_NODE, datetime(1969, 12, 31), 50)]
     for node in NODES:
         first = rng.choice([0, 0, 5, 100, 600])
         hours = FEED_HOURS - first - rng.choice([0, 30])

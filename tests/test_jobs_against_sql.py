@@ -1,18 +1,11 @@
 """Every job gives the rows that its plain SQL statement gives, on sample, very dirty and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
 from meterloom.jobs.catalog import JOBS
-from tests.comparison import assert_same_rows, run_sql
-
-
-def sql_of(job: str) -> str | None:
-    module = f"{JOBS[job].__module__}_sql"
-    return getattr(import_module(module), job.upper(), None) if find_spec(module) else None
+from tests.comparison import assert_same_rows, run_sql, sql_of
 
 
 @pytest.fixture(scope="module")

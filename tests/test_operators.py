@@ -20,8 +20,6 @@ from meterloom.session import together
 from meterloom.sources.tables import read_table
 from tests.tables import at, feed_rows, hourly_readings, rows_of
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 @pytest.fixture
 def series(spark, tables):
@@ -151,21 +149,18 @@ def test_medians_are_exact_for_groups_larger_than_the_sketch(series):
     }
 
 
-def test_positions_run_on_across_partitions(spark, configure):
-    configure(NO_BROADCAST)
+def test_positions_run_on_across_partitions(spark, as_if_large):
     assert rows_of(with_position(spark.range(500), F.desc("id"))) == [(number, 500 - number) for number in range(500)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_gives_what_a_plain_join_gives(spark, configure, how):
-    configure(NO_BROADCAST)
+def test_a_salted_lookup_gives_what_a_plain_join_gives(spark, as_if_large, how):
     rows = spark.range(300).selectExpr("id", "nullif(least(id % 9, 4), 2) AS key")
     lookup = spark.range(1, 6).selectExpr("id AS key", "-id AS figure")
     assert rows_of(join_lookup(rows, lookup, "key", how, spread_by="id")) == rows_of(rows.join(lookup, "key", how))
 
 
-def test_a_lookup_beyond_the_broadcast_limit_spreads_a_hot_key(spark, configure):
-    configure(NO_BROADCAST)
+def test_a_lookup_beyond_the_broadcast_limit_spreads_a_hot_key(spark, as_if_large):
     rows = spark.range(4000, numPartitions=1).selectExpr("id", "id DIV 3990 AS key")
     joined = join_lookup(rows, spark.range(2).toDF("key"), "key", spread_by="id")
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 4000 / 3
