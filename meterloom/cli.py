@@ -13,13 +13,29 @@ from pyspark.sql import functions as F
 
 from meterloom.jobs import landing
 from meterloom.jobs.catalog import JOBS, Job, jobs_of
+from meterloom.rules import BadParameter
 from meterloom.session import build_session
 from meterloom.sources.store import FORMAT_OPTIONS
 from meterloom.streaming.runner import CATCH_UP, Pace
 
 COMMANDS = jobs_of(landing) | JOBS
 
+# Exit statuses beside 0 for success, 1 for an unexpected error and 2 for a wrong argument.
+CHECK_FAILED = 3
+INTERRUPTED = 130
+
 _SHOWS_DEFAULT = "default: %(default)s"
+_PATH_PROBLEMS = {"PATH_NOT_FOUND": "is missing", "PATH_ALREADY_EXISTS": "exists already"}
+
+
+class _Outcome(logging.StreamHandler):
+    """Prints a job's summaries, and notes whether any of them was a warning."""
+
+    success = True
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.success &= record.levelno < logging.WARNING
+        super().emit(record)
 
 
 def iso_date(text: str) -> date:
@@ -84,25 +100,36 @@ def _save(result: DataFrame, folder: str, file_format: str) -> DataFrame:
     return result.sparkSession.read.load(folder, file_format, result.schema, **options)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then save or print its result."""
-    parser = build_parser()
-    options = parser.parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("meterloom").setLevel(logging.INFO)
+def _run(options: argparse.Namespace) -> None:
     if "every" in options:
         options.pace = Pace(options.files_per_batch, options.every)
-
     job = COMMANDS[options.command]
-    spark = build_session(options.master, dict(options.conf))
+    spark = build_session(options.master, {"spark.log.level": "ERROR", **dict(options.conf)})
+    result = job(spark, **{parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)})
+    if options.save:
+        result = _save(result, options.save, options.format)
+    if options.show > 0:
+        result.show(options.show, truncate=60)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job, save or print its result, and return the exit status."""
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    log, outcome = logging.getLogger("meterloom"), _Outcome()
+    log.setLevel(logging.INFO)
+    log.addHandler(outcome)
     try:
-        result = job(spark, **{parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)})
-        if options.save:
-            result = _save(result, options.save, options.format)
+        _run(options)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+        if error.getCondition() not in _PATH_PROBLEMS:
             raise
-        problem = "is missing" if error.getCondition() == "PATH_NOT_FOUND" else "exists already"
-        parser.exit(1, f"meterloom: {next(iter(error.getMessageParameters().values()))} {problem}\n")
-    if options.show > 0:
-        result.show(options.show, truncate=60)
+        (path,) = error.getMessageParameters().values()
+        parser.error(f"{path} {_PATH_PROBLEMS[error.getCondition()]}")
+    except BadParameter as error:
+        parser.error(str(error))
+    except KeyboardInterrupt:
+        return INTERRUPTED
+    finally:
+        log.removeHandler(outcome)
+    return 0 if outcome.success else CHECK_FAILED

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterloom.operators.joins import join_lookup, stacked
 from meterloom.operators.lineage import stage
 from meterloom.operators.spikes import band_aggregates, is_spike
-from meterloom.rules import SPIKE_SIGMAS
+from meterloom.rules import SPIKE_SIGMAS, BadParameter
 
 # Over ten years of hourly values, in under a megabyte.
 MAX_VALUES_IN_TASK = 100_000
@@ -68,7 +68,7 @@ def _levels_across_tasks(values: DataFrame, nodes: DataFrame, max_passes: int, s
 def clip_repeatedly(values: DataFrame, max_passes: int = 10, sigmas: float = SPIKE_SIGMAS) -> DataFrame:
     """Drop each node's spikes, then test what is left again, until nothing drops or the passes run out."""
     if sigmas < 1:
-        raise ValueError("A band narrower than one standard deviation could drop all of a node's values.")
+        raise BadParameter("A band narrower than one standard deviation could drop all of a node's values.")
     values = stage(values.select("node", "kwh"))
     untouched = _level(values, 0)
     large = stage(untouched.where(F.col("kept") > MAX_VALUES_IN_TASK))

@@ -12,6 +12,7 @@ from meterloom.functions.clock import day_of, hours
 from meterloom.functions.columns import computed_once
 from meterloom.functions.numbers import is_true
 from meterloom.operators.node_days import NODE_DAY, join_days, with_day
+from meterloom.rules import BadParameter
 
 
 def _moments(value: Column, window: WindowSpec | None = None) -> Column:
@@ -67,7 +68,7 @@ def rolling_outliers(values: DataFrame, days: int, sigmas: float) -> DataFrame:
     ``values`` is a series with one non-null value per node and time.
     """
     if days < 2:
-        raise ValueError("The trailing span must be at least two days.")
+        raise BadParameter("The trailing span must be at least two days.")
     # A doubtful day needs its own values, and those that expire from the history in its course.
     needed_days = (
         _doubtful_days(with_day(values), days, sigmas)

@@ -26,3 +26,7 @@ DEFAULT_LIMIT_KWH = 1000.0
 
 # Outdoor temperature below which buildings are heated, and load rises as it gets colder.
 HEATING_BELOW_C = 17.0
+
+
+class BadParameter(ValueError):
+    """A threshold or other parameter that a job cannot work with."""

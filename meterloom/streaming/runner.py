@@ -1,5 +1,6 @@
 """Starting streaming queries with a checkpoint in their output folder, and waiting for them."""
 
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
@@ -11,6 +12,8 @@ from meterloom.operators.lineage import scratch_scope
 from meterloom.sources.standing import BatchLog, StandingTable
 from meterloom.sources.store import Store
 
+_POLL_SECONDS = 0.1
+
 
 class BatchHandler(Protocol):
     """Folds each micro-batch into a table. Handling the same batch again must change nothing."""
@@ -44,7 +47,11 @@ def run_queries(store: Store, pace: Pace, writers: Mapping[str, DataStreamWriter
             checkpoint = store.root / "checkpoints" / name
             running.append(writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start())
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            # Waiting here and not in the JVM lets an interrupt through. Awaiting an ended query raises its error.
+            time.sleep(_POLL_SECONDS)
+            for query in [query for query in running if not query.isActive]:
+                running.remove(query)
+                query.awaitTermination()
     finally:
         for query in running:
             query.stop()

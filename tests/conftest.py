@@ -3,10 +3,12 @@
 import os
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from meterloom.session import build_session
+from meterloom.sources.folders import shared_folder
 from tests.rough_grid import rough_grid
 from tests.tables import write_tables
 
@@ -17,17 +19,23 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with clock changes of its own, which must never show in a result.
         "spark.sql.session.timeZone": "Europe/Lisbon",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def shared_dir(spark) -> Path:
+    return Path(urlparse(shared_folder(spark).path).path)
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables in several sizes."""

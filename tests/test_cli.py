@@ -2,8 +2,8 @@
 
 import pytest
 
-from meterloom.cli import COMMANDS, build_parser, main
-from tests.tables import hourly_readings, rows_of
+from meterloom.cli import CHECK_FAILED, COMMANDS, build_parser, main
+from tests.tables import archive_tables, hourly_readings, rows_of
 
 
 @pytest.mark.parametrize("name", COMMANDS)
@@ -28,7 +28,7 @@ def test_a_result_with_arrays_is_saved_as_csv_but_never_over_an_existing_folder(
     main(command)
     with pytest.raises(SystemExit) as stop:
         main(command)
-    assert stop.value.code == 1
+    assert stop.value.code == 2
     assert "exists already" in capsys.readouterr().err
     assert rows_of(spark.read.csv(out_dir, header=True, escape='"'), "path") == [('["s","a"]',), ('["s"]',)]
 
@@ -42,7 +42,7 @@ def test_a_live_job_takes_its_pace(spark, tables, out_dir, capsys):
 def test_a_missing_table_is_named(spark, data_dir, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["spike_readings", data_dir])
-    assert stop.value.code == 1
+    assert stop.value.code == 2
     assert "readings.parquet is missing" in capsys.readouterr().err
 
 
@@ -50,3 +50,14 @@ def test_an_impossible_date_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["daily_quality_run", "anywhere", "--run-date", "2024-02-30"])
     assert "invalid iso_date" in capsys.readouterr().err
+
+
+def test_a_parameter_that_cannot_work_is_explained(spark, empty_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["rolling_spike_queue", empty_dir, "--days", "1"])
+    assert "at least two days" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(("lines", "status"), [(["id,name"], 0), ([], CHECK_FAILED)])
+def test_the_exit_status_tells_a_scheduler_whether_a_check_passed(spark, tables, lines, status):
+    assert main(["topology_file_check", tables(**archive_tables({"G1_node.csv": lines}))]) == status

@@ -1,6 +1,5 @@
 """The live jobs alert in time, and end with the same rows whatever the batches, their order and any crashes."""
 
-from pathlib import Path
 from random import Random
 
 import pytest
@@ -76,15 +75,14 @@ def test_a_zero_run_alerts_at_its_seventh_row_grows_and_is_withdrawn_by_a_correc
     assert rows_of(live.stream_zero_run_alerts(spark, data_dir, out_dir)) == []
 
 
-def test_a_timely_correction_changes_a_total_and_a_late_one_is_set_aside(spark, data_dir, out_dir):
+def test_a_timely_correction_changes_a_total_and_a_late_one_is_set_aside(spark, shared_dir, data_dir, out_dir):
     land(data_dir, "readings", feed_rows([("a", 0, 1.0), ("b", 0, 2.0), (None, 0, 4.0)]))
     land(data_dir, "readings", [(50, "a", at(0), 10.0, at(48)), (51, "b", at(0), 20.0, at(48.01))])
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    scratch_before = set(shared.glob("scratch-*"))
+    scratch_before = set(shared_dir.glob("scratch-*"))
     assert rows_of(live.stream_hourly_totals(spark, data_dir, out_dir, Pace(files_per_batch=1))) == [(at(0), 12, 2, 2)]
     set_aside = stored_rows(out_dir, "stream_hourly_totals/set_aside", "reading_id", "reason")
     assert set_aside == [(3, "no_node_or_time"), (51, "late")]
-    assert set(shared.glob("scratch-*")) == scratch_before
+    assert set(shared_dir.glob("scratch-*")) == scratch_before
 
 
 def test_the_lines_of_a_file_may_come_in_several_batches(spark, tables, out_dir):

@@ -166,12 +166,11 @@ def test_a_lookup_beyond_the_broadcast_limit_spreads_a_hot_key(spark, as_if_larg
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 4000 / 3
 
 
-def test_lineage_is_cut_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in name for name in stage(spark.range(3)).inputFiles())
-    before = set(Path(shared).glob("*/rdd-*"))
+def test_lineage_is_cut_in_the_shared_folder(spark, shared_dir):
+    assert all(str(shared_dir) in name for name in stage(spark.range(3)).inputFiles())
+    before = set(shared_dir.rglob("rdd-*"))
     kept = checkpoint(spark.range(3))
-    assert set(Path(shared).glob("*/rdd-*")) - before
+    assert set(shared_dir.rglob("rdd-*")) - before
     assert kept.count() == 3
 
 
