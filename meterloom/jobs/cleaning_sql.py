@@ -110,8 +110,8 @@ delivered AS (
            min(flag) FILTER (refused OR flag = 'zero_run') AS noted
     FROM judged GROUP BY 1, 2
 ),
-measured AS (FROM delivered WHERE good IS NOT NULL), {hourly_grid("measured")},
-points AS (SELECT * FROM grid FULL JOIN delivered USING (node, ts)), {_LINED},
+{hourly_grid("delivered")},
+points AS (SELECT * FROM grid LEFT JOIN delivered USING (node, ts)), {_LINED},
 settled AS (
     SELECT *, coalesce(good, CASE WHEN is_short THEN on_line END) AS kwh,
            timezone('Europe/Oslo', timezone('UTC', ts)) AS local_ts

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions import hour_sets
 from meterloom.functions.clock import day_of, days_spanned, hour_start, hours, hours_between, wall_time
-from meterloom.functions.numbers import or_zero, total
+from meterloom.functions.numbers import or_zero
 from meterloom.operators.joins import join_lookup
 from meterloom.operators.lineage import checkpoint
 from meterloom.plans.areas import node_areas
@@ -53,12 +53,10 @@ def _node_traces(tickets: DataFrame, readings: DataFrame) -> DataFrame:
         .withColumn("covered", hour_sets.hours_spanned("day", "start", "end"))
     )
 
-    def share(span: str, state: str) -> Column:
-        in_span = F.col("span") == span
-        matching = total(F.bit_count(F.col("covered").bitwiseAND(F.col(state))), in_span)
-        return F.try_divide(matching, total(F.bit_count("covered"), in_span))
+    def hours_in(span: str, hour_set: str) -> Column:
+        return F.expr(f"sum(bit_count(covered & coalesce({hour_set}, 0))) FILTER (WHERE span = '{span}')")
 
-    shares = F.array(*(share(span, state) for span in spans for state in states))
+    shares = F.array(*(hours_in(span, state) / hours_in(span, "covered") for span in spans for state in states))
     return span_days.join(node_days, ["node", "day"], "left").groupBy("ticket_id").agg(shares.alias("node_trace"))
 
 

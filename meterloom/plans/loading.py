@@ -38,7 +38,7 @@ def node_day_loads(readings: DataFrame) -> DataFrame:
     """Per node and day, its load without spikes in each of 24 hour columns."""
     values = with_bands_in_place(current_values(readings)).where(~is_spike()).withColumn("hour", F.hour("ts"))
     return values.groupBy("day", "node").agg(
-        *(F.sum(F.when(F.col("hour") == hour, F.col("kwh"))).alias(name) for hour, name in enumerate(_HOUR_COLUMNS))
+        *(F.expr(f"sum(kwh) FILTER (WHERE hour = {hour}) AS {name}") for hour, name in enumerate(_HOUR_COLUMNS))
     )
 
 

@@ -13,7 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These two let a stream run on: old checkpoints go, and each batch finds the last one's compiled code.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind every column doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

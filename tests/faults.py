@@ -10,18 +10,14 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping_at(
-    owner: type, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False
-) -> Iterator[None]:
-    """Raise ``Stop`` before, or after, each call of a method whose arguments meet a condition."""
+def stopping_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Raise ``Stop`` in place of each call of a method whose arguments meet a condition."""
     original = getattr(owner, method)
 
     def stop_or_call(*arguments, **options):
-        if not when(*arguments):
-            return original(*arguments, **options)
-        if after:
-            original(*arguments, **options)
-        raise Stop("stopped by the test")
+        if when(*arguments):
+            raise Stop("stopped by the test")
+        return original(*arguments, **options)
 
     with patch.object(owner, method, stop_or_call):
         yield

@@ -127,9 +127,9 @@ def test_the_export_fails_if_rows_get_lost_on_the_way(spark, tables, out_dir, mo
 
 
 def test_the_submission_is_semicolon_text_with_control_totals(spark, tables, out_dir):
-    points = [("home", 1, 1.5), ("home", 2, -9.0), ("home", 4, 4.5), ("solar", 1, -2.0), ("stray", 1, 1.0)]
+    points = [("home", 1, 1.5), ("home", 2, -9.0), ("home", 4, 4.5), ("solar", 1, -2.0), ("solar", 3, None)]
     data_dir = tables(
-        readings=feed_rows(points),
+        readings=feed_rows([*points, ("stray", 1, 1.0)]),
         node_registry=[{"node": "home"}, {"node": "solar", "prosumer": True}],
         buses=[{"bus_i": name, "bus_area": 7} for name in ("home", "solar", "stray")],
     )
@@ -145,6 +145,8 @@ def test_the_submission_is_semicolon_text_with_control_totals(spark, tables, out
         "7;home;2024-01-01T02:00Z;PT1H;3,500;0,000;E;transmission_error",
         "7;home;2024-01-01T03:00Z;PT1H;4,500;0,000;M;",
         "7;solar;2024-01-01T00:00Z;PT1H;0,000;2,000;M;",
+        "7;solar;2024-01-01T01:00Z;PT1H;;;X;meter_fault",
+        "7;solar;2024-01-01T02:00Z;PT1H;;;X;no_value",
     ]
-    assert delivered("control_totals") == ["2024-01;7;2;3;2;0;12,000;2,000"]
+    assert delivered("control_totals") == ["2024-01;7;2;3;2;2;12,000;2,000"]
     assert delivered("withheld_nodes") == ["stray;1;unregistered"]

@@ -1,15 +1,18 @@
 """The live jobs alert in time, and end with the same rows whatever the batches, their order and any crashes."""
 
+from functools import partial
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
-from meterloom.jobs import live, live_sql
+from meterloom.jobs import live
 from meterloom.jobs.catalog import jobs_of
+from meterloom.session import together
 from meterloom.sources.folders import ScratchFolder
 from meterloom.streaming.runner import Pace
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, sql_of
 from tests.faults import stopping_at
 from tests.rough_grid import rough_grid
 from tests.tables import archive_tables, at, feed_rows, hourly_readings, land, rows_of, stored_rows
@@ -28,29 +31,41 @@ def deliveries():
     return parts
 
 
-@pytest.mark.parametrize("name", jobs_of(live))
-def test_batches_and_a_crash_do_not_change_the_result(spark, deliveries, data_dir, out_dir, name):
-    def deliver(number: int):
-        for table, rows in deliveries[number].items():
-            land(data_dir, table, [row for row in rows if not is_history(table, row)])
+@pytest.fixture(scope="module")
+def after_a_crash(spark, deliveries, tmp_path_factory):
+    """Each live job's result and input folder after three deliveries, with a crash during the second."""
+    jobs = jobs_of(live)
+    data_dirs = {name: str(tmp_path_factory.mktemp(name)) for name in jobs}
+    out_dir = str(tmp_path_factory.mktemp("live"))
+
+    def is_history(job: str, table: str, row: tuple) -> bool:
+        return job == "stream_spike_alerts" and table == "readings" and str(row[-1]) < "2024-04-01"
 
-    def is_history(table: str, row: tuple) -> bool:
-        return name == "stream_spike_alerts" and table == "readings" and str(row[-1]) < "2024-04-01"
+    def deliver_and_run(job: str, number: int) -> DataFrame:
+        for table, rows in deliveries[number].items():
+            land(data_dirs[job], table, [row for row in rows if not is_history(job, table, row)])
+        return jobs[job](spark, data_dirs[job], out_dir)
 
-    def is_end_of_batch(removed: ScratchFolder) -> bool:
-        return not removed.path.startswith(out_dir)
+    def deliver_and_crash(job: str) -> None:
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            deliver_and_run(job, 1)
 
-    job = getattr(live, name)
-    land(data_dir, "readings", [row for part in deliveries for row in part["readings"] if is_history("readings", row)])
-    deliver(0)
-    job(spark, data_dir, out_dir)
-    deliver(1)
+    all_readings = [row for delivery in deliveries for row in delivery["readings"]]
+    for job in jobs:
+        land(data_dirs[job], "readings", [row for row in all_readings if is_history(job, "readings", row)])
+    together(spark, *(partial(deliver_and_run, job, 0) for job in jobs))
     # A batch removes its scratch folder last of all, so this crash comes after its writes and before its commit.
-    with stopping_at(ScratchFolder, "remove", is_end_of_batch), pytest.raises(StreamingQueryException):
-        job(spark, data_dir, out_dir)
-    deliver(2)
-    result, expected = job(spark, data_dir, out_dir).toArrow(), run_sql(data_dir, getattr(live_sql, name.upper()))
-    if name == "stream_deduplicate":
+    with stopping_at(ScratchFolder, "remove", lambda folder: not folder.path.startswith(out_dir)):
+        together(spark, *(partial(deliver_and_crash, job) for job in jobs))
+    results = together(spark, *(partial(deliver_and_run, job, 2) for job in jobs))
+    return {job: (result.toArrow(), data_dirs[job]) for job, result in zip(jobs, results)}
+
+
+@pytest.mark.parametrize("job", jobs_of(live))
+def test_batches_and_a_crash_do_not_change_the_result(after_a_crash, job):
+    result, data_dir = after_a_crash[job]
+    expected = run_sql(data_dir, sql_of(job))
+    if job == "stream_deduplicate":
         # Of a reading that was sent under several ids, whichever came first is kept.
         result, expected = (table.select(["node", "ts", "kwh"]) for table in (result, expected))
     assert expected.num_rows > 0
