@@ -73,6 +73,15 @@ def days_spanned(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.sequence(day_of(start), day_of(end))
 
 
+def within_days(ts: ColumnOrName, first_day: date | str | None, last_day: date | str | None) -> Column:
+    """Whether a time lies from one day to another, both whole; ``None`` leaves that end open.
+
+    It is a plain range on the column, so a Parquet scan can use it.
+    """
+    has_begun = F.lit(True) if first_day is None else as_column(ts) >= wall_time(first_day)
+    return has_begun if last_day is None else has_begun & (as_column(ts) < wall_time(last_day) + hours(24))
+
+
 def month_of(ts: ColumnOrName) -> Column:
     """The first date of the month of a time or date; a cheaper grouping key than its label."""
     return F.trunc(day_of(ts), "month")

@@ -59,19 +59,31 @@ def billing_month_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     return totals
 
 
-def regulatory_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def regulatory_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, month: str | None = None
+) -> DataFrame:
     """Export every reading and missing hour with its flag, one folder per month, and verify what was written.
 
+    It replaces the months that the feed holds, or only the one given as yyyy-MM, and keeps all others.
     The row counts beside the export are taken from the source rows. The job fails if the files differ.
     """
-    rows = validation.flagged_series(read_table(spark, data_dir, "readings"))
     store = Store(spark, out_dir)
-    export, counts = together(
+    rows = validation.flagged_series(read_table(spark, data_dir, "readings"))
+    if month is not None:
+        rows = rows.where(F.col("year_month") == month)
+    counts, _ = together(
+        spark,
+        lambda: checkpoint(validation.flag_counts(rows)),
+        lambda: store.write_partitions("regulatory_export", rows, "year_month"),
+    )
+    expected = counts.collect()
+    is_exported = F.col("year_month").isin(sorted({group["year_month"] for group in expected}))
+    export = store.read("regulatory_export", rows.schema).where(is_exported).select(*rows.columns)
+    written, _ = together(
         spark,
-        lambda: store.write("regulatory_export", rows, partition_by="year_month"),
-        lambda: store.write("regulatory_export_counts", validation.flag_counts(rows)),
+        validation.flag_counts(export).collect,
+        lambda: store.write_partitions("regulatory_export_counts", counts, "year_month"),
     )
-    written, expected = together(spark, validation.flag_counts(export).collect, counts.collect)
     differences = sorted(set(written) ^ set(expected))
     store.report("regulatory_export", success=not differences, rows=sum(group["rows"] for group in written))
     if differences:

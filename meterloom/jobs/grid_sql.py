@@ -11,7 +11,7 @@ clean AS (
 )
 """
 
-_OBSERVED = """
+OBSERVED = """
 observed AS (SELECT DISTINCT *, timezone('Europe/Oslo', timezone('UTC', time_utc)) AS time_local FROM weather_history)
 """
 
@@ -146,7 +146,7 @@ FROM (SELECT area, hour, sum(kwh) AS kwh FROM clean GROUP BY ALL) GROUP BY ALL
 """
 
 WEATHER_CONSUMPTION_HOURLY = f"""
-WITH {FEED}, {NODE_AREAS}, {_OBSERVED}
+WITH {FEED}, {NODE_AREAS}, {OBSERVED}
 SELECT *
 FROM (
     SELECT area, date_trunc('hour', ts) AS hour_start, coalesce(sum(kwh), 0) AS total_kwh, count(DISTINCT node) AS nodes
@@ -179,7 +179,7 @@ QUALIFY row_number() OVER (PARTITION BY area, step ORDER BY newest.time_utc DESC
 """
 
 TEMPERATURE_SENSITIVITY = f"""
-WITH {_CLEAN}, {_OBSERVED}
+WITH {_CLEAN}, {OBSERVED}
 SELECT node, count(*) AS days, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
        CASE WHEN max(y) - min(y) > 1e-12 THEN corr(y, x) END AS correlation
 FROM (SELECT area, node, ts::DATE AS day, avg(kwh) AS y FROM clean GROUP BY ALL)

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.functions.clock import within_days
 from meterloom.jobs.scan import stored_report
 from meterloom.operators.lineage import checkpoint
 from meterloom.operators.profiling import null_profile
@@ -121,19 +122,29 @@ def annual_integration(spark: SparkSession, data_dir: str, out_dir: str | None =
     return annual
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the dashboard's tables from the stored outputs, making any that lack, and return its headline."""
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: date | str | None = None,
+    last_day: date | str | None = None,
+) -> DataFrame:
+    """Rebuild the dashboard's tables from the stored outputs, making any that lack, and return its headline.
+
+    A range of days narrows the hourly and the monthly series, and nothing else.
+    """
     store = Store(spark, out_dir)
     nested, _ = together(
         spark, lambda: stored_report(store, data_dir), lambda: _integrate_unless_stored(store, data_dir)
     )
     report = flatten_report(nested)
     totals, annual, weather = (_stored(store, name) for name in ("hourly_consumption", "annual", "weather_forecast"))
+    shown = totals.where(within_days("ts", first_day, last_day))
     headline, *_ = store.write_all(
         {
             "dashboard/headline": consumption.dashboard_headline(report, totals),
-            "dashboard/hourly_series": totals,
-            "dashboard/monthly_series": lambda: consumption.unbroken_monthly_totals(totals),
+            "dashboard/hourly_series": shown,
+            "dashboard/monthly_series": lambda: consumption.unbroken_monthly_totals(shown),
             "dashboard/anomaly_type_counts": type_counts(report),
             "dashboard/node_details": report,
             "dashboard/national_context": annual.withColumn("share_pct", consumption.national_share_pct()),
@@ -159,7 +170,7 @@ def monthly_totals_in_range(
     spark: SparkSession, data_dir: str, first_day: date | str = "2021-02-10", last_day: date | str = "2022-11-20"
 ) -> DataFrame:
     """Give monthly grid consumption within a range of whole days, with empty months shown as zero."""
-    return consumption.unbroken_monthly_totals(consumption.between_days(_totals(spark, data_dir), first_day, last_day))
+    return consumption.unbroken_monthly_totals(_totals(spark, data_dir).where(within_days("ts", first_day, last_day)))
 
 
 def calendar_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the grid model jobs."""
 
-from meterloom.jobs.grid_sql import OUTAGES
+from meterloom.jobs.grid_sql import OBSERVED, OUTAGES
 from meterloom.jobs.shared_sql import FEED, scored
 
 _LINKS = """
@@ -88,21 +88,67 @@ SELECT area, first_hour, last_hour, located_nodes, fault_bus, fault_hops,
 FROM located LEFT JOIN faults USING (area, first_hour)
 """
 
-BRANCH_PEAK_LOADING = f"""
-WITH RECURSIVE {_PATHS}, {FEED}, {scored("current")},
-peaks AS (
-    SELECT feeder AS bus, date_trunc('hour', ts) AS peak_hour, sum(kwh) AS peak_kwh
-    FROM scored JOIN feeds USING (node) WHERE kwh IS NOT NULL AND NOT is_spike GROUP BY 1, 2
-    QUALIFY row_number() OVER (PARTITION BY feeder ORDER BY round(peak_kwh, 3) DESC, peak_hour) = 1
+_LOADING = f"""
+{_PATHS}, {FEED}, {scored("current")},
+carried AS (
+    SELECT feeder AS bus, node, date_trunc('hour', ts) AS hour, ts::DATE AS day, kwh
+    FROM scored JOIN feeds USING (node) WHERE kwh IS NOT NULL AND NOT is_spike
 ),
+loads AS (SELECT bus, day, hour, sum(kwh) AS kwh FROM carried GROUP BY ALL),
 ratings AS (
-    SELECT bus, upstream_bus, sum(rate_a) AS rating_mva
+    SELECT bus, upstream_bus, sum(rate_a) FILTER (isfinite(rate_a) AND rate_a > 0) AS rating_mva,
+           CASE WHEN bool_or(tap = 1) THEN 'transformer' ELSE 'cable' END AS asset
     FROM (
-        SELECT unnest([f_bus, t_bus]) AS bus, unnest([t_bus, f_bus]) AS upstream_bus, rate_a
-        FROM (SELECT DISTINCT * FROM branches) WHERE br_status = 1 AND isfinite(rate_a) AND rate_a > 0
+        SELECT unnest([f_bus, t_bus]) AS bus, unnest([t_bus, f_bus]) AS upstream_bus, rate_a, tap
+        FROM (SELECT DISTINCT * FROM branches) WHERE br_status = 1
     )
     GROUP BY ALL
 )
+"""
+
+BRANCH_PEAK_LOADING = f"""
+WITH RECURSIVE {_LOADING},
+peaks AS (
+    SELECT bus, hour AS peak_hour, kwh AS peak_kwh FROM loads
+    QUALIFY row_number() OVER (PARTITION BY bus ORDER BY round(kwh, 3) DESC, hour) = 1
+)
 SELECT bus, upstream_bus, peak_hour, peak_kwh, rating_mva, 100 * peak_kwh / (1000 * rating_mva) AS loading_pct
 FROM upstream LEFT JOIN peaks USING (bus) LEFT JOIN ratings USING (bus, upstream_bus)
 """
+
+CABLE_UPGRADE_PLAN = f"""
+WITH RECURSIVE {_LOADING}, {OBSERVED},
+days AS (
+    SELECT bus, peak, greatest(17 - air_temp_c, 0) AS heating, day - max(day) OVER (PARTITION BY bus) AS age,
+           air_temp_c IS NOT NULL AND 10 * meters >= 9 * max(meters) OVER (PARTITION BY bus) AS usable
+    FROM (SELECT bus, day, max(kwh) AS peak FROM loads GROUP BY ALL)
+    JOIN (SELECT bus, day, count(DISTINCT node) AS meters FROM carried GROUP BY ALL) USING (bus, day)
+    JOIN (SELECT bus_i AS bus, bus_area AS area FROM buses) USING (bus)
+    LEFT JOIN (
+        SELECT area, time_local::DATE AS day, avg(air_temp_c) AS air_temp_c
+        FROM observed WHERE isfinite(air_temp_c) GROUP BY ALL
+    ) USING (area, day)
+),
+moments AS (
+    SELECT bus, count(*) AS fitted, avg(peak) AS mean_peak, avg(heating) AS mean_heating, avg(age) AS mean_age,
+           var_pop(heating) + 1 AS hh, var_pop(age) + 90 * 90 AS aa, covar_pop(heating, age) AS ha,
+           covar_pop(heating, peak) AS hp, covar_pop(age, peak) AS ap
+    FROM days WHERE usable GROUP BY bus
+),
+projected AS (
+    SELECT bus, upstream_bus, asset, rating_mva, peak_kwh, coalesce(fitted, 0) AS fitted_days,
+           (hp - ha * ap / aa) / (hh - ha * ha / aa) AS kwh_per_degree,
+           365 * (ap - ha * kwh_per_degree) / aa AS growth_kwh_per_year,
+           greatest(
+               peak_kwh, mean_peak + kwh_per_degree * (37 - mean_heating) + growth_kwh_per_year * (1 - mean_age / 365)
+           ) AS design_peak_kwh,
+           peak_kwh / (10 * rating_mva) AS loading_pct, design_peak_kwh / (10 * rating_mva) AS design_loading_pct
+    FROM upstream JOIN ratings USING (bus, upstream_bus)
+    LEFT JOIN (SELECT bus, max(peak) AS peak_kwh FROM days GROUP BY bus) USING (bus) LEFT JOIN moments USING (bus)
+)
+SELECT row_number() OVER (ORDER BY round(design_loading_pct, 6) DESC, round(peak_kwh, 6) DESC, bus) AS priority, *,
+       CASE WHEN peak_kwh IS NULL THEN 'unmetered' WHEN rating_mva IS NULL THEN 'unrated'
+            WHEN loading_pct >= 100 THEN 'upgrade_now' WHEN design_loading_pct >= 100 THEN 'plan_upgrade'
+            WHEN design_loading_pct >= 80 THEN 'watch' ELSE 'none' END AS action
+FROM projected
+"""

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import day_of, wall_time
+from meterloom.functions.clock import within_days
 from meterloom.operators.joins import join_lookup
 from meterloom.operators.lineage import checkpoint, stage
 from meterloom.plans import report as views
@@ -81,9 +81,8 @@ def incremental_anomaly_scan(
     schema = f"{scan.REPORT_SCHEMA}, landed_at timestamp_ntz"
     standing = StandingTable(store, "standing_report", schema, "shard", shard_of("node"))
 
-    due = meter_files(landed_files).select("file_name", F.col("file_node").alias("node"), "landed_at")
-    if run_date is not None:
-        due = due.where(day_of("landed_at") <= day_of(wall_time(run_date)))
+    landed = landed_files.where(within_days("landed_at", None, run_date))
+    due = meter_files(landed).select("file_name", F.col("file_node").alias("node"), "landed_at")
     pending = stage(due.join(standing.read(), ["node", "landed_at"], "left_anti"))
     if not pending.isEmpty():
         lines = join_lookup(file_lines, pending.select("file_name"), "file_name", "left_semi", spread_by="line_no")

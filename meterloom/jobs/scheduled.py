@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import week_label, year_month
+from meterloom.functions.clock import week_label, within_days, year_month
+from meterloom.functions.numbers import is_true
 from meterloom.operators.lineage import checkpoint, stage
 from meterloom.plans import arrivals
 from meterloom.session import together
@@ -30,7 +31,7 @@ def reading_corrections_merge(
     store = Store(spark, out_dir)
     current = StandingTable(store, "current_readings", arrivals.CURRENT_SCHEMA, "week", week_label("ts"))
     quarantine = StandingTable(store, "unplaced_readings", SCHEMAS["readings"], "month", year_month("received_at"))
-    deliveries = arrivals.received_between(read_table(spark, data_dir, "readings"), first_date, last_date)
+    deliveries = read_table(spark, data_dir, "readings").where(within_days("received_at", first_date, last_date))
     together(
         spark,
         lambda: current.merge(arrivals.delivered_versions(deliveries), arrivals.merge_versions),
@@ -44,29 +45,36 @@ def daily_quality_run(
 ) -> DataFrame:
     """Check the arrivals of each date up to ``run_date``, update the nodes' figures and raise alerts.
 
-    Run it for dates that are over. Missed dates are caught up in the same pass; without a date, all
-    are. The standing figures are written last and tell which dates are finished, so a stopped run
-    can simply be started again. Returns the rows of all runs so far.
+    Missed dates are caught up in the same pass. A given date must be over. Without one, all dates are
+    checked and the newest stays open, so the next run checks it again with whatever has arrived since.
+    The settled figures are written last and tell which dates are finished, so a stopped run can simply
+    be started again. Returns the rows of all runs so far.
     """
     store = Store(spark, out_dir)
     standing = StandingTable(store, "standing_quality", arrivals.STANDING_SCHEMA, "shard", shard_of("node"))
+    settled = StandingTable(store, "settled_quality", arrivals.STANDING_SCHEMA, "shard", shard_of("node"))
     seen_hours = StandingTable(store, "seen_hours", arrivals.SEEN_HOURS_SCHEMA, "month", year_month("day"))
     runs = StandingTable(store, "quality_runs", arrivals.RUN_SCHEMA, "month", year_month("run_date"))
     alerts = StandingTable(store, "quality_alerts", arrivals.RUN_SCHEMA, "month", year_month("run_date"))
 
-    (finished,) = standing.read().agg(F.max("run_date")).first()
-    first_date = finished and finished + timedelta(days=1)
-    pending = arrivals.received_between(read_table(spark, data_dir, "readings"), first_date, run_date)
-    digest = stage(arrivals.digest_arrivals(pending))
-    # Hours that a stopped run recorded for unfinished dates must not count as seen before.
-    seen_before = seen_hours.read(seen_hours.partitions_of(digest)).where(F.col("run_date") <= F.lit(finished))
-    figures = checkpoint(arrivals.advance_figures(digest, seen_before, standing.read()))
+    (finished,) = settled.read().agg(F.max("run_date")).first()
+    is_finished = is_true(F.col("run_date") <= F.lit(finished))
+    is_pending = within_days("received_at", finished and finished + timedelta(days=1), run_date)
+    digest = stage(arrivals.digest_arrivals(read_table(spark, data_dir, "readings").where(is_pending)))
+    # Hours that were recorded for unfinished dates must not count as seen before.
+    seen_before = seen_hours.read_touched_by(digest).where(is_finished)
+    figures = checkpoint(arrivals.advance_figures(digest, seen_before, settled.read()))
+    (newest,) = figures.agg(F.max("run_date")).first()
+    if newest is None:
+        return runs.read()
 
+    outdated_alerts = alerts.read_touched_by(digest).where(~is_finished & (F.col("run_date") <= newest))
     together(
         spark,
         lambda: seen_hours.upsert(digest, ["node", "day", "run_date"]),
         lambda: runs.upsert(figures, ["run_date", "node"]),
-        lambda: alerts.upsert(figures.where("alert"), ["run_date", "node"]),
+        lambda: alerts.swap(outdated_alerts, figures.where("alert")),
+        lambda: standing.upsert(arrivals.figures_as_of(figures, newest), ["node"]),
     )
-    standing.upsert(figures.where("is_latest"), ["node"])
+    settled.upsert(arrivals.figures_as_of(figures, newest if run_date else newest - timedelta(days=1)), ["node"])
     return runs.read()

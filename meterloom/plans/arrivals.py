@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions import hour_sets
-from meterloom.functions.clock import day_of, hour_start, hours, wall_time, whole_hours_between
-from meterloom.functions.numbers import total
+from meterloom.functions.clock import day_of, hour_start, whole_hours_between
+from meterloom.functions.numbers import is_true, total
 from meterloom.operators.joins import stacked
 from meterloom.sources.feed import messages, newest_message, placed_rows
 
@@ -26,15 +26,6 @@ STANDING_SCHEMA = (
 )
 
 
-def received_between(readings: DataFrame, first_date: date | str | None, last_date: date | str | None) -> DataFrame:
-    """The rows that arrived from one date to another, both whole. ``None`` leaves that end open."""
-    if first_date is not None:
-        readings = readings.where(F.col("received_at") >= wall_time(first_date))
-    if last_date is not None:
-        readings = readings.where(F.col("received_at") < wall_time(last_date) + hours(24))
-    return readings
-
-
 def _keep_newest(versions: DataFrame) -> DataFrame:
     return (
         versions.groupBy("ts", "node")
@@ -72,7 +63,7 @@ def advance_figures(arrivals: DataFrame, seen_hours: DataFrame, standing: DataFr
     """Each node's figures after every run in ``arrivals``, continuing from what earlier runs left.
 
     Any number of runs are worked out in one pass. The result has the columns of both ``RUN_SCHEMA``
-    and ``STANDING_SCHEMA``, and ``is_latest`` marks each node's last run.
+    and ``STANDING_SCHEMA``, and the node's ``next_run_date``.
     """
     earlier_runs = Window.partitionBy("node", "day").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     runs = (
@@ -99,9 +90,15 @@ def advance_figures(arrivals: DataFrame, seen_hours: DataFrame, standing: DataFr
         .withColumns(
             {
                 "missing_change": F.col("missing_hours") - F.lag("missing_hours", default=0).over(so_far),
-                "is_latest": F.lead("run_date").over(so_far).isNull(),
+                "next_run_date": F.lead("run_date").over(so_far),
             }
         )
         .where(F.col("new_messages").isNotNull())
         .withColumn("alert", (F.col("missing_change") > 0) | (F.col("new_negatives") > 0))
     )
+
+
+def figures_as_of(figures: DataFrame, run_date: date) -> DataFrame:
+    """Of the result of ``advance_figures``, each node's last row up to a date."""
+    is_superseded = is_true(F.col("next_run_date") <= run_date)
+    return figures.where((F.col("run_date") <= run_date) & ~is_superseded)

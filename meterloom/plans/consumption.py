@@ -4,12 +4,11 @@
 """
 
 import re
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import day_of, hours, midnight, month_of, wall_time, whole_hours_between, year_month
+from meterloom.functions.clock import day_of, midnight, month_of, whole_hours_between, year_month
 from meterloom.functions.numbers import or_zero, peak, percent, round_half_even, total
 from meterloom.operators.joins import stacked
 from meterloom.operators.lineage import checkpoint
@@ -61,11 +60,6 @@ def monthly_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("year_month").agg(F.sum("total_kwh").alias("total_kwh"), F.count("*").alias("readings"))
 
 
-def between_days(totals: DataFrame, first_day: date | str, last_day: date | str) -> DataFrame:
-    """The rows from one day to another, both whole. A plain range on ``ts``, so a Parquet scan can use it."""
-    return totals.where((F.col("ts") >= wall_time(first_day)) & (F.col("ts") < wall_time(last_day) + hours(24)))
-
-
 def unbroken_monthly_totals(totals: DataFrame) -> DataFrame:
     """Energy for every month from the first to the last, 0 for those without readings."""
     months = checkpoint(totals.groupBy(month_of("ts").alias("month")).agg(F.sum("total_kwh").alias("kwh")))

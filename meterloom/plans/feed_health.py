@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import day_of, hours, hours_between, seconds_between
 from meterloom.functions.numbers import or_zero, quantiles
 from meterloom.operators.coverage import node_coverage
-from meterloom.plans.anomalies import implausible_messages
+from meterloom.plans.anomalies import is_implausible, with_limits
 from meterloom.rules import DUE_HOURS
 from meterloom.sources.feed import messages, placed_rows
 
@@ -49,31 +49,27 @@ def scorecard(readings: DataFrame, node_registry: DataFrame) -> DataFrame:
     timeliness: messages that were not overdue. uniqueness: messages per delivered row.
     """
     rows = placed_rows(readings)
+    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     counts = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
+        with_limits(copies, node_registry)
         .groupBy("node")
         .agg(
             F.sum("copies").alias("rows"),
             F.count("*").alias("messages"),
             F.count("kwh").alias("values"),
             F.count_if(F.col("kwh") >= 0).alias("valid"),
+            F.count_if(~is_implausible()).alias("plausible"),
             F.count_if(~_is_overdue(DUE_HOURS)).alias("timely"),
         )
     )
-    implausible = implausible_messages(readings, node_registry).groupBy("node").agg(F.count("*").alias("implausible"))
-    return (
-        counts.join(node_coverage(rows), "node")
-        .join(implausible, "node", "left")
-        .select(
-            "node",
-            ((F.col("expected_hours") - F.col("missing_hours")) / F.col("expected_hours")).alias("completeness"),
-            (F.col("valid") / F.col("messages")).alias("validity"),
-            (F.col("distinct_times") / F.col("messages")).alias("consistency"),
-            F.try_divide(F.col("values") - or_zero("implausible"), "values").alias("accuracy"),
-            (F.col("timely") / F.col("messages")).alias("timeliness"),
-            (F.col("messages") / F.col("rows")).alias("uniqueness"),
-        )
+    return counts.join(node_coverage(rows), "node").select(
+        "node",
+        ((F.col("expected_hours") - F.col("missing_hours")) / F.col("expected_hours")).alias("completeness"),
+        (F.col("valid") / F.col("messages")).alias("validity"),
+        (F.col("distinct_times") / F.col("messages")).alias("consistency"),
+        F.try_divide("plausible", "values").alias("accuracy"),
+        (F.col("timely") / F.col("messages")).alias("timeliness"),
+        (F.col("messages") / F.col("rows")).alias("uniqueness"),
     )
 
 

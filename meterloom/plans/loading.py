@@ -169,5 +169,6 @@ def rank_upgrades(projections: DataFrame, feeders: DataFrame) -> DataFrame:
         )
         .withColumn("action", action)
     )
-    ranked = with_position(plan, F.desc_nulls_last("design_loading_pct"), F.desc_nulls_last("peak_kwh"), "bus")
-    return ranked.select(F.col("position").alias("priority"), *plan.columns)
+    # Branches in series carry the same load, and the order of summing must not decide between them.
+    highest_first = (F.round(name, 6).desc_nulls_last() for name in ("design_loading_pct", "peak_kwh"))
+    return with_position(plan, *highest_first, "bus").select(F.col("position").alias("priority"), *plan.columns)

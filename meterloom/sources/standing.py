@@ -37,7 +37,7 @@ class StandingTable:
 
     def __init__(self, store: Store, name: str, schema: str, partition: str, label: Column):
         self._store = store
-        self._name = name
+        self.name = name
         self._schema = StructType.fromDDL(schema)
         self._partition = partition
         self._label = label
@@ -49,26 +49,26 @@ class StandingTable:
 
     def exists(self) -> bool:
         """Whether the table has been written before."""
-        return self._store.has(self._name)
+        return self._store.has(self.name)
 
     def partitions(self) -> list[str]:
         """The labels of the stored partitions."""
         return self._labels_in(self._folder) if self.exists() else []
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The labels of the partitions that some rows belong to."""
-        return [label for (label,) in rows.select(self._label).distinct().collect()]
-
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table or some partitions of it; no rows before the first write."""
         labels = [label for label in self.partitions() if partitions is None or label in partitions]
         return _read_folders(self._store, (self._folder / self._subfolder(label) for label in labels), self._schema)
 
+    def read_touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored partitions that some rows belong to."""
+        return self.read(self._partitions_of(rows) if self.exists() else [])
+
     def replace(self, rows: DataFrame, clear: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of their partitions, and empty the others named in ``clear``."""
         labelled = self._with_labels(rows)
         if not self.exists():
-            self._store.write(self._name, labelled, partition_by=self._partition)
+            self._store.write(self.name, labelled, partition_by=self._partition)
             return
         change = ScratchFolder(self._changes)
         labelled.write.parquet((change / "rows").path, partitionBy=self._partition)
@@ -84,7 +84,7 @@ class StandingTable:
             self.replace(rows)
             return
         rows = stage(rows.select(*self._schema.names))
-        touched = self.partitions_of(rows)
+        touched = self._partitions_of(rows)
         if touched:
             self.replace(combine(self.read(touched), rows))
 
@@ -99,10 +99,13 @@ class StandingTable:
             return
         new = stage(new.select(*self._schema.names))
         gone, added = stage(old.exceptAll(new)), stage(new.exceptAll(old))
-        touched = self.partitions_of(gone.union(added))
+        touched = self._partitions_of(gone.union(added))
         if touched:
             self.replace(self.read(touched).exceptAll(gone).union(added), clear=touched)
 
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [label for (label,) in rows.select(self._label).distinct().collect()]
+
     def _subfolder(self, label: str) -> str:
         return f"{self._partition}={label}"
 
@@ -119,8 +122,7 @@ class StandingTable:
 
     def _apply(self, change: Location) -> None:
         rows = _read_folders(self._store, (change / "rows").glob(self._subfolder("*")), self._schema)
-        writer = self._with_labels(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path, mode="overwrite", partitionBy=self._partition)
+        self._store.write_partitions(self.name, self._with_labels(rows), self._partition)
         for label in self._labels_in(change / "emptied"):
             rows.limit(0).write.parquet((self._folder / self._subfolder(label)).path, mode="overwrite")
         self._applied_marker(change).write_text("")
@@ -133,7 +135,8 @@ class BatchLog:
     """
 
     def __init__(self, store: Store, name: str, schema: str, month: Column):
-        self._spark = store.spark
+        self._store = store
+        self.name = name
         self._folder = store.root / name
         self._schema = StructType.fromDDL(schema)
         self._month = month
@@ -141,15 +144,14 @@ class BatchLog:
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store the rows of one batch."""
         labelled = rows.select(*self._schema.names, self._month.alias("month"), F.lit(batch_id).alias("batch"))
-        writer = labelled.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder.path, mode="overwrite", partitionBy=["month", "batch"])
+        self._store.write_partitions(self.name, labelled, "month", "batch")
 
     def read(self, months: Sequence[str] = ("*",), before_batch: int | None = None) -> DataFrame:
         """The stored rows, optionally only those of some months or of earlier batches."""
         paths = [folder.path for folder in self._folder.glob(f"month={{{','.join(months)}}}")]
         if not paths:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(StructType([*self._schema, StructField("batch", LongType())]))
+            return no_rows(self._store.spark, self._schema)
+        reader = self._store.spark.read.schema(StructType([*self._schema, StructField("batch", LongType())]))
         rows = reader.option("basePath", self._folder.path).parquet(*paths)
         if before_batch is not None:
             rows = rows.where(F.col("batch") < before_batch)

@@ -82,6 +82,11 @@ class Store:
         stored = self.read(name, rows.schema, file_format, **options)
         return stored.select(*rows.columns) if partition_by else stored
 
+    def write_partitions(self, name: str, rows: DataFrame, *partition_by: str) -> None:
+        """Write rows to a Parquet table in place of the partitions that they fall into, keeping all others."""
+        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer.parquet((self.root / name).path, mode="overwrite")
+
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> list[DataFrame]:
         """Write several Parquet tables side by side, and return them as stored.
 

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import day_of, hours, wall_time, year_month
+from meterloom.functions.clock import day_of, hours, within_days, year_month
 from meterloom.rules import LATE_HOURS
 from meterloom.session import together
 from meterloom.sources.feed import is_placed, placed_rows
@@ -48,8 +48,7 @@ class Days:
 
     def read(self, log: BatchLog, before_batch: int | None = None) -> DataFrame:
         """The rows of a log that have their ``ts`` on one of the days."""
-        ts = F.col("ts")
-        in_range = (ts >= wall_time(self.first)) & (ts < wall_time(max(self.dates)) + hours(24))
+        in_range = within_days("ts", self.first, max(self.dates))
         listed = ", ".join(f"DATE '{day}'" for day in sorted(self.dates))
         return log.read(self.months, before_batch).where(in_range & F.expr(f"CAST(ts AS DATE) IN ({listed})"))
 

@@ -10,7 +10,7 @@ from meterloom.jobs import cleaning, grid, quality
 from meterloom.sources.feed import current_readings
 from meterloom.sources.store import Store
 from meterloom.sources.tables import read_table
-from tests.tables import at, feed_rows, hourly_readings, rows_of, stored_rows, summary
+from tests.tables import at, feed_rows, hourly_readings, rows_of, stored_rows, summary, write_tables
 
 VERSIONS = [
     (9, "corrected", at(0), 1.0, at(1)),
@@ -109,18 +109,27 @@ def test_the_export_flags_everything_by_month_and_a_rerun_doubles_nothing(spark,
     months = sorted(folder.name for folder in Path(out_dir, "regulatory_export").glob("year_month=*"))
     assert months == ["year_month=2023-12", "year_month=2024-01"]
     january = {"missing": 2, "negative": 1, "no_value": 1, "spike": 1, "valid": 8, "zero_run": 7}
-    counts = stored_rows(out_dir, "regulatory_export_counts")
+    counts = stored_rows(out_dir, "regulatory_export_counts", "year_month", "flag", "rows")
     assert counts == [("2023-12", "valid", 1), *(("2024-01", *count) for count in january.items())]
     assert summary(out_dir, "regulatory_export") == {"success": True, "rows": 21}
 
 
+def test_an_export_keeps_the_months_that_it_does_not_cover(spark, tmp_path, out_dir):
+    original = write_tables(tmp_path / "old", readings=hourly_readings(at(-1), n=[1, 2]))
+    cleaning.regulatory_export(spark, original, out_dir)
+    corrected = write_tables(tmp_path / "new", readings=hourly_readings(at(-1), n=[10, 20]))
+    assert rows_of(cleaning.regulatory_export(spark, corrected, out_dir, month="2024-01"), "kwh") == [(20,)]
+    assert stored_rows(out_dir, "regulatory_export", "year_month", "kwh") == [("2023-12", 1), ("2024-01", 20)]
+    assert stored_rows(out_dir, "regulatory_export_counts", "year_month", "rows") == [("2023-12", 1), ("2024-01", 1)]
+
+
 def test_the_export_fails_if_rows_get_lost_on_the_way(spark, tables, out_dir, monkeypatch):
-    write = Store.write
+    write = Store.write_partitions
 
-    def lossy_write(store, name, rows, *args, **options):
-        return write(store, name, rows.limit(1) if name == "regulatory_export" else rows, *args, **options)
+    def lossy_write(store, name, rows, *partition_by):
+        write(store, name, rows.limit(1) if name == "regulatory_export" else rows, *partition_by)
 
-    monkeypatch.setattr(Store, "write", lossy_write)
+    monkeypatch.setattr(Store, "write_partitions", lossy_write)
     with pytest.raises(RuntimeError, match="does not match its row counts"):
         cleaning.regulatory_export(spark, tables(readings=hourly_readings(n=[1, 2])), out_dir)
     assert not summary(out_dir, "regulatory_export")["success"]

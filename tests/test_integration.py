@@ -109,3 +109,7 @@ def test_the_dashboard_gets_all_its_tables(spark, inputs, out_dir):
         "national_context": 2,
         "weather": 2,
     }
+
+    narrowed = integration.dashboard_refresh(spark, inputs, out_dir, first_day="2021-01-01")
+    assert rows_of(narrowed, "total_gwh") == [(3.28,)]
+    assert len(stored_rows(out_dir, "dashboard/monthly_series")) == 3

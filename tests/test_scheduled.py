@@ -26,8 +26,11 @@ def test_deliveries_merge_in_any_order_twice_and_after_a_crash(spark, rough_dir,
 
 
 def test_quality_runs_catch_up_and_resume_after_a_crash(spark, rough_dir, out_dir):
+    def is_last_write(table: StandingTable, *_) -> bool:
+        return table.name == "settled_quality"
+
     scheduled.daily_quality_run(spark, rough_dir, out_dir, "2024-03-20")
-    with stopping_at(StandingTable, "upsert", lambda _table, _rows, keys: keys == ["node"]), pytest.raises(Stop):
+    with stopping_at(StandingTable, "upsert", is_last_write), pytest.raises(Stop):
         scheduled.daily_quality_run(spark, rough_dir, out_dir, "2024-04-01")
     scheduled.daily_quality_run(spark, rough_dir, out_dir)
     runs = scheduled.daily_quality_run(spark, rough_dir, out_dir)
@@ -46,6 +49,18 @@ def test_a_late_reading_closes_a_gap_without_changing_the_earlier_run(spark, tab
     ]
 
 
+def test_a_run_in_the_middle_of_a_day_loses_nothing_that_arrives_later(spark, tables, out_dir):
+    data_dir = tables(readings=[(1, "n", at(23), 1.0, at(23.5)), (2, "n", at(25), 1.0, at(26))])
+    scheduled.daily_quality_run(spark, data_dir, out_dir)
+    assert stored_rows(out_dir, "quality_alerts", "run_date") == [(date(2024, 1, 2),)]
+
+    land(data_dir, "readings", [(3, "n", at(24), 1.0, at(40))])
+    runs = scheduled.daily_quality_run(spark, data_dir, out_dir)
+    assert rows_of(runs, "new_messages", "missing_hours") == [(1, 0), (2, 0)]
+    assert stored_rows(out_dir, "quality_alerts") == []
+    assert stored_rows(out_dir, "standing_quality", "run_date", "messages") == [(date(2024, 1, 2), 3)]
+
+
 def test_scanning_date_by_date_equals_one_scan(spark, rough_dir, out_dir):
     assert rows_of(scan.incremental_anomaly_scan(spark, rough_dir, out_dir, "2023-09-01"), "run_date") == [
         (date(2023, 9, 1),)
