@@ -11,14 +11,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.jobs import landing
+from meterloom.jobs import landing, refresh
 from meterloom.jobs.catalog import JOBS, Job, jobs_of
 from meterloom.rules import BadParameter
 from meterloom.session import build_session
 from meterloom.sources.store import FORMAT_OPTIONS
 from meterloom.streaming.runner import CATCH_UP, Pace
 
-COMMANDS = jobs_of(landing) | JOBS
+COMMANDS = jobs_of(landing) | jobs_of(refresh) | JOBS
 
 # Exit statuses beside 0 for success, 1 for an unexpected error and 2 for a wrong argument.
 CHECK_FAILED = 3

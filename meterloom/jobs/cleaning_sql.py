@@ -120,7 +120,9 @@ settled AS (
 SELECT area, node, ts AS start_utc, strftime(local_ts, '%Y-%m') AS year_month,
        CASE WHEN kwh < 0 THEN 0 ELSE kwh END AS drawn_kwh, CASE WHEN kwh >= 0 THEN 0 ELSE -kwh END AS fed_in_kwh,
        CASE WHEN good IS NOT NULL THEN 'measured' WHEN is_short THEN 'estimated' ELSE 'missing' END AS quality,
-       coalesce(noted, CASE WHEN good IS NOT NULL THEN NULL WHEN local_ts < commissioned_on THEN 'deployment_gap'
+       coalesce(noted, CASE WHEN good IS NOT NULL THEN NULL
+                            WHEN local_ts = lag(local_ts) OVER (PARTITION BY node ORDER BY ts) THEN 'clock_change'
+                            WHEN local_ts < commissioned_on THEN 'deployment_gap'
                             WHEN is_short THEN 'transmission_error' ELSE 'meter_fault' END) AS remark
 FROM settled
 """

@@ -1,6 +1,7 @@
 """Building blocks that stay evenly spread when one node, file or area holds much of the data.
 
 Most take a *series*: a DataFrame with a non-null ``node`` and ``ts``, and a ``kwh`` that is finite
-or null. None of them puts all of a node's rows into one task. Where a window spans a whole node, its
-input has at most a few rows per hour or day, so the calendar bounds it and not the data volume.
+or null. None of them puts all of a busy node's rows into one task. Where a window spans a whole node,
+its input has at most a few rows per hour or day, so the calendar bounds it and not the data volume.
+Where one spans a node's day, crowded days have been condensed first.
 """

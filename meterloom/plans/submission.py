@@ -43,6 +43,7 @@ def settlement_series(readings: DataFrame, points: DataFrame) -> DataFrame:
     An hour is 'measured' unless it holds a spike, a reading without a value, or a negative one from a
     node that may not feed in. Such hours and those without a reading are 'estimated' on a straight
     line across short gaps and 'missing' across long ones. ``remark`` says why, or notes a zero run.
+    The local hour that comes twice in autumn has only one current reading, so its second half is such a gap.
     """
     # With one row per hour no node is large, so the joins and the filling share one partitioning by node.
     doubts = (F.bool_or(F.col("flag") == name).alias(name) for name in ("negative", "no_value", "spike", "zero_run"))
@@ -69,6 +70,7 @@ def settlement_series(readings: DataFrame, points: DataFrame) -> DataFrame:
     quality = F.when(origin == "measured", "measured").when(origin == "interpolated", "estimated").otherwise("missing")
     gap_reason = (
         F.when(origin == "measured", None)
+        .when(local_to_utc(local_start) != F.col("hour_start"), "clock_change")
         .when(local_start < midnight("commissioned_on"), "deployment_gap")
         .when(origin == "interpolated", "transmission_error")
         .otherwise("meter_fault")

@@ -66,7 +66,7 @@ class StandingTable:
 
     def replace(self, rows: DataFrame, clear: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of their partitions, and empty the others named in ``clear``."""
-        labelled = self._with_labels(rows)
+        labelled = self._with_labels(rows).hint("rebalance", self._partition)
         if not self.exists():
             self._store.write(self.name, labelled, partition_by=self._partition)
             return
@@ -113,8 +113,7 @@ class StandingTable:
         return [match.name.partition("=")[2] for match in folder.glob(self._subfolder("*"))]
 
     def _with_labels(self, rows: DataFrame) -> DataFrame:
-        labelled = rows.select(*self._schema.names, self._label.alias(self._partition))
-        return labelled.hint("rebalance", self._partition)
+        return rows.select(*self._schema.names, self._label.alias(self._partition))
 
     def _applied_marker(self, change: Location) -> Location:
         # It lies outside the change, so that a half-removed change is never taken for an open one.

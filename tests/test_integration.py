@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from meterloom.jobs import grid, integration
-from tests.tables import archive_tables, at, forecast_body, rows_of, stored_rows, summary
+from meterloom.jobs import grid, integration, refresh
+from tests.tables import archive_tables, at, forecast_body, land, rows_of, stored_rows, summary
 
 ARCHIVE = archive_tables(
     {
@@ -113,3 +113,11 @@ def test_the_dashboard_gets_all_its_tables(spark, inputs, out_dir):
     narrowed = integration.dashboard_refresh(spark, inputs, out_dir, first_day="2021-01-01")
     assert rows_of(narrowed, "total_gwh") == [(3.28,)]
     assert len(stored_rows(out_dir, "dashboard/monthly_series")) == 3
+
+
+def test_a_refresh_carries_a_new_file_through_to_the_report_and_the_dashboard(spark, inputs, out_dir):
+    refresh.refresh_outputs(spark, inputs, out_dir)
+    for table, rows in archive_tables({"c.txt": ["header", "c;01.06.2022;1 000 000"]}).items():
+        land(inputs, table, rows)
+    assert rows_of(refresh.refresh_outputs(spark, inputs, out_dir), "nodes", "total_gwh") == [(3, 4.28)]
+    assert stored_rows(out_dir, "quality_report/nodes", "node") == [("a",), ("b",), ("c",)]
