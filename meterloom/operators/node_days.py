@@ -31,13 +31,15 @@ def with_day(series: DataFrame) -> DataFrame:
 
 
 def thin_out(series: DataFrame, one_row_per_time: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Pre-aggregate the rows of the nodes that have a crowded day, and leave all other rows as they are.
+    """Pre-aggregate the rows of the nodes that have a day crowded with repeated times; leave all others alone.
 
     Copies, a stuck clock or a very busy meter could otherwise put much of a table into one task. A small
     probe finds such nodes. It decides only how rows travel: none is lost, and no result depends on it.
     """
-    probed_days = series.select(*NODE_DAY).sample(_PROBED_SHARE, seed=0).groupBy(*NODE_DAY).count()
-    crowded = probed_days.where(F.col("count") > CROWDED_DAY_ROWS * _PROBED_SHARE)
+    probe = series.select(*NODE_DAY, "ts").sample(_PROBED_SHARE, seed=0)
+    repeated_times = probe.groupBy(*probe.columns).count().where("count > 1")
+    days = repeated_times.groupBy(*NODE_DAY).agg(F.sum("count").alias("rows"))
+    crowded = days.where(F.col("rows") > CROWDED_DAY_ROWS * _PROBED_SHARE)
     names = [name for (name,) in crowded.select("node").distinct().take(_MAX_NAMED_NODES + 1)]
     if not names:
         return series

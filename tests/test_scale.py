@@ -33,7 +33,8 @@ def final_plan(capsys):
 
 
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, rough_dir, monkeypatch):
-    monkeypatch.setattr(node_days, "CROWDED_DAY_ROWS", 150)
+    monkeypatch.setattr(node_days, "CROWDED_DAY_ROWS", 25)
+    monkeypatch.setattr(node_days, "_PROBED_SHARE", 1.0)
     names = [
         "anomaly_scan",
         "node_quality_checks",
