@@ -45,6 +45,7 @@ outages AS (
 )
 """
 
+# It tries today's two offsets only, so it does not hold for times before the zone was introduced.
 READINGS_TO_UTC = f"""
 WITH {FEED},
 candidates AS (
