@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.sources.folders import ScratchFolder, shared_folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -23,6 +25,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, let Spark free an action's shuffle files when it ends, not at the next garbage collection.
+
+    A chain of staged steps then needs the local disk space of its largest step instead of their sum.
+    """
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table in the shared folder and read them back.
 

@@ -1,11 +1,12 @@
 """Building a Spark session, and running independent actions on it side by side."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -29,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's or package's code along with each task that uses it, so executors need no installed copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle.
 
