@@ -48,6 +48,15 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _recurring(hashes: np.ndarray, anchors: np.ndarray, width: int) -> np.ndarray:
+    """The anchors that are found at two places in a row, as in periodic text, where a fragment repeats itself."""
+    if not len(anchors):
+        return anchors
+    largest_around = ~_sliding_minimum(~np.pad(anchors, width - 1), width)
+    chosen = hashes[hashes == largest_around]
+    return chosen[1:][chosen[1:] == chosen[:-1]]
+
+
 def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move the borders between sorted batches so that no anchor's rows are parted."""
     held = []
@@ -62,19 +71,22 @@ def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _cut(batches: Iterator[pa.RecordBatch], min_length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
     """The anchor and extent of every fragment of some texts."""
+    width = min_length - anchor_length + 1
     for texts in pieces(batches, "content"):
         data, bounds = flat_bytes(texts["content"])
-        anchors = _sliding_minimum(gram_hashes(data, anchor_length), min_length - anchor_length + 1)
+        hashes = gram_hashes(data, anchor_length)
+        anchors = _sliding_minimum(hashes, width)
         cuts = np.union1d(run_starts(anchors), bounds)
         text = np.searchsorted(bounds, cuts[:-1], "right") - 1
         ends = np.minimum(cuts[1:], bounds[text + 1] - min_length + 1)
         # Periodic text keeps its anchor without end, so a fragment is limited to min_length windows.
         run, part = expand(np.maximum(-((cuts[:-1] - ends) // min_length), 0))
         starts = cuts[run] + part * min_length
+        recurs = np.isin(anchors[starts], _recurring(hashes, anchors, width))
         yield pa.record_batch(
             {
                 "text_id": texts["text_id"].take(text[run]),
-                "copies": texts["copies"].take(text[run]),
+                "uses": texts["copies"].to_numpy()[text[run]] + recurs,
                 "anchor": anchors[starts].view(np.int64),
                 "offset": (starts - bounds[text[run]]).astype(np.int32),
                 "size": (np.minimum(ends[run] - starts, min_length) + min_length - 1).astype(np.int32),
@@ -131,10 +143,10 @@ class _Search:
     def _places(self, texts: DataFrame) -> DataFrame:
         """The fragments whose anchor occurs more than once, with their text and their ``offset`` in it."""
         id_type = texts.schema["text_id"].dataType.simpleString()
-        schema = f"text_id {id_type}, copies bigint, anchor bigint, offset int, size int"
+        schema = f"text_id {id_type}, uses bigint, anchor bigint, offset int, size int"
         cut = partial(_cut, min_length=self.min_length, anchor_length=self.anchor_length)
         cuts = stage(texts.select("text_id", "copies", "content").mapInArrow(cut, schema))
-        shared = stage(cuts.groupBy("anchor").agg(F.sum("copies").alias("uses")).where("uses > 1").select("anchor"))
+        shared = stage(cuts.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor"))
         wanted = cuts.join(shared, "anchor", "left_semi").groupBy("text_id")
         wanted = stage(wanted.agg(F.sort_array(F.collect_set(F.struct("offset", "size", "anchor"))).alias("cuts")))
         # The rank limit drops repeated rows in each task before they are shuffled.
