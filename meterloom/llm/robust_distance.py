@@ -1,8 +1,9 @@
 """Mahalanobis distances from minimum-covariance-determinant estimates per group, using DataFrame functions only.
 
-The estimate is the mean and covariance of the most concentrated share of a group's rows. It starts from the
-medians and quartiles, and improves by concentration steps (Rousseeuw and Van Driessen, 1999): take the rows
-nearest to the current estimate and estimate again, until the determinant stops falling.
+The estimate is the mean and covariance of the most concentrated share of a group's rows. It is found by
+concentration steps (Rousseeuw and Van Driessen, 1999): take the rows nearest to the current estimate and estimate
+again. The steps start from the quartiles and from several small seeded subsets side by side, and the start that
+leads to the smallest determinant is followed until that stops falling.
 
 A step sums the rows' moments by group and narrow ring of distance, and takes rings from the inside out. So it is
 one pre-aggregated shuffle, and no group's rows are sorted or brought together. Estimates stay in a table with one
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from meterloom.operators.joins import join_lookup
 from meterloom.operators.lineage import stage
+from meterloom.operators.ordering import first_per_group
 
 SUPPORT = 0.75
 
 _RINGS_PER_E_FOLD = 32
-_MAX_STEPS = 20
+_SUBSET_STARTS = 9
+_TRIAL_STEPS, _MAX_STEPS = 2, 20
 # The fall in a log determinant below which a group counts as settled.
 _TOLERANCE = 0.01
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
@@ -77,9 +80,17 @@ def _from_quartiles(rows: DataFrame, floors: Sequence[float]) -> DataFrame:
         f"pow((q{i}[2] - q{i}[0]) / {_QUARTILE_RANGE_IN_SIGMAS}D, 2) AS c{i}_{j}" if i == j else f"0D AS c{i}_{j}"
         for i, j in _triangle(len(floors))
     ]
-    groups = rows.groupBy("group").agg(F.count("*").alias("group_rows"), *quartiles)
     medians = (f"q{i}[1] AS m{i}" for i in range(len(floors)))
-    return _factored(groups.selectExpr("group", "group_rows", *medians, *covariances), floors)
+    return _factored(rows.groupBy("group").agg(*quartiles).selectExpr("group", *medians, *covariances), floors)
+
+
+def _from_subsets(rows: DataFrame, floors: Sequence[float]) -> DataFrame:
+    """A first estimate from as few rows as span the space, which stand a fair chance of holding no outlier."""
+    features = [f"x{i}" for i in range(len(floors))]
+    subsets = first_per_group(rows, ["group"], [F.xxhash64("group", *features)], len(floors) + 1)
+    means = (F.avg(feature).alias(f"m{i}") for i, feature in enumerate(features))
+    covariances = (F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i, j in _triangle(len(floors)))
+    return _factored(subsets.groupBy("group").agg(*means, *covariances), floors)
 
 
 def _concentrated(rows: DataFrame, estimates: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
@@ -87,11 +98,12 @@ def _concentrated(rows: DataFrame, estimates: DataFrame, floors: Sequence[float]
     dimensions, cells = len(floors), _triangle(len(floors))
     moments = {f"m{i}": f"x{i}" for i in range(dimensions)} | {f"p{i}_{j}": f"x{i} * x{j}" for i, j in cells}
     ring = F.floor(F.log1p("distance") * _RINGS_PER_E_FOLD).alias("ring")
-    rings = with_distance(rows, estimates, dimensions).groupBy("group", "group_rows", "log_det", ring)
+    rings = with_distance(rows, estimates, dimensions).groupBy("group", "log_det", ring)
     rings = rings.agg(F.count("*").alias("size"), *(F.expr(f"avg({term}) AS {name}") for name, term in moments.items()))
+    rings = rings.withColumn("group_rows", F.sum("size").over(Window.partitionBy("group")))
     inside = F.sum("size").over(Window.partitionBy("group").orderBy("ring")) - F.col("size")
-    rings = rings.withColumn("taken", F.least("size", F.ceil(support * F.col("group_rows")) - inside)).where("taken > 0")
-    core = rings.groupBy("group", "group_rows", F.col("log_det").alias("log_det_before"))
+    rings = rings.withColumn("taken", F.least("size", F.ceil(support * F.col("group_rows")) - inside))
+    core = rings.where("taken > 0").groupBy("group", "group_rows", F.col("log_det").alias("log_det_before"))
     core = core.agg(*(F.expr(f"sum(taken * {name}) / sum(taken) AS {name}") for name in moments))
     # The core of a normal distribution is narrower than the whole by this factor.
     consistency = support / chi_square_share(chi_square_limit(support, dimensions), dimensions + 2)
@@ -99,6 +111,18 @@ def _concentrated(rows: DataFrame, estimates: DataFrame, floors: Sequence[float]
     return _factored(core.drop(*(f"p{i}_{j}" for i, j in cells)), floors)
 
 
+def _best_start(rows: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
+    """Try all starts for a few steps, each as a group of its own, and keep the best of every real group."""
+    starts = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(_SUBSET_STARTS))))
+    trials = starts.withColumn("group", F.struct("group", "start"))
+    estimates = _from_quartiles(trials.where("start = 0"), floors)
+    estimates = stage(estimates.unionByName(_from_subsets(trials.where("start > 0"), floors)))
+    for _ in range(_TRIAL_STEPS):
+        estimates = stage(_concentrated(trials, estimates, floors, support))
+    best = first_per_group(estimates, ["group.group"], [F.round("log_det", 6), "group.start"])
+    return stage(best.withColumn("group", F.col("group.group")).drop("position"))
+
+
 def robust_estimates(rows: DataFrame, floors: Sequence[float], support: float = SUPPORT) -> DataFrame:
     """Estimate each ``group``'s centre and spread from the most concentrated ``support`` share of its rows.
 
@@ -106,7 +130,7 @@ def robust_estimates(rows: DataFrame, floors: Sequence[float], support: float =
     invertible where most rows agree exactly. ``group_rows`` tells how many rows an estimate rests on.
     """
     rows = stage(rows)
-    estimates = stage(_from_quartiles(rows, floors))
+    estimates = _best_start(rows, floors, support)
     for _ in range(_MAX_STEPS):
         estimates = stage(_concentrated(rows, estimates, floors, support))
         if estimates.where(F.abs(F.col("log_det") - F.col("log_det_before")) > _TOLERANCE).isEmpty():
