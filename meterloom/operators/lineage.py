@@ -1,6 +1,6 @@
 """Computing a result once, in a way that survives the loss of any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -39,18 +39,28 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, earlier)
 
 
+def _stage_in(scope: ScratchFolder | None, rows: DataFrame) -> DataFrame:
+    folder = ScratchFolder(scope or shared_folder(rows.sparkSession))
+    rows.write.parquet(folder.path)
+    if scope is None:
+        folder.remove_on_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table in the shared folder and read them back.
 
     Later steps can prune its columns, and Spark plans joins from its real size. The table is
     removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    spark, scope = rows.sparkSession, _scope.get()
-    folder = ScratchFolder(scope or shared_folder(spark))
-    rows.write.parquet(folder.path)
-    if scope is None:
-        folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _stage_in(_scope.get(), rows)
+
+
+def stage_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of several steps, and free at once what they staged and shuffled on the way."""
+    outer = _scope.get()
+    with scratch_scope(spark), releasing_shuffles(spark):
+        return _stage_in(outer, steps())
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
