@@ -1,16 +1,16 @@
 """Jobs that turn the live feed into series fit for analysis, billing and the regulator."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.operators.clipping import clip_repeatedly
 from meterloom.operators.interpolation import fill_hours, interpolate_marked
 from meterloom.operators.lineage import checkpoint, stage
 from meterloom.operators.spikes import is_spike, with_bands_in_place
-from meterloom.plans import gaps, submission, validation
+from meterloom.plans import adjustments, gaps, submission, validation
 from meterloom.rules import SHORT_GAP_HOURS, SPIKE_SIGMAS
 from meterloom.session import together
-from meterloom.sources.feed import current_readings, current_values, node_loads
+from meterloom.sources.feed import current_readings, current_values, newest_readings, node_loads
 from meterloom.sources.store import Store
 from meterloom.sources.tables import read_table, read_tables
 
@@ -34,7 +34,8 @@ def gap_imputation(spark: SparkSession, data_dir: str, max_gap_hours: int = SHOR
 
 def iterative_spike_clipping(spark: SparkSession, data_dir: str, max_passes: int = 10) -> DataFrame:
     """Find the spikes that larger spikes hide by repeating the sigma test, and give each node's clean level."""
-    return clip_repeatedly(current_values(read_table(spark, data_dir, "readings")), max_passes)
+    values = newest_readings(read_table(spark, data_dir, "readings")).where("kwh IS NOT NULL")
+    return clip_repeatedly(values, max_passes)
 
 
 def totals_excluding_gappy_nodes(
@@ -59,35 +60,47 @@ def billing_month_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     return totals
 
 
+def billing_adjustments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Close each billing month on the data known then, and find the invoices that later arrivals make wrong.
+
+    ``billed_totals`` holds what was billed. ``billing_adjustments`` holds one row per wrong invoice with the whole
+    difference so far, which a rerun replaces and never adds to.
+    """
+    months = stage(adjustments.closed_months(read_table(spark, data_dir, "readings")))
+    Store(spark, out_dir).write_all(
+        {
+            "billed_totals": months.select("node", "year_month", "billed_kwh"),
+            "billing_adjustments": months.where("action <> 'none'").drop("billed_kwh"),
+        }
+    )
+    return months
+
+
 def regulatory_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, month: str | None = None
 ) -> DataFrame:
     """Export every reading and missing hour with its flag, one folder per month, and verify what was written.
 
     It replaces the months that the feed holds, or only the one given as yyyy-MM, and keeps all others.
-    The row counts beside the export are taken from the source rows. The job fails if the files differ.
+    Rows are counted and checksummed on their way out. The job fails unless the files' row counts, which it
+    stores beside them, add up to the same.
     """
     store = Store(spark, out_dir)
     rows = validation.flagged_series(read_table(spark, data_dir, "readings"))
     if month is not None:
         rows = rows.where(F.col("year_month") == month)
-    counts, _ = together(
-        spark,
-        lambda: checkpoint(validation.flag_counts(rows)),
-        lambda: store.write_partitions("regulatory_export", rows, "year_month"),
-    )
-    expected = counts.collect()
-    is_exported = F.col("year_month").isin(sorted({group["year_month"] for group in expected}))
-    export = store.read("regulatory_export", rows.schema).where(is_exported).select(*rows.columns)
-    written, _ = together(
-        spark,
-        validation.flag_counts(export).collect,
-        lambda: store.write_partitions("regulatory_export_counts", counts, "year_month"),
-    )
-    differences = sorted(set(written) ^ set(expected))
-    store.report("regulatory_export", success=not differences, rows=sum(group["rows"] for group in written))
-    if differences:
-        raise RuntimeError(f"The export does not match its row counts: {differences}")
+    sent = Observation()
+    observed = rows.withColumn("rows", F.lit(1)).observe(sent, *validation.control_figures()).drop("rows")
+    # The write needs this sort anyway. It makes sure that every row is counted before any is written.
+    store.write_partitions("regulatory_export", observed.sortWithinPartitions("year_month"), "year_month")
+    export = store.read("regulatory_export", rows.schema).select(*rows.columns)
+    export = export.where(F.col("year_month").isin(sent.get["months"].split()))
+    counts = checkpoint(validation.flag_counts(export))
+    store.write_partitions("regulatory_export_counts", counts, "year_month")
+    written = counts.agg(*validation.control_figures()).first().asDict()
+    store.report("regulatory_export", success=written == sent.get, rows=written["rows"])
+    if written != sent.get:
+        raise RuntimeError(f"The export does not match its row counts: {written} instead of {sent.get}")
     return export
 
 

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the cleaning, billing and export jobs."""
 
-from meterloom.jobs.shared_sql import FEED, NODE_AREAS, hourly_grid, runs, scored
+from meterloom.jobs.shared_sql import FEED, NODE_AREAS, half_even, hourly_grid, runs, scored
 
 _NEIGHBOURS = """
 WINDOW earlier AS (PARTITION BY node ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
@@ -21,7 +21,7 @@ lined AS (
 _FLAGGED = f"""
 {scored("current")}, {runs("current", "reading_id")},
 flagged AS (
-    SELECT node, ts, reading_id, kwh,
+    SELECT node, ts, reading_id, kwh, is_spike,
            CASE WHEN kwh IS NULL THEN 'no_value' WHEN kwh < 0 THEN 'negative'
                 WHEN EXISTS (FROM runs WHERE node = scored.node AND ts BETWEEN first_ts AND last_ts) THEN 'zero_run'
                 WHEN is_spike THEN 'spike' ELSE 'valid' END AS flag
@@ -60,7 +60,7 @@ passes AS (
     UNION ALL
     SELECT pass + 1, node, kwh FROM passes WHERE pass < 10 WINDOW per_node AS (PARTITION BY node)
     QUALIFY min(kwh) OVER per_node = max(kwh) OVER per_node
-         OR abs(kwh - avg(kwh) OVER per_node) <= 3 * stddev_samp(kwh) OVER per_node
+         OR abs(kwh - avg(kwh) OVER per_node) <= (3 + 1e-10) * stddev_samp(kwh) OVER per_node
 ),
 levels AS (SELECT pass, node, count(*) AS size, avg(kwh) AS mean, stddev_samp(kwh) AS std FROM passes GROUP BY ALL)
 SELECT node, (count(DISTINCT size) - 1)::INT AS rounds, max(size) - max(size) FILTER (pass = 1) AS first_round_dropped,
@@ -90,6 +90,28 @@ SELECT months.*, coalesce(hours, 0) AS missing_hours, held_readings = 0 AND miss
 FROM months LEFT JOIN gaps USING (node, year_month)
 """
 
+BILLING_ADJUSTMENTS = f"""
+WITH {FEED},
+closed AS (
+    SELECT node, year_month, {half_even("billable_kwh", 3)} AS final_kwh,
+           strptime(year_month, '%Y-%m') + INTERVAL 1 MONTH AS closed_at
+    FROM ({BILLING_MONTH_TOTALS}) WHERE closed_at <= (SELECT max(received_at) FROM readings)
+),
+known AS (
+    SELECT row(node, year_month) AS node, strftime(ts, '%Y-%m') = year_month AS in_month, kwh
+    FROM closed JOIN feed USING (node) WHERE received_at < closed_at
+    QUALIFY row_number() OVER (PARTITION BY feed.node, year_month, ts ORDER BY received_at DESC, reading_id DESC) = 1
+),
+{scored("known")},
+billed AS (SELECT node AS invoice, sum(kwh) AS kwh FROM scored WHERE in_month AND kwh >= 0 AND NOT is_spike GROUP BY 1)
+SELECT node, year_month, {half_even("coalesce(kwh, 0)", 3)} AS billed_kwh, final_kwh,
+       round(final_kwh - billed_kwh, 3) AS adjustment_kwh,
+       CASE sign(adjustment_kwh) WHEN 1 THEN 'charge' WHEN -1 THEN 'credit' ELSE 'none' END AS action,
+       (SELECT count(DISTINCT reading_id) FROM feed
+        WHERE node = closed.node AND strftime(ts, '%Y-%m') = year_month AND received_at >= closed_at) AS late_messages
+FROM closed LEFT JOIN billed ON invoice = row(node, year_month)
+"""
+
 REGULATORY_EXPORT = f"""
 WITH {FEED}, {_FLAGGED}, {hourly_grid("current")}
 SELECT node, ts, strftime(ts, '%Y-%m') AS year_month, reading_id, kwh, flag
@@ -99,15 +121,22 @@ FROM (FROM flagged UNION ALL BY NAME SELECT node, ts, 'missing' AS flag FROM gri
 REGULATOR_SUBMISSION = f"""
 WITH {FEED}, {_FLAGGED}, {NODE_AREAS},
 judged AS (
-    SELECT *, flag IN ('no_value', 'spike') OR flag = 'negative' AND prosumer IS NOT TRUE AS refused,
-           timezone('UTC', timezone('Europe/Oslo', ts)) AS later_utc, later_utc - INTERVAL 1 HOUR AS earlier_utc,
+    SELECT *, timezone('UTC', timezone('Europe/Oslo', ts)) AS later_utc, later_utc - INTERVAL 1 HOUR AS earlier_utc,
            CASE WHEN timezone('Europe/Oslo', timezone('UTC', earlier_utc)) = ts
-                THEN earlier_utc ELSE later_utc END AS ts_utc
+                THEN earlier_utc ELSE later_utc END AS ts_utc,
+           timezone('Europe/Oslo', timezone('UTC', ts_utc)) = ts AS is_real,
+           CASE WHEN NOT is_real THEN NULL WHEN kwh < 0 AND prosumer IS NOT TRUE THEN 1 WHEN kwh IS NULL THEN 2
+                WHEN abs(kwh) > if(isfinite(max_kwh) AND max_kwh > 0, max_kwh, 1000) THEN 3
+                WHEN is_spike THEN 4 END AS refusal,
+           CASE WHEN ts < commissioned_on THEN 5 WHEN NOT is_real THEN 6 WHEN flag = 'zero_run' THEN 7 END AS note
     FROM flagged JOIN node_registry USING (node)
 ),
 delivered AS (
-    SELECT node, date_trunc('hour', ts_utc) AS ts, CASE WHEN NOT bool_or(refused) THEN sum(kwh) END AS good,
-           min(flag) FILTER (refused OR flag = 'zero_run') AS noted
+    SELECT node, date_trunc('hour', ts_utc) AS ts,
+           CASE WHEN count(refusal) = 0 THEN sum(kwh) FILTER (is_real) END AS good,
+           sum(greatest(kwh, 0)) FILTER (is_real) AS drawn, sum(greatest(-kwh, 0)) FILTER (is_real) AS fed_in,
+           ['negative', 'no_value', 'implausible', 'spike', 'trial', 'clock_change', 'zero_run'][
+               min(coalesce(refusal, note))] AS noted
     FROM judged GROUP BY 1, 2
 ),
 {hourly_grid("delivered")},
@@ -118,7 +147,8 @@ settled AS (
     FROM lined JOIN node_areas USING (node) JOIN node_registry USING (node)
 )
 SELECT area, node, ts AS start_utc, strftime(local_ts, '%Y-%m') AS year_month,
-       CASE WHEN kwh < 0 THEN 0 ELSE kwh END AS drawn_kwh, CASE WHEN kwh >= 0 THEN 0 ELSE -kwh END AS fed_in_kwh,
+       CASE WHEN good IS NOT NULL THEN drawn WHEN kwh < 0 THEN 0 ELSE kwh END AS drawn_kwh,
+       CASE WHEN good IS NOT NULL THEN fed_in WHEN kwh >= 0 THEN 0 ELSE -kwh END AS fed_in_kwh,
        CASE WHEN good IS NOT NULL THEN 'measured' WHEN is_short THEN 'estimated' ELSE 'missing' END AS quality,
        coalesce(noted, CASE WHEN good IS NOT NULL THEN NULL
                             WHEN local_ts = lag(local_ts) OVER (PARTITION BY node ORDER BY ts) THEN 'clock_change'

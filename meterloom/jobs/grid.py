@@ -19,6 +19,12 @@ def readings_with_grid_state(spark: SparkSession, data_dir: str, max_age_hours:
     return operations.with_grid_state(*read_tables(spark, data_dir, "readings", "grid_states"), max_age_hours)
 
 
+def spike_delivery_trace(spark: SparkSession, data_dir: str, max_age_hours: int = 24) -> DataFrame:
+    """Trace spikes to the transfer path or the control system, by their rates across deliveries and grid states."""
+    tables = read_tables(spark, data_dir, "readings", "grid_states", "buses")
+    return operations.spike_rates_by_delivery(*tables, max_age_hours)
+
+
 def voltage_band_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a bus left its allowed voltage band, with the metered load of that day."""
     return operations.voltage_violations(*read_tables(spark, data_dir, "grid_states", "buses", "readings"))

@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of the area, control system and weather jobs."""
 
 from meterloom.jobs.integration_sql import FORECAST
+from meterloom.jobs.quality_sql import DUPLICATE_READINGS
 from meterloom.jobs.shared_sql import FEED, NODE_AREAS, scored
 
 _CLEAN = f"""
@@ -67,6 +68,22 @@ FROM current LEFT JOIN grid_states ON bus = node AND event_time BETWEEN ts - INT
 QUALIFY row_number() OVER (PARTITION BY node, ts ORDER BY event_time DESC, event_id DESC) = 1
 """
 
+SPIKE_DELIVERY_TRACE = f"""
+WITH {FEED}, {scored("current")}, repeats AS ({DUPLICATE_READINGS}), states AS ({READINGS_WITH_GRID_STATE})
+SELECT *, 1000 * spikes / value_count AS spikes_per_1000,
+       spikes_per_1000 / nullif(1000 * sum(spikes) OVER () / sum(value_count) OVER (), 0) AS relative_rate
+FROM (
+    SELECT CASE WHEN kind IS NOT NULL THEN kind WHEN received_at < ts THEN 'early'
+                WHEN received_at > ts + INTERVAL 6 HOUR THEN 'late' ELSE 'on_time' END AS delivery,
+           CASE WHEN energized IS NULL THEN 'unknown' WHEN NOT energized THEN 'de_energized'
+                WHEN isfinite(vmin) AND voltage_pu < vmin OR isfinite(vmax) AND voltage_pu > vmax THEN 'out_of_band'
+                ELSE 'energized' END AS grid_state,
+           count(DISTINCT node) AS nodes, count(*) AS value_count, count(*) FILTER (is_spike) AS spikes
+    FROM scored JOIN states USING (node, ts) LEFT JOIN repeats USING (node, ts) LEFT JOIN buses ON bus_i = node
+    WHERE scored.kwh IS NOT NULL GROUP BY ALL
+)
+"""
+
 VOLTAGE_BAND_VIOLATIONS = f"""
 WITH {FEED},
 bus_days AS (

@@ -44,7 +44,7 @@ scored AS (
     SELECT *, avg(kwh) OVER per_node AS node_mean,
            CASE WHEN min(kwh) OVER per_node < max(kwh) OVER per_node
                 THEN stddev_samp(kwh) OVER per_node END AS node_std,
-           (kwh - node_mean) / node_std AS z_score, coalesce(abs(z_score) > 3, false) AS is_spike
+           (kwh - node_mean) / node_std AS z_score, coalesce(abs(z_score) > 3 + 1e-10, false) AS is_spike
     FROM {series} WINDOW per_node AS (PARTITION BY node)
 )
 """

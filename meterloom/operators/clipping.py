@@ -1,12 +1,9 @@
 """Repeating the sigma test on what it leaves, to find the spikes that larger spikes hide.
 
-A node of ordinary size goes through all its passes in one task. A node with more values than a task
-should hold takes one distributed aggregation per pass instead. Both ways give the same *levels*: the
-number, mean and spread of the values that are left after each pass that dropped something.
+Each pass is one pre-aggregated shuffle over the nodes that still have a spike, and gives their next *level*:
+the number, range, mean and spread of the values that are left. No node's values are ever brought together.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +12,6 @@ from meterloom.operators.lineage import stage
 from meterloom.operators.spikes import band_aggregates, is_spike
 from meterloom.rules import SPIKE_SIGMAS, BadParameter
 
-# Over ten years of hourly values, in under a megabyte.
-MAX_VALUES_IN_TASK = 100_000
-
-_LEVEL = "struct<passes: int, kept: bigint, node_mean: double, node_std: double>"
-
 
 def _level(values: DataFrame, passes: int) -> DataFrame:
     level = values.groupBy("node").agg(
@@ -28,58 +20,24 @@ def _level(values: DataFrame, passes: int) -> DataFrame:
     return stage(level.withColumn("passes", F.lit(passes)))
 
 
-def _unsettled(level: DataFrame, sigmas: float) -> DataFrame:
-    return level.where(is_spike(sigmas, "low") | is_spike(sigmas, "high"))
-
-
-def _levels_within_tasks(values: DataFrame, max_passes: int, sigmas: float) -> DataFrame:
-    def levels(kept: np.ndarray) -> list[dict]:
-        found = []
-        while len(found) < max_passes and kept.min() < kept.max():
-            inside = np.abs(kept - kept.mean()) <= sigmas * kept.std(ddof=1)
-            if inside.all():
-                break
-            kept = kept[inside]
-            spread = kept.std(ddof=1) if kept.min() < kept.max() else None
-            found.append({"passes": len(found) + 1, "kept": len(kept), "node_mean": kept.mean(), "node_std": spread})
-        return found
-
-    @F.pandas_udf(f"array<{_LEVEL}>")
-    def levels_of_each(node_values: pd.Series) -> pd.Series:
-        return node_values.map(levels)
-
-    nodes = values.groupBy("node").agg(F.collect_list("kwh").alias("values"))
-    return nodes.select("node", F.inline(levels_of_each("values")))
-
-
-def _levels_across_tasks(values: DataFrame, nodes: DataFrame, max_passes: int, sigmas: float) -> list[DataFrame]:
-    levels = []
-    while len(levels) < max_passes and not nodes.isEmpty():
-        # What a node keeps is always one interval of values, so its last level is its whole state.
-        is_kept = F.col("kwh").between(F.col("low"), F.col("high")) & ~is_spike(sigmas)
-        kept = join_lookup(values, nodes, "node", spread_by="kwh").where(is_kept).select("node", "kwh")
-        if not levels:
-            values = kept = stage(kept)
-        levels.append(_level(kept, len(levels) + 1))
-        nodes = _unsettled(levels[-1], sigmas)
-    return levels
-
-
 def clip_repeatedly(values: DataFrame, max_passes: int = 10, sigmas: float = SPIKE_SIGMAS) -> DataFrame:
     """Drop each node's spikes, then test what is left again, until nothing drops or the passes run out."""
     if sigmas < 1:
         raise BadParameter("A band narrower than one standard deviation could drop all of a node's values.")
     values = stage(values.select("node", "kwh"))
-    untouched = _level(values, 0)
-    large = stage(untouched.where(F.col("kept") > MAX_VALUES_IN_TASK))
-    levels = stacked(
-        untouched,
-        _levels_within_tasks(join_lookup(values, large, "node", "left_anti", spread_by="kwh"), max_passes, sigmas),
-        *_levels_across_tasks(values, _unsettled(large, sigmas), max_passes, sigmas),
-    )
+    levels = [_level(values, 0)]
+    while len(levels) <= max_passes:
+        unsettled = levels[-1].where(is_spike(sigmas, "low") | is_spike(sigmas, "high"))
+        if unsettled.isEmpty():
+            break
+        # What a node keeps is always one interval of values, so its last level is its whole state.
+        is_kept = F.col("kwh").between(F.col("low"), F.col("high")) & ~is_spike(sigmas)
+        kept = join_lookup(values, unsettled, "node", spread_by="kwh", key_rows="kept").where(is_kept)
+        levels.append(_level(kept.select("node", "kwh"), len(levels)))
     kept_after_first = F.min(F.when(F.col("passes") <= 1, F.col("kept")))
     last_std = F.coalesce(F.max_by("node_std", "passes"), F.lit(0.0))
-    return levels.groupBy("node").agg(
+    per_node = stacked(*levels).groupBy("node")
+    return per_node.agg(
         F.max("passes").alias("rounds"),
         (F.max("kept") - kept_after_first).alias("first_round_dropped"),
         (F.max("kept") - F.min("kept")).alias("dropped"),

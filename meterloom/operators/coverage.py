@@ -7,7 +7,7 @@ Only a row exactly at an expected time fills it, so a row counts if it is as far
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions import hour_sets
@@ -73,14 +73,18 @@ def node_coverage(series: DataFrame) -> DataFrame:
     return marked_coverage(hour_marks(series))
 
 
+def _expected_span(marks: DataFrame) -> DataFrame:
+    """Each node's first and last expected time, and their ``phase``."""
+    last_expected = F.col("first_ts") + hours(expected_hours() - 1)
+    nodes = marks.groupBy("node").agg(*_marked_span())
+    return nodes.withColumns({"last_ts": last_expected, "phase": past_the_hour("first_ts")})
+
+
 def daily_coverage(series: DataFrame) -> DataFrame:
     """Per node and ``day`` with an expected time: its ``phase`` and the ``expected`` and ``missing`` hour sets."""
     marks = hour_marks(series)
-    last_expected = F.col("first_ts") + hours(expected_hours() - 1)
     calendar = (
-        marks.groupBy("node")
-        .agg(*_marked_span())
-        .withColumns({"last_ts": last_expected, "phase": past_the_hour("first_ts")})
+        _expected_span(marks)
         .withColumn("day", F.explode(days_spanned("first_ts", "last_ts")))
         .select("node", "day", "phase", hour_sets.hours_spanned("day", "first_ts", "last_ts").alias("expected"))
     )
@@ -97,3 +101,22 @@ def missing_times(series: DataFrame) -> DataFrame:
         .withColumn("hour", F.explode(hour_sets.members("missing")))
         .select("node", _time_at("hour").alias("missing_ts"))
     )
+
+
+def gaps(series: DataFrame) -> DataFrame:
+    """Each node's stretches of missing times: ``first_missing``, ``last_missing`` and ``hours``.
+
+    They are the spaces between the filled stretches, so a gap of any length is one row throughout.
+    """
+    marks = hour_marks(series)
+    span = _expected_span(marks)
+    opening = hour_sets.members(hour_sets.without("marks", F.shiftleft("marks", 1)))
+    closing = hour_sets.members(hour_sets.without("marks", F.shiftright("marks", 1)))
+    filled = marks.join(span, ["node", "phase"]).select("*", F.inline(F.arrays_zip(opening, closing)).alias("a", "b"))
+    resumed = F.lead(_time_at("a")).over(Window.partitionBy("node").orderBy("day", "a"))
+    between = filled.select(
+        "node",
+        (_time_at("b") + hours(1)).alias("first_missing"),
+        F.coalesce(resumed - hours(1), "last_ts").alias("last_missing"),
+    )
+    return between.withColumn("hours", expected_hours("first_missing", "last_missing")).where("hours > 0")

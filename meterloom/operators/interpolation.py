@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import hours, seconds_between, whole_hours_between
 from meterloom.operators.node_days import NODE_DAY, join_days, with_day
 
+# A long gap is filled in parts of this size, so that it is never one huge array.
+_HOURS_PER_ARRAY = 1000
+
 
 def _previous(point: str, window: WindowSpec) -> Column:
     return F.expr(f"lag({point}) IGNORE NULLS").over(window)
@@ -60,7 +63,8 @@ def fill_hours(loads: DataFrame, max_gap_hours: int, *carried: str) -> DataFrame
     rows = (
         loads.withColumn("good", F.expr("if(kwh IS NULL, NULL, struct(hour_start AS ts, kwh))"))
         .withColumns({"steps": steps, "before": before, "after": after})
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)))
+        .withColumn("first_step", F.expr(f"explode(sequence(0, steps - 1, {_HOURS_PER_ARRAY}))"))
+        .withColumn("step", F.expr(f"explode(sequence(first_step, least(first_step + {_HOURS_PER_ARRAY}, steps) - 1))"))
         .withColumns({"hour_start": F.col("hour_start") + hours("step"), **given})
     )
     is_short = F.col("after.ts") <= F.col("before.ts") + hours(max_gap_hours + 1)

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from meterloom.functions.columns import ColumnOrName
 from meterloom.operators.lineage import stage
 
+# A key with more rows than this is worth sharing among tasks. Only the largest of them are broadcast.
+_HOT_KEY_ROWS, _MAX_HOT_KEYS = 100_000, 10_000
+
+# The sieve has 2**26 bits in words of 64, so it is a million rows of two numbers at most.
+_SIEVE_WORDS = 1 << 20
+
 
 def stacked(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, with nulls for the columns that one lacks.
@@ -34,6 +40,7 @@ def join_lookup(
     how: str = "inner",
     spread_by: ColumnOrName = "ts",
     salt_bits: int = 5,
+    key_rows: str | None = None,
 ) -> DataFrame:
     """Join rows to a much smaller table with one row per key, with an inner, left, semi or anti join.
 
@@ -41,6 +48,8 @@ def join_lookup(
     and measured. A larger one is copied once per salt, and the rows are salted by ``spread_by`` and by
     their partition. So a hot key is shared among many tasks even if its rows are copies, and a repeated
     task gives the same salts. Adaptive execution is free to split these tasks further.
+
+    If the lookup has a column ``key_rows`` that tells how many rows each key has, only hot keys are salted.
     """
     keys = [on] if isinstance(on, str) else on
     fits = fits_in_broadcast(lookup)
@@ -49,7 +58,25 @@ def join_lookup(
         fits = fits_in_broadcast(lookup)
     if fits:
         return rows.join(F.broadcast(lookup), keys, how)
-    last_salt = 2**salt_bits - 1
+    last_salt = F.lit(2**salt_bits - 1)
+    if key_rows:
+        hot = lookup.where(F.col(key_rows) > _HOT_KEY_ROWS).orderBy(F.desc(key_rows), *keys).limit(_MAX_HOT_KEYS)
+        hot = F.broadcast(hot.select(*keys, last_salt.alias("last_salt")))
+        rows, lookup = rows.join(hot, keys, "left"), lookup.join(hot, keys, "left")
+        last_salt = F.coalesce("last_salt", F.lit(0))
     salted = rows.withColumn("salt", F.hash(spread_by, F.spark_partition_id()).bitwiseAND(last_salt))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(last_salt))))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt", "last_salt")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """All rows whose keys occur in ``wanted``, and all rows of a few other keys, without shuffling any of them.
+
+    The wanted keys are broadcast as a bitmap of bounded size. The more they are, the more others pass too.
+    """
+    code = F.xxhash64(*keys)
+    word, bit = F.shiftright(code, 6).bitwiseAND(_SIEVE_WORDS - 1), code.bitwiseAND(63).cast("int")
+    marks = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    bitmap = wanted.groupBy(word.alias("sieve_word")).agg(marks.alias("sieve_bits"))
+    looked_up = rows.withColumn("sieve_word", word).join(F.broadcast(bitmap), "sieve_word")
+    return looked_up.where(F.getbit("sieve_bits", bit) == 1).select(rows.columns)

@@ -1,12 +1,10 @@
-"""Working on a series that is partitioned by node and ``day``, so that its rows are shuffled only once.
+"""Working on a series that is partitioned by node and ``day``, so that its rows need not be shuffled again.
 
 Windows, totals per hour or day, and joins on these two columns then all run in place, and a busy
 node is spread over as many tasks as it has days. Whatever concerns a whole node is worked out on one
 row per day and joined back.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +13,6 @@ from meterloom.operators.joins import fits_in_broadcast
 
 NODE_DAY = ["day", "node"]
 
-# A node's day with more rows than this is condensed before it is brought together in one task.
-CROWDED_DAY_ROWS = 10_000
-
-_PROBED_SHARE = 0.01
-_MAX_NAMED_NODES = 1000
-
 
 def with_day(series: DataFrame) -> DataFrame:
     """Add the ``day`` of each row, unless it is there already."""
@@ -30,23 +22,13 @@ def with_day(series: DataFrame) -> DataFrame:
     return series.withColumn("day", F.coalesce(day_of("ts"), F.expr("DATE '0001-01-01'")))
 
 
-def thin_out(series: DataFrame, one_row_per_time: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Pre-aggregate the rows of the nodes that have a day crowded with repeated times; leave all others alone.
+def by_node_day(series: DataFrame) -> DataFrame:
+    """Partition a series by node and day, in one shuffle that all uses of the result share.
 
-    Copies, a stuck clock or a very busy meter could otherwise put much of a table into one task. A small
-    probe finds such nodes. It decides only how rows travel: none is lost, and no result depends on it.
+    Spark would prune other columns for each use, and so repeat the shuffle. It prunes nothing behind a generator.
     """
-    probe = series.select(*NODE_DAY, "ts").sample(_PROBED_SHARE, seed=0)
-    repeated_times = probe.groupBy(*probe.columns).count().where("count > 1")
-    days = repeated_times.groupBy(*NODE_DAY).agg(F.sum("count").alias("rows"))
-    crowded = days.where(F.col("rows") > CROWDED_DAY_ROWS * _PROBED_SHARE)
-    names = [name for (name,) in crowded.select("node").distinct().take(_MAX_NAMED_NODES + 1)]
-    if not names:
-        return series
-    if len(names) > _MAX_NAMED_NODES:
-        return one_row_per_time(series)
-    is_busy = F.col("node").isin(names)
-    return series.where(~is_busy).unionByName(one_row_per_time(series.where(is_busy)))
+    others = [name for name in series.columns if name not in NODE_DAY]
+    return series.repartition(*NODE_DAY).select(*NODE_DAY, F.inline(F.array(F.struct(*others))))
 
 
 def join_days(series: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:

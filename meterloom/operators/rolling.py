@@ -12,6 +12,7 @@ from meterloom.functions.clock import day_of, hours
 from meterloom.functions.columns import computed_once
 from meterloom.functions.numbers import is_true
 from meterloom.operators.node_days import NODE_DAY, join_days, with_day
+from meterloom.operators.spikes import is_spike
 from meterloom.rules import BadParameter
 
 
@@ -97,5 +98,5 @@ def rolling_outliers(values: DataFrame, days: int, sigmas: float) -> DataFrame:
             "history.mean AS rolling_mean",
             "sqrt(try_divide(history.variance * history.n, history.n - 1)) AS rolling_std",
         )
-        .where(F.abs(F.col("kwh") - F.col("rolling_mean")) > sigmas * F.col("rolling_std"))
+        .where(is_spike(sigmas, mean="rolling_mean", std="rolling_std"))
     )

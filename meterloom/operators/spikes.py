@@ -1,5 +1,7 @@
 """The sigma test: values far from the mean of their node."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from meterloom.operators.joins import join_lookup
 from meterloom.operators.node_days import NODE_DAY, join_days
 from meterloom.rules import SPIKE_SIGMAS
 
+# The share of a band's size and place that rounding may have added to it or taken from it.
+_ROUNDING_NOISE = 1e-12
+
 
 def band_aggregates() -> list[Column]:
     """Aggregates for ``node_mean`` and ``node_std``, the sample standard deviation.
@@ -34,9 +39,9 @@ def day_moments() -> list[Column]:
     return [aggregate("kwh").alias(name) for name, aggregate in moments.items()]
 
 
-def with_pooled_bands(days: DataFrame) -> DataFrame:
+def with_pooled_bands(days: DataFrame, keys: Sequence[str] = ("node",)) -> DataFrame:
     """Give each row of ``day_moments`` its ``node_mean`` and ``node_std``, without another pass over the values."""
-    node = Window.partitionBy("node")
+    node = Window.partitionBy(*keys)
     values = F.sum("values").over(node)
     squares = F.sum(F.expr("values * (variance + pow(mean - node_mean, 2))")).over(node)
     has_spread = F.min("low").over(node) < F.max("high").over(node)
@@ -62,6 +67,10 @@ def z_score() -> Column:
     return F.try_divide(F.col("kwh") - F.col("node_mean"), "node_std")
 
 
-def is_spike(sigmas: float = SPIKE_SIGMAS, kwh: str = "kwh") -> Column:
-    """Whether a value lies outside its node's band; false for null and without spread."""
-    return is_true(F.abs(F.col(kwh) - F.col("node_mean")) > sigmas * F.col("node_std"))
+def is_spike(sigmas: float = SPIKE_SIGMAS, kwh: str = "kwh", mean: str = "node_mean", std: str = "node_std") -> Column:
+    """Whether a value lies outside its band; false for null and without spread.
+
+    A value on the band's edge is inside, whichever way the band was summed up.
+    """
+    reach = sigmas * F.col(std)
+    return is_true(F.abs(F.col(kwh) - F.col(mean)) > reach + _ROUNDING_NOISE * (F.abs(mean) + reach))

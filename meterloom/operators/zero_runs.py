@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import midnight
 from meterloom.operators.joins import join_lookup, stacked
 from meterloom.operators.lineage import stage
-from meterloom.operators.node_days import CROWDED_DAY_ROWS, NODE_DAY, with_day
+from meterloom.operators.node_days import NODE_DAY, with_day
 from meterloom.rules import MAX_NORMAL_ZEROS
 
-# On a crowded day, rows that share a time, as from a meter with a stuck clock, are taken 2**16 ids at a time.
+# Rows that share a time, as from a meter with a stuck clock, are taken 2**16 ids at a time.
 _ID_BLOCK_BITS = 16
 
 
@@ -56,14 +56,14 @@ def _join_pieces(pieces: DataFrame, block: list[str], max_normal: int) -> DataFr
 
 
 def runs_across_days(
-    rows: DataFrame, zero_free_days: DataFrame, order: str, max_normal: int, crowded: bool = False
+    rows: DataFrame, zero_free_days: DataFrame, order: str, max_normal: int, repeats: bool = False
 ) -> DataFrame:
     """``long_zero_runs`` for a series given in two parts: the rows of days with a zero, and the other days.
 
-    Both have a ``day``. With ``crowded``, copies and rows that share a time are condensed before a day is sorted.
+    Both have a ``day``. If the series may have ``repeats`` of a time, those are condensed before a day is sorted.
     """
     rows = rows.select("node", "day", "ts", F.col(order).alias("id"), (~is_zero()).alias("broken"))
-    counted = rows.groupBy(*rows.columns).count() if crowded else rows.withColumn("count", F.lit(1))
+    counted = rows.groupBy(*rows.columns).count() if repeats else rows.withColumn("count", F.lit(1))
     pieces = counted.selectExpr(
         "*",
         "struct(ts, id) AS place",
@@ -73,7 +73,7 @@ def runs_across_days(
         "cast(NULL AS struct<ts: timestamp_ntz, id: bigint>) AS complete_at",
         f"shiftright(id, {_ID_BLOCK_BITS}) AS id_block",
     )
-    if crowded:
+    if repeats:
         pieces = _join_pieces(pieces, [*NODE_DAY, "ts", "id_block"], max_normal)
     pieces = _join_pieces(pieces, NODE_DAY, max_normal)
     day_breaks = zero_free_days.select(
@@ -93,16 +93,11 @@ def zero_day_aggregates() -> list[Column]:
     return [F.count("*").alias("rows"), F.bool_or(is_zero()).alias("has_zero")]
 
 
-def has_crowded_day(days: DataFrame) -> bool:
-    """Whether any day with a zero has too many rows to be sorted in one task."""
-    return not days.where(F.col("has_zero") & (F.col("rows") > CROWDED_DAY_ROWS)).isEmpty()
-
-
 def find_zero_days(series: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
     """The rows of the days on which their node has a zero, and the ``zero_day_aggregates`` of all days."""
     series = with_day(series)
     days = stage(series.groupBy(*NODE_DAY).agg(*zero_day_aggregates()))
-    return join_lookup(series, days.where("has_zero"), NODE_DAY, "left_semi", spread_by=order, salt_bits=3), days
+    return join_lookup(series, days.where("has_zero"), NODE_DAY, "left_semi", spread_by=order, key_rows="rows"), days
 
 
 def long_zero_runs(series: DataFrame, order: str = "reading_id", max_normal: int = MAX_NORMAL_ZEROS) -> DataFrame:
@@ -112,4 +107,4 @@ def long_zero_runs(series: DataFrame, order: str = "reading_id", max_normal: int
     ``ongoing`` if no row of its node follows. Only the rows of days with a zero are ever sorted.
     """
     rows, days = find_zero_days(series, order)
-    return runs_across_days(rows, days.where("NOT has_zero"), order, max_normal, has_crowded_day(days))
+    return runs_across_days(rows, days.where("NOT has_zero"), order, max_normal, repeats=True)

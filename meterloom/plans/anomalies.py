@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import finite, total
-from meterloom.operators.joins import join_lookup
+from meterloom.operators.joins import join_lookup, sieve
 from meterloom.operators.lineage import checkpoint, stage
 from meterloom.operators.ordering import first_per_group
 from meterloom.operators.rolling import rolling_outliers
@@ -12,7 +12,7 @@ from meterloom.operators.spikes import is_spike, with_bands, with_bands_in_place
 from meterloom.operators.time_joins import join_overlapping
 from meterloom.operators.zero_runs import long_zero_runs
 from meterloom.rules import DEFAULT_LIMIT_KWH, MIN_HISTORY_VALUES, SPIKE_SIGMAS
-from meterloom.sources.feed import current_readings, current_values, messages, placed_rows
+from meterloom.sources.feed import current_values, messages, newest_readings, placed_rows
 
 
 def negative_messages(readings: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def negative_messages(readings: DataFrame) -> DataFrame:
 def sign_classes(readings: DataFrame, node_registry: DataFrame) -> DataFrame:
     """Each node's current readings by sign; a negative one is feed-in only from a registered prosumer."""
     by_sign = (
-        current_readings(readings)
+        newest_readings(readings)
         .groupBy("node", F.signum("kwh").alias("sign"))
         .agg(
             F.count("*").alias("readings"),
@@ -59,8 +59,8 @@ def spike_messages(readings: DataFrame, sigmas: float = SPIKE_SIGMAS) -> DataFra
 
 def first_upward_spikes(readings: DataFrame, count: int = 10, sigmas: float = SPIKE_SIGMAS) -> DataFrame:
     """Each node's earliest spikes above its mean, with the number of all of them and the largest."""
-    scored = with_bands(placed_rows(readings)).select("node", "ts", "reading_id", "kwh", z_score().alias("z_score"))
-    spikes = checkpoint(scored.where(F.col("z_score") > sigmas))
+    above = with_bands(placed_rows(readings)).where(is_spike(sigmas) & (z_score() > 0))
+    spikes = checkpoint(above.select("node", "ts", "reading_id", "kwh", z_score().alias("z_score")))
     per_node = spikes.groupBy("node").agg(F.count("*").alias("node_spikes"), F.max("kwh").alias("worst_kwh"))
     return (
         first_per_group(spikes, ["node"], ["ts", "reading_id"], count)
@@ -75,6 +75,13 @@ def rolling_spikes(readings: DataFrame, days: int = 7, sigmas: float = SPIKE_SIG
     return rolling_outliers(values, days, sigmas).where(F.col("history_count") >= MIN_HISTORY_VALUES).drop("day")
 
 
+def with_spike_rates(groups: DataFrame) -> DataFrame:
+    """Give groups with a ``value_count`` and ``spikes`` their rate per thousand, also relative to that of all."""
+    groups = checkpoint(groups.withColumn("spikes_per_1000", F.try_divide(1000.0 * F.col("spikes"), "value_count")))
+    overall = groups.agg(F.try_divide(1000.0 * F.sum("spikes"), F.sum("value_count"))).scalar()
+    return groups.withColumn("relative_rate", F.try_divide("spikes_per_1000", overall))
+
+
 def spike_rates_by_firmware(readings: DataFrame, node_registry: DataFrame) -> DataFrame:
     """Spikes per thousand current values for each firmware version, and relative to the whole fleet."""
     nodes = (
@@ -82,8 +89,7 @@ def spike_rates_by_firmware(readings: DataFrame, node_registry: DataFrame) -> Da
         .groupBy("node")
         .agg(F.count("*").alias("value_count"), F.count_if(is_spike()).alias("spikes"))
     )
-    rate = F.try_divide(1000.0 * F.sum("spikes"), F.sum("value_count"))
-    versions = checkpoint(
+    return with_spike_rates(
         nodes.join(node_registry, "node", "left")
         .groupBy(F.coalesce("firmware", F.lit("unknown")).alias("firmware"))
         .agg(
@@ -91,36 +97,45 @@ def spike_rates_by_firmware(readings: DataFrame, node_registry: DataFrame) -> Da
             F.count_if(F.col("spikes") > 0).alias("nodes_with_spikes"),
             F.sum("value_count").alias("value_count"),
             F.sum("spikes").alias("spikes"),
-            rate.alias("spikes_per_1000"),
         )
     )
-    return versions.withColumn("relative_rate", F.try_divide("spikes_per_1000", versions.agg(rate).scalar()))
+
+
+def repeat_kind() -> Column:
+    """Aggregate over the rows of one node and time: 'conflict', 'resent' under a new id, 'redelivered' or null."""
+    values_differ = (F.min("kwh") < F.max("kwh")) | F.count("kwh").between(1, F.count("*") - 1)
+    return (
+        F.when(values_differ, "conflict")
+        .when(F.min("reading_id") < F.max("reading_id"), "resent")
+        .when(F.count("*") > 1, "redelivered")
+    )
 
 
 def repeated_times(readings: DataFrame) -> DataFrame:
-    """Each node and time with several rows: 'redelivered', 'resent' under a new id, or a 'conflict'."""
+    """Each node and time with several rows, with its ``repeat_kind`` and its distinct messages and values."""
     rows = placed_rows(readings)
-    # Few times are repeated, so they are found first, and only their rows are told apart by id and value.
-    repeated = stage(rows.groupBy("node", "ts").count().where("count > 1").drop("count"))
-    per_message = (
-        join_lookup(rows, repeated, ["node", "ts"], "left_semi", spread_by="reading_id", salt_bits=3)
-        .groupBy("node", "ts", "kwh", "reading_id")
-        .agg(F.count("*").alias("rows"))
+    times = rows.groupBy("node", "ts").agg(
+        F.count("*").alias("row_count"),
+        F.when(repeat_kind() == "redelivered", 1).otherwise(2).cast("bigint").alias("messages"),
+        F.when(repeat_kind() == "conflict", 2).otherwise(1).cast("bigint").alias("distinct_values"),
+        F.min("kwh").alias("min_kwh"),
+        F.max("kwh").alias("max_kwh"),
+        repeat_kind().alias("kind"),
     )
-    per_value = per_message.groupBy("node", "ts", "kwh").agg(F.sum("rows").alias("rows"), F.count("*").alias("ids"))
-    kind = F.when(F.col("distinct_values") > 1, "conflict").when(F.col("messages") > 1, "resent")
-    return (
-        per_value.groupBy("node", "ts")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("ids").alias("messages"),
-            F.count("*").alias("distinct_values"),
-            F.min("kwh").alias("min_kwh"),
-            F.max("kwh").alias("max_kwh"),
-        )
-        .where(F.col("row_count") > 1)
-        .withColumn("kind", kind.otherwise("redelivered"))
+    repeated = stage(times.where("row_count > 1"))
+    # Those counts are exact for two rows, and for copies of one. Only the few other times are counted by id.
+    is_unsure = F.expr("row_count > 2 AND messages > 1")
+    unsure = repeated.where(is_unsure).drop("messages", "distinct_values")
+    per_value = messages(sieve(rows, unsure, "node", "ts"), "node", "ts", "kwh").groupBy("node", "ts", "kwh").count()
+    counted = per_value.groupBy("node", "ts").agg(
+        F.sum("count").alias("messages"), F.count("*").alias("distinct_values")
     )
+    return repeated.where(~is_unsure).unionByName(unsure.join(counted, ["node", "ts"]))
+
+
+def limit_kwh(default_kwh: float = DEFAULT_LIMIT_KWH) -> Column:
+    """A node's registered ``max_kwh``, or the default if that is not usable."""
+    return F.when(finite("max_kwh") > 0, F.col("max_kwh")).otherwise(default_kwh)
 
 
 def with_limits(rows: DataFrame, node_registry: DataFrame, default_kwh: float = DEFAULT_LIMIT_KWH) -> DataFrame:
@@ -128,7 +143,7 @@ def with_limits(rows: DataFrame, node_registry: DataFrame, default_kwh: float =
     limits = node_registry.where(finite("max_kwh") > 0).select("node", "max_kwh")
     return join_lookup(rows, limits, "node", "left", spread_by="reading_id").select(
         *rows.columns,
-        F.coalesce("max_kwh", F.lit(default_kwh)).alias("limit_kwh"),
+        limit_kwh(default_kwh).alias("limit_kwh"),
         F.when(F.col("max_kwh").isNull(), "default").otherwise("registry").alias("limit_source"),
     )
 

@@ -9,7 +9,7 @@ from meterloom.operators.joins import join_lookup
 from meterloom.operators.lineage import checkpoint
 from meterloom.operators.node_days import join_days, join_nodes
 from meterloom.operators.spikes import daily_bands, is_spike
-from meterloom.sources.feed import current_values, node_loads, placed_rows
+from meterloom.sources.feed import current_values, newest_readings, node_loads, placed_rows
 
 
 def node_areas(buses: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ def consumption_rollup(readings: DataFrame, buses: DataFrame) -> DataFrame:
 
     Nodes without an area form one group of their own.
     """
-    nodes = current_values(readings).groupBy("node").agg(F.sum("kwh").alias("kwh"), F.count("*").alias("values"))
+    values = newest_readings(readings).where("kwh IS NOT NULL")
+    nodes = values.groupBy("node").agg(F.sum("kwh").alias("kwh"), F.count("*").alias("values"))
     level = F.when(F.grouping("area") == 1, "grid").when(F.grouping("node") == 1, "area").otherwise("node")
     levels = checkpoint(
         nodes.join(node_areas(buses), "node", "left")

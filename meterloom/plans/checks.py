@@ -16,7 +16,7 @@ from meterloom.operators.joins import join_lookup, stacked
 from meterloom.operators.lineage import checkpoint, stage
 from meterloom.operators.node_days import NODE_DAY
 from meterloom.operators.spikes import day_moments, is_spike, with_pooled_bands
-from meterloom.operators.zero_runs import has_crowded_day, runs_across_days, zero_day_aggregates
+from meterloom.operators.zero_runs import runs_across_days, zero_day_aggregates
 from meterloom.rules import MAX_NORMAL_ZEROS, SPIKE_SIGMAS
 
 # Name of a finding -> the column that counts it, in the order in which reports list them.
@@ -70,9 +70,11 @@ def run_checks(
     columns = ["node", order, "ts", "kwh"]
     rows = with_phase(series.select(*columns))
     days = stage(_digest_days(rows, sigmas))
-    suspect_days = days.where("has_zero OR has_spike OR uneven OR negatives > 0")
+    suspect_days = days.where("has_zero OR has_spike OR uneven OR negatives > 0").select(
+        *NODE_DAY, "rows", "has_zero", "uneven", "node_phase", "node_mean", "node_std"
+    )
     suspects = checkpoint(
-        join_lookup(rows, suspect_days, NODE_DAY, spread_by=order, salt_bits=3)
+        join_lookup(rows, suspect_days, NODE_DAY, spread_by=order, key_rows="rows")
         .withColumns({"is_spike": is_spike(sigmas), "fills": F.expr("uneven AND phase = node_phase")})
         .where("has_zero OR is_spike OR fills OR kwh < 0")
         .select(*columns, "day", "has_zero", "is_spike", "fills")
@@ -81,7 +83,7 @@ def run_checks(
     spikes = suspects.where("is_spike").select(*columns)
     filled = suspects.where("fills").groupBy(*NODE_DAY).agg(F.bit_count(collect_hours("ts")).alias("hours"))
     runs = runs_across_days(
-        suspects.where("has_zero"), days.where("NOT has_zero"), order, max_normal_zeros, has_crowded_day(days)
+        suspects.where("has_zero"), days.where("NOT has_zero"), order, max_normal_zeros, repeats=True
     )
     nodes = (
         stacked(days, filled, spikes.select("node", "kwh"), runs.select("node", "run_rows"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import hours, midnight, month_of, year_month
+from meterloom.functions.clock import midnight, month_of, year_month
 from meterloom.functions.numbers import is_true, total
-from meterloom.operators.coverage import daily_coverage, missing_times, node_coverage
+from meterloom.operators.coverage import daily_coverage, gaps, node_coverage
 from meterloom.operators.node_days import join_nodes
 from meterloom.rules import SHORT_GAP_HOURS
 from meterloom.sources.feed import current_readings, node_loads, placed_rows
@@ -17,26 +17,13 @@ def gaps_with_reasons(readings: DataFrame, node_registry: DataFrame) -> DataFram
     A gap that starts before the node was commissioned is a 'deployment_gap'. Of the others, the long
     ones are a 'meter_fault' and the short ones a 'transmission_error'.
     """
-    # Consecutive missing hours all lead back to the same time when each goes back by its own rank.
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("missing_ts"))
-    gaps = (
-        missing_times(placed_rows(readings))
-        .withColumn("gap", F.col("missing_ts") - hours(rank))
-        .groupBy("node", "gap")
-        .agg(
-            F.min("missing_ts").alias("first_missing"),
-            F.max("missing_ts").alias("last_missing"),
-            F.count("*").alias("hours"),
-        )
-    )
     reason = (
         F.when(F.col("first_missing") < midnight("commissioned_on"), "deployment_gap")
         .when(F.col("hours") > SHORT_GAP_HOURS, "meter_fault")
         .otherwise("transmission_error")
     )
-    return gaps.join(node_registry, "node", "left").select(
-        "node", "first_missing", "last_missing", "hours", reason.alias("reason")
-    )
+    found = gaps(placed_rows(readings))
+    return found.join(node_registry, "node", "left").select(*found.columns, reason.alias("reason"))
 
 
 def monthly_coverage(readings: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from meterloom.functions import hour_sets
 from meterloom.functions.clock import day_of, days_spanned, hours, local_to_utc, midnight, utc_to_local
 from meterloom.functions.numbers import finite
-from meterloom.operators.joins import join_lookup
+from meterloom.operators.joins import join_lookup, sieve
 from meterloom.operators.lineage import checkpoint, stage
 from meterloom.operators.node_days import NODE_DAY, with_day
+from meterloom.operators.spikes import is_spike, node_bands
 from meterloom.operators.time_joins import attach_latest
+from meterloom.plans.anomalies import repeat_kind, with_spike_rates
 from meterloom.plans.areas import node_areas
-from meterloom.rules import LOCAL_ZONE
-from meterloom.sources.feed import current_readings, messages, placed_rows, versions, without_superseded
+from meterloom.rules import DUE_HOURS, LOCAL_ZONE
+from meterloom.sources.feed import messages, newest_message, newest_readings, placed_rows
 
 # An area's hour is dark if at least this many nodes, and this share of those in service, are down.
 DARK_MIN_NODES = 3
@@ -34,8 +36,7 @@ def messages_in_utc(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def with_grid_state(readings: DataFrame, grid_states: DataFrame, max_age_hours: int = 24) -> DataFrame:
-    """Each current reading with the last event reported for its bus, unless that is too old."""
+def _with_latest_state(series: DataFrame, grid_states: DataFrame, max_age_hours: int) -> DataFrame:
     states = (
         grid_states.dropna(subset=["bus", "event_time"])
         .groupBy(F.col("event_time").alias("start"), F.col("bus").alias("node"))
@@ -46,8 +47,53 @@ def with_grid_state(readings: DataFrame, grid_states: DataFrame, max_age_hours:
         )
         .withColumn("end", F.col("start") + hours(max_age_hours))
     )
-    # In this order, both steps use the same shuffle.
-    return without_superseded(attach_latest(versions(readings), states, "state")).select("node", "ts", "kwh", "state.*")
+    return attach_latest(series, states, "state")
+
+
+def with_grid_state(readings: DataFrame, grid_states: DataFrame, max_age_hours: int = 24) -> DataFrame:
+    """Each current reading with the last event reported for its bus, unless that is too old."""
+    attached = _with_latest_state(newest_readings(readings), grid_states, max_age_hours)
+    return attached.select("node", "ts", "kwh", "state.*")
+
+
+def _voltage_bands(buses: DataFrame, name: str) -> DataFrame:
+    return buses.select(F.col("bus_i").alias(name), finite("vmin").alias("vmin"), finite("vmax").alias("vmax"))
+
+
+def spike_rates_by_delivery(
+    readings: DataFrame, grid_states: DataFrame, buses: DataFrame, max_age_hours: int = 24
+) -> DataFrame:
+    """Spikes per thousand current values for each way of delivery and state of the grid, also relative to all."""
+    newest = newest_message()
+    punctuality = (
+        F.when(newest["received_at"] < F.col("ts"), "early")
+        .when(newest["received_at"] > F.col("ts") + hours(DUE_HOURS), "late")
+        .otherwise("on_time")
+    )
+    values = (
+        placed_rows(readings)
+        .groupBy("ts", "node")
+        .agg(newest["kwh"].alias("kwh"), F.coalesce(repeat_kind(), punctuality).alias("delivery"))
+        .where("kwh IS NOT NULL")
+    )
+    attached = _with_latest_state(values, grid_states, max_age_hours)
+    attached = stage(attached.select(*values.columns, "state.energized", "state.voltage_pu"))
+    grid_state = (
+        F.when(F.isnull("energized"), "unknown")
+        .when(~F.col("energized"), "de_energized")
+        .when(F.expr("voltage_pu < vmin OR voltage_pu > vmax"), "out_of_band")
+        .otherwise("energized")
+    )
+    nodes = node_bands(attached).join(_voltage_bands(buses, "node"), "node", "left")
+    return with_spike_rates(
+        join_lookup(attached, nodes, "node")
+        .groupBy("delivery", grid_state.alias("grid_state"))
+        .agg(
+            F.count_distinct("node").alias("nodes"),
+            F.count("*").alias("value_count"),
+            F.count_if(is_spike()).alias("spikes"),
+        )
+    )
 
 
 def voltage_violations(grid_states: DataFrame, buses: DataFrame, readings: DataFrame) -> DataFrame:
@@ -57,9 +103,8 @@ def voltage_violations(grid_states: DataFrame, buses: DataFrame, readings: DataF
         .select("event_id", "bus", day_of("event_time").alias("day"), "voltage_pu")
         .distinct()
     )
-    bands = buses.select(F.col("bus_i").alias("bus"), finite("vmin").alias("vmin"), finite("vmax").alias("vmax"))
-    days = (
-        join_lookup(events, bands, "bus", spread_by="event_id")
+    days = stage(
+        join_lookup(events, _voltage_bands(buses, "bus"), "bus", spread_by="event_id")
         .groupBy("bus", "day")
         .agg(
             F.count("*").alias("events"),
@@ -70,11 +115,8 @@ def voltage_violations(grid_states: DataFrame, buses: DataFrame, readings: DataF
         )
         .where(F.col("low_events") + F.col("high_events") > 0)
     )
-    energy = (
-        current_readings(readings)
-        .groupBy("day", F.col("node").alias("bus"))
-        .agg(F.sum("kwh").alias("day_kwh"))
-    )
+    metered = sieve(with_day(readings), days.withColumnRenamed("bus", "node"), *NODE_DAY)
+    energy = newest_readings(metered).groupBy("day", F.col("node").alias("bus")).agg(F.sum("kwh").alias("day_kwh"))
     return days.join(energy, ["bus", "day"], "left")
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import hourly, local_to_utc, midnight, minute_label, utc_to_local, year_month
-from meterloom.functions.numbers import is_true
+from meterloom.functions.numbers import is_true, total
 from meterloom.operators.interpolation import fill_hours
+from meterloom.plans.anomalies import limit_kwh
 from meterloom.plans.areas import node_areas
 from meterloom.plans.validation import flagged_readings
 from meterloom.rules import SHORT_GAP_HOURS
-from meterloom.sources.feed import placed_rows
+from meterloom.sources.feed import current_readings, placed_rows
 
 # Quality of a value -> its code in the delivered files.
 QUALITY_CODES = {"measured": "M", "estimated": "E", "missing": "X"}
@@ -20,7 +21,8 @@ _DIRECTIONS = ("drawn_kwh", "fed_in_kwh")
 
 def metering_points(node_registry: DataFrame, buses: DataFrame) -> DataFrame:
     """The nodes that can be reported: those that are registered and belong to a grid area."""
-    return node_registry.join(node_areas(buses), "node").select("node", "area", "prosumer", "commissioned_on")
+    points = node_registry.join(node_areas(buses), "node")
+    return points.select("node", "area", "prosumer", "commissioned_on", limit_kwh().alias("limit_kwh"))
 
 
 def withheld_nodes(readings: DataFrame, node_registry: DataFrame, buses: DataFrame) -> DataFrame:
@@ -37,34 +39,46 @@ def withheld_nodes(readings: DataFrame, node_registry: DataFrame, buses: DataFra
     )
 
 
+def _utc_hours(readings: DataFrame) -> DataFrame:
+    """Each node's energy in both directions per UTC hour, and the doubts about it."""
+    flagged = flagged_readings(current_readings(readings)).withColumn("ts_utc", local_to_utc("ts"))
+    # A time that the spring clock change skips would fall on the same UTC hour as the next, and double it.
+    is_real, kwh = utc_to_local("ts_utc") == F.col("ts"), F.col("kwh")
+    doubts = {name: F.col("flag") == name for name in ("negative", "no_value", "zero_run")} | {"spike": F.col("is_spike")}
+    return flagged.groupBy("node", hourly("ts_utc").alias("hour_start")).agg(
+        F.sum(F.when(is_real, kwh)).alias("kwh"),
+        total(kwh, is_real & (kwh > 0)).alias("drawn_kwh"),
+        total(-kwh, is_real & (kwh < 0)).alias("fed_in_kwh"),
+        F.max(F.when(is_real, F.abs(kwh))).alias("largest_kwh"),
+        F.bool_or(~is_real).alias("has_skipped_time"),
+        *(F.bool_or(is_real & doubt).alias(name) for name, doubt in doubts.items()),
+    )
+
+
 def settlement_series(readings: DataFrame, points: DataFrame) -> DataFrame:
     """One row per metering point and UTC hour from its first reading to its last.
 
-    An hour is 'measured' unless it holds a spike, a reading without a value, or a negative one from a
-    node that may not feed in. Such hours and those without a reading are 'estimated' on a straight
-    line across short gaps and 'missing' across long ones. ``remark`` says why, or notes a zero run.
-    The local hour that comes twice in autumn has only one current reading, so its second half is such a gap.
+    An hour is 'measured' unless it holds a reading that is negative though the node may not feed in, has no value,
+    is beyond the node's limit, or is a spike. Such hours and those without a reading are 'estimated' on a straight
+    line across short gaps and 'missing' across long ones. ``remark`` says why. On a measured hour it notes a trial
+    before commissioning, a zero run, or that a reading for the local hour skipped in spring was set aside.
+    The local hour that comes twice in autumn has only one current reading, so its second half is a gap.
     """
-    # With one row per hour no node is large, so the joins and the filling share one partitioning by node.
-    doubts = (F.bool_or(F.col("flag") == name).alias(name) for name in ("negative", "no_value", "spike", "zero_run"))
-    hours = (
-        flagged_readings(readings)
-        .withColumn("ts_utc", local_to_utc("ts"))
-        .groupBy("node", hourly("ts_utc").alias("hour_start"))
-        .agg(F.sum("kwh").alias("kwh"), *doubts)
-    )
     refusal = (
         F.when(F.col("negative") & ~is_true("prosumer"), "negative")
         .when(F.col("no_value"), "no_value")
+        .when(F.col("largest_kwh") > F.col("limit_kwh"), "implausible")
         .when(F.col("spike"), "spike")
     )
-    delivered = hours.join(points.select("node", "prosumer"), "node").withColumns(
-        {
-            "kwh": F.when(refusal.isNull(), F.col("kwh")),
-            "remark": F.coalesce(refusal, F.when(F.col("zero_run"), "zero_run")),
-        }
+    note = (
+        F.when(utc_to_local("hour_start") < midnight("commissioned_on"), "trial")
+        .when(F.col("has_skipped_time"), "clock_change")
+        .when(F.col("zero_run"), "zero_run")
     )
-    series = fill_hours(delivered, SHORT_GAP_HOURS, "remark")
+    # With one row per hour no node is large, so the joins and the filling share one partitioning by node.
+    delivered = _utc_hours(readings).join(points, "node")
+    delivered = delivered.withColumns({"kwh": F.when(refusal.isNull(), F.col("kwh")), "remark": F.coalesce(refusal, note)})
+    series = fill_hours(delivered, SHORT_GAP_HOURS, "remark", *_DIRECTIONS)
 
     origin, local_start = F.col("origin"), utc_to_local("hour_start")
     quality = F.when(origin == "measured", "measured").when(origin == "interpolated", "estimated").otherwise("missing")
@@ -80,8 +94,10 @@ def settlement_series(readings: DataFrame, points: DataFrame) -> DataFrame:
         "node",
         F.col("hour_start").alias("start_utc"),
         year_month(local_start).alias("year_month"),
-        F.when(F.col("kwh") < 0, 0.0).otherwise(F.col("kwh")).alias("drawn_kwh"),
-        F.when(F.col("kwh") >= 0, 0.0).otherwise(-F.col("kwh")).alias("fed_in_kwh"),
+        *(
+            F.when(origin == "measured", F.col(name)).when(net <= 0, 0.0).otherwise(net).alias(name)
+            for name, net in zip(_DIRECTIONS, (F.col("kwh"), -F.col("kwh")))
+        ),
         quality.alias("quality"),
         F.coalesce("remark", gap_reason).alias("remark"),
     )

@@ -1,20 +1,18 @@
 """Series fit for use: condensed, with doubtful values flagged, and totalled for billing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import month_of, year_month
 from meterloom.functions.numbers import or_zero, total
 from meterloom.operators.coverage import missing_times
 from meterloom.operators.joins import stacked
-from meterloom.operators.lineage import checkpoint, stage
 from meterloom.operators.node_days import NODE_DAY, join_days
-from meterloom.operators.spikes import day_moments, is_spike, with_bands_in_place, with_pooled_bands
+from meterloom.operators.spikes import is_spike, with_bands_in_place
 from meterloom.operators.time_joins import attach_latest
 from meterloom.operators.zero_runs import is_zero, runs_across_days, zero_day_aggregates
 from meterloom.plans.gaps import monthly_coverage
 from meterloom.rules import MAX_NORMAL_ZEROS
-from meterloom.session import together
 from meterloom.sources.feed import current_readings
 
 
@@ -35,43 +33,32 @@ def daily_series(readings: DataFrame) -> DataFrame:
     )
 
 
-def _screened(readings: DataFrame) -> DataFrame:
-    """The current readings with every ``flag`` but zero_run, and with what it takes to find those without a join."""
-    current = current_readings(readings)
-    days = current.groupBy(*NODE_DAY).agg(*day_moments(), *zero_day_aggregates(), F.min("ts").alias("first_ts"))
+def flagged_readings(current: DataFrame) -> DataFrame:
+    """Current readings with ``is_spike`` and the first ``flag`` that applies: no_value, negative, zero_run or spike.
+
+    All others are 'valid'. Every step reads the partitions that the readings are in, and only zeros move again.
+    """
+    days = current.groupBy(*NODE_DAY).agg(*zero_day_aggregates())
+    zero_day_rows = join_days(current, days.where("has_zero"), "left_semi")
+    runs = runs_across_days(zero_day_rows, days.where("NOT has_zero"), "reading_id", MAX_NORMAL_ZEROS)
+    spans = runs.selectExpr("node", "first_ts AS start", "last_ts AS end", "true AS in_run")
+    tested = with_bands_in_place(current).select(*NODE_DAY, "ts", "reading_id", "kwh", is_spike().alias("is_spike"))
     flag = (
         F.when(F.col("kwh").isNull(), "no_value")
         .when(F.col("kwh") < 0, "negative")
-        .when(is_spike(), "spike")
+        .when(F.col("in_run"), "zero_run")
+        .when(F.col("is_spike"), "spike")
         .otherwise("valid")
     )
-    return join_days(current, with_pooled_bands(days)).select(
-        *NODE_DAY, "ts", "reading_id", "kwh", flag.alias("flag"), "has_zero", F.expr("ts = first_ts AS opens_day")
-    )
-
-
-def _with_zero_runs_flagged(screened: DataFrame) -> DataFrame:
-    runs = runs_across_days(
-        screened.where("has_zero"), screened.where("opens_day AND NOT has_zero"), "reading_id", MAX_NORMAL_ZEROS
-    )
-    spans = runs.selectExpr("node", "first_ts AS start", "last_ts AS end", "'zero_run' AS run_flag")
-    zeros = attach_latest(screened.where(is_zero()), spans, "run_flag").withColumn("flag", F.nvl("run_flag", "flag"))
-    return stacked(screened.where(~is_zero()), checkpoint(zeros)).select("node", "ts", "reading_id", "kwh", "flag")
-
-
-def flagged_readings(readings: DataFrame) -> DataFrame:
-    """Every current reading with the first ``flag`` that applies: no_value, negative, zero_run, spike or valid."""
-    return _with_zero_runs_flagged(stage(_screened(readings)))
+    rows = stacked(tested.where(~is_zero()), attach_latest(tested.where(is_zero()), spans, "in_run"))
+    return rows.select("node", "ts", "reading_id", "kwh", "is_spike", flag.alias("flag"))
 
 
 def flagged_series(readings: DataFrame) -> DataFrame:
     """The flagged readings, unaltered, and a row flagged 'missing' for every expected hour without one."""
-    screened = stage(_screened(readings))
-    delivered, missing = together(
-        readings.sparkSession, lambda: _with_zero_runs_flagged(screened), lambda: checkpoint(missing_times(screened))
-    )
-    gaps = missing.selectExpr("node", "missing_ts AS ts", "'missing' AS flag")
-    return stacked(delivered, gaps).select(
+    current = current_readings(readings)
+    gaps = missing_times(current).selectExpr("node", "missing_ts AS ts", "'missing' AS flag")
+    return stacked(flagged_readings(current), gaps).select(
         "node", "ts", year_month("ts").alias("year_month"), "reading_id", "kwh", "flag"
     )
 
@@ -81,6 +68,15 @@ def flag_counts(flagged: DataFrame) -> DataFrame:
     return flagged.groupBy("year_month", "flag").agg(F.count("*").alias("rows"))
 
 
+def control_figures() -> list[Column]:
+    """Aggregates over counts of ``rows`` by month and flag that change if any of the counts does."""
+    return [
+        F.array_join(F.sort_array(F.collect_set("year_month")), " ").alias("months"),
+        total("rows").alias("rows"),
+        total(F.col("rows") * F.pmod(F.xxhash64("year_month", "flag"), F.lit(1 << 16))).alias("checksum"),
+    ]
+
+
 def billing_items(readings: DataFrame) -> DataFrame:
     """Each current reading that has a ``hold_reason``, and per node and day one row that sums up all others."""
     reason = F.when(F.col("kwh").isNull(), "no_value").when(F.col("kwh") < 0, "negative").when(is_spike(), "spike")

@@ -1,11 +1,11 @@
 """The three views of the live meter feed: its rows, its messages and its current readings."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import hourly
 from meterloom.functions.numbers import finite
-from meterloom.operators.node_days import NODE_DAY, thin_out, with_day
+from meterloom.operators.node_days import NODE_DAY, by_node_day, with_day
 
 
 def is_placed() -> Column:
@@ -23,9 +23,10 @@ def messages(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select("reading_id", *columns).distinct()
 
 
-def newest_message() -> Column:
+def newest_message(where: Column | None = None) -> Column:
     """Aggregate: ``received_at``, ``reading_id`` and ``kwh`` of the last arrival, the largest id on a tie."""
-    return F.max(F.struct("received_at", "reading_id", "kwh"))
+    message = F.struct("received_at", "reading_id", "kwh")
+    return F.max(message if where is None else F.when(where, message))
 
 
 def newest_per_time(rows: DataFrame) -> DataFrame:
@@ -33,21 +34,14 @@ def newest_per_time(rows: DataFrame) -> DataFrame:
     return rows.groupBy("ts", *NODE_DAY).agg(newest_message().alias("newest")).select("ts", *NODE_DAY, "newest.*")
 
 
-def versions(readings: DataFrame) -> DataFrame:
-    """The rows that may be current, with their ``day``. No node has too many of them on one day."""
-    return thin_out(with_day(placed_rows(readings)), newest_per_time)
-
-
-def without_superseded(rows: DataFrame) -> DataFrame:
-    """Of the ``versions`` for each node and time, the last to arrive. They come out partitioned by node and day."""
-    # Equal ids have equal values. With kwh in the order, every use of the result can share one shuffle.
-    in_order = Window.partitionBy(*NODE_DAY).orderBy("ts", "received_at", "reading_id", "kwh")
-    return rows.withColumn("next_ts", F.lead("ts").over(in_order)).where("next_ts IS DISTINCT FROM ts").drop("next_ts")
+def newest_readings(readings: DataFrame) -> DataFrame:
+    """The current readings, in no particular partitioning: for each node and time the newest message."""
+    return newest_per_time(with_day(placed_rows(readings)))
 
 
 def current_readings(readings: DataFrame) -> DataFrame:
     """The newest message for each node and time, even if it has no value, partitioned by node and ``day``."""
-    return without_superseded(versions(readings))
+    return by_node_day(newest_readings(readings))
 
 
 def current_values(readings: DataFrame) -> DataFrame:

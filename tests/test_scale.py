@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from meterloom.jobs import cleaning, grid, quality
 from meterloom.jobs.catalog import JOBS
 from meterloom.jobs.shared_sql import FEED
-from meterloom.operators import node_days
 from meterloom.plans.scan import file_series
 from meterloom.session import together
-from meterloom.sources.feed import versions, without_superseded
+from meterloom.sources.feed import current_readings
 from meterloom.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql, sql_of
+from tests.event_log import measure
 from tests.tables import at, hourly_readings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -32,9 +32,7 @@ def final_plan(capsys):
     return run
 
 
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, rough_dir, monkeypatch):
-    monkeypatch.setattr(node_days, "CROWDED_DAY_ROWS", 25)
-    monkeypatch.setattr(node_days, "_PROBED_SHARE", 1.0)
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, rough_dir):
     names = [
         "anomaly_scan",
         "node_quality_checks",
@@ -52,17 +50,15 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(spark, rough_dir, mo
         assert_same_rows(result, run_sql(rough_dir, sql_of(name)))
 
 
-@pytest.mark.parametrize("named_nodes", [1000, 1])
-def test_copies_and_a_stuck_clock_shrink_before_a_day_is_brought_together(spark, tables, monkeypatch, named_nodes):
-    monkeypatch.setattr(node_days, "_MAX_NAMED_NODES", named_nodes)
+def test_copies_and_a_stuck_clock_shrink_before_a_day_is_brought_together(spark, tables, tmp_path):
     copies = [(0, "copied", at(0), 1.0, at(1))] * 20_000
     stuck = [(100 + number, "stuck", at(0), float(number), at(number % 7)) for number in range(20_000)]
     data_dir = tables(readings=hourly_readings(plain=[1, 2, 3]) + copies + stuck)
 
-    thinned = versions(read_table(spark, data_dir, "readings"))
-    assert thinned.count() == 5
+    current = current_readings(read_table(spark, data_dir, "readings"))
+    assert measure(spark, tmp_path, current.collect).shuffled == 2 * 5
     expected = run_sql(data_dir, f"WITH {FEED} SELECT * FROM current")
-    assert_same_rows(without_superseded(thinned).select(expected.column_names).toArrow(), expected)
+    assert_same_rows(current.select(expected.column_names).toArrow(), expected)
 
 
 @pytest.mark.parametrize(
@@ -79,8 +75,8 @@ def test_all_branches_of_a_plan_share_one_pass_over_the_feed(spark, rough_dir, f
     assert len(re.findall(r"FileScan parquet \[[^]]*\bts#", final_plan(job(spark, rough_dir)))) == 1
 
 
-def test_current_readings_and_their_daily_totals_take_one_shuffle(spark, rough_dir, final_plan):
-    assert final_plan(cleaning.node_daily_series(spark, rough_dir)).count("Exchange") == 1
+def test_daily_totals_add_no_shuffle_to_those_of_the_current_readings(spark, rough_dir, final_plan):
+    assert final_plan(cleaning.node_daily_series(spark, rough_dir)).count("Exchange") == 2
 
 
 def test_scans_skip_unneeded_columns_rows_and_files(spark, rough_dir, final_plan, configure):
