@@ -7,11 +7,12 @@ the vertices on average, so the passes grow with the logarithm of a component's
 Nothing is grouped by vertex without pre-aggregation, so a hub costs no more than any other vertex.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.operators.lineage import stage
@@ -56,30 +57,39 @@ def _propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield _leaders(pa.Table.from_batches(held))
 
 
-def _moves(links: DataFrame, seed: int) -> DataFrame:
+def _draw(seed: int, vertex: str) -> Column:
+    return F.xxhash64(F.lit(seed), vertex)
+
+
+def leaders_within_tasks(links: DataFrame, seed: int) -> DataFrame:
+    """Proposals that merge all that is connected within a task."""
     kind = links.schema["a"].dataType.simpleString()
-    drawn = links.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"draw_{end}") for end in "ab"))
-    proposals = drawn.mapInArrow(_propose_leaders, f"vertex {kind}, leader {kind}, draw bigint")
-    return stage(proposals.groupBy("vertex").agg(F.min_by("leader", "draw").alias("leader")))
+    drawn = links.select("a", "b", *(_draw(seed, end).alias(f"draw_{end}") for end in "ab"))
+    return drawn.mapInArrow(_propose_leaders, f"vertex {kind}, leader {kind}, draw bigint")
+
+
+def leaders_of_links(links: DataFrame, seed: int) -> DataFrame:
+    """Proposals that merge only neighbours, so that what has been merged grows gradually."""
+    leader = F.when(_draw(seed, "a") < _draw(seed, "b"), F.col("a")).otherwise(F.col("b"))
+    proposals = links.select(F.explode(F.array("a", "b")).alias("vertex"), leader.alias("leader"))
+    return proposals.withColumn("draw", _draw(seed, "leader"))
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+def follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace a column's vertices by their leaders. Adaptive execution splits the rows of a hub among tasks."""
     moved = rows.join(moves.toDF(column, "moved_to"), column, "left")
     return moved.withColumn(column, F.coalesce("moved_to", column)).select(rows.columns)
 
 
-def contractions(links: DataFrame) -> Iterator[DataFrame]:
-    """For each pass, the ``leader`` that takes the place of each remaining ``vertex``."""
-    seed = 0
-    while True:
-        moves = _moves(links, seed)
+def contractions(links: DataFrame, propose: Callable[[DataFrame, int], DataFrame]) -> Iterator[DataFrame]:
+    """For each pass over stored links, the ``leader`` that takes the place of each remaining ``vertex``."""
+    for seed in count():
+        moves = stage(propose(links, seed).groupBy("vertex").agg(F.min_by("leader", "draw").alias("leader")))
         yield moves
-        left = _follow(_follow(links, "a", moves), "b", moves).where("a <> b")
+        left = follow(follow(links, "a", moves), "b", moves).where("a <> b")
         links = stage(left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         if links.isEmpty():
             return
-        seed += 1
 
 
 def connected_components(links: DataFrame, region: str | None = None) -> DataFrame:
@@ -89,7 +99,7 @@ def connected_components(links: DataFrame, region: str | None = None) -> DataFra
     """
     near = [region] if region else []
     links = stage(links.hint("rebalance", *near).sortWithinPartitions(*near, "a").select("a", "b"))
-    *earlier, leaders = contractions(links)
+    *earlier, leaders = contractions(links, leaders_within_tasks)
     for moves in reversed(earlier):
-        leaders = stage(_follow(moves, "leader", leaders))
+        leaders = stage(follow(moves, "leader", leaders))
     return leaders

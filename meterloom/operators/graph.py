@@ -1,9 +1,10 @@
-"""Connected components and shortest paths on an undirected graph that is mostly local.
+"""Shortest paths on an undirected graph that is mostly local.
 
 Passing labels one link per Spark job would take as many jobs as the graph is deep. Instead the links
-are packed into blocks of bounded size, keeping each ``region`` together where it fits. A task carries
-labels all the way through its block, and Spark exchanges them between blocks until all agree. The
-number of jobs then depends only on how often a path crosses from one block to another.
+are packed into blocks of bounded size. A task carries labels all the way through its block, and Spark
+exchanges them between blocks until all agree. The number of rounds then depends only on how often a path
+crosses from one block to another. So each link stays with the largest neighbourhood around it that fits
+in a block: its ``region``, or else a connected piece of that region.
 
 ``links`` has the columns ``a``, ``b`` and ``region``. Regions affect the speed, never the result.
 """
@@ -16,27 +17,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.numbers import or_zero, total
-from meterloom.operators.joins import join_lookup
+from meterloom.operators.components import contractions, follow, leaders_of_links
+from meterloom.operators.joins import join_lookup, stacked
 from meterloom.operators.lineage import checkpoint, stage
 
 LINKS_PER_BLOCK = 100_000
 
 
+def _with_piece(links: DataFrame, neighbourhood: str, links_per_block: int) -> DataFrame:
+    """Make the links of each neighbourhood that fits in a block one ``piece``. All others keep the one they have."""
+    sized = join_lookup(links, links.groupBy(neighbourhood).count(), neighbourhood, spread_by="b", key_rows="count")
+    piece = F.when(F.col("count") <= links_per_block, F.xxhash64(neighbourhood, "count")).otherwise(F.col("piece"))
+    return stage(sized.withColumn("piece", piece).select(links.columns))
+
+
 def _in_blocks(links: DataFrame, links_per_block: int) -> DataFrame:
-    links = stage(links.withColumn("region", F.xxhash64("region")))
-    regions = links.groupBy("region").count()
-    size, largest = regions.agg(total("count"), or_zero(F.max("count"))).first()
+    links = stage(links.selectExpr("a", "b", "xxhash64(region) AS region", "CAST(NULL AS bigint) AS piece"))
+    links = _with_piece(links, "region", links_per_block)
+    size, placed = links.agg(F.count("*"), F.count("piece")).first()
+    loose = links.where("piece IS NULL").selectExpr("a", "b", "a AS leader", "xxhash64(a, b) AS piece")
+    for moves in contractions(loose, leaders_of_links) if placed < size else ():
+        loose = _with_piece(follow(loose, "leader", moves), "leader", links_per_block)
     blocks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(size / links_per_block))
-    block = F.pmod("region", F.lit(blocks))
-    if largest <= links_per_block:
-        return links.select(block.alias("block"), "a", "b")
-    piece = F.pmod(F.xxhash64("a", "b"), F.ceil(F.col("count") / links_per_block))
-    sized = join_lookup(links, regions, "region", spread_by=F.struct("a", "b"))
-    return stage(sized.select(((block + piece) % blocks).alias("block"), "a", "b"))
+    pieces = stacked(links.where("piece IS NOT NULL"), loose)
+    return pieces.select(F.pmod("piece", F.lit(blocks)).alias("block"), "a", "b")
 
 
-def _settle_blocks(links: DataFrame, offers: DataFrame, grow: bool) -> DataFrame:
+def _settle_blocks(links: DataFrame, offers: DataFrame) -> DataFrame:
     """The best label that each vertex of a block can get from the offers, along that block's links."""
 
     def settle(key: tuple, links: pa.Table, offers: pa.Table) -> pa.Table:
@@ -54,8 +61,7 @@ def _settle_blocks(links: DataFrame, offers: DataFrame, grow: bool) -> DataFrame
             labels[vertex] = label
             for neighbour in neighbours[vertex]:
                 if labels[neighbour] is None:
-                    passed_on = [neighbour, *label] if grow else label
-                    heapq.heappush(queue, (len(passed_on), passed_on, neighbour))
+                    heapq.heappush(queue, (len(label) + 1, [neighbour, *label], neighbour))
         return pa.table(
             {
                 "block": pa.repeat(key[0], len(labels)),
@@ -69,37 +75,23 @@ def _settle_blocks(links: DataFrame, offers: DataFrame, grow: bool) -> DataFrame
     return blocks.applyInArrow(settle, "block bigint, vertex string, label array<string>")
 
 
-def _spread(links: DataFrame, seeds: DataFrame | None, grow: bool, links_per_block: int) -> DataFrame:
-    """The best ``label`` of every linked ``vertex`` that a seed reaches: the shortest, then the smallest.
+def shortest_paths(links: DataFrame, sources: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+    """Each linked ``vertex`` that a source reaches, with the ``path`` to it from its nearest source.
 
-    A seed starts with its own name. With ``grow``, each vertex puts its name in front as it passes a label on.
+    Among equally short paths, each vertex comes from its smallest neighbour that is one step nearer.
     """
     links = _in_blocks(links, links_per_block)
-    # A vertex has one row for each block that it is in.
+    # A vertex has one row for each block that it is in. Its label is the path backwards.
     candidate = F.when(F.isnotnull("label"), F.struct(F.size("label"), "label", "block"))
     best = F.min(candidate).over(Window.partitionBy("vertex"))
     ends = links.select("block", F.explode(F.array("a", "b")).alias("vertex"))
-    if seeds is not None:
-        ends = join_lookup(ends, seeds, "vertex", "left_semi", spread_by="block")
-    labels = _settle_blocks(links, ends.withColumn("label", F.array("vertex")), grow)
+    starts = join_lookup(ends, sources, "vertex", "left_semi", spread_by="block")
+    labels = _settle_blocks(links, starts.withColumn("label", F.array("vertex")))
     while True:
         held = checkpoint(labels.withColumn("best", best))
         outdated = held.where("label IS DISTINCT FROM best.label").select("block").distinct().collect()
         if not outdated:
-            return held.where("block = best.block").select("vertex", "label")
+            return held.where("block = best.block").select("vertex", F.reverse("label").alias("path"))
         again = F.col("block").isin([block for (block,) in outdated])
         offers = held.where(again & F.isnotnull("best")).select("block", "vertex", "best.label")
-        labels = held.where(~again).drop("best").union(_settle_blocks(links.where(again), offers, grow))
-
-
-def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
-    """Each linked ``vertex`` with its ``component``, named after the component's smallest vertex."""
-    return _spread(links, None, False, links_per_block).select("vertex", F.col("label")[0].alias("component"))
-
-
-def shortest_paths(links: DataFrame, sources: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
-    """Each linked ``vertex`` that a source reaches, with the ``path`` to it from its nearest source.
-
-    Among equally short paths, each vertex comes from its smallest neighbour that is one step nearer.
-    """
-    return _spread(links, sources, True, links_per_block).select("vertex", F.reverse("label").alias("path"))
+        labels = held.where(~again).drop("best").union(_settle_blocks(links.where(again), offers))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import total
-from meterloom.operators.graph import connected_components, shortest_paths
+from meterloom.operators.components import connected_components
+from meterloom.operators.graph import shortest_paths
 from meterloom.operators.joins import join_lookup
 from meterloom.operators.lineage import stage
 
@@ -89,11 +90,12 @@ def islands(buses: DataFrame, branches: DataFrame) -> DataFrame:
     link_counts = pairs.groupBy(F.col("a").alias("vertex")).agg(F.count("*").alias("links"))
     members = stage(
         buses.select(F.col("bus_i").alias("vertex"), "bus_type")
-        .join(connected_components(pairs), "vertex", "left")
+        .join(connected_components(pairs, "region"), "vertex", "left")
         .join(link_counts, "vertex", "left")
-        .select(F.col("vertex").alias("bus"), F.coalesce("component", "vertex").alias("island"), "bus_type", "links")
+        .select(F.col("vertex").alias("bus"), F.coalesce("leader", "vertex").alias("leader"), "bus_type", "links")
     )
-    figures = members.groupBy("island").agg(
+    figures = members.groupBy("leader").agg(
+        F.min("bus").alias("island"),
         F.count("*").alias("island_buses"),
         F.count_if(is_source()).alias("sources"),
         (total("links") - F.count("*") + 1).alias("loops"),
@@ -104,8 +106,8 @@ def islands(buses: DataFrame, branches: DataFrame) -> DataFrame:
         .when(F.col("loops") > 0, "meshed")
         .otherwise("radial")
     )
-    return join_lookup(members, figures, "island", spread_by="bus").select(
-        "bus", *figures.columns, status.alias("status")
+    return join_lookup(members, figures, "leader", spread_by="bus", key_rows="island_buses").select(
+        "bus", *figures.drop("leader").columns, status.alias("status")
     )
 
 

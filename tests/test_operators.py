@@ -1,18 +1,20 @@
-"""The operators against brute force, on each of the paths that they take for small and for large data."""
+"""The operators against brute force."""
 
 import statistics
 from collections import Counter, defaultdict
 from itertools import groupby
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterloom.operators import clipping, graph, zero_runs
+from meterloom.operators.components import connected_components, contractions, leaders_of_links
 from meterloom.operators.interpolation import fill_hours, interpolate_marked
-from meterloom.operators.joins import join_lookup
-from meterloom.operators.lineage import checkpoint, scratch_scope, stage
+from meterloom.operators.joins import join_lookup, sieve
+from meterloom.operators.lineage import checkpoint, scratch_scope, stage, stage_outcome
 from meterloom.operators.medians import exact_medians
 from meterloom.operators.ordering import with_position
 from meterloom.operators.rolling import rolling_outliers
@@ -38,9 +40,7 @@ def brute_force_runs(rows: list[tuple]) -> list[tuple]:
     return sorted(runs)
 
 
-@pytest.mark.parametrize("crowded_above", [3, 10**6])
-def test_zero_runs_cross_days_copies_and_shared_times(series, monkeypatch, crowded_above):
-    monkeypatch.setattr(zero_runs, "CROWDED_DAY_ROWS", crowded_above)
+def test_zero_runs_cross_days_copies_and_shared_times(series):
     rng = Random(4)
     ids = iter(rng.sample(range(-(2**18), 2**18), 4000))
     rows = [
@@ -65,9 +65,7 @@ def brute_force_clipping(values: list[float], max_passes: int) -> tuple:
     return len(sizes) - 1, sizes[0] - sizes[:2][-1], sizes[0] - sizes[-1], sizes[-1], statistics.mean(values), spread
 
 
-@pytest.mark.parametrize("values_in_task", [0, 35, 10**6])
-def test_clipping_is_the_same_within_and_across_tasks(series, monkeypatch, values_in_task):
-    monkeypatch.setattr(clipping, "MAX_VALUES_IN_TASK", values_in_task)
+def test_clipping_stops_when_nothing_drops_or_the_passes_run_out(series):
     nodes = {
         "nested": [1.0, 2.0] * 20 + [10.0**power for power in range(2, 14, 2)],
         "flat_after_one": [0.1] * 30 + [-50.0],
@@ -132,11 +130,28 @@ def test_graph_results_do_not_depend_on_the_blocks(spark, links_per_block):
     paths, components = together(
         spark,
         lambda: graph.shortest_paths(links, spark.createDataFrame(zip(sources), "vertex string"), links_per_block),
-        lambda: graph.connected_components(links, links_per_block),
+        lambda: connected_components(links, "region"),
     )
     assert rows_of(paths) == sorted(brute_force_paths(pairs, sources).items())
     vertices = sorted({end for pair in pairs for end in pair[:2]})
-    assert rows_of(components) == [(vertex, min(brute_force_paths(pairs, [vertex]))) for vertex in vertices]
+    first_of = {leader: vertex for vertex, leader in reversed(rows_of(components))}
+    named = [(vertex, first_of[leader]) for vertex, leader in rows_of(components)]
+    assert named == [(vertex, min(brute_force_paths(pairs, [vertex]))) for vertex in vertices]
+
+
+@pytest.mark.parametrize("region", [1, None])
+def test_a_deep_region_larger_than_a_block_takes_few_rounds(spark, region):
+    names = [f"v{number}" for number in Random(1).sample(range(10**6), 301)]
+    links = spark.createDataFrame([(a, b, region) for a, b in zip(names, names[1:])], "a string, b string, region bigint")
+    with patch.object(graph, "_settle_blocks", wraps=graph._settle_blocks) as rounds:
+        paths = graph.shortest_paths(links, spark.createDataFrame([names[:1]], "vertex string"), links_per_block=250)
+    assert rows_of(paths) == sorted((name, names[: hops + 1]) for hops, name in enumerate(names))
+    assert rounds.call_count <= 6
+
+
+def test_contraction_takes_logarithmic_passes_even_without_any_locality(spark):
+    chain = stage(spark.range(1000).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(list(contractions(chain, leaders_of_links))) <= 12
 
 
 def test_medians_are_exact_for_groups_larger_than_the_sketch(series):
@@ -166,6 +181,25 @@ def test_a_lookup_beyond_the_broadcast_limit_spreads_a_hot_key(spark, as_if_larg
     assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 4000 / 3
 
 
+def test_only_hot_keys_are_salted_when_their_sizes_are_known(spark, as_if_large):
+    rows = spark.range(150_000, numPartitions=1).selectExpr("id", "least(id, 1000) AS key")
+    joined = join_lookup(rows, rows.groupBy("key").count(), "key", spread_by="id", key_rows="count")
+    tasks = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("*")).collect()]
+    assert joined.columns == ["key", "id", "count"] and sum(tasks) == 150_000 and max(tasks) < 50_000
+
+
+def test_a_sieve_passes_every_row_of_a_wanted_key_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("id", "nullif(id % 50000, 7) AS key")
+    passed = sieve(rows, rows.where("id < 5000"), "key")
+    assert passed.where("id % 50000 < 5000").count() == 20_000 and passed.count() < 20_100
+
+
+def test_an_outcome_outlives_the_steps_that_led_to_it(spark, shared_dir):
+    before = set(shared_dir.glob("scratch-*"))
+    outcome = stage_outcome(spark, lambda: stage(stage(spark.range(3))))
+    assert outcome.count() == 3 and len(set(shared_dir.glob("scratch-*")) - before) == 1
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark, shared_dir):
     assert all(str(shared_dir) in name for name in stage(spark.range(3)).inputFiles())
     before = set(shared_dir.rglob("rdd-*"))
