@@ -92,9 +92,9 @@ def year_month(ts: ColumnOrName) -> Column:
     return F.substring(day_of(ts).cast("string"), 1, 7)
 
 
-def week_label(ts: ColumnOrName) -> Column:
-    """The Monday on or before a time or date, written yyyy-MM-dd."""
-    return F.trunc(day_of(ts), "week").cast("string")
+def day_label(ts: ColumnOrName) -> Column:
+    """The date of a time, written yyyy-MM-dd."""
+    return day_of(ts).cast("string")
 
 
 def minute_label(ts: ColumnOrName) -> Column:

@@ -18,7 +18,7 @@ def _error_pages(file_lines: DataFrame, files: DataFrame) -> DataFrame:
 def meter_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the meter files into the typed table ``meter_readings``, with unusable lines in ``rejected_lines``."""
     store = Store(spark, out_dir)
-    lines = meter_files.parse_meter_lines(read_table(spark, data_dir, "file_lines"))
+    lines = meter_files.typed_lines(read_table(spark, data_dir, "file_lines"))
     accepted, rejected = store.write_all(
         {"meter_readings": meter_files.accepted(lines), "rejected_lines": meter_files.rejected(lines)}
     )

@@ -6,11 +6,23 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from meterloom.jobs import archive, cleaning, grid, integration, learning, live, network, quality, scan, scheduled
+from meterloom.jobs import (
+    archive,
+    cleaning,
+    grid,
+    history,
+    integration,
+    learning,
+    live,
+    network,
+    quality,
+    scan,
+    scheduled,
+)
 
 Job = Callable[..., DataFrame]
 
-TOPICS = (archive, scan, integration, quality, cleaning, scheduled, grid, network, live, learning)
+TOPICS = (archive, scan, integration, quality, cleaning, scheduled, history, grid, network, live, learning)
 
 
 def jobs_of(topic: ModuleType) -> dict[str, Job]:

@@ -8,15 +8,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.functions.clock import within_days
-from meterloom.jobs.scan import stored_report
+from meterloom.jobs.scan import has_report, stored_report, write_report
 from meterloom.operators.lineage import checkpoint
 from meterloom.operators.profiling import null_profile
 from meterloom.plans import consumption
 from meterloom.plans.report import type_counts
-from meterloom.plans.scan import flatten_report
+from meterloom.plans.scan import flatten_report, scan_meter_files
 from meterloom.session import together
 from meterloom.sources import forecasts, national
-from meterloom.sources.meter_files import reading_lines
+from meterloom.sources.meter_files import accepted, reading_lines, typed_lines
 from meterloom.sources.store import Store, no_rows
 from meterloom.sources.tables import read_table
 
@@ -43,18 +43,15 @@ def _stored(store: Store, name: str) -> DataFrame:
     return store.read(name, _OUTPUTS[name]) if store.has(name) else no_rows(store.spark, _OUTPUTS[name])
 
 
-def _integrate_unless_stored(store: Store, data_dir: str) -> None:
-    if not (store.has("annual") and store.has("hourly_consumption")):
-        annual_integration(store.spark, data_dir, store.root.path)
+def _is_integrated(store: Store) -> bool:
+    return store.has("annual") and store.has("hourly_consumption")
 
 
-def hourly_consumption(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add up all meter files into the grid-wide series, and store it as Parquet and as CSV."""
-    store = Store(spark, out_dir)
-    totals = checkpoint(consumption.totals_by_time_and_by_node(_lines(spark, data_dir)))
+def _write_totals(store: Store, lines: DataFrame) -> DataFrame:
+    totals = checkpoint(consumption.totals_by_time_and_by_node(lines))
     series = totals.dropna(subset=["ts"]).drop("node")
     stored, _, summary = together(
-        spark,
+        store.spark,
         lambda: store.write("hourly_consumption", series),
         lambda: store.write("hourly_consumption_csv", series.orderBy("ts"), "csv"),
         consumption.peak_summary(totals).first,
@@ -63,10 +60,29 @@ def hourly_consumption(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored
 
 
+def hourly_consumption(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add up all meter files into the grid-wide series, and store it as Parquet and as CSV."""
+    return _write_totals(Store(spark, out_dir), _lines(spark, data_dir))
+
+
+def hourly_series_in_range(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: date | str | None = "2021-02-10",
+    last_day: date | str | None = "2022-11-20",
+) -> DataFrame:
+    """Give the stored grid-wide series within a range of whole days, making it first if it lacks."""
+    store = Store(spark, out_dir)
+    if not store.has("hourly_consumption"):
+        _write_totals(store, _lines(spark, data_dir))
+    return _stored(store, "hourly_consumption").where(within_days("ts", first_day, last_day)).select("ts", "total_kwh")
+
+
 def weather_forecast_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the forecast responses into ``weather_forecast``, listing the bad ones in ``bad_forecasts``."""
     store = Store(spark, out_dir)
-    parsed = forecasts.parse_forecasts(read_table(spark, data_dir, "weather_payloads"))
+    parsed = forecasts.typed_forecasts(read_table(spark, data_dir, "weather_payloads"))
     entries, bad = store.write_all(
         {"weather_forecast": forecasts.forecast_entries(parsed), "bad_forecasts": forecasts.bad_forecasts(parsed)}
     )
@@ -88,14 +104,8 @@ def national_balance_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
     return balance
 
 
-def annual_integration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the consumption, weather and national steps, and store each year's total beside the national figures.
-
-    ``annual`` has fixed columns; ``annual_by_metric`` has one for each metric that the balance holds.
-    If the weather or the national step fails, that is reported and the run goes on without it.
-    """
-    store = Store(spark, out_dir)
-    failures = {}
+def _integrate(store: Store, data_dir: str, lines: DataFrame) -> DataFrame:
+    spark, failures = store.spark, {}
 
     def tolerating_failure(step: Callable[..., DataFrame]) -> DataFrame | None:
         try:
@@ -106,7 +116,7 @@ def annual_integration(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     totals, balance, _ = together(
         spark,
-        lambda: hourly_consumption(spark, data_dir, store.root.path),
+        lambda: _write_totals(store, lines),
         lambda: tolerating_failure(national_balance_ingest),
         lambda: tolerating_failure(weather_forecast_ingest),
     )
@@ -122,6 +132,25 @@ def annual_integration(spark: SparkSession, data_dir: str, out_dir: str | None =
     return annual
 
 
+def annual_integration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the consumption, weather and national steps, and store each year's total beside the national figures.
+
+    ``annual`` has fixed columns; ``annual_by_metric`` has one for each metric that the balance holds.
+    If the weather or the national step fails, that is reported and the run goes on without it.
+    """
+    return _integrate(Store(spark, out_dir), data_dir, _lines(spark, data_dir))
+
+
+def scan_and_integrate(store: Store, data_dir: str) -> None:
+    """Do what ``anomaly_scan`` and ``annual_integration`` do, parsing the archive once for both."""
+    lines = typed_lines(read_table(store.spark, data_dir, "file_lines"))
+    together(
+        store.spark,
+        lambda: write_report(store, scan_meter_files(lines, read_table(store.spark, data_dir, "landed_files"))),
+        lambda: _integrate(store, data_dir, accepted(lines)),
+    )
+
+
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -134,10 +163,12 @@ def dashboard_refresh(
     A range of days narrows the hourly and the monthly series, and nothing else.
     """
     store = Store(spark, out_dir)
-    nested, _ = together(
-        spark, lambda: stored_report(store, data_dir), lambda: _integrate_unless_stored(store, data_dir)
-    )
-    report = flatten_report(nested)
+    if not _is_integrated(store):
+        if has_report(store):
+            _integrate(store, data_dir, _lines(spark, data_dir))
+        else:
+            scan_and_integrate(store, data_dir)
+    report = flatten_report(stored_report(store, data_dir))
     totals, annual, weather = (_stored(store, name) for name in ("hourly_consumption", "annual", "weather_forecast"))
     shown = totals.where(within_days("ts", first_day, last_day))
     headline, *_ = store.write_all(
@@ -157,7 +188,8 @@ def dashboard_refresh(
 def output_null_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the missing values in each column of the stored annual and hourly outputs."""
     store = Store(spark, out_dir)
-    _integrate_unless_stored(store, data_dir)
+    if not _is_integrated(store):
+        _integrate(store, data_dir, _lines(spark, data_dir))
     return null_profile({"annual": _stored(store, "annual"), "hourly": _stored(store, "hourly_consumption")})
 
 

@@ -70,6 +70,10 @@ forecast AS (
 
 HOURLY_CONSUMPTION = f"WITH {METER_LINES}, {_HOURLY} SELECT * FROM hourly"
 
+HOURLY_SERIES_IN_RANGE = f"""
+WITH {METER_LINES}, {_HOURLY} SELECT ts, total_kwh FROM hourly WHERE ts::DATE BETWEEN '2021-02-10' AND '2022-11-20'
+"""
+
 WEATHER_FORECAST_INGEST = f"WITH {FORECAST} SELECT * FROM forecast"
 
 NATIONAL_BALANCE_INGEST = f"WITH {_NATIONAL} SELECT * FROM balance"

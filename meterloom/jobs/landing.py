@@ -5,26 +5,53 @@ They only ever append, and pass over what a table already holds, so they can run
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.operators.lineage import stage
+from meterloom.plans.stored_archive import StoredArchive
 from meterloom.sources import downloads
-from meterloom.sources.store import no_rows
-from meterloom.sources.tables import append_to_table, read_table_or_nothing
+from meterloom.sources.standing import SHARDS
+from meterloom.sources.store import Store, no_rows
+from meterloom.sources.tables import append_to_table, read_as_stored, read_table, read_tables, without_replaced_copies
+
+_COPY = ["file_name", "copy"]
 
 
 def land_archive(spark: SparkSession, download_dir: str, data_dir: str, manifest: str | None = None) -> DataFrame:
     """Add a folder of meter files and topology exports to ``file_lines`` and ``landed_files``.
 
     ``manifest`` is a CSV file with a header and two columns: each file's name, and its size in bytes as
-    the source announced it. A name is taken in once. Returns the list of all landed files.
+    the source announced it. A file whose size or time has changed replaces its earlier copy whole.
+    Returns the list of all landed files.
     """
     announced = (
         spark.read.csv(manifest, downloads.MANIFEST_SCHEMA, header=True).dropna(subset=["file_name"])
         if manifest
         else no_rows(spark, downloads.MANIFEST_SCHEMA)
     )
-    known_files = read_table_or_nothing(spark, data_dir, "file_lines").select("file_name").distinct()
-    file_lines = append_to_table(data_dir, "file_lines", downloads.numbered_lines(spark, download_dir, known_files))
-    listing = downloads.file_listing(spark, download_dir, file_lines, announced)
-    return _append_new(data_dir, "landed_files", listing, "file_name")
+    listed = read_as_stored(spark, data_dir, "landed_files")
+    held = without_replaced_copies(listed, data_dir)
+    copies = stage(downloads.new_copies(spark, download_dir, announced, listed, held))
+    stored = stage(read_as_stored(spark, data_dir, "file_lines").select(_COPY).union(listed.select(_COPY)).distinct())
+    # Old copies go first and the listing comes last, so a stopped run never shows two copies and can be repeated.
+    replaced = stored.join(copies, "file_name", "left_semi").join(copies, _COPY, "left_anti")
+    if not replaced.isEmpty():
+        append_to_table(data_dir, "replaced_copies", replaced)
+    lines = downloads.numbered_lines(spark, download_dir, copies.join(stored, _COPY, "left_anti"))
+    append_to_table(data_dir, "file_lines", lines)
+    listing = downloads.file_listing(copies, read_as_stored(spark, data_dir, "file_lines"))
+    append_to_table(data_dir, "landed_files", listing)
+    return read_table(spark, data_dir, "landed_files")
+
+
+def take_in_download(
+    spark: SparkSession, data_dir: str, out_dir: str, download: int = 1, shards: int = SHARDS
+) -> DataFrame:
+    """Take the tables of one numbered download into the stored archive, replacing and rescanning its files.
+
+    Returns the standing report, with one row for each file that the archive holds.
+    """
+    archive = StoredArchive(Store(spark, out_dir), shards)
+    archive.take_in(download, *read_tables(spark, data_dir, "file_lines", "landed_files"))
+    return archive.report.read()
 
 
 def land_forecasts(spark: SparkSession, download_dir: str, data_dir: str) -> DataFrame:
@@ -38,5 +65,5 @@ def land_national_balances(spark: SparkSession, download_dir: str, data_dir: str
 
 
 def _append_new(data_dir: str, name: str, rows: DataFrame, key: str) -> DataFrame:
-    stored = read_table_or_nothing(rows.sparkSession, data_dir, name)
-    return append_to_table(data_dir, name, rows.join(stored, key, "left_anti"))
+    append_to_table(data_dir, name, rows.join(read_as_stored(rows.sparkSession, data_dir, name), key, "left_anti"))
+    return read_table(rows.sparkSession, data_dir, name)

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import wall_time
-from meterloom.sources.meter_files import accepted, parse_meter_lines, rejected
-from meterloom.sources.standing import StandingTable, shard_of
+from meterloom.sources.standing import SHARDS, sharded_table
 from meterloom.sources.store import Store
 from meterloom.sources.tables import read_table, stream_table
 from meterloom.streaming import running_figures, spike_alerts
 from meterloom.streaming.outage_signals import OutageVerdicts, signals_and_readings
 from meterloom.streaming.readings import DistinctReadings, HourlyTotals
-from meterloom.streaming.runner import CATCH_UP, Pace, append_to, maintain, run_queries, upsert_into
+from meterloom.streaming.runner import CATCH_UP, Pace, maintain, run_queries, upsert_into
 from meterloom.streaming.silence import SilenceAlerts
 from meterloom.streaming.zero_alerts import ZeroRunAlerts
 
@@ -23,27 +22,20 @@ def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 
 
 def stream_file_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP, shards: int = SHARDS
 ) -> DataFrame:
     """Ingest meter files as they land, appending readings and rejected lines and keeping a load record per file."""
     store = Store(spark, out_dir).folder("stream_file_ingest")
-    lines = parse_meter_lines(stream_table(spark, data_dir, "file_lines", pace.files_per_batch))
-    records = StandingTable(store, "load_records", running_figures.LOAD_RECORD_SCHEMA, "shard", shard_of("file_name"))
-    writers = {
-        "meter_readings": append_to(store, "meter_readings", accepted(lines)),
-        "rejected_lines": append_to(store, "rejected_lines", rejected(lines)),
-        "load_records": upsert_into(store, records, "file_name", running_figures.load_records(lines)),
-    }
-    run_queries(store, pace, writers)
-    return records.read()
+    lines = stream_table(spark, data_dir, "file_lines", pace.files_per_batch)
+    return maintain(store, pace, lines, running_figures.FileLoads(store, shards))
 
 
 def stream_node_status(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP, shards: int = SHARDS
 ) -> DataFrame:
     """Keep a live status row per node: its latest reading, counts and running statistics."""
     store = Store(spark, out_dir).folder("stream_node_status")
-    status = StandingTable(store, "node_status", running_figures.NODE_STATUS_SCHEMA, "shard", shard_of("node"))
+    status = sharded_table(store, "node_status", running_figures.NODE_STATUS_SCHEMA, "node", shards)
     figures = running_figures.node_status(_feed(spark, data_dir, pace))
     run_queries(store, pace, {"node_status": upsert_into(store, status, "node", figures)})
     return status.read()
@@ -90,14 +82,14 @@ def stream_spike_alerts(
 ) -> DataFrame:
     """Screen the readings received from ``live_from`` on against each node's earlier ones, and queue the outliers.
 
-    The baselines are stored at the first start and stay as they are across restarts.
+    The baselines are stored and stay as they are across restarts. Only if more history has landed by the next start,
+    or ``live_from`` has changed, are they made anew and all live readings screened again.
     """
     store = Store(spark, out_dir).folder("stream_spike_alerts")
-    is_live = F.col("received_at") >= wall_time(live_from)
-    if not store.has("baselines"):
-        store.write("baselines", spike_alerts.baselines(read_table(spark, data_dir, "readings").where(~is_live)))
-    handler = spike_alerts.SpikeAlerts(store, store.read("baselines", spike_alerts.BASELINE_SCHEMA))
-    return maintain(store, pace, _feed(spark, data_dir, pace).where(is_live), handler)
+    handler = spike_alerts.SpikeAlerts(store)
+    screening = handler.prepare(read_table(spark, data_dir, "readings"), live_from)
+    arrivals = _feed(spark, data_dir, pace).where(F.col("received_at") >= wall_time(live_from))
+    return maintain(store, pace, arrivals, handler, screening)
 
 
 def stream_outage_confirmation(

@@ -1,11 +1,13 @@
-"""All that follows a new download, as one job for a scheduler."""
+"""All that follows a new download, as one job for a scheduler, and reading its series afterwards."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.jobs import archive, integration, scan
 from meterloom.session import together
+from meterloom.sources.store import Store
 
 
 def refresh_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -14,9 +16,21 @@ def refresh_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     Returns the dashboard's headline.
     """
 
-    def run(*jobs) -> list[DataFrame]:
-        return together(spark, *(partial(job, spark, data_dir, out_dir) for job in jobs))
+    def calls(*jobs) -> list[partial]:
+        return [partial(job, spark, data_dir, out_dir) for job in jobs]
 
-    run(archive.landing_audit, archive.topology_file_check, scan.anomaly_scan, integration.annual_integration)
-    _, headline = run(scan.quality_report, integration.dashboard_refresh)
+    rebuild = partial(integration.scan_and_integrate, Store(spark, out_dir), data_dir)
+    together(spark, rebuild, *calls(archive.landing_audit, archive.topology_file_check))
+    _, headline = together(spark, *calls(scan.quality_report, integration.dashboard_refresh))
     return headline
+
+
+def hourly_series(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    first_day: date | str | None = None,
+    last_day: date | str | None = None,
+) -> DataFrame:
+    """Give the stored grid-wide series between two dates, by default from its first to its last."""
+    return integration.hourly_series_in_range(spark, data_dir, out_dir, first_day, last_day)

@@ -14,8 +14,8 @@ from meterloom.operators.lineage import checkpoint, stage
 from meterloom.plans import report as views
 from meterloom.plans import scan
 from meterloom.session import together
-from meterloom.sources.meter_files import SUFFIX, meter_files
-from meterloom.sources.standing import StandingTable, shard_of
+from meterloom.sources.meter_files import SUFFIX, meter_files, typed_lines
+from meterloom.sources.standing import SHARDS, sharded_table
 from meterloom.sources.store import Store
 from meterloom.sources.tables import read_table, read_tables
 
@@ -23,14 +23,32 @@ _REPORT = "anomaly_report/nodes"
 _NEGATIVE_POSITIONS = "anomaly_report/negative_positions"
 
 
-def _scan(spark: SparkSession, data_dir: str) -> scan.Scan:
-    return scan.scan_meter_files(*read_tables(spark, data_dir, "file_lines", "landed_files"))
+def _scan(spark: SparkSession, data_dir: str, first_form_only: bool = False) -> scan.Scan:
+    file_lines, landed_files = read_tables(spark, data_dir, "file_lines", "landed_files")
+    return scan.scan_meter_files(typed_lines(file_lines), landed_files, first_form_only)
+
+
+def has_report(store: Store) -> bool:
+    """Whether an output folder holds an anomaly report."""
+    return store.has(_REPORT)
+
+
+def write_report(store: Store, result: scan.Scan) -> DataFrame:
+    """Store a scan with its summary, and return its report as stored."""
+    report = scan.flatten_report(store.write(_REPORT, scan.nest_report(result.report), "json"))
+    summary, _ = together(
+        store.spark,
+        views.key_findings(report).first,
+        lambda: store.write(_NEGATIVE_POSITIONS, scan.negative_positions(result.negatives, report), "json"),
+    )
+    store.report("anomaly_scan", **summary.asDict())
+    return report
 
 
 def stored_report(store: Store, data_dir: str) -> DataFrame:
     """The nested anomaly report of an output folder, scanning first if it has none yet."""
-    if not store.has(_REPORT):
-        anomaly_scan(store.spark, data_dir, store.root.path)
+    if not has_report(store):
+        write_report(store, _scan(store.spark, data_dir))
     return store.read(_REPORT, scan.NESTED_REPORT_SCHEMA, "json")
 
 
@@ -46,16 +64,7 @@ def anomaly_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The report has one nested entry per node and, beside them, the position of every negative value.
     A broken or empty file gets an ERROR entry and does not stop the run.
     """
-    store = Store(spark, out_dir)
-    result = _scan(spark, data_dir)
-    report = scan.flatten_report(store.write(_REPORT, scan.nest_report(result.report), "json"))
-    summary, _ = together(
-        spark,
-        views.key_findings(report).first,
-        lambda: store.write(_NEGATIVE_POSITIONS, scan.negative_positions(result.negatives, report), "json"),
-    )
-    store.report("anomaly_scan", **summary.asDict())
-    return report
+    return write_report(Store(spark, out_dir), _scan(spark, data_dir))
 
 
 def single_format_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +72,15 @@ def single_format_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Parsers that guess one format per file see the archive this way, so this explains their reports.
     """
-    tables = read_tables(spark, data_dir, "file_lines", "landed_files")
-    return scan.scan_meter_files(*tables, first_form_only=True).report
+    return _scan(spark, data_dir, first_form_only=True).report
 
 
 def incremental_anomaly_scan(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date | str | None = None,
+    shards: int = SHARDS,
 ) -> DataFrame:
     """Scan the meter files that have landed up to ``run_date`` and are not yet in the standing report.
 
@@ -79,14 +91,14 @@ def incremental_anomaly_scan(
     store = Store(spark, out_dir)
     file_lines, landed_files = read_tables(spark, data_dir, "file_lines", "landed_files")
     schema = f"{scan.REPORT_SCHEMA}, landed_at timestamp_ntz"
-    standing = StandingTable(store, "standing_report", schema, "shard", shard_of("node"))
+    standing = sharded_table(store, "standing_report", schema, "node", shards)
 
     landed = landed_files.where(within_days("landed_at", None, run_date))
     due = meter_files(landed).select("file_name", F.col("file_node").alias("node"), "landed_at")
     pending = stage(due.join(standing.read(), ["node", "landed_at"], "left_anti"))
     if not pending.isEmpty():
         lines = join_lookup(file_lines, pending.select("file_name"), "file_name", "left_semi", spread_by="line_no")
-        standing.upsert(scan.scan_meter_files(lines, pending).report.join(pending, "node"), ["node"])
+        standing.upsert(scan.scan_meter_files(typed_lines(lines), pending).report.join(pending, "node"), ["node"])
     return store.write("finished_scan_runs", scan.runs_by_landing_date(standing.read()))
 
 
@@ -150,4 +162,4 @@ def node_drilldown(spark: SparkSession, data_dir: str, node: str = "G1V22N1") ->
     """Look up one node: its scan status and its whole series with spikes marked. Reads only its file."""
     is_its_file = F.col("file_name") == node + SUFFIX
     lines, listed = (table.where(is_its_file) for table in read_tables(spark, data_dir, "file_lines", "landed_files"))
-    return views.drill_down(scan.scan_meter_files(lines, listed).report, lines)
+    return views.drill_down(scan.scan_meter_files(typed_lines(lines), listed).report, lines)

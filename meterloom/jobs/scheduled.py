@@ -5,15 +5,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import week_label, within_days, year_month
+from meterloom.functions.clock import day_label, day_of, within_days, year_month
 from meterloom.functions.numbers import is_true
 from meterloom.operators.lineage import checkpoint, stage
 from meterloom.plans import arrivals
 from meterloom.session import together
 from meterloom.sources.feed import is_placed
-from meterloom.sources.standing import StandingTable, shard_of
+from meterloom.sources.standing import SHARDS, StandingTable, sharded_table
 from meterloom.sources.store import Store
-from meterloom.sources.tables import SCHEMAS, read_table
+from meterloom.sources.tables import SCHEMAS, read_files, read_table, table_files
 
 
 def reading_corrections_merge(
@@ -26,10 +26,10 @@ def reading_corrections_merge(
     """Merge the deliveries received within some dates, or all of them, into the table of current readings.
 
     Deliveries may be merged in any order, together or twice: an older message never replaces a newer
-    one. Only the weeks that they have readings for are rewritten. Rows without node or time are quarantined.
+    one. Only the days that they have readings for are rewritten. Rows without node or time are quarantined.
     """
     store = Store(spark, out_dir)
-    current = StandingTable(store, "current_readings", arrivals.CURRENT_SCHEMA, "week", week_label("ts"))
+    current = StandingTable(store, "current_readings", arrivals.CURRENT_SCHEMA, "day", day_label("ts"))
     quarantine = StandingTable(store, "unplaced_readings", SCHEMAS["readings"], "month", year_month("received_at"))
     deliveries = read_table(spark, data_dir, "readings").where(within_days("received_at", first_date, last_date))
     together(
@@ -40,41 +40,56 @@ def reading_corrections_merge(
     return current.read()
 
 
+def _due_dates(files: DataFrame, checked: DataFrame, run_date: date | str | None) -> tuple[date | None, date | None]:
+    """The first and last date to check, where ``None`` is open. A new file reopens the dates of its rows."""
+    last = run_date and date.fromisoformat(str(run_date))
+    (checked_until,) = checked.agg(F.max("checked_until")).first()
+    if checked_until is None:
+        return None, last
+    landed = read_files("readings", files.join(checked, files.columns, "left_anti"))
+    (earliest,) = landed.agg(day_of(F.min("received_at"))).first()
+    return min(checked_until + timedelta(days=1), earliest or date.max), last and max(last, checked_until)
+
+
 def daily_quality_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date | str | None = None,
+    shards: int = SHARDS,
 ) -> DataFrame:
     """Check the arrivals of each date up to ``run_date``, update the nodes' figures and raise alerts.
 
-    Missed dates are caught up in the same pass. A given date must be over. Without one, all dates are
-    checked and the newest stays open, so the next run checks it again with whatever has arrived since.
-    The settled figures are written last and tell which dates are finished, so a stopped run can simply
-    be started again. Returns the rows of all runs so far.
+    Missed dates are caught up in the same pass; without a date, all are. If a file lands with rows that were received
+    on a date already checked, the runs from that date on are made again, so the outcome never depends on when files
+    land. The list of checked files is written last, so a stopped run can simply be started again.
+    Returns the rows of all runs so far.
     """
     store = Store(spark, out_dir)
-    standing = StandingTable(store, "standing_quality", arrivals.STANDING_SCHEMA, "shard", shard_of("node"))
-    settled = StandingTable(store, "settled_quality", arrivals.STANDING_SCHEMA, "shard", shard_of("node"))
+    standing = sharded_table(store, "standing_quality", arrivals.STANDING_SCHEMA, "node", shards)
+    checked = sharded_table(store, "checked_files", arrivals.CHECKED_FILES_SCHEMA, "path", 1)
     seen_hours = StandingTable(store, "seen_hours", arrivals.SEEN_HOURS_SCHEMA, "month", year_month("day"))
-    runs = StandingTable(store, "quality_runs", arrivals.RUN_SCHEMA, "month", year_month("run_date"))
+    runs = StandingTable(store, "quality_runs", arrivals.RUN_HISTORY_SCHEMA, "month", year_month("run_date"))
     alerts = StandingTable(store, "quality_alerts", arrivals.RUN_SCHEMA, "month", year_month("run_date"))
 
-    (finished,) = settled.read().agg(F.max("run_date")).first()
-    is_finished = is_true(F.col("run_date") <= F.lit(finished))
-    is_pending = within_days("received_at", finished and finished + timedelta(days=1), run_date)
-    digest = stage(arrivals.digest_arrivals(read_table(spark, data_dir, "readings").where(is_pending)))
-    # Hours that were recorded for unfinished dates must not count as seen before.
-    seen_before = seen_hours.read_touched_by(digest).where(is_finished)
-    figures = checkpoint(arrivals.advance_figures(digest, seen_before, settled.read()))
+    # Listed before the table is read, so that a file which lands in between counts as new next time.
+    files = table_files(spark, data_dir, "readings")
+    first, last = _due_dates(files, checked.read(), run_date)
+    due = read_table(spark, data_dir, "readings").where(within_days("received_at", first, last))
+    digest = stage(arrivals.digest_arrivals(due))
+    is_finished = is_true(F.col("run_date") < F.lit(first))
+    later_runs = runs.read([month for month in runs.partitions() if first and month >= first.isoformat()[:7]])
+    before = arrivals.figures_before(standing.read(), later_runs, first)
+    figures = checkpoint(arrivals.advance_figures(digest, seen_hours.read_touched_by(digest).where(is_finished), before))
     (newest,) = figures.agg(F.max("run_date")).first()
-    if newest is None:
-        return runs.read()
-
-    outdated_alerts = alerts.read_touched_by(digest).where(~is_finished & (F.col("run_date") <= newest))
-    together(
-        spark,
-        lambda: seen_hours.upsert(digest, ["node", "day", "run_date"]),
-        lambda: runs.upsert(figures, ["run_date", "node"]),
-        lambda: alerts.swap(outdated_alerts, figures.where("alert")),
-        lambda: standing.upsert(arrivals.figures_as_of(figures, newest), ["node"]),
-    )
-    settled.upsert(arrivals.figures_as_of(figures, newest if run_date else newest - timedelta(days=1)), ["node"])
-    return runs.read()
+    if newest is not None:
+        outdated_alerts = alerts.read_touched_by(digest).where(~is_finished & (F.col("run_date") <= newest))
+        together(
+            spark,
+            lambda: seen_hours.upsert(digest, ["node", "day", "run_date"]),
+            lambda: runs.upsert(figures, ["run_date", "node"]),
+            lambda: alerts.swap(outdated_alerts, figures.where("alert")),
+        )
+        standing.upsert(figures.where("is_latest"), ["node"])
+        checked.replace(files.withColumn("checked_until", F.lit(last or newest)))
+    return runs.read().drop("before")

@@ -24,6 +24,11 @@ STANDING_SCHEMA = (
     "node string, run_date date, messages bigint, negatives bigint, first_hour timestamp_ntz, "
     "last_hour timestamp_ntz, covered_hours bigint, missing_hours bigint"
 )
+# Each run keeps the figures that it started from, so that its date can be checked again.
+RUN_HISTORY_SCHEMA = f"{RUN_SCHEMA}, before struct<{STANDING_SCHEMA}>"
+CHECKED_FILES_SCHEMA = "path string, stamp bigint, checked_until date"
+
+_STANDING_COLUMNS = [column.split()[0] for column in STANDING_SCHEMA.split(",")]
 
 
 def _keep_newest(versions: DataFrame) -> DataFrame:
@@ -62,8 +67,8 @@ def digest_arrivals(readings: DataFrame) -> DataFrame:
 def advance_figures(arrivals: DataFrame, seen_hours: DataFrame, standing: DataFrame) -> DataFrame:
     """Each node's figures after every run in ``arrivals``, continuing from what earlier runs left.
 
-    Any number of runs are worked out in one pass. The result has the columns of both ``RUN_SCHEMA``
-    and ``STANDING_SCHEMA``, and the node's ``next_run_date``.
+    Any number of runs are worked out in one pass. The result has the columns of both ``RUN_HISTORY_SCHEMA``
+    and ``STANDING_SCHEMA``, and tells which row ``is_latest`` for its node.
     """
     earlier_runs = Window.partitionBy("node", "day").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     runs = (
@@ -90,7 +95,8 @@ def advance_figures(arrivals: DataFrame, seen_hours: DataFrame, standing: DataFr
         .withColumns(
             {
                 "missing_change": F.col("missing_hours") - F.lag("missing_hours", default=0).over(so_far),
-                "next_run_date": F.lead("run_date").over(so_far),
+                "before": F.lag(F.struct(*_STANDING_COLUMNS)).over(so_far),
+                "is_latest": F.lead("run_date").over(so_far).isNull(),
             }
         )
         .where(F.col("new_messages").isNotNull())
@@ -98,7 +104,9 @@ def advance_figures(arrivals: DataFrame, seen_hours: DataFrame, standing: DataFr
     )
 
 
-def figures_as_of(figures: DataFrame, run_date: date) -> DataFrame:
-    """Of the result of ``advance_figures``, each node's last row up to a date."""
-    is_superseded = is_true(F.col("next_run_date") <= run_date)
-    return figures.where((F.col("run_date") <= run_date) & ~is_superseded)
+def figures_before(standing: DataFrame, later_runs: DataFrame, run_date: date | None) -> DataFrame:
+    """Each node's figures before a date: its standing ones if they are that old, else what its next run began with."""
+    is_earlier = is_true(F.col("run_date") < F.lit(run_date))
+    current = standing.where(is_earlier)
+    rewound = later_runs.where(~is_earlier).select("before.*").where(is_earlier)
+    return current.unionByName(rewound.join(current, "node", "left_anti"))

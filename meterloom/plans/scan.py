@@ -11,7 +11,7 @@ from meterloom.operators.joins import join_lookup, stacked
 from meterloom.operators.lineage import checkpoint
 from meterloom.operators.ordering import first_per_group
 from meterloom.plans.checks import FINDING_COUNTS, finding_count, run_checks
-from meterloom.sources.meter_files import is_too_wide, meter_files, parse_meter_lines
+from meterloom.sources.meter_files import meter_files, parse_meter_lines
 
 LISTED_SPIKE_TIMES = 5
 STATUSES = ("OK", "ANOMALY", "ERROR")
@@ -37,22 +37,23 @@ class Scan:
     negatives: DataFrame
 
 
-def file_series(file_lines: DataFrame, first_form_only: bool = False) -> DataFrame:
-    """The reading lines of all meter files as a series. The file's name is its node, whatever the lines say.
-
-    With ``first_form_only``, a line is left out unless its time is written like the first of its file.
-    """
-    lines = parse_meter_lines(file_lines).where(F.isnotnull("ts"))
+def _series(lines: DataFrame, first_form_only: bool = False) -> DataFrame:
+    lines = lines.where(F.isnotnull("ts"))
     if first_form_only:
         forms = checkpoint(lines.groupBy("file_node").agg(F.min_by("time_form", "line_no").alias("time_form")))
         lines = join_lookup(lines, forms, forms.columns, "left_semi", spread_by="line_no")
     return lines.selectExpr("file_node AS node", "line_no", "ts", "kwh")
 
 
-def _files(file_lines: DataFrame, landed_files: DataFrame) -> DataFrame:
+def file_series(file_lines: DataFrame) -> DataFrame:
+    """The reading lines of all meter files as a series. The file's name is its node, whatever the lines say."""
+    return _series(parse_meter_lines(file_lines))
+
+
+def _files(lines: DataFrame, landed_files: DataFrame) -> DataFrame:
     """The ``node`` of each meter file that has lines or is listed, and its first ``wide_line`` if it has any."""
-    wide_lines = file_lines.select("file_name", F.when(is_too_wide(), F.col("line_no")).alias("wide_line"))
-    files = meter_files(stacked(wide_lines, landed_files))
+    wide_lines = lines.selectExpr("file_node", "if(too_wide, line_no, NULL) AS wide_line")
+    files = stacked(wide_lines, meter_files(landed_files))
     return files.groupBy(F.col("file_node").alias("node")).agg(F.min("wide_line").alias("wide_line"))
 
 
@@ -62,18 +63,19 @@ def _first_spike_times(spikes: DataFrame) -> DataFrame:
     return first.groupBy("node").agg(listed["label"].alias("spike_times"))
 
 
-def scan_meter_files(file_lines: DataFrame, landed_files: DataFrame, first_form_only: bool = False) -> Scan:
-    """Run the four checks on every meter file.
+def scan_meter_files(lines: DataFrame, landed_files: DataFrame, first_form_only: bool = False) -> Scan:
+    """Run the four checks on every meter file, from its ``typed_lines``.
 
     A file without a reading line, or with any line that is too wide, gets the status ERROR.
+    With ``first_form_only``, a line is left out unless its time is written like the first of its file.
     """
-    checks = run_checks(file_series(file_lines, first_form_only), "line_no")
+    checks = run_checks(_series(lines, first_form_only), "line_no")
     error = """
         CASE WHEN wide_line IS NOT NULL THEN concat('line ', wide_line, ' has too many fields')
              WHEN records IS NULL THEN 'no line with a readable time' END
     """
     report = (
-        _files(file_lines, landed_files)
+        _files(lines, landed_files)
         .join(checks.nodes, "node", "left")
         .join(_first_spike_times(checks.spikes), "node", "left")
         .withColumns({"error": F.expr(error), "max_spike_kwh": F.bround("max_spike_kwh", 3)})

@@ -20,8 +20,8 @@ def _name_in(uri: str) -> Column:
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def numbered_lines(spark: SparkSession, folder: str, known_files: DataFrame) -> DataFrame:
-    """The ``file_name``, ``line_no`` and ``line`` of all text in a folder, without the files already known.
+def numbered_lines(spark: SparkSession, folder: str, copies: DataFrame) -> DataFrame:
+    """The ``line_no`` and ``line`` of all text in those of a folder's files that have a ``file_name`` and ``copy``.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and the sizes of the
     file's earlier blocks give the offset.
@@ -32,32 +32,47 @@ def numbered_lines(spark: SparkSession, folder: str, known_files: DataFrame) ->
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    lines = stage(join_lookup(text, known_files, "file_name", "left_anti", spread_by="block"))
+    lines = stage(join_lookup(text, copies.select("file_name", "copy"), "file_name", spread_by="block"))
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
     blocks = lines.groupBy("file_name", "block").agg((lines_so_far - F.max("serial")).alias("offset"))
-    return lines.join(blocks, ["file_name", "block"]).selectExpr("file_name", "serial + offset AS line_no", "line")
+    placed = lines.join(blocks, ["file_name", "block"])
+    return placed.selectExpr("file_name", "serial + offset AS line_no", "line", "copy")
 
 
-def file_listing(spark: SparkSession, folder: str, file_lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Every file that is in a folder or in the source's manifest, with ``listed_bytes`` and ``landed_at``.
+def new_copies(spark: SparkSession, folder: str, manifest: DataFrame, listed: DataFrame, held: DataFrame) -> DataFrame:
+    """The files in a folder or its manifest that are not ``held``, or that lie there with another size or time.
 
-    Stored lines have lost their byte order marks and carriage returns. The announced size is lowered
-    by as much, so that it differs from the size of the lines only if the download does.
+    ``copy`` follows from a ``stamp`` of these two and from how often the file was ``listed`` before,
+    so a run that is repeated after a stop gives the same.
     """
     files = spark.read.format("binaryFile").load(folder)
     # Spark lists empty files but gives no row for them.
-    names = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string").select(_name_in("uri"))
+    names = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string").select(_name_in("uri"), "uri")
     sizes = files.select(_name_in("_metadata.file_path"), "length", "modificationTime")
-    text = file_lines.groupBy("file_name").agg(F.sum(F.octet_length("line") + 1).alias("text_bytes"))
     return (
         names.join(manifest.dropDuplicates(["file_name"]), "file_name", "full")
         .join(sizes, "file_name", "left")
-        .join(text, "file_name", "left")
-        .select(
-            "file_name",
-            (F.col("announced_bytes") - or_zero("length") + or_zero("text_bytes")).alias("listed_bytes"),
-            utc_to_local(_in_utc(F.coalesce("modificationTime", F.current_timestamp()))).alias("landed_at"),
-        )
+        .join(held.selectExpr("file_name", "stamp AS held_stamp", "copy AS held_copy"), "file_name", "left")
+        .join(listed.groupBy("file_name").agg(F.count("*").alias("landings")), "file_name", "left")
+        .withColumn("stamp", F.xxhash64("length", "modificationTime"))
+        .where("held_copy IS NULL OR uri IS NOT NULL AND stamp IS DISTINCT FROM held_stamp")
+        .withColumn("copy", F.xxhash64("stamp", "landings"))
+    )
+
+
+def file_listing(copies: DataFrame, file_lines: DataFrame) -> DataFrame:
+    """The rows of ``landed_files`` for some ``new_copies`` whose lines are stored.
+
+    Stored lines have lost their byte order marks and carriage returns. The announced size is lowered
+    by as much, so that it differs from the size of the lines only if the download does.
+    """
+    text = file_lines.groupBy("file_name", "copy").agg(F.sum(F.octet_length("line") + 1).alias("text_bytes"))
+    return copies.join(text, ["file_name", "copy"], "left").select(
+        "file_name",
+        (F.col("announced_bytes") - or_zero("length") + or_zero("text_bytes")).alias("listed_bytes"),
+        utc_to_local(_in_utc(F.coalesce("modificationTime", F.current_timestamp()))).alias("landed_at"),
+        "copy",
+        "stamp",
     )
 
 

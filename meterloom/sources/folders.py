@@ -46,6 +46,14 @@ class Location:
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
         return [Location(self.spark, match.getPath().toString()) for match in matches]
 
+    def read_text(self) -> str:
+        """Read a small file."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Write a small file, such as a marker or a job's summary."""
         stream = self._file_system.create(self._hadoop_path)
@@ -78,7 +86,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         path = tempfile.mkdtemp(prefix="meterloom-")
     if context.getCheckpointDir() is None:

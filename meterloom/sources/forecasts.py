@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.columns import computed_once
 from meterloom.functions.numbers import finite
 from meterloom.functions.text import parse_utc_time
+from meterloom.operators.lineage import stage
 
 # Column of the weather tables -> key in an entry's details.
 MEASURE_KEYS = {
@@ -19,14 +20,21 @@ MEASURES = tuple(MEASURE_KEYS)
 # Measures are read as variants, so that one of the wrong type is null and spoils nothing else.
 _DETAILS = ", ".join(f"{key}: variant" for key in MEASURE_KEYS.values())
 _ENTRY = f"struct<time: string, data: struct<instant: struct<details: struct<{_DETAILS}>>>>"
-_RESPONSE = f"struct<properties: struct<timeseries: array<{_ENTRY}>>>"
+_RESPONSE = f"struct<properties: struct<timeseries: array<{_ENTRY}>>, seal: variant>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse(body: Column) -> Column:
-    # from_json ignores whatever follows the first value. Inside an envelope, such a tail is an error.
-    envelope = F.concat(F.lit('{"response":'), body, F.lit(',"complete":true}'))
-    return F.from_json(envelope, f"response {_RESPONSE}, complete boolean", _STRICT_JSON)
+def _seal() -> Column:
+    return F.xxhash64("body").cast("string")
+
+
+def _parse_sealed() -> Column:
+    """The body as the first of two elements in an array, the second of which holds the body's own hash.
+
+    ``from_json`` ignores whatever follows the first value. A body with such a tail cannot leave the seal in place.
+    """
+    sealed = F.concat(F.lit("["), "body", F.lit(',{"seal":'), _seal(), F.lit("}]"))
+    return F.from_json(sealed, f"array<{_RESPONSE}>", _STRICT_JSON)
 
 
 def _is_whole(entry: Column) -> Column:
@@ -40,28 +48,35 @@ def parse_forecasts(weather_payloads: DataFrame) -> DataFrame:
         .when(F.col("entries").isNull(), "not_a_forecast")
         .when(~F.forall("entries", _is_whole), "bad_entry")
     )
+    is_one_value = F.to_json(F.get("parsed", 1)["seal"]) == _seal()
     return (
-        weather_payloads.withColumn("parsed", computed_once(_parse(F.col("body"))))
-        .withColumn("entries", F.when(F.col("parsed.complete"), F.col("parsed.response.properties.timeseries")))
+        weather_payloads.withColumn("parsed", computed_once(_parse_sealed()))
+        .withColumn("entries", F.when(is_one_value, F.get("parsed", 0)["properties"]["timeseries"]))
         .select("payload_id", "area", "fetched_at", "entries", problem.alias("problem"))
     )
 
 
+def typed_forecasts(weather_payloads: DataFrame) -> DataFrame:
+    """``parse_forecasts`` for a job that reads them several times: parsed once, and staged."""
+    return stage(parse_forecasts(weather_payloads))
+
+
 def bad_forecasts(forecasts: DataFrame) -> DataFrame:
     """The parsed responses that give no rows because of a problem."""
     return forecasts.where(F.col("problem").isNotNull()).drop("entries")
 
 
-def forecast_entries(forecasts: DataFrame) -> DataFrame:
+def forecast_entries(forecasts: DataFrame, *carried: str) -> DataFrame:
     """One flat row per entry of each good response; ``position`` is its place in the response, from 1."""
     entries = forecasts.where(F.col("problem").isNull()).select(
-        "payload_id", "area", F.posexplode("entries").alias("index", "entry")
+        "payload_id", "area", *carried, F.posexplode("entries").alias("index", "entry")
     )
     details = F.col("entry.data.instant.details")
     return entries.select(
         "payload_id",
         (F.col("index") + 1).alias("position"),
         "area",
+        *carried,
         parse_utc_time(F.col("entry.time")).alias("time_utc"),
         # As JSON text only a number casts to a number: a string keeps its quotes.
         *(finite(F.to_json(details[key]).try_cast("double")).alias(name) for name, key in MEASURE_KEYS.items()),

@@ -1,10 +1,11 @@
 """Meter files: one ``<node>.txt`` per node, a header and then ``node;time;energy`` lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.columns import computed_once
 from meterloom.functions.text import day_first_form, field, is_blank, parse_day_first_time, parse_decimal_comma
+from meterloom.operators.lineage import stage
 
 SUFFIX = ".txt"
 SEPARATOR = ";"
@@ -17,33 +18,41 @@ def meter_files(files: DataFrame) -> DataFrame:
     return files.where(name.endswith(SUFFIX)).withColumn("file_node", F.left(name, F.length(name) - len(SUFFIX)))
 
 
-def is_too_wide() -> Column:
-    """Whether a line has more fields than a meter file should, empty ones included."""
-    return F.substring_index("line", SEPARATOR, len(FIELDS)) != F.col("line")
-
-
-def parse_meter_lines(file_lines: DataFrame) -> DataFrame:
-    """Every line after the header of every meter file, typed. Works on a batch or a stream, without a shuffle.
-
-    ``ts`` is set exactly for the reading lines, and ``reason`` exactly for the rejected ones; blank lines have neither.
-    """
-    time, too_wide = F.col("time"), F.size("fields") > len(FIELDS)
+def _parse(file_lines: DataFrame) -> DataFrame:
+    time, too_wide, is_header = F.col("time"), F.col("too_wide"), F.col("line_no") <= 1
     reason = (
-        F.when(F.isnotnull("ts") | is_blank("line"), None)
+        F.when(F.isnotnull("ts") | is_header | is_blank("line"), None)
         .when(too_wide, "too_many_fields")
         .when(time.isNull(), "missing_time")
         .otherwise("bad_time")
     )
     return (
-        meter_files(file_lines.where("line_no > 1"))
+        meter_files(file_lines)
         .withColumn("fields", F.split("line", SEPARATOR, len(FIELDS) + 1))
         .withColumns({name: field("fields", index) for index, name in enumerate(FIELDS)})
-        .withColumn("ts", computed_once(F.when(~too_wide, parse_day_first_time(time))))
+        .withColumn("too_wide", F.size("fields") > len(FIELDS))
+        .withColumn("ts", computed_once(F.when(~too_wide & ~is_header, parse_day_first_time(time))))
         .withColumns({"kwh": parse_decimal_comma(F.col("energy")), "time_form": day_first_form(time), "reason": reason})
         .drop("fields", "time", "energy")
     )
 
 
+def parse_meter_lines(file_lines: DataFrame) -> DataFrame:
+    """Every line after the header of every meter file, typed. Works on a batch or a stream, without a shuffle.
+
+    ``ts`` is set exactly for the reading lines, and ``reason`` exactly for the rejected ones; blank lines have neither.
+    """
+    return _parse(file_lines.where("line_no > 1"))
+
+
+def typed_lines(file_lines: DataFrame) -> DataFrame:
+    """``parse_meter_lines`` for a job that reads them several times: parsed once, and staged.
+
+    Only rejected lines keep their text. Headers are included, with neither a time nor a reason.
+    """
+    return stage(_parse(file_lines).withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
+
+
 def accepted(parsed_lines: DataFrame) -> DataFrame:
     """The reading lines: at most three fields, of which the second is a readable time."""
     return parsed_lines.where(F.col("ts").isNotNull()).select("file_node", "line_no", "node", "ts", "kwh")

@@ -1,38 +1,29 @@
-"""Parquet tables that scheduled and streaming jobs change a little at a time.
+"""Parquet tables that scheduled and streaming jobs change a little at a time. Each has one writer at a time."""
 
-Both kinds are plain partitioned folders that any tool can read. Each has one writer at a time.
-"""
-
-from collections.abc import Callable, Iterable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from meterloom.operators.lineage import stage
-from meterloom.sources.folders import Location, ScratchFolder
+from meterloom.rules import BadParameter
 from meterloom.sources.store import Store, no_rows
 
-_SHARDS = 8
-
-
-def shard_of(key: str) -> Column:
-    """A partition label for tables with one row per key and no time to go by."""
-    return F.pmod(F.xxhash64(key), F.lit(_SHARDS)).cast("string")
-
-
-def _read_folders(store: Store, folders: Iterable[Location], schema: StructType) -> DataFrame:
-    paths = [folder.path for folder in folders]
-    return store.spark.read.schema(schema).parquet(*paths) if paths else no_rows(store.spark, schema)
+SHARDS = 8
 
 
 class StandingTable:
     """A table that is updated by rewriting only the partitions that a change touches.
 
-    Spark's partition overwrite deletes a partition before it moves the new one in. So a change is
-    first written in full beside the table; if the job then stops, opening the table finishes it.
+    Each partition has two slots, ``<partition>=<label>/slot=0`` and ``slot=1``. A change is written to the free
+    slots, and takes effect for all its partitions at once when a small manifest names them. The manifest alternates
+    between two files in the same way. So wherever a job stops, a reader sees the whole old table or the whole new one.
 
-    ``label`` gives a row's partition as short plain text, and ``partition`` names the folders.
+    ``label`` gives a row's partition as short plain text.
     """
 
     def __init__(self, store: Store, name: str, schema: str, partition: str, label: Column):
@@ -42,41 +33,43 @@ class StandingTable:
         self._partition = partition
         self._label = label
         self._folder = store.root / name
-        self._changes = store.root / f"{name}.changes"
-        for change in self._changes.glob("*"):
-            if (change / "ready").exists() and not self._applied_marker(change).exists():
-                self._apply(change)
 
     def exists(self) -> bool:
         """Whether the table has been written before."""
-        return self._store.has(self.name)
+        return self._manifest()["version"] > 0
 
     def partitions(self) -> list[str]:
         """The labels of the stored partitions."""
-        return self._labels_in(self._folder) if self.exists() else []
+        return list(self._manifest()["slots"])
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The whole table or some partitions of it; no rows before the first write."""
-        labels = [label for label in self.partitions() if partitions is None or label in partitions]
-        return _read_folders(self._store, (self._folder / self._subfolder(label) for label in labels), self._schema)
+        paths = [
+            (self._folder / f"{self._partition}={label}/slot={slot}").path
+            for label, slot in self._manifest()["slots"].items()
+            if partitions is None or label in partitions
+        ]
+        spark = self._store.spark
+        return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
 
     def read_touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored partitions that some rows belong to."""
-        return self.read(self._partitions_of(rows) if self.exists() else [])
+        return self.read(self.partitions_of(rows) if self.exists() else [])
 
-    def replace(self, rows: DataFrame, clear: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of their partitions, and empty the others named in ``clear``."""
-        labelled = self._with_labels(rows).hint("rebalance", self._partition)
-        if not self.exists():
-            self._store.write(self.name, labelled, partition_by=self._partition)
-            return
-        change = ScratchFolder(self._changes)
-        labelled.write.parquet((change / "rows").path, partitionBy=self._partition)
-        for label in set(clear) - set(self._labels_in(change / "rows")):
-            (change / "emptied" / self._subfolder(label)).write_text("")
-        (change / "ready").write_text("")
-        self._apply(change)
-        change.remove()
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The labels of the partitions that some rows belong to."""
+        return [label for (label,) in rows.select(self._label).distinct().collect()]
+
+    def replace(self, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
+        """Make ``rows`` the whole content of some partitions, which must include theirs, or of the table."""
+        manifest, earlier_files = self._manifest(), self._files(partitions)
+        slots = manifest["slots"]
+        free_slot = self._label.isin([label for label in slots if slots[label] == 0]).cast("int")
+        placed = rows.select(*self._schema.names, self._label.alias(self._partition), free_slot.alias("slot"))
+        self._store.write_partitions(self.name, placed.hint("rebalance", self._partition), self._partition, "slot")
+        kept = {} if partitions is None else {label: slots[label] for label in slots.keys() - set(partitions)}
+        written = {label: int(slot) for label, slot, _ in self._files(partitions) - earlier_files}
+        self._publish(manifest | {"version": manifest["version"] + 1, "slots": kept | written})
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``rows`` touch by ``combine(stored rows, rows)``."""
@@ -84,14 +77,22 @@ class StandingTable:
             self.replace(rows)
             return
         rows = stage(rows.select(*self._schema.names))
-        touched = self._partitions_of(rows)
-        if touched:
-            self.replace(combine(self.read(touched), rows))
+        if touched := self.partitions_of(rows):
+            self.replace(combine(self.read(touched), rows), touched)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows in place of stored ones with the same keys. A key must stay in one partition."""
         self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
+    def accumulate(self, batch_id: int, rows: DataFrame, key: str, aggregates: Mapping[str, Callable]) -> None:
+        """Fold one batch's figures into each key's row. The table's column ``batch`` keeps it from counting twice."""
+
+        def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.unionByName(new.join(stored, [key, "batch"], "left_anti"))
+            return both.groupBy(key).agg(*(of(name).alias(name) for name, of in {**aggregates, "batch": F.max}.items()))
+
+        self.merge(rows.withColumn("batch", F.lit(batch_id).cast("bigint")), add)
+
     def swap(self, old: DataFrame, new: DataFrame) -> None:
         """Put ``new`` in place of the stored rows ``old``, rewriting only the partitions where they differ."""
         if not self.exists():
@@ -99,56 +100,58 @@ class StandingTable:
             return
         new = stage(new.select(*self._schema.names))
         gone, added = stage(old.exceptAll(new)), stage(new.exceptAll(old))
-        touched = self._partitions_of(gone.union(added))
-        if touched:
-            self.replace(self.read(touched).exceptAll(gone).union(added), clear=touched)
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return [label for (label,) in rows.select(self._label).distinct().collect()]
+        if touched := self.partitions_of(gone.union(added)):
+            self.replace(self.read(touched).exceptAll(gone).union(added), touched)
 
-    def _subfolder(self, label: str) -> str:
-        return f"{self._partition}={label}"
+    def _files(self, partitions: Sequence[str] | None) -> set[tuple[str, ...]]:
+        """The label, slot and name of each file in either slot of some partitions, or of all."""
+        found = self._folder.glob(f"{self._partition}={{{','.join(partitions or '*')}}}/slot=?/*.parquet")
+        return {tuple(part.rpartition("=")[2] for part in file.path.split("/")[-3:]) for file in found}
 
-    def _labels_in(self, folder: Location) -> list[str]:
-        return [match.name.partition("=")[2] for match in folder.glob(self._subfolder("*"))]
+    def _manifest(self) -> dict:
+        versions = [{"version": 0, "partition": self._partition, "slots": {}}]
+        for file in self._folder.glob("_manifest-?.json"):
+            # A manifest that was cut short has not taken effect.
+            with suppress(json.JSONDecodeError):
+                versions.append(json.loads(file.read_text()))
+        manifest = max(versions, key=itemgetter("version"))
+        if manifest["partition"] != self._partition:
+            raise BadParameter(f"{self.name} is stored by {manifest['partition']}, not by {self._partition}.")
+        return manifest
 
-    def _with_labels(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._schema.names, self._label.alias(self._partition))
+    def _publish(self, manifest: dict) -> None:
+        (self._folder / f"_manifest-{manifest['version'] % 2}.json").write_text(json.dumps(manifest, sort_keys=True))
 
-    def _applied_marker(self, change: Location) -> Location:
-        # It lies outside the change, so that a half-removed change is never taken for an open one.
-        return self._changes / "applied" / change.name
 
-    def _apply(self, change: Location) -> None:
-        rows = _read_folders(self._store, (change / "rows").glob(self._subfolder("*")), self._schema)
-        self._store.write_partitions(self.name, self._with_labels(rows), self._partition)
-        for label in self._labels_in(change / "emptied"):
-            rows.limit(0).write.parquet((self._folder / self._subfolder(label)).path, mode="overwrite")
-        self._applied_marker(change).write_text("")
+def sharded_table(store: Store, name: str, schema: str, key: str, shards: int = SHARDS) -> StandingTable:
+    """A table with no time to go by, partitioned by a key's hash. With more shards, a small change rewrites less."""
+    if shards < 1:
+        raise BadParameter("A table needs at least one shard.")
+    return StandingTable(store, name, schema, f"shard_of_{shards}", F.pmod(F.xxhash64(key), shards).cast("string"))
 
 
 class BatchLog:
-    """An append-only table with one folder per ``month`` label and micro-batch.
+    """An append-only table with one folder per ``period`` label and micro-batch.
 
-    A repeated batch replaces itself, and a read neither lists nor opens the months that it does not ask for.
+    A repeated batch replaces itself, and a read neither lists nor opens the periods that it does not ask for.
     """
 
-    def __init__(self, store: Store, name: str, schema: str, month: Column):
+    def __init__(self, store: Store, name: str, schema: str, period: Column):
         self._store = store
         self.name = name
         self._folder = store.root / name
         self._schema = StructType.fromDDL(schema)
-        self._month = month
+        self._period = period
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store the rows of one batch."""
-        labelled = rows.select(*self._schema.names, self._month.alias("month"), F.lit(batch_id).alias("batch"))
-        self._store.write_partitions(self.name, labelled, "month", "batch")
+        labelled = rows.select(*self._schema.names, self._period.alias("period"), F.lit(batch_id).alias("batch"))
+        self._store.write_partitions(self.name, labelled, "period", "batch")
 
-    def read(self, months: Sequence[str] = ("*",), before_batch: int | None = None) -> DataFrame:
-        """The stored rows, optionally only those of some months or of earlier batches."""
-        paths = [folder.path for folder in self._folder.glob(f"month={{{','.join(months)}}}")]
-        if not paths:
+    def read(self, periods: Sequence[str] = ("*",), before_batch: int | None = None) -> DataFrame:
+        """The stored rows, optionally only those of some periods or of earlier batches."""
+        paths = [folder.path for folder in self._folder.glob(f"period={{{','.join(periods)}}}")]
+        if not paths or before_batch == 0:
             return no_rows(self._store.spark, self._schema)
         reader = self._store.spark.read.schema(StructType([*self._schema, StructField("batch", LongType())]))
         rows = reader.option("basePath", self._folder.path).parquet(*paths)

@@ -1,8 +1,10 @@
 """The input tables: their declared schemas, read as a batch or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterloom.operators.joins import join_lookup
 from meterloom.sources.folders import Location
 from meterloom.sources.store import no_rows
 
@@ -39,14 +41,34 @@ SCHEMAS = {
     "national_payloads": "payload_id bigint, fetched_at timestamp_ntz, body string",
 }
 
+# Landing only appends. It marks the archive's rows with the ``copy`` of their file, and lists the replaced copies.
+_STORED_SCHEMAS = SCHEMAS | {
+    "file_lines": f"{SCHEMAS['file_lines']}, copy bigint",
+    "landed_files": f"{SCHEMAS['landed_files']}, copy bigint, stamp bigint",
+    "replaced_copies": "file_name string, copy bigint",
+}
+
 
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Location(spark, _path(data_dir, name)).exists()
+
+
+def without_replaced_copies(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Of the stored rows of an archive table, those whose copy of the file no later download has replaced."""
+    replaced = read_as_stored(rows.sparkSession, data_dir, "replaced_copies")
+    return join_lookup(rows, replaced, replaced.columns, "left_anti", spread_by=F.struct(*rows.columns))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which is one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+    if name in ("file_lines", "landed_files") and _exists(spark, data_dir, "replaced_copies"):
+        return without_replaced_copies(read_as_stored(spark, data_dir, name), data_dir).select(rows.columns)
+    return rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -54,16 +76,29 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_table_or_nothing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table that may not have been started yet."""
-    exists = Location(spark, _path(data_dir, name)).exists()
-    return read_table(spark, data_dir, name) if exists else no_rows(spark, SCHEMAS[name])
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path`` of each file of a table, and a ``stamp`` that changes with its size or time. None is opened."""
+    files = spark.read.format("binaryFile").load(_path(data_dir, name))
+    return files.select("path", F.xxhash64("length", "modificationTime").alias("stamp"))
+
+
+def read_files(name: str, files: DataFrame) -> DataFrame:
+    """The rows in some of the ``table_files`` of a table."""
+    spark, paths = files.sparkSession, [path for (path,) in files.select("path").collect()]
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else no_rows(spark, SCHEMAS[name])
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All that landing has stored of a table, which may not have been started yet. Unmarked rows are copy 0."""
+    if not _exists(spark, data_dir, name):
+        return no_rows(spark, _STORED_SCHEMAS[name])
+    rows = spark.read.schema(_STORED_SCHEMAS[name]).parquet(_path(data_dir, name))
+    return rows.fillna(0, "copy") if "copy" in rows.columns else rows
 
 
-def append_to_table(data_dir: str, name: str, rows: DataFrame) -> DataFrame:
-    """Add rows to a table, and return all of it."""
-    rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet(_path(data_dir, name), mode="append")
-    return read_table(rows.sparkSession, data_dir, name)
+def append_to_table(data_dir: str, name: str, rows: DataFrame) -> None:
+    """Add rows to a table."""
+    rows.to(StructType.fromDDL(_STORED_SCHEMAS[name])).write.parquet(_path(data_dir, name), mode="append")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import day_of, hours, within_days, year_month
+from meterloom.functions.clock import day_label, day_of, hours, year_month
 from meterloom.rules import LATE_HOURS
 from meterloom.session import together
 from meterloom.sources.feed import is_placed, placed_rows
@@ -19,7 +19,7 @@ from meterloom.sources.tables import SCHEMAS
 
 @dataclass(frozen=True)
 class Days:
-    """Some calendar days, as filters that let a scan skip the files and row groups of all others."""
+    """Some calendar days, which name the partitions of a log or table that a batch has to read."""
 
     dates: frozenset[date]
 
@@ -42,15 +42,9 @@ class Days:
         return min(self.dates)
 
     @property
-    def months(self) -> list[str]:
-        """The months of the days in order, written yyyy-MM."""
-        return sorted({day.isoformat()[:7] for day in self.dates})
-
-    def read(self, log: BatchLog, before_batch: int | None = None) -> DataFrame:
-        """The rows of a log that have their ``ts`` on one of the days."""
-        in_range = within_days("ts", self.first, max(self.dates))
-        listed = ", ".join(f"DATE '{day}'" for day in sorted(self.dates))
-        return log.read(self.months, before_batch).where(in_range & F.expr(f"CAST(ts AS DATE) IN ({listed})"))
+    def labels(self) -> list[str]:
+        """The days in order, written yyyy-MM-dd."""
+        return sorted(day.isoformat() for day in self.dates)
 
 
 def is_late() -> Column:
@@ -70,7 +64,7 @@ class Intake:
         self._spark = store.spark
         with_reason = f"{SCHEMAS['readings']}, reason string"
         self._set_aside = BatchLog(store, "set_aside", with_reason, year_month("received_at"))
-        self.log = BatchLog(store, "timely_readings", SCHEMAS["readings"], year_month("ts"))
+        self.log = BatchLog(store, "timely_readings", SCHEMAS["readings"], day_label("ts"))
 
     def screen(self, batch: DataFrame, batch_id: int) -> Days:
         """Set aside a batch's unusable rows with their reason, and return the days of the others."""

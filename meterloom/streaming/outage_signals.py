@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import days_spanned, hours, year_month
+from meterloom.functions.clock import day_label, hour_start, hours, year_month
 from meterloom.functions.numbers import finite, is_true
-from meterloom.operators.joins import join_lookup
+from meterloom.operators.joins import sieve
 from meterloom.operators.lineage import stage
-from meterloom.operators.node_days import NODE_DAY, with_day
 from meterloom.operators.time_joins import count_following
 from meterloom.session import together
 from meterloom.sources.feed import is_placed
@@ -32,15 +31,18 @@ def signals_and_readings(grid_states: DataFrame, readings: DataFrame) -> DataFra
     return signals.union(metered).where(is_placed() & ~is_late())
 
 
+def _near(rows: DataFrame, events: DataFrame, reach_hours: int) -> DataFrame:
+    """At least the rows in the clock hours from an event of their node to so many hours after it, or before."""
+    reached = events.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(reach_hours))))
+    return sieve(rows, reached.withColumn("ts", F.col("ts") + hours("step")), "node", hour_start("ts"))
+
+
 def verdicts(signals: DataFrame, metered: DataFrame) -> DataFrame:
     """Per distinct signal: 'silent' without readings after it, 'contradicted' if one shows load, else 'confirmed'."""
-    watched_days = signals.select(
-        "node", F.explode(days_spanned("ts", F.col("ts") + hours(CONFIRM_WITHIN_HOURS))).alias("day")
-    )
-    nearby = join_lookup(with_day(metered), watched_days.distinct(), NODE_DAY, "left_semi", spread_by="id", salt_bits=3)
+    nearby = _near(metered, signals, CONFIRM_WITHIN_HOURS)
     counts = {"readings": F.lit(True), "live_readings": F.col("live")}
     verdict = F.when(F.col("readings") == 0, "silent").when(F.col("live_readings") == 0, "confirmed")
-    return count_following(signals, nearby.drop("day").distinct(), CONFIRM_WITHIN_HOURS, counts).select(
+    return count_following(signals, nearby.distinct(), CONFIRM_WITHIN_HOURS, counts).select(
         F.col("id").alias("event_id"),
         F.col("node").alias("bus"),
         F.col("ts").alias("event_time"),
@@ -59,8 +61,8 @@ class OutageVerdicts:
 
     def __init__(self, store: Store):
         self._spark = store.spark
-        self._signals = BatchLog(store, "outage_signals", self.LOG_SCHEMA, year_month("ts"))
-        self._metered = BatchLog(store, "meter_signs_of_life", self.LOG_SCHEMA, year_month("ts"))
+        self._signals = BatchLog(store, "outage_signals", self.LOG_SCHEMA, day_label("ts"))
+        self._metered = BatchLog(store, "meter_signs_of_life", self.LOG_SCHEMA, day_label("ts"))
         self.table = StandingTable(store, "outage_verdicts", self.SCHEMA, "month", year_month("event_time"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -74,5 +76,5 @@ class OutageVerdicts:
             return
         # A reading just after midnight may answer a signal of the day before.
         signal_days = days.with_neighbours(-1)
-        signals = stage(signal_days.read(self._signals).distinct())
-        self.table.upsert(verdicts(signals, signal_days.with_neighbours(1).read(self._metered)), ["event_id"])
+        signals = stage(_near(self._signals.read(signal_days.labels), batch, -CONFIRM_WITHIN_HOURS).distinct())
+        self.table.upsert(verdicts(signals, self._metered.read(signal_days.with_neighbours(1).labels)), ["event_id"])

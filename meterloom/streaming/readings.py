@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import year_month
-from meterloom.functions.numbers import total
-from meterloom.sources.feed import current_readings, node_loads
+from meterloom.functions.clock import day_label, hour_start, hourly, year_month
+from meterloom.functions.numbers import or_zero
+from meterloom.operators.joins import sieve, stacked
+from meterloom.sources.feed import newest_message
 from meterloom.sources.standing import BatchLog, StandingTable
 from meterloom.sources.store import Store
 from meterloom.streaming.intake import Intake, timely_rows
 
+_TOTALS = ("total_kwh", "readings", "nodes")
+
 
 class DistinctReadings:
     """Appends each node, time and value once, however often and under whatever id it is delivered."""
@@ -18,15 +21,16 @@ class DistinctReadings:
 
     def __init__(self, store: Store):
         self._intake = Intake(store)
-        self.table = BatchLog(store, "distinct_readings", self.SCHEMA, year_month("ts"))
+        self.table = BatchLog(store, "distinct_readings", self.SCHEMA, day_label("ts"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         days = self._intake.screen(batch, batch_id)
         if not days:
             return
-        stored = days.read(self.table, before_batch=batch_id).withColumn("is_new", F.lit(False))
+        new = timely_rows(batch)
+        stored = sieve(self.table.read(days.labels, before_batch=batch_id), new, "node", "ts")
         unseen = (
-            stored.unionByName(timely_rows(batch).withColumn("is_new", F.lit(True)))
+            stacked(stored.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
             .groupBy("node", "ts", "kwh")
             .agg(
                 F.min("reading_id").alias("reading_id"),
@@ -38,10 +42,22 @@ class DistinctReadings:
         self.table.append(batch_id, unseen)
 
 
+def total_changes(known: DataFrame, new: DataFrame) -> DataFrame:
+    """What new rows add to each hour's totals, given all ``known`` rows of the same nodes and hours."""
+    times = stacked(known.withColumn("is_known", F.lit(True)), new).groupBy("ts", "node")
+    times = times.agg(newest_message().alias("now"), newest_message(F.col("is_known")).alias("before"))
+    nodes = times.groupBy(hourly("ts").alias("hour_start"), "node").agg(
+        F.sum(or_zero("now.kwh") - or_zero("before.kwh")).alias("total_kwh"),
+        F.count_if(F.isnull("before")).alias("readings"),
+        (F.count("before") == 0).cast("int").alias("nodes"),
+    )
+    return nodes.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+
+
 class HourlyTotals:
-    """Totals the days that a batch touches afresh, so a correction replaces the value before it."""
+    """Adds what a batch changes to the totals, so a correction takes the place of the value before it."""
 
-    SCHEMA = "hour_start timestamp_ntz, total_kwh double, readings bigint, nodes bigint"
+    SCHEMA = "hour_start timestamp_ntz, total_kwh double, readings bigint, nodes bigint, batch bigint"
 
     def __init__(self, store: Store):
         self._intake = Intake(store)
@@ -51,9 +67,6 @@ class HourlyTotals:
         days = self._intake.admit(batch, batch_id)
         if not days:
             return
-        totals = (
-            node_loads(current_readings(days.read(self._intake.log)))
-            .groupBy("hour_start")
-            .agg(total("kwh").alias("total_kwh"), F.sum("readings").alias("readings"), F.count("*").alias("nodes"))
-        )
-        self.table.upsert(totals, ["hour_start"])
+        new = timely_rows(batch)
+        known = sieve(self._intake.log.read(days.labels, before_batch=batch_id), new, "node", hour_start("ts"))
+        self.table.accumulate(batch_id, total_changes(known, new), "hour_start", dict.fromkeys(_TOTALS, F.sum))

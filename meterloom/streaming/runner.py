@@ -65,15 +65,10 @@ def _for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
     return stream.writeStream.foreachBatch(handle_and_tidy)
 
 
-def maintain(store: Store, pace: Pace, stream: DataFrame, handler: BatchHandler) -> DataFrame:
-    """Pass a stream's batches to a handler, and return the handler's table once the stream has ended."""
-    run_queries(store, pace, {"batches": _for_each_batch(stream, handler)})
-    return handler.table.read()
-
-
-def append_to(store: Store, name: str, rows: DataFrame) -> DataStreamWriter:
-    """A writer that appends a stream to a Parquet table exactly once."""
-    return rows.writeStream.format("parquet").option("path", (store.root / name).path)
+def maintain(store: Store, pace: Pace, stream: DataFrame, handler: BatchHandler, name: str = "batches") -> DataFrame:
+    """Pass a stream's batches to a handler, and return its table at the end. Each ``name`` has its own checkpoint."""
+    run_queries(store, pace, {name: _for_each_batch(stream, handler)})
+    return handler.table.read().drop("batch")
 
 
 def upsert_into(store: Store, table: StandingTable, key: str, aggregates: DataFrame) -> DataStreamWriter:

@@ -1,14 +1,18 @@
-"""Streaming aggregations whose state is one row per file or node, so no row is ever too late."""
+"""Running figures whose state is one row per file or node, so no row is ever too late."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import total
+from meterloom.session import together
 from meterloom.sources.feed import placed_rows
+from meterloom.sources.meter_files import accepted, rejected, typed_lines
+from meterloom.sources.standing import sharded_table
+from meterloom.sources.store import Store
 
 LOAD_RECORD_SCHEMA = (
     "file_name string, accepted bigint, blank bigint, rejected bigint, total_kwh double, "
-    "first_ts timestamp_ntz, last_ts timestamp_ntz"
+    "first_ts timestamp_ntz, last_ts timestamp_ntz, batch bigint"
 )
 NODE_STATUS_SCHEMA = (
     "node string, records bigint, negatives bigint, mean_kwh double, std_kwh double, last_ts timestamp_ntz, "
@@ -18,7 +22,8 @@ NODE_STATUS_SCHEMA = (
 
 def load_records(parsed_lines: DataFrame) -> DataFrame:
     """Per meter file: its accepted, blank and rejected lines after the header, its energy and its times."""
-    return parsed_lines.groupBy("file_name").agg(
+    files = parsed_lines.where("line_no > 1").groupBy("file_name")
+    return files.agg(
         F.count("ts").alias("accepted"),
         (F.count("*") - F.count("ts") - F.count("reason")).alias("blank"),
         F.count("reason").alias("rejected"),
@@ -28,6 +33,28 @@ def load_records(parsed_lines: DataFrame) -> DataFrame:
     )
 
 
+class FileLoads:
+    """Parses each batch of lines once, appends its readings and rejects, and adds it to the files' load records."""
+
+    _FIGURES = dict.fromkeys(["accepted", "blank", "rejected", "total_kwh"], F.sum) | {"first_ts": F.min, "last_ts": F.max}
+
+    def __init__(self, store: Store, shards: int):
+        self._store = store
+        self.table = sharded_table(store, "load_records", LOAD_RECORD_SCHEMA, "file_name", shards)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        def append(name: str, rows: DataFrame) -> None:
+            self._store.write_partitions(name, rows.withColumn("batch", F.lit(batch_id)), "batch")
+
+        lines = typed_lines(batch)
+        together(
+            self._store.spark,
+            lambda: append("meter_readings", accepted(lines)),
+            lambda: append("rejected_lines", rejected(lines)),
+            lambda: self.table.accumulate(batch_id, load_records(lines), "file_name", self._FIGURES),
+        )
+
+
 def node_status(readings: DataFrame) -> DataFrame:
     """Per node, over all its rows: counts, mean and spread, its latest reading and its latest arrival."""
     latest = F.max(F.struct("ts", "received_at", "reading_id", "kwh"))

@@ -72,7 +72,7 @@ class SilenceAlerts:
         if not days:
             return
         known_spans, known_alerts = (
-            table.read([label for label in table.partitions() if label >= days.months[0]])
+            table.read([label for label in table.partitions() if label >= days.first.isoformat()[:7]])
             for table in (self._spans, self.table)
         )
         spans = checkpoint(activity_spans(timely_rows(batch), known_spans, self._max_step_hours))

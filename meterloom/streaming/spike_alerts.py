@@ -1,19 +1,21 @@
 """Screening arriving readings against a fixed baseline of each node's history."""
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import year_month
+from meterloom.functions.clock import wall_time, year_month
 from meterloom.operators.joins import join_lookup
-from meterloom.operators.lineage import checkpoint
 from meterloom.operators.spikes import band_aggregates, is_spike, z_score
 from meterloom.rules import MIN_HISTORY_VALUES
 from meterloom.sources.feed import placed_rows
-from meterloom.sources.standing import BatchLog
+from meterloom.sources.standing import StandingTable
 from meterloom.sources.store import Store
-from meterloom.streaming.intake import Days
 
 BASELINE_SCHEMA = "node string, value_count bigint, node_mean double, node_std double"
+_BASIS_SCHEMA = "live_from string, history_rows bigint, screening string"
 
 
 def baselines(history: DataFrame) -> DataFrame:
@@ -30,18 +32,35 @@ class SpikeAlerts:
         "z_score double"
     )
 
-    def __init__(self, store: Store, stored_baselines: DataFrame):
-        self._baselines = stored_baselines
-        self.table = BatchLog(store, "spike_review_queue", self.SCHEMA, year_month("ts"))
+    def __init__(self, store: Store):
+        self._store = store
+        self.table = StandingTable(store, "spike_review_queue", self.SCHEMA, "month", year_month("ts"))
+
+    def prepare(self, readings: DataFrame, live_from: datetime | str) -> str:
+        """Make the baselines fit the rows received before ``live_from``, and name the screening that rests on them.
+
+        If that moment or the number of those rows has changed, the queue is emptied and the name is a new one.
+        """
+        history = readings.where(F.col("received_at") < wall_time(live_from))
+        basis = (str(datetime.fromisoformat(str(live_from))), history.count())
+        stored = self._store.has("baseline_basis") and self._store.read("baseline_basis", _BASIS_SCHEMA).first()
+        if stored and stored[:2] == basis:
+            return stored["screening"]
+        screening = f"screening-{uuid.uuid4().hex}"
+        row = self._store.spark.range(1).select(*map(F.lit, (*basis, screening)))
+        row = row.toDF("live_from", "history_rows", "screening")
+        # There is no basis while the baselines are replaced, so a stop in between leads to a fresh start.
+        self._store.write("baseline_basis", row.limit(0))
+        self._store.write("baselines", baselines(history))
+        self.table.replace(self.table.read([]))
+        self._store.write("baseline_basis", row)
+        return screening
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spikes = checkpoint(
-            join_lookup(placed_rows(batch), self._baselines, "node")
+        spikes = (
+            join_lookup(placed_rows(batch), self._store.read("baselines", BASELINE_SCHEMA), "node")
             .where(is_spike())
             .distinct()
             .withColumns({"baseline_mean": F.col("node_mean"), "baseline_std": F.col("node_std"), "z_score": z_score()})
         )
-        days = Days.of(spikes)
-        if days:
-            queued = days.read(self.table, before_batch=batch_id)
-            self.table.append(batch_id, spikes.join(queued, "reading_id", "left_anti"))
+        self.table.upsert(spikes, ["reading_id"])

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import wall_time, year_month
-from meterloom.operators.joins import join_lookup, stacked
+from meterloom.functions.clock import day_label, wall_time, year_month
+from meterloom.operators.joins import sieve, stacked
 from meterloom.operators.lineage import checkpoint, stage
+from meterloom.operators.node_days import NODE_DAY, with_day
 from meterloom.operators.ordering import first_per_group
 from meterloom.operators.time_joins import attach_latest
 from meterloom.operators.zero_runs import find_zero_days, is_zero, runs_across_days
@@ -13,7 +14,7 @@ from meterloom.rules import MAX_NORMAL_ZEROS
 from meterloom.sources.feed import newest_per_time
 from meterloom.sources.standing import StandingTable
 from meterloom.sources.store import Store
-from meterloom.streaming.intake import Intake
+from meterloom.streaming.intake import Days, Intake, timely_rows
 
 
 def outline(rows: DataFrame) -> DataFrame:
@@ -51,22 +52,26 @@ class ZeroRunAlerts:
     def __init__(self, store: Store, max_normal: int = MAX_NORMAL_ZEROS):
         self._max_normal = max_normal
         self._intake = Intake(store)
-        self._outline = StandingTable(store, "zero_outline", self.OUTLINE_SCHEMA, "month", year_month("day"))
+        self._outline = StandingTable(store, "zero_outline", self.OUTLINE_SCHEMA, "date", day_label("day"))
         self.table = StandingTable(store, "zero_run_alerts", self.SCHEMA, "month", year_month("last_ts"))
 
+    def _extend_outline(self, new: DataFrame, days: Days) -> None:
+        """Outline afresh the days of nodes that have a zero on them. Any other day needs only its bare row."""
+        zero_days = stacked(new.where(is_zero()), self._outline.read(days.labels).where(F.isnotnull("ts")))
+        redone = stage(outline(sieve(with_day(self._intake.log.read(days.labels)), zero_days, *NODE_DAY)))
+        bare = new.select(*NODE_DAY).distinct().join(redone, NODE_DAY, "left_anti")
+        self._outline.upsert(stacked(redone, bare), NODE_DAY)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         days = self._intake.admit(batch, batch_id)
         if not days:
             return
-        self._outline.upsert(outline(days.read(self._intake.log)), ["node", "day"])
+        self._extend_outline(with_day(timely_rows(batch)), days)
 
         # A batch can only make a run where there are zeros, or change one that reaches into its days.
         alerts = self.table.read()
-        with_zeros = self._outline.read(days.months).where(F.col("ts") >= wall_time(days.first))
+        with_zeros = self._outline.read(days.labels).where(F.isnotnull("ts"))
         reaching = alerts.where(F.col("ongoing") | (F.col("last_ts") >= wall_time(days.first)))
         nodes = stage(with_zeros.select("node").union(reaching.select("node")).distinct())
-        outlined = join_lookup(self._outline.read(), nodes, "node", "left_semi", spread_by=F.struct("day", "ts"))
-        self.table.swap(
-            join_lookup(alerts, nodes, "node", "left_semi", spread_by="first_ts"),
-            run_alerts(checkpoint(outlined), self._max_normal),
-        )
+        outlined = checkpoint(sieve(self._outline.read(), nodes, "node"))
+        self.table.swap(sieve(alerts, nodes, "node"), run_alerts(outlined, self._max_normal))

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -98,7 +99,23 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _ascending((result.select(*columns) if columns else result).collect())
 
 
+def stored_files(out_dir: str, name: str) -> set[Path]:
+    """The Parquet files of a table: those in the slots that its manifest names, or all if it has none."""
+    folder = Path(out_dir) / name
+    assert folder.is_dir(), f"{name} was not written"
+    manifests = [json.loads(file.read_text()) for file in folder.glob("_manifest-?.json")]
+    if not manifests:
+        return set(folder.rglob("*.parquet"))
+    newest = max(manifests, key=lambda manifest: manifest["version"])
+    slots = (folder / f"{newest['partition']}={label}" / f"slot={slot}" for label, slot in newest["slots"].items())
+    return {file for slot in slots for file in slot.glob("*.parquet")}
+
+
 def stored_rows(out_dir: str, name: str, *columns: str) -> list[tuple]:
     """Like ``rows_of`` for a table that a job has written, read without Spark."""
-    table = pq.read_table(Path(out_dir) / name, columns=list(columns) or None)
-    return _ascending(row.values() for row in table.to_pylist())
+    files = [str(file) for file in stored_files(out_dir, name)]
+    if not files:
+        return []
+    table = ds.dataset(files, partitioning="hive", partition_base_dir=f"{out_dir}/{name}")
+    rows = table.to_table(columns=list(columns or pq.read_schema(files[0]).names))
+    return _ascending(row.values() for row in rows.to_pylist())

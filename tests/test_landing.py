@@ -2,23 +2,25 @@
 
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
-from meterloom.jobs import archive, integration, landing
+from meterloom.jobs import archive, integration, landing, scan
 from meterloom.sources.tables import read_table
-from tests.tables import forecast_body, rows_of
+from tests.faults import Stop, stopping_at
+from tests.tables import forecast_body, rows_of, stored_rows
 
 
 @pytest.fixture
 def download(tmp_path):
-    """A function that saves a file in the download folder, as written at noon UTC on 1 July 2023."""
+    """A function that saves a file in the download folder, as written at noon UTC on a day of July 2023."""
 
-    def save(name: str, content: bytes) -> str:
+    def save(name: str, content: bytes, day: int = 1) -> str:
         path = tmp_path / "downloads" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
-        written = datetime(2023, 7, 1, 12, tzinfo=UTC).timestamp()
+        written = datetime(2023, 7, day, 12, tzinfo=UTC).timestamp()
         os.utime(path, (written, written))
         return str(tmp_path / "downloads")
 
@@ -44,6 +46,22 @@ def test_landing_again_adds_only_the_new_files(spark, download, data_dir):
     assert rows_of(read_table(spark, data_dir, "file_lines"), "file_name") == rows_of(listed, "file_name")
 
 
+def test_a_file_fetched_again_replaces_its_broken_copy_and_is_scanned_anew(spark, download, data_dir, out_dir):
+    landing.land_archive(spark, download("n.txt", b"<html>\nNot found\n</html>\n"), data_dir)
+    scan.incremental_anomaly_scan(spark, data_dir, out_dir)
+    folder = download("n.txt", b"header\nn;01.03.2021;1\n", day=2)
+    manifest = Path(out_dir, "manifest.csv")
+    manifest.write_text("name,size\nn.txt,22\n")
+    with stopping_at(landing, "append_to_table", lambda _, name, rows: name == "landed_files"), pytest.raises(Stop):
+        landing.land_archive(spark, folder, data_dir, str(manifest))
+    for _ in range(2):
+        listed = landing.land_archive(spark, folder, data_dir, str(manifest))
+    assert rows_of(listed) == [("n.txt", 22, datetime(2023, 7, 2, 14))]
+    assert rows_of(archive.landing_audit(spark, data_dir)) == [("n.txt", 2, 22, 22, "ok")]
+    scan.incremental_anomaly_scan(spark, data_dir, out_dir)
+    assert stored_rows(out_dir, "standing_report", "status") == [("OK",)]
+
+
 def test_the_audit_sees_what_went_wrong_in_a_download(spark, download, data_dir, tmp_path):
     with_marks = "\ufeffNode;Time;kWh\r\nn;01.03.2021;1,5".encode()
     download("whole.txt", with_marks)

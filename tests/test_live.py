@@ -38,21 +38,15 @@ def after_a_crash(spark, deliveries, tmp_path_factory):
     data_dirs = {name: str(tmp_path_factory.mktemp(name)) for name in jobs}
     out_dir = str(tmp_path_factory.mktemp("live"))
 
-    def is_history(job: str, table: str, row: tuple) -> bool:
-        return job == "stream_spike_alerts" and table == "readings" and str(row[-1]) < "2024-04-01"
-
     def deliver_and_run(job: str, number: int) -> DataFrame:
         for table, rows in deliveries[number].items():
-            land(data_dirs[job], table, [row for row in rows if not is_history(job, table, row)])
+            land(data_dirs[job], table, rows)
         return jobs[job](spark, data_dirs[job], out_dir)
 
     def deliver_and_crash(job: str) -> None:
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             deliver_and_run(job, 1)
 
-    all_readings = [row for delivery in deliveries for row in delivery["readings"]]
-    for job in jobs:
-        land(data_dirs[job], "readings", [row for row in all_readings if is_history(job, "readings", row)])
     together(spark, *(partial(deliver_and_run, job, 0) for job in jobs))
     # A batch removes its scratch folder last of all, so this crash comes after its writes and before its commit.
     with stopping_at(ScratchFolder, "remove", lambda folder: not folder.path.startswith(out_dir)):

@@ -8,7 +8,7 @@ from meterloom.jobs import scan, scan_sql, scheduled, scheduled_sql
 from meterloom.sources.standing import StandingTable
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import Stop, stopping_at
-from tests.tables import archive_tables, at, land, meter_file, rows_of, stored_rows
+from tests.tables import archive_tables, at, land, meter_file, rows_of, stored_files, stored_rows
 
 
 def test_deliveries_merge_in_any_order_twice_and_after_a_crash(spark, rough_dir, out_dir):
@@ -16,7 +16,7 @@ def test_deliveries_merge_in_any_order_twice_and_after_a_crash(spark, rough_dir,
         return scheduled.reading_corrections_merge(spark, rough_dir, out_dir, first_date, last_date)
 
     merge("2024-04-01", None)
-    with stopping_at(StandingTable, "_apply"), pytest.raises(Stop):
+    with stopping_at(StandingTable, "_publish"), pytest.raises(Stop):
         merge(None, "2024-03-20")
     merge(None, "2024-03-20")
     current = merge("2024-03-21", "2024-04-03")
@@ -25,12 +25,37 @@ def test_deliveries_merge_in_any_order_twice_and_after_a_crash(spark, rough_dir,
     assert stored_rows(out_dir, "unplaced_readings", "reading_id") == list(zip(unplaced["reading_id"].to_pylist()))
 
 
+def test_a_day_s_merge_rewrites_only_the_days_that_it_has_readings_for(spark, tables, out_dir):
+    data_dir = tables(readings=[(day, "n", at(24 * day), 1.0, at(24 * day)) for day in range(3)])
+    scheduled.reading_corrections_merge(spark, data_dir, out_dir)
+    before = stored_files(out_dir, "current_readings")
+    land(data_dir, "readings", [(9, "n", at(24), 2.0, at(80))])
+    scheduled.reading_corrections_merge(spark, data_dir, out_dir, "2024-01-04", "2024-01-04")
+    assert {file.parts[-3] for file in stored_files(out_dir, "current_readings") - before} == {"day=2024-01-02"}
+
+
+def test_rows_that_land_after_their_date_was_checked_give_what_a_fresh_run_gives(spark, tables, tmp_path, out_dir):
+    on_time = [(1, "n", at(-5), 1.0, at(-5)), (2, "n", at(22), 1.0, at(22)), (4, "n", at(24), 1.0, at(24.1))]
+    data_dir = tables(readings=[*on_time, (5, "quiet", at(-30), 1.0, at(-30))])
+    scheduled.daily_quality_run(spark, data_dir, out_dir, "2024-01-02")
+    land(data_dir, "readings", [(3, "n", at(23), -1.0, at(23.9)), (6, "quiet", at(-28), 1.0, at(1)), on_time[1]])
+    with stopping_at(StandingTable, "replace", lambda table, *_: table.name == "standing_quality"), pytest.raises(Stop):
+        scheduled.daily_quality_run(spark, data_dir, out_dir, "2024-01-02")
+    runs = rows_of(scheduled.daily_quality_run(spark, data_dir, out_dir, "2024-01-03"))
+
+    fresh_dir = str(tmp_path / "fresh")
+    assert runs == rows_of(scheduled.daily_quality_run(spark, data_dir, fresh_dir))
+    assert runs[-1] == (date(2024, 1, 2), "n", 1, 0, 0, 26, 0, False)
+    for name in "standing_quality", "quality_alerts":
+        assert stored_rows(out_dir, name) == stored_rows(fresh_dir, name)
+
+
 def test_quality_runs_catch_up_and_resume_after_a_crash(spark, rough_dir, out_dir):
     def is_last_write(table: StandingTable, *_) -> bool:
-        return table.name == "settled_quality"
+        return table.name == "checked_files"
 
     scheduled.daily_quality_run(spark, rough_dir, out_dir, "2024-03-20")
-    with stopping_at(StandingTable, "upsert", is_last_write), pytest.raises(Stop):
+    with stopping_at(StandingTable, "replace", is_last_write), pytest.raises(Stop):
         scheduled.daily_quality_run(spark, rough_dir, out_dir, "2024-04-01")
     scheduled.daily_quality_run(spark, rough_dir, out_dir)
     runs = scheduled.daily_quality_run(spark, rough_dir, out_dir)
@@ -65,7 +90,7 @@ def test_scanning_date_by_date_equals_one_scan(spark, rough_dir, out_dir):
     assert rows_of(scan.incremental_anomaly_scan(spark, rough_dir, out_dir, "2023-09-01"), "run_date") == [
         (date(2023, 9, 1),)
     ]
-    with stopping_at(StandingTable, "_apply"), pytest.raises(Stop):
+    with stopping_at(StandingTable, "_publish"), pytest.raises(Stop):
         scan.incremental_anomaly_scan(spark, rough_dir, out_dir, "2023-09-02")
     runs = scan.incremental_anomaly_scan(spark, rough_dir, out_dir)
     assert_same_rows(runs.toArrow(), run_sql(rough_dir, scan_sql.INCREMENTAL_ANOMALY_SCAN))

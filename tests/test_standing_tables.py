@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from meterloom.sources.standing import BatchLog, StandingTable
+from meterloom.rules import BadParameter
+from meterloom.sources.standing import BatchLog, StandingTable, sharded_table
 from meterloom.sources.store import Store
 from tests.faults import Stop, stopping_at
-from tests.tables import rows_of
+from tests.tables import rows_of, stored_files, stored_rows
 
 SCHEMA = "key string, value int"
 
@@ -26,10 +27,10 @@ def table(spark, out_dir):
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(table, rows, out_dir):
     table().upsert(rows(a1=1, a2=2, b1=3), ["key"])
-    untouched = set(Path(out_dir, "table", "letter=b").iterdir())
+    before = stored_files(out_dir, "table")
     table().upsert(rows(a2=20, c1=4), ["key"])
     assert dict(rows_of(table().read())) == {"a1": 1, "a2": 20, "b1": 3, "c1": 4}
-    assert set(Path(out_dir, "table", "letter=b").iterdir()) == untouched
+    assert {file.parts[-3] for file in before & stored_files(out_dir, "table")} == {"letter=b"}
 
 
 def test_a_swap_can_empty_a_partition(table, rows):
@@ -38,16 +39,31 @@ def test_a_swap_can_empty_a_partition(table, rows):
     assert rows_of(table().read()) == [("b2", 5), ("c1", 3)]
 
 
-def test_a_change_that_stopped_after_losing_a_partition_is_finished_on_opening(table, rows, out_dir):
-    table().replace(rows(a1=1, a2=2, b1=3))
-    with stopping_at(StandingTable, "_apply"), pytest.raises(Stop):
-        table().upsert(rows(a2=20), ["key"])
-    for file in Path(out_dir, "table", "letter=a").iterdir():
+def test_a_change_shows_whole_or_not_at_all_wherever_it_stops(table, rows, out_dir):
+    table().replace(rows(a1=0, b1=0))
+    table().upsert(rows(a1=1, b1=1), ["key"])
+    with stopping_at(StandingTable, "_publish"), pytest.raises(Stop):
+        table().upsert(rows(a1=2, b1=2, c1=2), ["key"])
+    assert stored_rows(out_dir, "table") == [("a1", 1), ("b1", 1)]
+
+    # The same change, stopped between two partitions or within the manifest.
+    for file in Path(out_dir, "table", "letter=a", "slot=0").iterdir():
         file.unlink()
-    assert rows_of(table().read()) == [("a1", 1), ("a2", 20), ("b1", 3)]
+    Path(out_dir, "table", "._manifest-1.json.crc").unlink(missing_ok=True)
+    Path(out_dir, "table", "_manifest-1.json").write_text('{"version": 3, "slots": {"a"')
+    assert rows_of(table().read()) == [("a1", 1), ("b1", 1)]
+
+    table().swap(rows(b1=1), rows(a2=3))
+    assert stored_rows(out_dir, "table") == [("a1", 1), ("a2", 3)]
+
 
-    table().upsert(rows(a2=30), ["key"])
-    assert rows_of(table().read(["a"])) == [("a1", 1), ("a2", 30)]
+def test_a_repeated_batch_is_added_once(spark, rows, out_dir):
+    totals = sharded_table(Store(spark, out_dir), "totals", f"{SCHEMA}, batch bigint", "key", shards=3)
+    for batch_id, batch in (0, rows(a=1, b=1)), (1, rows(b=2, c=2)), (1, rows(b=2, c=2)):
+        totals.accumulate(batch_id, batch, "key", {"value": lambda name: F.sum(name).cast("int")})
+    assert rows_of(totals.read(), "key", "value") == [("a", 1), ("b", 3), ("c", 2)]
+    with pytest.raises(BadParameter, match="shard_of_3"):
+        sharded_table(Store(spark, out_dir), "totals", SCHEMA, "key", shards=4).read()
 
 
 def test_a_repeated_batch_replaces_itself_in_a_log(spark, rows, out_dir):
