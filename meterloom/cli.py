@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args
 
@@ -24,6 +24,7 @@ COMMANDS = jobs_of(landing) | jobs_of(refresh) | JOBS
 CHECK_FAILED = 3
 INTERRUPTED = 130
 
+_ABOUT = "Check, clean and integrate metering data."
 _SHOWS_DEFAULT = "default: %(default)s"
 _PATH_PROBLEMS = {"PATH_NOT_FOUND": "is missing", "PATH_ALREADY_EXISTS": "exists already"}
 
@@ -74,11 +75,11 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
     return [parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = COMMANDS, about: str = _ABOUT) -> argparse.ArgumentParser:
     """The parser for all commands, whose help is the jobs' own documentation."""
-    parser = argparse.ArgumentParser(prog="meterloom", description="Check, clean and integrate metering data.")
+    parser = argparse.ArgumentParser(prog="meterloom", description=about)
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.partition("\n")[0], description=text)
         for parameter in _parameters(job):
@@ -100,10 +101,9 @@ def _save(result: DataFrame, folder: str, file_format: str) -> DataFrame:
     return result.sparkSession.read.load(folder, file_format, result.schema, **options)
 
 
-def _run(options: argparse.Namespace) -> None:
+def _run(job: Job, options: argparse.Namespace) -> None:
     if "every" in options:
         options.pace = Pace(options.files_per_batch, options.every)
-    job = COMMANDS[options.command]
     spark = build_session(options.master, {"spark.log.level": "ERROR", **dict(options.conf)})
     result = job(spark, **{parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)})
     if options.save:
@@ -112,15 +112,15 @@ def _run(options: argparse.Namespace) -> None:
         result.show(options.show, truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = COMMANDS, about: str = _ABOUT) -> int:
     """Run one job, save or print its result, and return the exit status."""
-    parser = build_parser()
+    parser = build_parser(jobs, about)
     options = parser.parse_args(argv)
     log, outcome = logging.getLogger("meterloom"), _Outcome()
     log.setLevel(logging.INFO)
     log.addHandler(outcome)
     try:
-        _run(options)
+        _run(jobs[options.command], options)
     except AnalysisException as error:
         if error.getCondition() not in _PATH_PROBLEMS:
             raise
