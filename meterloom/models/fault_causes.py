@@ -24,6 +24,9 @@ from meterloom.sources.feed import placed_rows
 _SPANS_AFTER_START = {"onset": (1, 3), "next_day": (18, 30)}
 _UNKNOWN = -1.0
 
+# A fault's first month shows its cause. An end far beyond that is more likely a slip of the pen.
+_TRACED_HOURS = 31 * 24
+
 
 def _hour_states() -> dict[str, Column]:
     return {
@@ -45,7 +48,7 @@ def _node_traces(tickets: DataFrame, readings: DataFrame) -> DataFrame:
     )
     start = F.col("started_at")
     spans = {name: (start + hours(first), start + hours(last)) for name, (first, last) in _SPANS_AFTER_START.items()}
-    spans["during"] = (start, F.coalesce("ended_at", start + hours(6)))
+    spans["during"] = (start, F.least(F.coalesce("ended_at", start + hours(6)), start + hours(_TRACED_HOURS)))
     rows = (F.struct(F.lit(name).alias("span"), a.alias("start"), b.alias("end")) for name, (a, b) in spans.items())
     span_days = (
         tickets.select("ticket_id", "node", F.inline(F.array(*rows)))
