@@ -44,7 +44,8 @@ def meter_history_backfill(
         loaded = stacked(no_rows(spark, backfill.HISTORY_SCHEMA), _LOADS[name](store, data_dir))
         table.merge(loaded, backfill.merge_history)
     history = backfill.resolved_history(table.read())
-    store.report("meter_history_backfill", sources=[row.asDict() for row in sorted(backfill.source_summary(history).collect())])
+    sources = sorted(backfill.source_summary(history).collect())
+    store.report("meter_history_backfill", sources=[row.asDict() for row in sources])
     return history
 
 
@@ -58,7 +59,8 @@ def weather_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = N
     parsed = forecasts.typed_forecasts(read_table(spark, data_dir, "weather_payloads"))
     entries = forecasts.forecast_entries(parsed, "fetched_at")
     offers = backfill.weather_offers(read_table(spark, data_dir, "weather_history"), entries)
-    table.merge(backfill.best_weather(offers, backfill.empty_hours(stacked(offers, table.read()))), backfill.best_weather)
+    every_hour = backfill.empty_hours(stacked(offers, table.read()))
+    table.merge(backfill.best_weather(offers, every_hour), backfill.best_weather)
     bad = store.write("weather_series_bad_forecasts", forecasts.bad_forecasts(parsed))
     store.report("weather_backfill", bad_payloads=bad.count())
     return table.read().drop("fetched_at", "position")

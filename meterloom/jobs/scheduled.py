@@ -80,7 +80,8 @@ def daily_quality_run(
     is_finished = is_true(F.col("run_date") < F.lit(first))
     later_runs = runs.read([month for month in runs.partitions() if first and month >= first.isoformat()[:7]])
     before = arrivals.figures_before(standing.read(), later_runs, first)
-    figures = checkpoint(arrivals.advance_figures(digest, seen_hours.read_touched_by(digest).where(is_finished), before))
+    seen_before = seen_hours.read_touched_by(digest).where(is_finished)
+    figures = checkpoint(arrivals.advance_figures(digest, seen_before, before))
     (newest,) = figures.agg(F.max("run_date")).first()
     if newest is not None:
         outdated_alerts = alerts.read_touched_by(digest).where(~is_finished & (F.col("run_date") <= newest))

@@ -12,7 +12,9 @@ from meterloom.sources.feed import newest_message, placed_rows
 from meterloom.sources.forecasts import MEASURES
 
 # A stored row keeps what each source says, so that either can be loaded without the other.
-HISTORY_SCHEMA = "node string, ts timestamp_ntz, archive_kwh double, archive_lines bigint, feed_kwh double, feed_rows bigint"
+HISTORY_SCHEMA = (
+    "node string, ts timestamp_ntz, archive_kwh double, archive_lines bigint, feed_kwh double, feed_rows bigint"
+)
 
 WEATHER_SCHEMA = ", ".join(
     ["area bigint, time_utc timestamp_ntz, origin string, fetched_at timestamp_ntz, payload_id bigint, position int"]
@@ -61,7 +63,9 @@ def resolved_history(stored: DataFrame) -> DataFrame:
 
 def source_summary(history: DataFrame) -> DataFrame:
     """The rows, nodes and dates that each source contributes to a resolved history."""
-    return history.groupBy("source").agg(F.count("*").alias("rows"), F.count_distinct("node").alias("nodes"), *date_range())
+    return history.groupBy("source").agg(
+        F.count("*").alias("rows"), F.count_distinct("node").alias("nodes"), *date_range()
+    )
 
 
 def best_weather(*offers: DataFrame) -> DataFrame:
@@ -83,4 +87,6 @@ def empty_hours(series: DataFrame) -> DataFrame:
     spans = series.groupBy("area").agg(F.min("time_utc").alias("first"), F.max("time_utc").alias("last"))
     days = spans.withColumn("day", F.explode(days_spanned("first", "last")))
     each_hour = days.withColumn("hour", F.explode(hour_sets.members(hour_sets.hours_spanned("day", "first", "last"))))
-    return each_hour.select("area", (midnight("day") + hours("hour")).alias("time_utc"), F.lit("missing").alias("origin"))
+    return each_hour.select(
+        "area", (midnight("day") + hours("hour")).alias("time_utc"), F.lit("missing").alias("origin")
+    )

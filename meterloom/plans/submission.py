@@ -44,7 +44,8 @@ def _utc_hours(readings: DataFrame) -> DataFrame:
     flagged = flagged_readings(current_readings(readings)).withColumn("ts_utc", local_to_utc("ts"))
     # A time that the spring clock change skips would fall on the same UTC hour as the next, and double it.
     is_real, kwh = utc_to_local("ts_utc") == F.col("ts"), F.col("kwh")
-    doubts = {name: F.col("flag") == name for name in ("negative", "no_value", "zero_run")} | {"spike": F.col("is_spike")}
+    doubts = {name: F.col("flag") == name for name in ("negative", "no_value", "zero_run")}
+    doubts["spike"] = F.col("is_spike")
     return flagged.groupBy("node", hourly("ts_utc").alias("hour_start")).agg(
         F.sum(F.when(is_real, kwh)).alias("kwh"),
         total(kwh, is_real & (kwh > 0)).alias("drawn_kwh"),
@@ -77,7 +78,9 @@ def settlement_series(readings: DataFrame, points: DataFrame) -> DataFrame:
     )
     # With one row per hour no node is large, so the joins and the filling share one partitioning by node.
     delivered = _utc_hours(readings).join(points, "node")
-    delivered = delivered.withColumns({"kwh": F.when(refusal.isNull(), F.col("kwh")), "remark": F.coalesce(refusal, note)})
+    delivered = delivered.withColumns(
+        {"kwh": F.when(refusal.isNull(), F.col("kwh")), "remark": F.coalesce(refusal, note)}
+    )
     series = fill_hours(delivered, SHORT_GAP_HOURS, "remark", *_DIRECTIONS)
 
     origin, local_start = F.col("origin"), utc_to_local("hour_start")

@@ -36,7 +36,8 @@ def load_records(parsed_lines: DataFrame) -> DataFrame:
 class FileLoads:
     """Parses each batch of lines once, appends its readings and rejects, and adds it to the files' load records."""
 
-    _FIGURES = dict.fromkeys(["accepted", "blank", "rejected", "total_kwh"], F.sum) | {"first_ts": F.min, "last_ts": F.max}
+    _FIGURES = dict.fromkeys(["accepted", "blank", "rejected", "total_kwh"], F.sum)
+    _FIGURES |= {"first_ts": F.min, "last_ts": F.max}
 
     def __init__(self, store: Store, shards: int):
         self._store = store

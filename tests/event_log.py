@@ -35,7 +35,9 @@ def _logged_events(spark: SparkSession, folder: Path, action: Callable[[], objec
 
 def _scan_counters(plan: dict, table: str) -> set[int]:
     is_scan = f"/{table}.parquet" in plan["metadata"].get("Location", "")
-    own = {metric["accumulatorId"] for metric in plan["metrics"] if is_scan and metric["name"] == "number of output rows"}
+    own = {
+        metric["accumulatorId"] for metric in plan["metrics"] if is_scan and metric["name"] == "number of output rows"
+    }
     return own.union(*(_scan_counters(child, table) for child in plan["children"]))
 
 
@@ -46,6 +48,8 @@ def measure(spark: SparkSession, folder: Path, action: Callable[[], object], tab
     shuffled = sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     if table is None:
         return Traffic(sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks), shuffled)
-    counters = set().union(*(_scan_counters(event["sparkPlanInfo"], table) for event in events if "sparkPlanInfo" in event))
+    counters = set().union(
+        *(_scan_counters(event["sparkPlanInfo"], table) for event in events if "sparkPlanInfo" in event)
+    )
     updates = (update for task in tasks for update in task["Task Info"]["Accumulables"])
     return Traffic(sum(int(update["Update"]) for update in updates if update["ID"] in counters), shuffled)

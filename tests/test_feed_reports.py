@@ -46,7 +46,9 @@ def test_negatives_are_listed_even_if_corrected_but_classed_only_if_current(spar
 
 
 def test_spikes_go_both_ways_but_the_preview_shows_the_first_ten_upward(spark, tables):
-    rows = hourly_readings(up=SPIKY, down=[-kwh for kwh in SPIKY], many=[0.0] * 200 + [9.0] * 10 + [10.0], flat=[1] * 20)
+    rows = hourly_readings(
+        up=SPIKY, down=[-kwh for kwh in SPIKY], many=[0.0] * 200 + [9.0] * 10 + [10.0], flat=[1] * 20
+    )
     data_dir = tables(readings=rows, node_registry=[{"node": name, "firmware": "v2"} for name in ("up", "flat")])
     assert rows_of(quality.spike_readings(spark, data_dir).where("node <> 'many'").drop("ts")) == [
         approx((16, "up", 17, 2, 4, 3.75)),
@@ -81,7 +83,9 @@ def test_a_value_exactly_three_deviations_away_is_a_spike_nowhere(spark, tables)
 
 def test_a_value_at_its_limit_is_plausible(spark, tables):
     rows = hourly_readings(small=[5, -5, 5.001, -5.001], unusable=[1000, 1001], stray=[-1001, math.inf])
-    data_dir = tables(readings=rows * 2, node_registry=[{"node": "small", "max_kwh": 5}, {"node": "unusable", "max_kwh": 0}])
+    data_dir = tables(
+        readings=rows * 2, node_registry=[{"node": "small", "max_kwh": 5}, {"node": "unusable", "max_kwh": 0}]
+    )
     assert rows_of(quality.plausible_range_check(spark, data_dir).drop("node", "ts", "kwh")) == [
         (3, 5, "registry", "high"),
         (4, 5, "registry", "low"),
@@ -155,7 +159,9 @@ def test_a_baseline_needs_24_values_and_follows_history_that_lands_late(spark, t
     rows = hourly_readings(n=history, short=history[1:], flat=[1.0] * 24)
     april = datetime(2024, 4, 1)
     arrivals = [("n", 16.0), ("n", 16.5), ("n", 3.0), ("n", None), ("short", 500.0), ("flat", 500.0)]
-    data_dir = tables(readings=rows[12:] + [(100 + n, node, at(0), kwh, april) for n, (node, kwh) in enumerate(arrivals)] * 2)
+    data_dir = tables(
+        readings=rows[12:] + [(100 + n, node, at(0), kwh, april) for n, (node, kwh) in enumerate(arrivals)] * 2
+    )
     assert rows_of(live.stream_spike_alerts(spark, data_dir, out_dir)) == []
     land(data_dir, "readings", rows[:12])
     alerts = live.stream_spike_alerts(spark, data_dir, out_dir).drop("ts")

@@ -18,7 +18,8 @@ def test_a_voltage_at_its_limit_or_without_one_is_fine(spark, tables):
     events += [("a", 24, 1.1, True), ("a", 48, 1.11, True), ("b", 0, 5.0, True)]
     states = [(number, bus, at(hour), volts, on, at(hour)) for number, (bus, hour, volts, on) in enumerate(events)]
     readings = feed_rows([("a", 0, 9.0), ("a", 0, 1.0), ("a", 23, 2.0), ("a", 24, 4.0), ("b", 0, 8.0)])
-    assert rows_of(grid.voltage_band_violations(spark, tables(buses=BUSES, grid_states=states * 2, readings=readings))) == [
+    data_dir = tables(buses=BUSES, grid_states=states * 2, readings=readings)
+    assert rows_of(grid.voltage_band_violations(spark, data_dir)) == [
         ("a", date(2024, 1, 1), 2, 1, 0, 0.89, 0.9, 3),
         ("a", date(2024, 1, 3), 1, 0, 1, 1.11, 1.11, None),
     ]
@@ -88,9 +89,12 @@ def test_a_load_profile_splits_the_week_and_averages_the_middle_two(spark, table
 
 def test_the_repeated_autumn_hour_averages_two_observations(spark, tables):
     day = datetime(2023, 10, 29)
-    weather = [(7, at(0, day), 4.0, 1.0), (7, at(0, day), 4.0, 1.0), (7, at(1, day), 8.0, math.nan), (7, at(9, day), 0.0)]
+    weather = [
+        (7, at(0, day), 4.0, 1.0), (7, at(0, day), 4.0, 1.0), (7, at(1, day), 8.0, math.nan), (7, at(9, day), 0.0)
+    ]
     readings = feed_rows([("a", 2, 1.0), ("b", 2.5, 2.0), ("a", 3, None), ("stray", 2, 9.0)], day)
-    assert rows_of(grid.weather_consumption_hourly(spark, tables(readings=readings, buses=BUSES, weather_history=weather))) == [
+    data_dir = tables(readings=readings, buses=BUSES, weather_history=weather)
+    assert rows_of(grid.weather_consumption_hourly(spark, data_dir)) == [
         (7, at(2, day), 3, 2, 6, 1, None, None),
         (7, at(3, day), 0, 1, None, None, None, None),
     ]
@@ -100,8 +104,12 @@ def test_a_sensitivity_needs_fourteen_days_and_takes_the_local_date(spark, table
     weather = [(7, at(24 * day - 1), float(day)) for day in range(14)]
     points = [(node, 24 * day + 12, kwh) for day in range(14) for node, kwh in (("a", 40.0 - 2 * day), ("b", 3.0))]
     points += [("c", 24 * day, float(day)) for day in range(13)]
-    data_dir = tables(readings=feed_rows(points), buses=[*BUSES, {"bus_i": "c", "bus_area": 7}], weather_history=weather)
-    assert rows_of(grid.temperature_sensitivity(spark, data_dir)) == [approx(("a", 14, -2, 40, -1)), approx(("b", 14, 0, 3, None))]
+    data_dir = tables(
+        readings=feed_rows(points), buses=[*BUSES, {"bus_i": "c", "bus_area": 7}], weather_history=weather
+    )
+    assert rows_of(grid.temperature_sensitivity(spark, data_dir)) == [
+        approx(("a", 14, -2, 40, -1)), approx(("b", 14, 0, 3, None))
+    ]
 
 
 def test_parallel_branches_count_but_repeated_rows_and_loops_do_not(spark, tables):

@@ -42,7 +42,9 @@ def test_the_feed_overrules_the_archive_in_any_order_of_loading(spark, tables, o
 
 def test_observations_replace_forecasts_and_older_forecasts_replace_nothing(spark, tmp_path, out_dir):
     def forecast(degrees_by_time):
-        return forecast_body({f"2024-01-01T{time}:00Z": {"air_temperature": value} for time, value in degrees_by_time.items()})
+        return forecast_body(
+            {f"2024-01-01T{time}:00Z": {"air_temperature": value} for time, value in degrees_by_time.items()}
+        )
 
     newer = [(1, 7, at(-1), forecast({"00:00": 1, "01:00": 2, "02:00": None, "02:30": 9}))]
     history.weather_backfill(spark, write_tables(tmp_path / "first", weather_payloads=newer), out_dir)

@@ -68,4 +68,6 @@ def test_draw_and_feed_in_within_one_hour_do_not_cancel(delivered):
 
 
 def test_readings_before_commissioning_are_marked_as_a_trial(delivered):
-    assert [hour[3:] for hour in delivered["new"]] == [("measured", "trial"), ("estimated", "deployment_gap"), ("measured", None)]
+    assert [hour[3:] for hour in delivered["new"]] == [
+        ("measured", "trial"), ("estimated", "deployment_gap"), ("measured", None)
+    ]
