@@ -10,6 +10,8 @@ Pages are independent of each other, so the operator is one pass without a shuff
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import cached_property
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -46,6 +48,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
+_ONE_PIECE_SHARE = 0.7
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.5
 
 
@@ -87,6 +90,14 @@ def _is_declared_furniture(element: Element) -> bool:
     )
 
 
+def _is_suspect(element: Element, names: set[str], in_article: bool) -> bool:
+    """Whether an element is likely furniture. A header within an article holds that article's own headline."""
+    if element.tag in ("html", "body", "main"):
+        return False
+    is_page_header = "header" in {element.tag, *names} and not in_article
+    return element.tag == "form" or is_page_header or bool(names & _FURNITURE_NAMES)
+
+
 def _with_descendants(page: Page, elements: Iterable[Element]) -> set[Element]:
     found = set(elements)
     for element in page.elements:
@@ -112,15 +123,11 @@ def _furniture(page: Page) -> set[Element]:
     declared = _with_descendants(page, filter(_is_declared_furniture, page.elements))
     names = {element: _names(element) for element in page.elements if element not in declared}
     in_article = _with_descendants(page, (element for element in names if element.tag in _CONTENT_TAGS))
-    suspects = [
-        element
-        for element, own in names.items()
-        if element.tag not in ("html", "body", "main")
-        if element.tag == "form" or own & _FURNITURE_NAMES or "header" in {element.tag, *own} and element not in in_article
-    ]
+    suspects = [element for element in names if _is_suspect(element, names[element], element in in_article)]
     comments = _with_descendants(page, (element for element in suspects if names[element] & _COMMENT_NAMES))
+    doubtful = comments | {element for element in suspects if element.tag != "article"}
     landmarks = [element for element in names if element.tag in ("main", "h1")] or [
-        element for element in names if element.tag == "article" and element not in comments
+        element for element in names if _is_marked_as_content(element) and element not in doubtful
     ]
     holds_landmark = _subtree_totals(page, ((element, 1) for element in landmarks))
     texts = (run for block in page.blocks for run in block)
@@ -147,10 +154,15 @@ class _ScoredTree:
         self.page = page
         self.chars = _subtree_totals(page, ((each.element, len(each.text)) for each in paragraphs))
         self.link_chars = _subtree_totals(page, ((each.element, each.link_chars) for each in paragraphs))
-        self.points = Counter()
+        self.points, self.own_points, self.own_chars, self.headed = Counter(), Counter(), Counter(), set()
         for paragraph in paragraphs:
-            points = paragraph.points
-            for ancestor, share in zip(self._container(paragraph).lineage(), _ANCESTOR_SHARES):
+            container = self._container(paragraph)
+            self.own_points[container] += paragraph.points
+            self.own_chars[container] += len(paragraph.text)
+            if paragraph.element.tag == "h1":
+                self.headed.add(container)
+        for container, points in self.own_points.items():
+            for ancestor, share in zip(container.lineage(), _ANCESTOR_SHARES):
                 self.points[ancestor] += points * share
 
     def _container(self, paragraph: _Paragraph) -> Element:
@@ -162,7 +174,8 @@ class _ScoredTree:
         return self.link_chars[element] / max(self.chars[element], 1)
 
     def score(self, element: Element) -> float:
-        bonus = _CONTENT_BONUS * _is_marked_as_content(element)
+        """An element's points less its links. Those of the paragraphs beside the headline count twice."""
+        bonus = _CONTENT_BONUS * _is_marked_as_content(element) + self.own_points[element] * (element in self.headed)
         return (self.points[element] + bonus) * (1 - self.link_density(element))
 
     def best_container(self) -> Element:
@@ -174,11 +187,22 @@ class _ScoredTree:
             best = best.parent
         return best
 
+    @cached_property
+    def in_one_piece(self) -> set[Element]:
+        """The elements with most of their text in one container, unlike a list of comments or teasers."""
+        return {
+            ancestor
+            for container, chars in self.own_chars.items()
+            for ancestor in islice(container.lineage(), len(_ANCESTOR_SHARES))
+            if chars > _ONE_PIECE_SHARE * self.chars[ancestor]
+        }
+
     def continues(self, best: Element, sibling: Element) -> bool:
         """Whether a sibling belongs to the same text. An article or main element is complete in itself."""
         if self.link_density(sibling) >= _PROSE_LINK_DENSITY:
             return False
-        scores_well = self.points[sibling] >= max(_SIBLING_POINTS, _SIBLING_SHARE * self.points[best])
+        enough = max(_SIBLING_POINTS, _SIBLING_SHARE * self.points[best])
+        scores_well = self.points[sibling] >= enough and sibling in self.in_one_piece
         alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
         if best.tag in _CONTENT_TAGS:
             return alike and scores_well
@@ -190,13 +214,9 @@ class _ScoredTree:
         best = self.best_container()
         siblings = (element for element in self.page.elements if element.parent is best.parent)
         kept = _with_descendants(self.page, [best, *(each for each in siblings if self.continues(best, each))])
-        groups = (element for element in kept if element is best or element.tag in _GROUPING_TAGS)
+        groups = (element for element in kept if element is not best and element.tag in _GROUPING_TAGS)
         menus = (element for element in groups if self.link_density(element) > _MENU_LINK_DENSITY)
-        return kept - _with_descendants(self.page, (each for each in menus if not self._has_prose(each, best)))
-
-    def _has_prose(self, element: Element, best: Element) -> bool:
-        """Whether an element that is mostly links is still the article, with a long menu inside."""
-        return element is best and (element.tag in _CONTENT_TAGS or self.link_density(element) < 0.75)
+        return kept - _with_descendants(self.page, menus)
 
 
 def main_text(html: str) -> str:
@@ -206,7 +226,9 @@ def main_text(html: str) -> str:
     if not paragraphs:
         return ""
     article = _ScoredTree(page, paragraphs).article()
-    return "\n\n".join(paragraph.text for paragraph in paragraphs if paragraph.element in article)
+    kept = [paragraph for paragraph in paragraphs if paragraph.element in article]
+    has_prose = any(paragraph.link_chars <= _MENU_LINK_DENSITY * len(paragraph.text) for paragraph in kept)
+    return "\n\n".join(paragraph.text for paragraph in kept) if has_prose else ""
 
 
 def _main_texts(html: pa.Array) -> pa.Array:

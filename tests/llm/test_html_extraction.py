@@ -13,7 +13,9 @@ SECOND = "Nobody was hurt, the council said, but the bridge stays closed until e
 STORY = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 STORY_TEXT = f"{FIRST}\n\nShort.\n\n{SECOND}"
 CHATTER = "<p>I was there, too, and I say, frankly, that this report is wrong in every way one can think of.</p>" * 9
-LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, with a long and tempting headline</a>' for n in range(9))
+LINKS = "".join(
+    f'<li><a href="/{n}">Another story, number {n}, with a long and tempting headline</a>' for n in range(9)
+)
 
 
 @pytest.mark.parametrize(
@@ -29,6 +31,8 @@ LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, with a long and
         f"<article><section><p>{FIRST}</p></section><div>Short.</div><div><div><p>{SECOND}</p></div></div></article>",
         f"<table><tr><td><a href=/>Home</a><td>{FIRST}<br><br>Short.<br> <br/>{SECOND}</table>",
         f"<title>t</title><script>'</p><p>x'</script><style>p{{}}</style><!-- <p>y</p> --><body data-x='>'>{STORY}",
+        f"<div>{STORY}</div><div>{'<div><p>Kim</p><p>Fine, thanks.</p></div>' * 5}</div>",
+        f"<div class=left-side><div class=content>{STORY}</div></div><div class=sidebar-text>Tags, and more</div>",
         f"<div role=dialog>{CHATTER}</div><div style='display: none'>{CHATTER}</div><div>{STORY}</div>",
     ],
 )
@@ -37,11 +41,18 @@ def test_only_the_story_is_kept(html):
 
 
 def test_commas_and_length_decide_between_unmarked_containers():
-    assert main_text(f"<div><p>A notice of some length without any commas</p><p>OK</p></div><div>{STORY}</div>") == STORY_TEXT
+    assert main_text(
+        f"<div><p>A notice of some length without any commas</p><p>OK</p></div><div>{STORY}</div>"
+    ) == STORY_TEXT
+
+
+def test_an_unmarked_thread_of_comments_neither_wins_nor_continues_the_story():
+    thread = f"<div><p>Kim</p><p>{FIRST}</p></div>" * 20
+    assert main_text(f"<div><h1>Flood</h1>{STORY * 4}</div><div>{thread}</div>") == "Flood" + f"\n\n{STORY_TEXT}" * 4
 
 
 def test_references_are_decoded_and_white_space_collapsed():
-    html = "<article><h1> A &amp;\n B </h1><p><b>un</b>broken &lt;p&gt; &#233;&#x1F600; 1 < 2<br>next<p>&#000065;</article>"
+    html = "<article><h1> A &amp;\n B </h1><p><b>un</b>broken &lt;p&gt; &#233;&#x1F600; 1 < 2<br>next<p>&#000065;"
     assert main_text(html) == "A & B\n\nunbroken <p> é😀 1 < 2 next\n\nA"
 
 
@@ -52,7 +63,9 @@ def test_long_deep_and_broken_pages_are_read_whole():
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a href=x> </a> <div> </div> <!-- < > <svg/> &# x".split(" "))))
+@given(
+    st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a href=x> </a> <div> </div> <!-- < > <svg/> &# x".split(" ")))
+)
 def test_any_tag_soup_gives_tidy_text(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))
 
