@@ -6,6 +6,7 @@ Each stage takes the session, the documents that the stage before it kept, and t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.cli import main
 from meterloom.llm import decontamination, jobs, mixing, pii, simhash, toxicity
 from meterloom.llm.tables import read_table
 from meterloom.operators.lineage import releasing_shuffles, stage
@@ -53,3 +54,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in STAGES:
             docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(jobs={"run": run}, about=__doc__))

@@ -90,7 +90,9 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: QuoteRule
     Null and empty texts are clean, and so is everything if the benchmark is empty.
     """
     quoting = find_quotes(docs, benchmark, rule).groupBy("doc")
-    quoting = quoting.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("fewest_edits"))
+    quoting = quoting.agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("fewest_edits")
+    )
     rows = docs.select(document_key().alias("doc")).join(quoting, "doc", "left")
     return rows.select(
         "doc.doc_id",

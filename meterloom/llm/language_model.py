@@ -132,4 +132,5 @@ def score_documents(
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
         "base_score double, score double"
     )
-    return counted.blocks.groupBy("block").cogroup(counted.answers(DELETED).groupBy("asked")).applyInArrow(score, schema)
+    answered = counted.blocks.groupBy("block").cogroup(counted.answers(DELETED).groupBy("asked"))
+    return answered.applyInArrow(score, schema)

@@ -146,7 +146,9 @@ KINDS = {
     ),
     "phone": Kind(
         _TECHNICAL,
-        re.compile(r"(?<![\w.+-])(?:\+?[0-9]{1,4}[ .-]?)?(?:\([0-9]{2,5}\) ?)?[0-9]{2,5}(?:[ ./-][0-9]{2,8}){1,4}(?!\w)"),
+        re.compile(
+            r"(?<![\w.+-])(?:\+?[0-9]{1,4}[ .-]?)?(?:\([0-9]{2,5}\) ?)?[0-9]{2,5}(?:[ ./-][0-9]{2,8}){1,4}(?!\w)"
+        ),
         _announced_by("call cell fax mobile phone tel telefon telephone teléfono téléphone"),
         typical=re.compile(r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"),
         listed=re.compile(r"\A(?:\+|00)(?:1|33|34|44|47|49)[ .(-]"),
@@ -257,5 +259,6 @@ def candidates(text: str) -> Iterator[Candidate]:
             for name in names:
                 for match in KINDS[name].finder.finditer(text, start, end):
                     span = Span(name, *match.span(match.lastindex or 0))
-                    value, before = text[span.start : span.end], text[max(start, span.start - _CONTEXT_CHARS) : span.start]
+                    value = text[span.start : span.end]
+                    before = text[max(start, span.start - _CONTEXT_CHARS) : span.start]
                     yield Candidate(span, _votes(name, value, before), _traits(value, before))

@@ -37,9 +37,8 @@ def lower_ascii(text: str | None) -> str:
 def table(spark: SparkSession, name: str, rows: list[tuple], partitions: int = 3) -> DataFrame:
     """One of the corpus tables. Columns beyond the given values are null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).repartition(
-        partitions
-    )
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).repartition(partitions)
 
 
 def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:

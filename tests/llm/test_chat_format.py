@@ -25,9 +25,13 @@ def test_segments_and_loss_follow_the_template(spark):
 
 def test_the_state_machine_finds_the_first_fault(spark):
     conversations = ["system user assistant", "user assistant user", "assistant", "user user assistant", "user tool"]
-    rows = [(conv, turn, role, "") for conv, roles in enumerate(conversations) for turn, role in enumerate(roles.split())]
+    rows = [
+        (conv, turn, role, "") for conv, roles in enumerate(conversations) for turn, role in enumerate(roles.split())
+    ]
     verdicts = validate_conversations(format_turns(table(spark, "conversations", rows)))
-    assert sorted(verdicts.collect()) == [(0, None, True), (1, None, False), (2, 1, False), (3, 2, False), (4, 2, False)]
+    assert sorted(verdicts.collect()) == [
+        (0, None, True), (1, None, False), (2, 1, False), (3, 2, False), (4, 2, False)
+    ]
 
 
 def test_the_state_carries_across_the_blocks_of_a_long_conversation(spark):
@@ -45,7 +49,9 @@ def test_any_text_and_role_can_be_read_back(spark, corpus_dir, rng):
     digests = jobs.chat_digests(spark, corpus_dir(conversations=rows)).collect()
     assert len(digests) == 4
     for found in digests:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows if conv == found[0])
+        own = sorted(
+            (turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows if conv == found[0]
+        )
         everything = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         learned = "".join(text for *_, role, text in own if role == "assistant")
         hashes = [sha256(text.encode()).hexdigest() for text in (everything, learned)]

@@ -36,7 +36,9 @@ def test_the_filter_loses_nothing_within_the_budget(rng, monkeypatch, hits_at_on
     found = {}
     for text, passage, edits, _ in (match for arrays in index.search(texts) for match in zip(*arrays)):
         found[text, passage] = min(edits, found.get((text, passage), edits))
-    distances = {(t, p): fewest_edits(passage, text) for t, text in enumerate(texts) for p, passage in enumerate(passages)}
+    distances = {
+        (t, p): fewest_edits(passage, text) for t, text in enumerate(texts) for p, passage in enumerate(passages)
+    }
     assert found == {pair: edits for pair, edits in distances.items() if edits <= index.budgets[pair[1]]}
 
 

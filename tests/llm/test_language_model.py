@@ -83,7 +83,9 @@ def test_counts_and_base_scores_are_exact(spark, corpus_dir, rng):
     for row in scored:
         own = [counts[token] for token in tokens_of(dict(rows)[row.doc_id])]
         assert row[1:5] == (held_out[row.doc_id], len(own), sum(map(bool, own)), counts.total())
-        assert row.base_score == pytest.approx(sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in own))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in own)
+        )
         assert -math.inf < row.score < 0
 
 

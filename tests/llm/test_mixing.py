@@ -13,7 +13,7 @@ def weights(spark, **by_source):
 
 
 def test_excess_is_shared_out_until_no_source_is_above_its_cap(spark, corpus_dir, as_if_large):
-    # The weights are 1, 2, 3, 1, 2. Of 1,110 words, "a" can take 30; that lifts "b" above its 540 only in the next step.
+    # The weights are 1, 2, 3, 1, 2. Of 1,110 words, "a" can take 30, and only its excess lifts "b" above 540.
     sizes = {"Z": 600, "a": 10, "b": 180, "é": 320, None: 0}
     rows = [("w " * 10, None, source) for source, size in sizes.items() for _ in range(size // 10)] + [(None,)]
     mix = jobs.source_mix(spark, corpus_dir(documents=[(n, *row) for n, row in enumerate(rows)])).collect()

@@ -25,7 +25,9 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, corpus_dir, r
     for _, apply in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, stage(apply(spark, docs, folder))
         assert docs.dtypes == columns
-        removed.append(sorted(doc_id for (doc_id,) in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()))
+        removed.append(
+            sorted(doc_id for (doc_id,) in before.select("doc_id").exceptAll(docs.select("doc_id")).collect())
+        )
     assert removed == [list(range(40)), [50, 201, 202], [203], []]
     kept = {row.doc_id: row.text for row in docs.collect()}
     assert kept == {n: texts[n] for n in kept} | {205: "write to [EMAIL]"}

@@ -47,7 +47,9 @@ def test_no_link_is_lost_between_groups_and_tiles(spark, rng, as_if_large, group
     prints += [flipped(rng, prints[9], 2) for _ in range(250)]
     rng.shuffle(prints)
     signed = [(n, value - (value >> 63 << 64)) for n, value in enumerate(prints)]
-    linked = simhash.link_fingerprints(spark.createDataFrame(signed, "doc long, fingerprint long"), 4, group_size, tile_size)
+    linked = simhash.link_fingerprints(
+        spark.createDataFrame(signed, "doc long, fingerprint long"), 4, group_size, tile_size
+    )
     assert [row.first for row in linked.orderBy("doc").collect()] == plain_classes(prints)
 
 

@@ -27,7 +27,9 @@ def brute_force(texts, min_length):
             if data[start : start + min_length] in seen:
                 marks[start : start + min_length] = b"x" * min_length
             seen.add(data[start : start + min_length])
-        yield [run.span() for run in re.finditer(b"x+", marks)], bytes(byte for byte, mark in zip(data, marks) if not mark)
+        yield [run.span() for run in re.finditer(b"x+", marks)], bytes(
+            byte for byte, mark in zip(data, marks) if not mark
+        )
 
 
 @settings(database=None, deadline=None)
@@ -38,7 +40,9 @@ def test_the_scan_finds_exactly_the_maximal_repeats(texts):
     for number, text in enumerate(texts):
         for start in range(len(text)):
             for end in range(start + 3, len(text) + 1):
-                places[text[start:end]].append((bounds[number] + start, text[:start][-1:] or number, text[end:][:1] or number))
+                places[text[start:end]].append(
+                    (bounds[number] + start, text[:start][-1:] or number, text[end:][:1] or number)
+                )
     expected = [
         (start, len(repeat), own[0][0])
         for repeat, own in places.items()
@@ -54,7 +58,9 @@ def test_removal_equals_brute_force(spark, rng, as_if_large, min_length, fragmen
     passages = [prose(rng, words) for words in (3, 8, 17, 25, 80)] + ["ab" * 150, "-" * 333, "é" * 70]
 
     def part():
-        return rng.choice(passages)[rng.choice([0, 0, 5, 30]) :] if rng.random() < 0.6 else prose(rng, rng.randint(1, 30))
+        return rng.choice(passages)[
+            rng.choice([0, 0, 5, 30]) :
+        ] if rng.random() < 0.6 else prose(rng, rng.randint(1, 30))
 
     texts = [" ".join(part() for _ in range(rng.randint(1, 6))) for _ in range(150)] + ODD_TEXTS
     texts += rng.choices(texts, k=30) + [texts[0]] * 80
@@ -66,7 +72,8 @@ def test_removal_equals_brute_force(spark, rng, as_if_large, min_length, fragmen
 def test_the_report_at_the_edges_of_the_rule(spark, corpus_dir, rng):
     hundred, long_text = prose(rng, 40).encode("ascii", "replace")[:100].decode(), prose(rng, 60_000)
     # The last bytes of "é" and "©" are equal, so the sixth text is cut within a character.
-    texts = ["é" + hundred, hundred, hundred[:99], hundred[:50], hundred[50:], "©" + hundred, "a" * 101, long_text * 2, None]
+    texts = ["é" + hundred, hundred, hundred[:99], hundred[:50], hundred[50:], "©" + hundred]
+    texts += ["a" * 101, long_text * 2, None]
     expected = []
     for doc_id, (spans, kept) in enumerate(brute_force(texts, 100)):
         size = len((texts[doc_id] or "").encode())
