@@ -2,7 +2,7 @@
 
 Passing labels one link per Spark job would take as many jobs as the graph is deep. Instead the links
 are packed into blocks of bounded size. A task carries labels all the way through its block, and Spark
-exchanges them between blocks until all agree. The number of rounds then depends only on how often a path
+exchanges them between blocks until all agree. The number of passes then depends only on how often a path
 crosses from one block to another. So each link stays with the largest neighbourhood around it that fits
 in a block: its ``region``, or else a connected piece of that region.
 

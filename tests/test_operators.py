@@ -140,15 +140,15 @@ def test_graph_results_do_not_depend_on_the_blocks(spark, links_per_block):
 
 
 @pytest.mark.parametrize("region", [1, None])
-def test_a_deep_region_larger_than_a_block_takes_few_rounds(spark, region):
+def test_a_deep_region_larger_than_a_block_takes_few_passes(spark, region):
     names = [f"v{number}" for number in Random(1).sample(range(10**6), 301)]
     links = spark.createDataFrame(
         [(a, b, region) for a, b in zip(names, names[1:])], "a string, b string, region bigint"
     )
-    with patch.object(graph, "_settle_blocks", wraps=graph._settle_blocks) as rounds:
+    with patch.object(graph, "_settle_blocks", wraps=graph._settle_blocks) as passes:
         paths = graph.shortest_paths(links, spark.createDataFrame([names[:1]], "vertex string"), links_per_block=250)
     assert rows_of(paths) == sorted((name, names[: hops + 1]) for hops, name in enumerate(names))
-    assert rounds.call_count <= 6
+    assert passes.call_count <= 6
 
 
 def test_contraction_takes_logarithmic_passes_even_without_any_locality(spark):
