@@ -14,7 +14,8 @@ from meterloom.operators.lineage import releasing_shuffles, stage
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the labelled ones, takes for toxic."""
-    return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
+    model = jobs.toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return toxicity.drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports on a corpus: each job applies one operator to a whole table, and returns one row for each of its rows."""
+"""Reports on a corpus: each job applies one operator to a whole table, and leaves out none of it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,15 +88,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Train the toxicity classifier on three quarters of the labelled documents, leaving the rest to judge it by."""
-    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_FOLD))
-    return toxicity.train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+    return toxicity.train_toxicity_model(docs, labels.where(~in_fold(*TOXICITY_FOLD)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels were kept from training."""
-    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scored.select("doc_id", in_fold(*TOXICITY_FOLD).alias("held_out"), "score", predicted.alias("predicted"))
 

@@ -100,6 +100,7 @@ def score_documents(
     ``deleted`` picks the training documents on which the weights are learned; by default a tenth, by id.
     Returns for every row ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, and two log10 probabilities: ``base_score`` by add-one unigrams, and the model's ``score``.
+    A training document meets its own n-grams and scores far higher, so compare only held-out ones with each other.
 
     A null or empty text is one end token. Repeated rows are each counted and scored. All unknown words share
     one place in the vocabulary, so without any training text every score is 0.

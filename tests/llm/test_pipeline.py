@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from meterloom.cli import main
+from meterloom.jobs.catalog import jobs_of
 from meterloom.llm import jobs
 from meterloom.llm.tables import read_table
 from meterloom.operators.lineage import stage
@@ -40,21 +42,12 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, corpus_dir, r
     assert [words["a"], words["b"]] == pytest.approx([sixth, 2 * sixth], abs=25)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.page_texts,
-        jobs.chat_digests,
-        jobs.source_mix,
-        jobs.repeated_passages,
-        jobs.language_model_scores,
-        jobs.personal_data,
-        jobs.near_duplicates,
-        jobs.quality_verdicts,
-        jobs.toxicity_scores,
-        jobs.benchmark_contamination,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("job", [*jobs_of(jobs).values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, corpus_dir, out_dir):
+    folder = corpus_dir(pages=[(1, "u", "<p>Text")])
+    assert main(["page_texts", folder, "--save", out_dir], jobs_of(jobs)) == 0
+    assert spark.read.parquet(out_dir).collect() == [(1, "u", "Text", 4)]
