@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import total
 from meterloom.llm.arrays import MULTIPLIER, pieces, run_starts
+from meterloom.operators.joins import stacked
 from meterloom.operators.lineage import releasing_shuffles, stage
 
 # A document's part in training. Counts are kept over the first part alone, and over the first two.
@@ -143,10 +144,12 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _questions(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+def _questions(blocks: DataFrame, n: int, shards: int) -> DataFrame:
+    """A packet of n-grams from each block to each shard."""
     width = np.uint64(min(2**64 // shards + 1, 2**64 - 1))
 
-    def packets(row: dict, n: int, keys: np.ndarray) -> Iterator[dict]:
+    def packets(row: dict) -> Iterator[dict]:
+        *_, keys = Block(row).ngrams(n)
         keys, uses = np.unique(keys, return_counts=True)
         owners = keys // width
         for start, end in pairwise([*run_starts(owners).tolist(), len(keys)]):
@@ -162,9 +165,7 @@ def _questions(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index in range(len(batch)):
-                [row] = batch.slice(index, 1).to_pylist()
-                for n, keys in enumerate(Block(row).ngrams(order), 1):
-                    yield pa.RecordBatch.from_pylist(list(packets(row, n, keys)))
+                yield pa.RecordBatch.from_pylist(list(packets(*batch.slice(index, 1).to_pylist())))
 
     return blocks.mapInArrow(ask, "n bigint, shard bigint, asked bigint, part bigint, key_steps binary, uses binary")
 
@@ -192,6 +193,7 @@ def count_ngrams(docs: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) ->
     [tokens] = blocks.agg(total("n_tokens")).first()
     shards = max(math.ceil(tokens / _KEYS_PER_SHARD), int(spark.conf.get("spark.sql.shuffle.partitions")))
     schema = "n bigint, shard bigint, asked bigint, counts array<binary>, kinds array<bigint>"
-    answers = _questions(blocks, order, shards).groupBy("n", "shard").applyInArrow(_answer, schema)
+    # One order at a time, so that only its questions are on the executors' disks.
+    by_order = (_questions(blocks, n, shards).groupBy("shard") for n in range(1, order + 1))
     with releasing_shuffles(spark):
-        return NgramCounts(blocks, stage(answers))
+        return NgramCounts(blocks, stacked(*(stage(asked.applyInArrow(_answer, schema)) for asked in by_order)))
