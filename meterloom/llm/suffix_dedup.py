@@ -31,7 +31,7 @@ from meterloom.llm.arrays import expand, flat_bytes, gram_hashes, pieces, run_st
 from meterloom.llm.suffix_array import find_repeats
 from meterloom.llm.tables import DOCUMENT_KEY, document_key, keyed, or_empty
 from meterloom.operators.joins import join_lookup
-from meterloom.operators.lineage import releasing_shuffles, stage
+from meterloom.operators.lineage import stage, stage_outcome
 
 MIN_LENGTH = 100
 FRAGMENTS_PER_ANCHOR = 2_000
@@ -140,15 +140,19 @@ class _Search:
     fragments_per_anchor: int
     complete: bool
 
-    def _places(self, texts: DataFrame) -> DataFrame:
-        """The fragments whose anchor occurs more than once, with their text and their ``offset`` in it."""
+    def _shared_cuts(self, texts: DataFrame) -> DataFrame:
+        """For each text, the extents of the fragments whose anchor occurs more than once."""
         id_type = texts.schema["text_id"].dataType.simpleString()
         schema = f"text_id {id_type}, uses bigint, anchor bigint, offset int, size int"
         cut = partial(_cut, min_length=self.min_length, anchor_length=self.anchor_length)
         cuts = stage(texts.select("text_id", "copies", "content").mapInArrow(cut, schema))
         shared = stage(cuts.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor"))
         wanted = cuts.join(shared, "anchor", "left_semi").groupBy("text_id")
-        wanted = stage(wanted.agg(F.sort_array(F.collect_set(F.struct("offset", "size", "anchor"))).alias("cuts")))
+        return wanted.agg(F.sort_array(F.collect_set(F.struct("offset", "size", "anchor"))).alias("cuts"))
+
+    def _places(self, texts: DataFrame) -> DataFrame:
+        """The bytes of those fragments, with their text and their ``offset`` in it."""
+        wanted = stage_outcome(texts.sparkSession, lambda: self._shared_cuts(texts))
         # The rank limit drops repeated rows in each task before they are shuffled.
         once = F.row_number().over(Window.partitionBy("text_id").orderBy("text_id"))
         texts = texts.withColumn("nth", once).where("nth = 1")
@@ -164,8 +168,10 @@ class _Search:
             )
         )
 
-    def _in_fragments(self, fragments: DataFrame) -> DataFrame:
-        """Occurrences within distinct fragments."""
+    def _in_fragments(self, places: DataFrame) -> DataFrame:
+        """Occurrences within the distinct fragments."""
+        equal = places.groupBy("anchor", "content").agg(F.min("place").alias("place"), F.sum("copies").alias("copies"))
+        fragments = stage(equal.select(_fragment_id().alias("text_id"), "anchor", "content", "copies", "place.*"))
         schema = (
             f"text_id struct<anchor: bigint, content_hash: bigint>, source {DOCUMENT_KEY}, "
             "shift bigint, start bigint, end bigint"
@@ -186,11 +192,10 @@ class _Search:
         return found.unionByName(replace(self, anchor_length=self.min_length).occurrences(rest))
 
     def occurrences(self, texts: DataFrame) -> DataFrame:
-        """Spans of each ``text_id`` whose earliest occurrence starts at ``start + shift`` in the document ``source``."""
-        places = self._places(texts)
-        fragments = places.groupBy("anchor", "content").agg(F.min("place").alias("place"), F.sum("copies").alias("copies"))
-        fragments = stage(fragments.select(_fragment_id().alias("text_id"), "anchor", "content", "copies", "place.*"))
-        found = stage(self._in_fragments(fragments)).withColumnRenamed("text_id", "fragment")
+        """Spans of each ``text_id`` whose earliest occurrence is at ``start + shift`` in document ``source``."""
+        spark = texts.sparkSession
+        places = stage_outcome(spark, lambda: self._places(texts))
+        found = stage_outcome(spark, lambda: self._in_fragments(places)).withColumnRenamed("text_id", "fragment")
         spans = found.join(places.select(_fragment_id().alias("fragment"), "text_id", "offset"), "fragment").selectExpr(
             "text_id", "source", "shift - offset AS shift", "start + offset AS start", "end + offset AS end"
         )
@@ -206,8 +211,7 @@ def _occurrences(docs: DataFrame, min_length: int, fragments_per_anchor: int, co
         F.lit(0).alias("position"),
     )
     search = _Search(min_length, max(1, round(_ANCHOR_SHARE * min_length)), fragments_per_anchor, complete)
-    with releasing_shuffles(docs.sparkSession):
-        return search.occurrences(texts)
+    return search.occurrences(texts)
 
 
 def maximal_repeats(
@@ -219,10 +223,21 @@ def maximal_repeats(
     Repeats are maximal among fragments, so a passage longer than those is a chain of overlapping groups.
     """
     return _occurrences(docs, min_length, fragments_per_anchor, complete=True).selectExpr(
-        "source.doc_id AS first_doc_id", "start + shift AS first_start", "end - start AS length", "text_id.doc_id", "start"
+        "source.doc_id AS first_doc_id",
+        "start + shift AS first_start",
+        "end - start AS length",
+        "text_id.doc_id",
+        "start",
     )
 
 
+def _removed_spans(docs: DataFrame, min_length: int, fragments_per_anchor: int) -> DataFrame:
+    spans = _occurrences(docs, min_length, fragments_per_anchor, complete=False)
+    spans = _merge_spans(spans.where("source <> text_id OR shift <> 0"), "text_id")
+    span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
+    return spans.groupBy("text_id").agg(F.sort_array(F.collect_list(span))).toDF("doc", "removed")
+
+
 def _without(content: Column, spans: Column) -> Column:
     """The bytes outside ordered spans. The parts are cast to strings, which keeps their bytes, to be joined at once."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
@@ -238,11 +253,7 @@ def remove_repeats(
     Adds to every row ``removed``, the maximal spans that go, and ``kept``, the remaining bytes. A span may end
     within a character. Null, empty and short texts lose nothing. ``fragments_per_anchor`` never affects the result.
     """
-    spans = _occurrences(docs, min_length, fragments_per_anchor, complete=False)
-    spans = _merge_spans(spans.where("source <> text_id OR shift <> 0"), "text_id")
-    span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
-    with releasing_shuffles(docs.sparkSession):
-        removed = stage(spans.groupBy("text_id").agg(F.sort_array(F.collect_list(span))).toDF("doc", "removed"))
+    removed = stage_outcome(docs.sparkSession, lambda: _removed_spans(docs, min_length, fragments_per_anchor))
     rows = keyed(docs).join(removed, "doc", "left")
     rows = rows.select(
         "row", or_empty("row.text").cast("binary").alias("content"), F.coalesce("removed", F.array()).alias("removed")
