@@ -31,9 +31,9 @@ from meterloom.operators.lineage import releasing_shuffles, stage
 # A document's part in training. Counts are kept over the first part alone, and over the first two.
 RETAINED, DELETED, UNSEEN = range(3)
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 
-_KEYS_PER_SHARD = 2_000_000
+_KEYS_PER_SHARD = 1_000_000
 _TEXT_START = np.uint64(1)
 
 
