@@ -147,7 +147,7 @@ class _Search:
         cut = partial(_cut, min_length=self.min_length, anchor_length=self.anchor_length)
         cuts = stage(texts.select("text_id", "copies", "content").mapInArrow(cut, schema))
         shared = stage(cuts.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1").select("anchor"))
-        wanted = cuts.join(shared, "anchor", "left_semi").groupBy("text_id")
+        wanted = cuts.join(shared.hint("shuffle_hash"), "anchor", "left_semi").groupBy("text_id")
         return wanted.agg(F.sort_array(F.collect_set(F.struct("offset", "size", "anchor"))).alias("cuts"))
 
     def _places(self, texts: DataFrame) -> DataFrame:
@@ -157,15 +157,13 @@ class _Search:
         once = F.row_number().over(Window.partitionBy("text_id").orderBy("text_id"))
         texts = texts.withColumn("nth", once).where("nth = 1")
         fragments = texts.join(wanted, "text_id").select(*texts.columns, F.inline("cuts"))
-        return stage(
-            fragments.select(
-                "text_id",
-                "offset",
-                "anchor",
-                "copies",
-                F.expr("substring(content, offset + 1, size)").alias("content"),
-                F.struct("doc", (F.col("position") + F.col("offset")).alias("position")).alias("place"),
-            )
+        return fragments.select(
+            "text_id",
+            "offset",
+            "anchor",
+            "copies",
+            F.expr("substring(content, offset + 1, size)").alias("content"),
+            F.struct("doc", (F.col("position") + F.col("offset")).alias("position")).alias("place"),
         )
 
     def _in_fragments(self, places: DataFrame) -> DataFrame:

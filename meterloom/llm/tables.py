@@ -37,7 +37,8 @@ def document_key() -> Column:
     Unlike ``doc_id`` alone, it matches null ids and tells apart different texts under one id.
     Keys sort by id, null first.
     """
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash(or_empty("text")).alias("text_hash"))
+    # With the very type of a stored key, a join needs no cast, which would hide an existing partitioning.
+    return F.struct("doc_id", F.hash(or_empty("text"))).cast(DOCUMENT_KEY)
 
 
 def keyed(docs: DataFrame) -> DataFrame:
