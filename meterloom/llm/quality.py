@@ -32,20 +32,20 @@ _FEATURES = {
 
 
 def _windows(items: Column, width: int) -> Column:
-    """Each run of ``width`` words, joined by spaces."""
-    count = F.greatest(F.size(items) - width + 1, F.lit(0))
-    return F.transform(F.slice(items, 1, count), lambda _, at: F.concat_ws(" ", F.slice(items, at + 1, width)))
+    """A 64-bit hash of each run of ``width`` words. They are only ever compared within one text."""
+    firsts = F.slice(items, 1, F.greatest(F.size(items) - width + 1, F.lit(0)))
+    return F.transform(firsts, lambda word, at: F.xxhash64(word, *(items[at + step] for step in range(1, width))))
 
 
 def _words_in_repeats(rows: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: how many words the ``windows`` that occur more than once cover."""
     windows, ranked, starts = F.col("windows"), F.col("ranked"), F.col("starts")
-    placed = F.transform(windows, lambda window, at: F.struct(F.hash(window), window.alias("text"), at.alias("at")))
+    placed = F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("at")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
     rows = rows.withColumn("ranked", F.when(has_repeats, F.sort_array(placed)))
 
     def equals_neighbour(window: Column, rank: Column) -> Column:
-        return (F.get(ranked, rank - 1)["text"] == window["text"]) | (F.get(ranked, rank + 1)["text"] == window["text"])
+        return (F.get(ranked, rank - 1)["hash"] == window["hash"]) | (F.get(ranked, rank + 1)["hash"] == window["hash"])
 
     rows = rows.withColumn("starts", F.sort_array(F.filter(ranked, equals_neighbour)["at"]))
     added = F.transform(starts, lambda start, rank: F.least(start - F.get(starts, rank - 1), F.lit(_WINDOW_WORDS)))
@@ -70,7 +70,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
     }
-    return rows.select("doc_id", "lang", "source", *(count.cast("bigint").alias(name) for name, count in counts.items()))
+    return rows.select(
+        "doc_id", "lang", "source", *(count.cast("bigint").alias(name) for name, count in counts.items())
+    )
 
 
 def _peer_estimates(rows: DataFrame, support: float, min_peers: int) -> DataFrame:
