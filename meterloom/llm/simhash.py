@@ -149,4 +149,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     """Keep one row of each class, the one with the smallest id. Of repeated rows, one stays."""
     firsts = link_fingerprints(fingerprints(docs, shingle_words), radius).where("doc = first").select("doc")
     rows = first_per_group(keyed(docs), ["doc"], ["doc"])
-    return rows.join(firsts, "doc", "left_semi").select("row.*")
+    return rows.join(firsts.distinct(), "doc").select("row.*")
