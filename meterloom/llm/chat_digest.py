@@ -1,7 +1,13 @@
-"""Checksums of formatted conversations, read back from the formatted text, to audit a template or an export."""
+"""Checksums of formatted conversations, read back from the formatted text, to audit a template or an export.
 
-import hashlib
-from collections.abc import Iterable, Iterator
+Turns are read back in the task that holds them, and neighbouring ones are joined into *stretches* of bounded size.
+A stretch that is a whole conversation is hashed on the spot. Only the text of the others is shuffled again.
+"""
+
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from hashlib import sha256
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -11,49 +17,91 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterloom.llm.chat_format import INSTRUCTION_TEMPLATE, Template, unescape
 
-_DIGESTS = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-        "n_out_of_order": pa.int64(),
-    }
-)
-_ROWS_PER_BATCH = 10_000
-
-
-def _digest(turns: Iterable[dict], template: Template) -> dict:
-    all_turns, under_loss = hashlib.sha256(), hashlib.sha256()
-    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_out_of_order"], 0)
+STRETCH_CHARS = 1 << 20
+
+_DIGESTS = {
+    "conv_id": pa.int64(),
+    "n_turns": pa.int64(),
+    "turns_sha256": pa.string(),
+    "loss_chars": pa.int64(),
+    "loss_sha256": pa.string(),
+    "formatted_chars": pa.int64(),
+    "n_out_of_order": pa.int64(),
+}
+_STRETCHES = _DIGESTS | {"position": pa.int64(), "turns": pa.binary(), "loss": pa.binary()}
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_out_of_order")
+_HASHED = ("turns", "loss")
+_ROWS_PER_BATCH = 32
+
+
+def _stretches(turns: Iterable[dict], max_chars: int) -> Iterator[list[dict]]:
+    """Runs of consecutive turns of one conversation. A run ends with the turn that takes it to ``max_chars``."""
+    stretch, chars, expected = [], 0, None
     for turn in turns:
-        formatted = "".join(segment["text"] for segment in turn["segments"])
-        for role, text in template.parse(formatted):
-            all_turns.update(f"{role}\n{text}\n".encode())
-            counts["n_turns"] += 1
-        learned = "".join(unescape(segment["text"]) for segment in turn["segments"] if segment["loss"])
-        under_loss.update(learned.encode())
-        counts["loss_chars"] += len(learned)
-        counts["formatted_chars"] += len(formatted)
-        counts["n_out_of_order"] += not turn["in_order"]
-    return counts | {"turns_sha256": all_turns.hexdigest(), "loss_sha256": under_loss.hexdigest()}
-
-
-def conversation_digests(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
+        if stretch and ((turn["conv_id"], turn["position"]) != expected or chars >= max_chars):
+            yield stretch
+            stretch, chars = [], 0
+        stretch.append(turn)
+        chars += sum(len(segment["text"]) for segment in turn["segments"])
+        expected = (turn["conv_id"], turn["position"] + 1)
+    if stretch:
+        yield stretch
+
+
+def _read_back(turns: Iterable[dict], template: Template, max_chars: int) -> Iterator[dict]:
+    """Each stretch's counts, with its checksums if it is a whole conversation and else with the bytes to hash."""
+    for stretch in _stretches(turns, max_chars):
+        segments = [segment for turn in stretch for segment in turn["segments"]]
+        formatted = "".join(segment["text"] for segment in segments)
+        parsed = [f"{role}\n{text}\n" for role, text in template.parse(formatted)]
+        learned = "".join(unescape(segment["text"]) for segment in segments if segment["loss"])
+        content = {"turns": "".join(parsed).encode(), "loss": learned.encode()}
+        if stretch[0]["position"] == 1 and stretch[-1]["is_last"]:
+            content = {f"{name}_sha256": sha256(data).hexdigest() for name, data in content.items()}
+        yield content | {
+            "conv_id": stretch[0]["conv_id"],
+            "position": stretch[0]["position"],
+            "n_turns": len(parsed),
+            "loss_chars": len(learned),
+            "formatted_chars": len(formatted),
+            "n_out_of_order": sum(not turn["in_order"] for turn in stretch),
+        }
+
+
+def _finish(stretches: Iterable[dict]) -> Iterator[dict]:
+    """One digest for each conversation, from stretches in order."""
+    for (conv_id, is_hashed), own in groupby(stretches, itemgetter("conv_id", "turns_sha256")):
+        if is_hashed:
+            yield from own
+            continue
+        hashes, counts = {name: sha256() for name in _HASHED}, Counter()
+        for stretch in own:
+            counts.update({name: stretch[name] for name in _COUNTS})
+            for name, running in hashes.items():
+                running.update(stretch[name])
+        yield {"conv_id": conv_id, **counts} | {f"{name}_sha256": each.hexdigest() for name, each in hashes.items()}
+
+
+def _map_rows(rows: DataFrame, step: Callable[[Iterable[dict]], Iterator[dict]], columns: dict) -> DataFrame:
+    schema = pa.schema(columns)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = step(row for batch in batches for row in batch.to_pylist())
+        while some := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return rows.mapInArrow(apply, from_arrow_schema(schema))
+
+
+def conversation_digests(
+    formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE, stretch_chars: int = STRETCH_CHARS
+) -> DataFrame:
     """One row for each conversation in the result of ``format_turns``.
 
     ``turns_sha256`` covers each turn's role and text, both ended by a line feed, and ``loss_sha256`` the unescaped
-    text under the loss mask. SHA-256 cannot be computed in parts, so a conversation's turns stream through one
-    task in order; they are never held together.
+    text under the loss mask. SHA-256 cannot be computed in parts, so the stretches of a very long conversation
+    stream through one task's hash; they are never held together. Neither ``stretch_chars`` nor the order and
+    partitioning of the rows affects the result.
     """
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby((turn for batch in batches for turn in batch.to_pylist()), itemgetter("conv_id"))
-        digests = ({"conv_id": conv_id} | _digest(turns, template) for conv_id, turns in conversations)
-        while rows := list(islice(digests, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(rows, _DIGESTS)
-
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return in_order.select("conv_id", "in_order", "segments").mapInArrow(digest, from_arrow_schema(_DIGESTS))
+    stretches = _map_rows(formatted, partial(_read_back, template=template, max_chars=stretch_chars), _STRETCHES)
+    return _map_rows(stretches.repartition("conv_id").sortWithinPartitions("conv_id", "position"), _finish, _DIGESTS)

@@ -97,7 +97,7 @@ INSTRUCTION_TEMPLATE = Template(
 
 
 def _with_state(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``position`` in its conversation and the ``state`` that it finds the machine in."""
+    """Add each turn's ``position``, whether it ``is_last``, and the ``state`` that it finds the machine in."""
     turns = turns.select(
         F.struct(
             "conv_id", F.isnull("turn").alias("unnumbered"), F.floor(F.col("turn") / _TURNS_PER_BLOCK).alias("number")
@@ -112,11 +112,14 @@ def _with_state(turns: DataFrame) -> DataFrame:
         "block",
         or_zero(F.sum("turns").over(across.rowsBetween(Window.unboundedPreceding, -1))).alias("turns_before"),
         F.lag("last.role").over(across).alias("entry_state"),
+        F.sum("turns").over(Window.partitionBy("block.conv_id")).alias("all_turns"),
     )
     within = Window.partitionBy("block").orderBy("turn", "role", "text")
-    return turns.join(entries, "block").select(
+    placed = turns.join(entries, "block").withColumn("position", F.col("turns_before") + F.row_number().over(within))
+    return placed.select(
         "block.conv_id",
-        (F.col("turns_before") + F.row_number().over(within)).alias("position"),
+        "position",
+        (F.col("position") == F.col("all_turns")).alias("is_last"),
         F.coalesce(F.lag("role").over(within), "entry_state").alias("state"),
         "role",
         "text",
@@ -147,16 +150,16 @@ def _segments(template: Template) -> Column:
 def format_turns(turns: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns for each its ``conv_id``, ``position`` from 1, ``role``, whether it is ``in_order``, and its
-    ``segments``: pieces of ``text`` with a ``loss`` flag. Joined by position, they are the training text.
+    Returns for each its ``conv_id``, ``position`` from 1, ``role``, whether it is ``in_order``, its ``segments``,
+    and whether it ``is_last`` in its conversation. Segments are pieces of ``text`` with a ``loss`` flag. Joined by
+    position, they are the training text.
 
     No row is dropped. After a turn that is out of order, the machine goes on from that turn's role. Null roles
     and texts are empty, null turns come last, and rows without an id form one conversation. Rows with the
     same turn number, repeated ones too, follow each other by role and then text.
     """
-    return _with_state(turns).select(
-        "conv_id", "position", "role", _is_allowed(template).alias("in_order"), _segments(template).alias("segments")
-    )
+    formatted = _with_state(turns).withColumns({"in_order": _is_allowed(template), "segments": _segments(template)})
+    return formatted.select("conv_id", "position", "role", "in_order", "segments", "is_last")
 
 
 def validate_conversations(formatted: DataFrame, template: Template = INSTRUCTION_TEMPLATE) -> DataFrame:

@@ -6,8 +6,10 @@ from hashlib import sha256
 import pytest
 
 from meterloom.llm import jobs
+from meterloom.llm.chat_digest import conversation_digests
 from meterloom.llm.chat_format import INSTRUCTION_TEMPLATE, START, Role, Template, format_turns, validate_conversations
-from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns
+from tests.event_log import measure
+from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
 
 
 def test_segments_and_loss_follow_the_template(spark):
@@ -18,8 +20,8 @@ def test_segments_and_loss_follow_the_template(spark):
     )
     turns = with_clashing_columns(table(spark, "conversations", [(1, 5, "bot", r"a\b"), (1, 2, "user", "x</u>")]))
     assert format_turns(turns, template).orderBy("position").collect() == [
-        (1, 1, "user", True, [("<u>", False), (r"x<\/u>", False), ("</u>", False)]),
-        (1, 2, "bot", True, [("<b>", False), (r"a\\b", True), ("</b>", True)]),
+        (1, 1, "user", True, [("<u>", False), (r"x<\/u>", False), ("</u>", False)], False),
+        (1, 2, "bot", True, [("<b>", False), (r"a\\b", True), ("</b>", True)], True),
     ]
 
 
@@ -58,6 +60,26 @@ def test_any_text_and_role_can_be_read_back(spark, corpus_dir, rng):
         assert found[1:5] == (len(own), hashes[0], len(learned), hashes[1])
 
 
+def test_digests_do_not_depend_on_where_the_turns_lie(spark, rng):
+    steps = {None: 1, 1: 1, 2: 4_000}
+    rows = [
+        (conv, turn * step, rng.choice(["user", "assistant"]), prose(rng, 5))
+        for conv, step in steps.items()
+        for turn in range(12)
+    ]
+    formatted = format_turns(table(spark, "conversations", [*rows, (3, 0, "user", None)]))
+    whole = set(conversation_digests(formatted.coalesce(1).sortWithinPartitions("conv_id", "position")).collect())
+    assert len(whole) == 4
+    assert set(conversation_digests(formatted.repartition(5)).collect()) == whole
+    assert set(conversation_digests(formatted, stretch_chars=100).collect()) == whole
+
+
+def test_turns_are_shuffled_once(spark, corpus_dir, as_if_large, tmp_path):
+    rows = [(conv, turn, ("user", "assistant")[turn % 2], "hello") for conv in range(20) for turn in range(100)]
+    data_dir = corpus_dir(conversations=rows)
+    assert measure(spark, tmp_path, lambda: jobs.chat_digests(spark, data_dir).collect()).shuffled < 1.1 * len(rows)
+
+
 @pytest.mark.parametrize("reserved", ["INST", "]x", "\\n", "#"])
 def test_ambiguous_markers_are_refused(reserved):
     with pytest.raises(ValueError):
