@@ -218,14 +218,19 @@ def maximal_repeats(
     """Groups of repeats, as one row with ``doc_id`` and ``start`` for each occurrence, the earliest included.
 
     A group is named by its earliest occurrence and size: ``first_doc_id``, ``first_start`` and ``length``.
-    Repeats are maximal among fragments, so a passage longer than those is a chain of overlapping groups.
+    The repeats of neighbouring fragments are joined if they occur in the same places. So a passage of any length
+    is one group, unless a part of it also occurs elsewhere; it may then be cut where that part begins and ends.
     """
-    return _occurrences(docs, min_length, fragments_per_anchor, complete=True).selectExpr(
+    spark, group = docs.sparkSession, ["source", "start", "end"]
+    found = stage_outcome(spark, lambda: _occurrences(docs, min_length, fragments_per_anchor, complete=True).distinct())
+    in_source = found.withColumns({edge: F.col(edge) + F.col("shift") for edge in ("start", "end")})
+    places = stage(in_source.groupBy(*group).agg(F.bit_xor(F.xxhash64("text_id", "shift")).alias("places")))
+    return _merge_spans(in_source.join(places, group), "text_id", "shift", "source", "places").selectExpr(
         "source.doc_id AS first_doc_id",
-        "start + shift AS first_start",
+        "start AS first_start",
         "end - start AS length",
         "text_id.doc_id",
-        "start",
+        "start - shift AS start",
     )
 
 
@@ -236,11 +241,10 @@ def _removed_spans(docs: DataFrame, min_length: int, fragments_per_anchor: int)
     return spans.groupBy("text_id").agg(F.sort_array(F.collect_list(span))).toDF("doc", "removed")
 
 
-def _without(content: Column, spans: Column) -> Column:
-    """The bytes outside ordered spans. The parts are cast to strings, which keeps their bytes, to be joined at once."""
+def _parts_outside(content: Column, spans: Column) -> Column:
+    """The bytes around ordered spans. The parts are cast to strings, which keeps their bytes, to be joined at once."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
-    return F.array_join(parts, "").cast("binary")
+    return F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
 
 
 def remove_repeats(
@@ -256,5 +260,19 @@ def remove_repeats(
     rows = rows.select(
         "row", or_empty("row.text").cast("binary").alias("content"), F.coalesce("removed", F.array()).alias("removed")
     )
-    row = F.col("row").withField("removed", F.col("removed"))
-    return rows.select(row.withField("kept", _without(F.col("content"), F.col("removed"))).alias("row")).select("row.*")
+    kept = F.array_join(_parts_outside(F.col("content"), F.col("removed")), "").cast("binary")
+    row = F.col("row").withField("removed", F.col("removed")).withField("kept", kept)
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def strip_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """The rows with what ``remove_repeats`` keeps as their ``text``, ready for the next text operator.
+
+    A character that is cut goes entirely, as do replacement characters at the edges of the remaining parts.
+    A text that loses nothing, such as a null one, stays as it is.
+    """
+    rows = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("document")), min_length)
+    parts = _parts_outside(F.col("text").cast("binary"), F.col("removed"))
+    whole = F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\N{REPLACEMENT CHARACTER}")))
+    text = F.when(F.size("removed") > 0, F.array_join(whole, "")).otherwise(F.col("text"))
+    return rows.select(F.col("document").withField("text", text).alias("row")).select("row.*")

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from meterloom.llm import jobs
 from meterloom.llm.arrays import flat_bytes
 from meterloom.llm.suffix_array import find_repeats
-from meterloom.llm.suffix_dedup import maximal_repeats, remove_repeats
+from meterloom.llm.suffix_dedup import maximal_repeats, remove_repeats, strip_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
 
@@ -89,6 +89,29 @@ def test_a_group_lists_all_its_occurrences(spark):
     ]
 
 
+@pytest.mark.parametrize("fragments_per_anchor", [2, 10_000])
+def test_a_long_passage_is_one_group_and_every_group_is_complete(spark, rng, fragments_per_anchor):
+    passage, quoted = prose(rng, 400), prose(rng, 200)
+    texts = [f"1{passage}2", f"33{passage}4{passage}", passage, quoted, f"5{quoted}", f"6{quoted[300:600]}7"]
+    data, groups = [text.encode() for text in texts], defaultdict(list)
+    for *group, doc_id, start in maximal_repeats(documents(spark, texts), 100, fragments_per_anchor).collect():
+        groups[tuple(group)].append((doc_id, start))
+    assert [group for group in groups if group[0] < 3] == [(0, 1, len(passage.encode()))]
+    assert (3, len(quoted[:300].encode()), len(quoted[300:600].encode())) in groups
+    for (doc_id, start, length), listed in groups.items():
+        repeat = re.escape(data[doc_id][start : start + length])
+        assert sorted(listed) == [(n, at.start()) for n, text in enumerate(data) for at in re.finditer(repeat, text)]
+
+
+def test_stripped_texts_hold_only_whole_characters(spark):
+    # "é" and "©" end with the same byte, and the two faces start with the same three.
+    texts = ["é passage 😀", "ñ© passage 😁ñ", "é passage 😀", "\N{REPLACEMENT CHARACTER}", "", None]
+    docs = with_clashing_columns(documents(spark, texts))
+    stripped = sorted(strip_repeats(docs, min_length=8).collect())
+    assert [row.text for row in stripped] == [texts[0], "ññ", "", *texts[3:]]
+    assert [row[2:] for row in stripped] == [row[2:] for row in docs.collect()]
+
+
 def test_null_ids_come_first_and_repeated_rows_are_one_document(spark):
     rows = [(None, "first text"), (1, "first text"), (2, "other words"), (2, "other words")]
     found = remove_repeats(with_clashing_columns(table(spark, "documents", rows)), min_length=6).orderBy("doc_id")
