@@ -52,6 +52,10 @@ class StandingTable:
         spark = self._store.spark
         return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
 
+    def read_from(self, first: str) -> DataFrame:
+        """The stored partitions whose labels do not sort before ``first``."""
+        return self.read([label for label in self.partitions() if label >= first])
+
     def read_touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored partitions that some rows belong to."""
         return self.read(self.partitions_of(rows) if self.exists() else [])

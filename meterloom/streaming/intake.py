@@ -41,6 +41,11 @@ class Days:
         """The earliest day."""
         return min(self.dates)
 
+    @property
+    def first_month(self) -> str:
+        """The earliest day's month, written yyyy-MM."""
+        return self.first.isoformat()[:7]
+
     @property
     def labels(self) -> list[str]:
         """The days in order, written yyyy-MM-dd."""

@@ -71,10 +71,7 @@ class SilenceAlerts:
         days = self._intake.screen(batch, batch_id)
         if not days:
             return
-        known_spans, known_alerts = (
-            table.read([label for label in table.partitions() if label >= days.first.isoformat()[:7]])
-            for table in (self._spans, self.table)
-        )
+        known_spans, known_alerts = self._spans.read_from(days.first_month), self.table.read_from(days.first_month)
         spans = checkpoint(activity_spans(timely_rows(batch), known_spans, self._max_step_hours))
         together(
             self._spark,

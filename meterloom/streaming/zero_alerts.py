@@ -1,21 +1,33 @@
-"""Alerts for nodes that report zero for too long."""
+"""Alerts for nodes that report zero for too long.
 
-from pyspark.sql import DataFrame
+Where a node's day ends with zeros, the run so far is stored as a *tail*, filed under the day on which the node
+reports next. A batch takes up the tails that reach into its first day, so it reads no earlier day however long
+a run or a gap has lasted.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import day_label, wall_time, year_month
 from meterloom.operators.joins import sieve, stacked
-from meterloom.operators.lineage import checkpoint, stage
+from meterloom.operators.lineage import stage
 from meterloom.operators.node_days import NODE_DAY, with_day
-from meterloom.operators.ordering import first_per_group
-from meterloom.operators.time_joins import attach_latest
-from meterloom.operators.zero_runs import find_zero_days, is_zero, runs_across_days
+from meterloom.operators.zero_runs import find_zero_days, is_zero
 from meterloom.rules import MAX_NORMAL_ZEROS
+from meterloom.session import together
 from meterloom.sources.feed import newest_per_time
 from meterloom.sources.standing import StandingTable
 from meterloom.sources.store import Store
 from meterloom.streaming.intake import Days, Intake, timely_rows
 
+_RUN = ["node", "first_ts", "alert_ts", "last_ts", "run_rows"]
+_RUN_SCHEMA = "node string, first_ts timestamp_ntz, alert_ts timestamp_ntz, last_ts timestamp_ntz, run_rows bigint"
+
+# The partition of the tails that nothing follows yet. It sorts after every date.
+_OPEN = "open"
+
 
 def outline(rows: DataFrame) -> DataFrame:
     """All that zero runs depend on: the current readings of days with a zero, and a bare row for other days."""
@@ -23,36 +35,67 @@ def outline(rows: DataFrame) -> DataFrame:
     return stacked(newest_per_time(zero_day_rows), days.where("NOT has_zero").select("node", "day"))
 
 
-def run_alerts(outlined: DataFrame, max_normal: int) -> DataFrame:
-    """The long zero runs in an outline, each with the time of the reading that made it too long."""
-    rows = outlined.where(F.col("ts").isNotNull())
-    runs = runs_across_days(rows, outlined.where(F.col("ts").isNull()), "reading_id", max_normal).select(
-        "node",
-        F.col("first_ts").alias("start"),
-        F.col("last_ts").alias("end"),
-        F.struct("first_ts", "last_ts", "run_rows", "ongoing").alias("run"),
+def _day_pieces(outlined: DataFrame, max_normal: int) -> DataFrame:
+    """Each day's stretches of zeros, numbered by the other values before them: only piece 0 continues a run.
+
+    A piece between two other values is complete, and dropped unless it is long.
+    """
+    breaks, day = F.count_if(~is_zero()), Window.partitionBy(*NODE_DAY)
+    rows = outlined.withColumns({"piece": breaks.over(day.orderBy("ts")), "last_piece": breaks.over(day)})
+    rows = rows.withColumn("nth", F.count_if(is_zero()).over(Window.partitionBy(*NODE_DAY, "piece").orderBy("ts")))
+    zero_ts = F.when(is_zero(), F.col("ts"))
+    pieces = rows.groupBy(*NODE_DAY, "piece", "last_piece").agg(
+        F.min(zero_ts).alias("first_ts"),
+        F.max(zero_ts).alias("last_ts"),
+        F.count(zero_ts).alias("run_rows"),
+        F.sort_array(F.collect_list(F.when(F.col("nth") <= max_normal + 1, zero_ts))).alias("first_times"),
     )
-    members = attach_latest(rows.where(is_zero()).select("node", "ts"), runs, "run").where(F.col("run").isNotNull())
-    return (
-        first_per_group(members, ["node", "run"], ["ts"], max_normal + 1)
-        .where(F.col("position") == max_normal + 1)
-        .select("node", "run.first_ts", F.col("ts").alias("alert_ts"), "run.last_ts", "run.run_rows", "run.ongoing")
+    pieces = pieces.withColumn("complete", F.expr("piece > 0 AND piece < last_piece"))
+    return pieces.where(~F.col("complete") | (F.col("run_rows") > max_normal))
+
+
+def runs_so_far(outlined: DataFrame, tails: DataFrame, max_normal: int) -> DataFrame:
+    """Each zero run as it stands on each ``day`` of an outline, continuing the ``tails`` from before it.
+
+    ``next_day`` is the day of the node's next reading, and the run ``goes_on`` if that is a zero too.
+    """
+    # Complete runs need no neighbours, so a node's window holds two pieces a day at most.
+    pieces = stacked(tails, _day_pieces(outlined, max_normal)).withColumn("own", F.expr("if(complete, first_ts, NULL)"))
+    in_node = Window.partitionBy("node", "own").orderBy("day", "piece")
+    pieces = pieces.withColumns(
+        {
+            "run": F.count_if(F.col("piece") > 0).over(in_node),
+            "next_day": F.when(F.col("complete"), F.col("day")).otherwise(F.lead("day").over(in_node)),
+            "goes_on": F.lead("piece").over(in_node).eqNullSafe(0),
+        }
     )
+    in_run = Window.partitionBy("node", "own", "run").orderBy("day", "piece")
+    pieces = pieces.withColumn("rows_so_far", F.sum("run_rows").over(in_run))
+    still_normal = F.greatest(max_normal - F.col("rows_so_far") + F.col("run_rows"), F.lit(-1)).cast("int")
+    return pieces.select(
+        *NODE_DAY,
+        F.min("first_ts").over(in_run).alias("first_ts"),
+        F.max(F.coalesce("alert_ts", F.get("first_times", still_normal))).over(in_run).alias("alert_ts"),
+        "last_ts",
+        F.col("rows_so_far").alias("run_rows"),
+        "next_day",
+        "goes_on",
+    ).where("run_rows > 0")
 
 
 class ZeroRunAlerts:
     """Keeps one alert per long zero run. It grows with the run, and a correction may split or withdraw it."""
 
     OUTLINE_SCHEMA = "node string, day date, ts timestamp_ntz, reading_id bigint, kwh double"
-    SCHEMA = (
-        "node string, first_ts timestamp_ntz, alert_ts timestamp_ntz, last_ts timestamp_ntz, run_rows bigint, "
-        "ongoing boolean"
-    )
+    TAIL_SCHEMA = f"{_RUN_SCHEMA}, day date, next_day date"
+    SCHEMA = f"{_RUN_SCHEMA}, ongoing boolean"
 
     def __init__(self, store: Store, max_normal: int = MAX_NORMAL_ZEROS):
         self._max_normal = max_normal
         self._intake = Intake(store)
         self._outline = StandingTable(store, "zero_outline", self.OUTLINE_SCHEMA, "date", day_label("day"))
+        resumed = F.coalesce(day_label("next_day"), F.lit(_OPEN))
+        self._tails = StandingTable(store, "zero_tails", self.TAIL_SCHEMA, "resumed", resumed)
         self.table = StandingTable(store, "zero_run_alerts", self.SCHEMA, "month", year_month("last_ts"))
 
     def _extend_outline(self, new: DataFrame, days: Days) -> None:
@@ -62,16 +105,30 @@ class ZeroRunAlerts:
         bare = new.select(*NODE_DAY).distinct().join(redone, NODE_DAY, "left_anti")
         self._outline.upsert(stacked(redone, bare), NODE_DAY)
 
+    def _alerts_from(self, days: Days, carried: DataFrame) -> DataFrame:
+        """The stored alerts that end on the first of some days or later, and those of the carried tails."""
+        ends_later = F.col("last_ts") >= wall_time(days.first)
+        continued = self.table.read_touched_by(carried).join(carried, ["node", "first_ts"], "left_semi")
+        return self.table.read_from(days.first_month).where(ends_later).unionByName(continued.where(~ends_later))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         days = self._intake.admit(batch, batch_id)
         if not days:
             return
-        self._extend_outline(with_day(timely_rows(batch)), days)
-
-        # A batch can only make a run where there are zeros, or change one that reaches into its days.
-        alerts = self.table.read()
-        with_zeros = self._outline.read(days.labels).where(F.isnotnull("ts"))
-        reaching = alerts.where(F.col("ongoing") | (F.col("last_ts") >= wall_time(days.first)))
-        nodes = stage(with_zeros.select("node").union(reaching.select("node")).distinct())
-        outlined = checkpoint(sieve(self._outline.read(), nodes, "node"))
-        self.table.swap(sieve(alerts, nodes, "node"), run_alerts(outlined, self._max_normal))
+        new = with_day(timely_rows(batch))
+        self._extend_outline(new, days)
+
+        outlined, tails = self._outline.read_from(days.labels[0]), self._tails.read_from(days.labels[0])
+        with_zeros = outlined.where(F.isnotnull("ts")).select("node").union(tails.select("node"))
+        nodes = stage(sieve(with_zeros, new, "node").distinct())
+        outlined, tails = sieve(outlined, nodes, "node"), stage(sieve(tails, nodes, "node"))
+        carried = tails.where(F.col("day") < days.first)
+        runs = stage(runs_so_far(outlined, carried, self._max_normal))
+
+        ended = runs.where(~F.col("goes_on") & (F.col("run_rows") > self._max_normal))
+        alerts = ended.select(*_RUN, F.isnull("next_day").alias("ongoing"))
+        together(
+            batch.sparkSession,
+            partial(self.table.swap, sieve(self._alerts_from(days, carried), nodes, "node"), alerts),
+            partial(self._tails.swap, tails, runs.where("NOT next_day <=> day")),
+        )

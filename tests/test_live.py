@@ -84,6 +84,26 @@ def test_a_zero_run_alerts_at_its_seventh_row_grows_and_is_withdrawn_by_a_correc
     assert rows_of(live.stream_zero_run_alerts(spark, data_dir, out_dir)) == []
 
 
+def test_a_zero_run_is_carried_over_a_gap_of_weeks_and_split_by_a_straggler(spark, tables, out_dir):
+    data_dir = tables(readings=hourly_readings(short=[1, 0, 0, 0, 0], long=[0] * 8, inner=[1, *[0] * 7, 1]))
+    inner = ("inner", at(1), at(7), at(7), 7, False)
+
+    def alerts_after(*rows):
+        land(data_dir, "readings", [(100 + hour, node, at(hour), kwh, at(hour)) for node, hour, kwh in rows])
+        return sorted(rows_of(live.stream_zero_run_alerts(spark, data_dir, out_dir)))
+
+    assert alerts_after(("short", 30, 0.0)) == [inner, ("long", at(0), at(6), at(7), 8, True)]
+    assert alerts_after(("long", 2000, 5.0), *(("short", hour, 0.0) for hour in range(2000, 2003))) == [
+        inner,
+        ("long", at(0), at(6), at(7), 8, False),
+        ("short", at(1), at(2001), at(2002), 8, True),
+    ]
+    assert alerts_after(("long", 1000, 0.0), ("short", 1000, 2.0)) == [
+        inner,
+        ("long", at(0), at(6), at(1000), 9, False),
+    ]
+
+
 def test_a_timely_correction_changes_a_total_and_a_late_one_is_set_aside(spark, shared_dir, data_dir, out_dir):
     land(data_dir, "readings", feed_rows([("a", 0, 1.0), ("b", 0, 2.0), (None, 0, 4.0)]))
     land(data_dir, "readings", [(50, "a", at(0), 10.0, at(48)), (51, "b", at(0), 20.0, at(48.01))])

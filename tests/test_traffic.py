@@ -7,7 +7,7 @@ import pytest
 from meterloom.jobs import archive, cleaning, grid, integration, live, quality, scan
 from meterloom.sources.tables import read_table
 from tests.event_log import measure
-from tests.tables import at, feed_rows, land
+from tests.tables import at, feed_rows, land, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -73,3 +73,12 @@ def test_a_batch_shuffles_what_it_brings_and_not_the_days_that_it_touches(spark,
     run(spark, data_dir)
     land(data_dir, "readings", [*rows[-nodes:], (10_000, "n5", at(3), 9.0, at(47))])
     assert traffic(run, data_dir).shuffled < 15 * nodes
+
+
+def test_a_batch_continues_a_zero_run_without_reading_its_past(spark, traffic, tables, out_dir):
+    hours, run = 30 * 24, partial(live.stream_zero_run_alerts, out_dir=out_dir)
+    data_dir = tables(readings=feed_rows(("vacant", hour, 0.0) for hour in range(hours)))
+    run(spark, data_dir)
+    land(data_dir, "readings", [(10_000, "vacant", at(hours), 0.0, at(hours))])
+    assert traffic(run, data_dir).read < hours / 10
+    assert rows_of(run(spark, data_dir)) == [("vacant", at(0), at(6), at(hours), hours + 1, True)]
