@@ -73,17 +73,33 @@ class SpanClassifier:
         features = _features(candidate.span.kind, candidate.votes, candidate.traits)
         return voted + self.intercept + sum(self.weights.get(feature, 0.0) for feature in features)
 
+    def _accepted(self, text: str) -> list[Span]:
+        """The candidates that are more likely personal data than not, the likeliest first."""
+        ranked = sorted((-self.log_odds(candidate), candidate.span) for candidate in candidates(text))
+        return [span for doubt, span in ranked if doubt < 0]
+
+    def _around(self, text: str, certain: list[Span]) -> list[Span]:
+        """The accepted candidates that add to some certain spans without starting or ending within one.
+
+        A candidate may run on into a certain span next to it, so the text is also searched with those blanked out.
+        """
+        characters = list(text)
+        for span in certain:
+            characters[span.start : span.end] = "\n" * (span.end - span.start)
+        rest, inner = "".join(characters), {at for span in certain for at in range(span.start + 1, span.end)}
+        uncut = (span for span in self._accepted(text) if inner.isdisjoint((span.start, span.end)))
+        return [span for span in uncut if rest[span.start : span.end].strip()] + self._accepted(rest)
+
     def find(self, text: str) -> list[tuple[Span, bool]]:
         """A text's spans by start and kind, each with whether it is certain.
 
-        Certain spans always count. Accepted candidates are added where they overlap nothing, the likeliest first.
+        Certain spans always count. Accepted candidates are added, the likeliest first, unless they overlap each other.
+        One may enclose a certain span, as an email address with accents encloses its ASCII end.
         """
-        found = [(span, True) for span in certain_spans(text)]
-        taken = bytearray(len(text))
-        for span, _ in found:
-            taken[span.start : span.end] = b"\1" * (span.end - span.start)
-        for doubt, span in sorted((-self.log_odds(candidate), candidate.span) for candidate in candidates(text)):
-            if doubt < 0 and 1 not in taken[span.start : span.end]:
+        certain = list(certain_spans(text))
+        found, taken = [(span, True) for span in certain], bytearray(len(text))
+        for span in self._around(text, certain) if certain else self._accepted(text):
+            if 1 not in taken[span.start : span.end]:
                 taken[span.start : span.end] = b"\1" * (span.end - span.start)
                 found.append((span, False))
         return sorted(found, key=lambda each: (each[0].start, _KIND_ORDER[each[0].kind]))
