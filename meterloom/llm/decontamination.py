@@ -12,17 +12,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.llm.arrays import pieces, strings
+from meterloom.llm.arrays import code_points, pieces, strings
 from meterloom.llm.qgram_filter import PassageIndex, Q
+from meterloom.llm.spans import merge_spans
 from meterloom.llm.tables import DOCUMENT_KEY, document_key, keyed, or_empty
 from meterloom.operators.lineage import stage
 from meterloom.sources.store import no_rows
 
-_MATCHES = f"doc {DOCUMENT_KEY}, edits int, text_end bigint, item_id bigint, passage string"
+_MATCHES = f"doc {DOCUMENT_KEY}, edits int, start bigint, end bigint, item_id bigint, passage string"
 # More text at once than elsewhere, since aligning has a fixed cost for each call.
 _PIECE_BYTES = 1 << 19
 
@@ -32,6 +34,23 @@ def normalise(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
+def _origins(text: str) -> np.ndarray:
+    """For each character of the normalised text, the offset of the one that it was made from."""
+    folded, offsets = text.casefold(), np.arange(len(text))
+    if len(folded) > len(text):
+        offsets = np.repeat(offsets, [len(char.casefold()) for char in text])
+    is_space = np.strings.isspace(code_points(folded).view("<U1"))
+    return offsets[~(is_space & np.append(True, is_space[:-1]))]
+
+
+def _original_spans(texts: list[str], text: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:
+    """Where spans of the normalised texts lie in the texts as they were given."""
+    edges = np.stack([start, end - 1])
+    for number in np.unique(text):
+        edges[:, text == number] = _origins(texts[number])[edges[:, text == number]]
+    return {"start": edges[0], "end": edges[1] + 1}
+
+
 @dataclass(frozen=True)
 class QuoteRule:
     """What counts as a quote: ``passage_chars`` characters of an item, or all of it, with ``error_rate`` edits each.
@@ -62,8 +81,9 @@ def _search_block(texts: DataFrame, block: list[tuple[int | None, str]], error_r
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in pieces(batches, "text", _PIECE_BYTES):
-            for text, passage, edits, end in index.search([normalise(text) for text in strings(rows["text"])]):
-                found = {"doc": rows["doc"].take(text), "edits": edits, "text_end": end}
+            given = strings(rows["text"])
+            for text, passage, edits, start, end in index.search([normalise(text) for text in given]):
+                found = {"doc": rows["doc"].take(text), "edits": edits} | _original_spans(given, text, start, end)
                 yield pa.record_batch(found | {name: listed[name].take(passage) for name in listed.column_names})
 
     return stage(texts.mapInArrow(search, _MATCHES))
@@ -72,7 +92,8 @@ def _search_block(texts: DataFrame, block: list[tuple[int | None, str]], error_r
 def find_quotes(docs: DataFrame, benchmark: DataFrame, rule: QuoteRule = QuoteRule()) -> DataFrame:
     """One row for each document key ``doc``, ``item_id`` and quoted ``passage``.
 
-    ``edits`` and ``text_end``, an offset in the normalised text, describe the closest quote, the first on a tie.
+    ``edits``, ``start`` and ``end`` describe the closest quote, the first on a tie. The offsets count code points
+    of the document's own text, and the end is no part of the quote.
     """
     texts = docs.select(document_key().alias("doc"), or_empty("text"))
     items = benchmark.select("item_id", or_empty("text")).toLocalIterator()
@@ -80,18 +101,21 @@ def find_quotes(docs: DataFrame, benchmark: DataFrame, rule: QuoteRule = QuoteRu
     matches = no_rows(docs.sparkSession, _MATCHES)
     while block := list(islice(passages, rule.passages_per_block)):
         matches = matches.union(_search_block(texts, block, rule.error_rate))
-    closest = matches.groupBy("doc", "item_id", "passage").agg(F.min(F.struct("edits", "text_end")).alias("closest"))
-    return closest.select("doc", "item_id", "passage", "closest.*")
+    closest = matches.groupBy("doc", "item_id", "passage").agg(F.min(F.struct("edits", "start", "end")).alias("quote"))
+    return closest.select("doc", "item_id", "passage", "quote.*")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: QuoteRule = QuoteRule()) -> DataFrame:
     """For every row: ``doc_id``, whether it is ``contaminated``, the quoted ``item_ids`` and the ``fewest_edits``.
 
-    Null and empty texts are clean, and so is everything if the benchmark is empty.
+    ``quotes`` lists the ``start``, ``end`` and ``item_id`` of what ``find_quotes`` finds, with an item's overlapping
+    passages joined. Null and empty texts are clean, and so is everything if the benchmark is empty.
     """
-    quoting = find_quotes(docs, benchmark, rule).groupBy("doc")
-    quoting = quoting.agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("fewest_edits")
+    quotes = merge_spans(find_quotes(docs, benchmark, rule).repartition("doc"), "doc", "item_id", edits=F.min("edits"))
+    quoting = quotes.groupBy("doc").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.min("edits").alias("fewest_edits"),
+        F.sort_array(F.collect_list(F.struct("start", "end", "item_id"))).alias("quotes"),
     )
     rows = docs.select(document_key().alias("doc")).join(quoting, "doc", "left")
     return rows.select(
@@ -99,6 +123,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: QuoteRule
         F.isnotnull("fewest_edits").alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         "fewest_edits",
+        F.coalesce("quotes", F.array()).alias("quotes"),
     )
 
 

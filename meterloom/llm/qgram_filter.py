@@ -68,30 +68,33 @@ class PassageIndex:
                 if len(some):
                     yield some >> 32, (some & 0xFFFFFFFF) * self._half_band
 
-    def _align(self, symbols: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each band, the fewest edits with which its passage occurs around it, and where that occurrence ends."""
+    def _align(self, symbols: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each band, the fewest edits with which its passage occurs around it, and that match's start and end."""
         width = 2 * self._half_band + 2 * self._slack
         start, lengths = diagonal - self._slack, self.lengths[passage]
         text = symbols[start + np.arange(self._longest + width)[:, None]]
-        steps = np.arange(width, dtype=np.int32)[:, None]
-        edits = np.zeros((width, len(passage)), np.int32)
-        final = edits.copy()
+        # An edit costs the band's width, so a cost's remainder tells on which diagonal its alignment began.
+        diagonals, edit = np.arange(width, dtype=np.int32)[:, None], np.int32(width)
+        costs, steps = np.tile(diagonals, len(passage)), diagonals * edit
+        final = costs.copy()
         for row, wanted in enumerate(self._symbols[passage].T):
-            reached = edits + (text[row : row + width] != wanted)
-            np.minimum(reached[:-1], edits[1:] + 1, out=reached[:-1])
-            edits = np.minimum.accumulate(reached - steps) + steps
-            np.copyto(final, edits, where=lengths == row + 1)
-        return final.min(axis=0), start + lengths + final.argmin(axis=0)
+            reached = costs + (text[row : row + width] != wanted) * edit
+            np.minimum(reached[:-1], costs[1:] + edit, out=reached[:-1])
+            costs = np.minimum.accumulate(reached - steps) + steps
+            np.copyto(final, costs, where=lengths == row + 1)
+        edits, began = np.divmod(final.min(axis=0), edit)
+        return edits, start + began, start + lengths + final.argmin(axis=0)
 
     def search(self, texts: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Matches, some more than once, as arrays of text, passage, edits and end. Texts hold no line feeds."""
+        """Matches, some more than once, as arrays of text, passage, edits, start and end. Texts hold no line feeds."""
         # No alignment can afford to bridge this gap, and the margins keep every band within the array.
         gap, margin = "\n" * (self._slack + 1), "\n" * (self._longest + 4 * self._half_band)
         symbols = code_points(margin + gap.join(texts) + margin)
         sizes = np.array([len(text) for text in texts])
         starts = len(margin) + np.cumsum(sizes + len(gap)) - sizes - len(gap)
         for passage, diagonal in self._bands(symbols):
-            edits, end = self._align(symbols, passage, diagonal)
+            edits, start, end = self._align(symbols, passage, diagonal)
             good = edits <= self.budgets[passage]
             text = np.searchsorted(starts, end[good] - self.lengths[passage[good]] // 2, "right") - 1
-            yield text, passage[good], edits[good], np.minimum(end[good] - starts[text], sizes[text])
+            start, end = (np.clip(edge[good] - starts[text], 0, sizes[text]) for edge in (start, end))
+            yield text, passage[good], edits[good], start, end

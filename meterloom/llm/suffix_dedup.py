@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.numbers import is_true
 from meterloom.llm.arrays import expand, flat_bytes, gram_hashes, pieces, run_starts
+from meterloom.llm.spans import merge_spans
 from meterloom.llm.suffix_array import find_repeats
 from meterloom.llm.tables import DOCUMENT_KEY, document_key, keyed, or_empty
 from meterloom.operators.joins import join_lookup
@@ -114,15 +114,6 @@ def _scan(batches: Iterator[pa.RecordBatch], min_length: int, complete: bool) ->
         )
 
 
-def _merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
-    """Join the spans from ``start`` to ``end`` that overlap or touch and agree in ``keys``."""
-    in_order = Window.partitionBy(*keys).orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.withColumn("opens", F.when(~is_true(F.col("start") <= reach), F.col("start")))
-    spans = spans.withColumn("start", F.max("opens").over(in_order))
-    return spans.groupBy(*keys, "start").agg(F.max("end").alias("end"))
-
-
 def _fragment_id() -> Column:
     return F.struct("anchor", F.xxhash64("content").alias("content_hash"))
 
@@ -197,7 +188,7 @@ class _Search:
         spans = found.join(places.select(_fragment_id().alias("fragment"), "text_id", "offset"), "fragment").selectExpr(
             "text_id", "source", "shift - offset AS shift", "start + offset AS start", "end + offset AS end"
         )
-        return spans if self.complete else _merge_spans(spans.repartition("text_id"), "text_id", "source", "shift")
+        return spans if self.complete else merge_spans(spans.repartition("text_id"), "text_id", "source", "shift")
 
 
 def _occurrences(docs: DataFrame, min_length: int, fragments_per_anchor: int, complete: bool) -> DataFrame:
@@ -225,7 +216,7 @@ def maximal_repeats(
     found = stage_outcome(spark, lambda: _occurrences(docs, min_length, fragments_per_anchor, complete=True).distinct())
     in_source = found.withColumns({edge: F.col(edge) + F.col("shift") for edge in ("start", "end")})
     places = stage(in_source.groupBy(*group).agg(F.bit_xor(F.xxhash64("text_id", "shift")).alias("places")))
-    return _merge_spans(in_source.join(places, group), "text_id", "shift", "source", "places").selectExpr(
+    return merge_spans(in_source.join(places, group), "text_id", "shift", "source", "places").selectExpr(
         "source.doc_id AS first_doc_id",
         "start AS first_start",
         "end - start AS length",
@@ -236,7 +227,7 @@ def maximal_repeats(
 
 def _removed_spans(docs: DataFrame, min_length: int, fragments_per_anchor: int) -> DataFrame:
     spans = _occurrences(docs, min_length, fragments_per_anchor, complete=False)
-    spans = _merge_spans(spans.where("source <> text_id OR shift <> 0"), "text_id")
+    spans = merge_spans(spans.where("source <> text_id OR shift <> 0"), "text_id")
     span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
     return spans.groupBy("text_id").agg(F.sort_array(F.collect_list(span))).toDF("doc", "removed")
 

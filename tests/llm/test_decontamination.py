@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from meterloom.llm import jobs, qgram_filter
-from meterloom.llm.decontamination import QuoteRule, drop_contaminated
-from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
+from meterloom.llm.decontamination import QuoteRule, contamination_report, drop_contaminated
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
 
 
 def fewest_edits(passage, text):
@@ -34,7 +34,9 @@ def test_the_filter_loses_nothing_within_the_budget(rng, monkeypatch, hits_at_on
         quote = garbled(rng, passage, max(budget + rng.choice([-2, 0, 0, 1]), 0))
         texts.append(prose(rng, rng.choice([0, 3, 9])) + quote + prose(rng, rng.choice([0, 5])))
     found = {}
-    for text, passage, edits, _ in (match for arrays in index.search(texts) for match in zip(*arrays)):
+    for text, passage, edits, start, end in (match for arrays in index.search(texts) for match in zip(*arrays)):
+        assert fewest_edits(passages[passage], texts[text][start:end]) <= edits
+        assert abs(end - start - len(passages[passage])) <= edits
         found[text, passage] = min(edits, found.get((text, passage), edits))
     distances = {
         (t, p): fewest_edits(passage, text) for t, text in enumerate(texts) for p, passage in enumerate(passages)
@@ -57,6 +59,15 @@ def test_quotes_are_found_in_any_case_in_part_and_at_the_end(spark, corpus_dir,
     assert [row[1:3] for row in report] == [(True, items) for items in quoting.values()] + [(False, [])] * len(clean)
 
 
+def test_quotes_are_located_in_the_text_as_it_was_given(spark, rng):
+    item, other = prose(rng, 70), f"{prose(rng, 14)} gruß"
+    spread_out, lead = item.upper().replace(" ", " \r\n\xa0"), " \t Straße  İ 😀 ﬁn\x1c\x85 "
+    texts = [other, f"{lead}{spread_out}{lead}{other}\n", f"{item[:120]} {prose(rng, 40)} {item[-120:]}", lead, None]
+    report = contamination_report(documents(spark, texts), table(spark, "benchmark", [(1, item), (2, other)]))
+    quoted = [[(n, texts[row.doc_id][start:end]) for start, end, n in row.quotes] for row in sorted(report.collect())]
+    assert quoted == [[(2, other)], [(1, spread_out), (2, other)], [(1, item[:120]), (1, item[-120:])], [], []]
+
+
 @pytest.mark.parametrize("items", [0, 3])
 def test_every_block_of_the_benchmark_is_searched(spark, rng, items):
     texts = [prose(rng, 12) for _ in range(5)]
