@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.operators.lineage import stage
 from meterloom.plans.stored_archive import StoredArchive
-from meterloom.sources import downloads
+from meterloom.sources import downloads, meter_files
 from meterloom.sources.standing import SHARDS
 from meterloom.sources.store import Store, no_rows
 from meterloom.sources.tables import append_to_table, read_as_stored, read_table, read_tables, without_replaced_copies
+from meterloom.streaming.running_figures import appended_readings
 
 _COPY = ["file_name", "copy"]
 
@@ -54,6 +55,12 @@ def take_in_download(
     return archive.report.read()
 
 
+def streamed_readings(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Give the readings that ``stream_file_ingest`` has stored, without those that a later download has replaced."""
+    stored = appended_readings(Store(spark, out_dir).folder("stream_file_ingest"))
+    return meter_files.accepted(without_replaced_copies(stored, data_dir))
+
+
 def land_forecasts(spark: SparkSession, download_dir: str, data_dir: str) -> DataFrame:
     """Add saved forecast responses, kept in one subfolder ``area=<number>`` per area, to ``weather_payloads``."""
     return _append_new(data_dir, "weather_payloads", downloads.responses(spark, download_dir), "payload_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import wall_time
 from meterloom.sources.standing import SHARDS, sharded_table
 from meterloom.sources.store import Store
-from meterloom.sources.tables import read_table, stream_table
+from meterloom.sources.tables import read_table, stream_table, without_replaced_copies
 from meterloom.streaming import running_figures, spike_alerts
 from meterloom.streaming.outage_signals import OutageVerdicts, signals_and_readings
 from meterloom.streaming.readings import DistinctReadings, HourlyTotals
@@ -24,10 +24,14 @@ def _feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP, shards: int = SHARDS
 ) -> DataFrame:
-    """Ingest meter files as they land, appending readings and rejected lines and keeping a load record per file."""
+    """Ingest meter files as they land, appending readings and rejected lines and keeping a load record per file.
+
+    Of a file that was fetched again, only the newest copy counts. ``streamed_readings`` gives those copies' readings.
+    """
     store = Store(spark, out_dir).folder("stream_file_ingest")
     lines = stream_table(spark, data_dir, "file_lines", pace.files_per_batch)
-    return maintain(store, pace, lines, running_figures.FileLoads(store, shards))
+    records = maintain(store, pace, lines, running_figures.FileLoads(store, shards))
+    return without_replaced_copies(records, data_dir).drop("copy")
 
 
 def stream_node_status(

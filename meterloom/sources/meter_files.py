@@ -53,14 +53,14 @@ def typed_lines(file_lines: DataFrame) -> DataFrame:
     return stage(_parse(file_lines).withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
 
 
-def accepted(parsed_lines: DataFrame) -> DataFrame:
+def accepted(parsed_lines: DataFrame, *carried: str) -> DataFrame:
     """The reading lines: at most three fields, of which the second is a readable time."""
-    return parsed_lines.where(F.col("ts").isNotNull()).select("file_node", "line_no", "node", "ts", "kwh")
+    return parsed_lines.where(F.col("ts").isNotNull()).select("file_node", "line_no", "node", "ts", "kwh", *carried)
 
 
-def rejected(parsed_lines: DataFrame) -> DataFrame:
+def rejected(parsed_lines: DataFrame, *carried: str) -> DataFrame:
     """The lines that cannot be used, each with its reason and its whole text."""
-    return parsed_lines.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+    return parsed_lines.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line", *carried)
 
 
 def reading_lines(file_lines: DataFrame) -> DataFrame:

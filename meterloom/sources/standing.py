@@ -88,12 +88,12 @@ class StandingTable:
         """Add rows in place of stored ones with the same keys. A key must stay in one partition."""
         self.merge(rows, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
 
-    def accumulate(self, batch_id: int, rows: DataFrame, key: str, aggregates: Mapping[str, Callable]) -> None:
+    def accumulate(self, batch_id: int, rows: DataFrame, keys: list[str], aggregates: Mapping[str, Callable]) -> None:
         """Fold one batch's figures into each key's row. The table's column ``batch`` keeps it from counting twice."""
 
         def add(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.unionByName(new.join(stored, [key, "batch"], "left_anti"))
-            return both.groupBy(key).agg(*(of(name).alias(name) for name, of in {**aggregates, "batch": F.max}.items()))
+            both = stored.unionByName(new.join(stored, [*keys, "batch"], "left_anti")).groupBy(keys)
+            return both.agg(*(of(name).alias(name) for name, of in {**aggregates, "batch": F.max}.items()))
 
         self.merge(rows.withColumn("batch", F.lit(batch_id).cast("bigint")), add)
 

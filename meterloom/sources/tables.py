@@ -57,6 +57,10 @@ def _exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Location(spark, _path(data_dir, name)).exists()
 
 
+def _with_copy_marked(rows: DataFrame) -> DataFrame:
+    return rows.fillna(0, "copy") if "copy" in rows.columns else rows
+
+
 def without_replaced_copies(rows: DataFrame, data_dir: str) -> DataFrame:
     """Of the stored rows of an archive table, those whose copy of the file no later download has replaced."""
     replaced = read_as_stored(rows.sparkSession, data_dir, "replaced_copies")
@@ -92,8 +96,7 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All that landing has stored of a table, which may not have been started yet. Unmarked rows are copy 0."""
     if not _exists(spark, data_dir, name):
         return no_rows(spark, _STORED_SCHEMAS[name])
-    rows = spark.read.schema(_STORED_SCHEMAS[name]).parquet(_path(data_dir, name))
-    return rows.fillna(0, "copy") if "copy" in rows.columns else rows
+    return _with_copy_marked(spark.read.schema(_STORED_SCHEMAS[name]).parquet(_path(data_dir, name)))
 
 
 def append_to_table(data_dir: str, name: str, rows: DataFrame) -> None:
@@ -102,9 +105,10 @@ def append_to_table(data_dir: str, name: str, rows: DataFrame) -> None:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read a table as a stream that picks up its files as they land."""
+    """Read a table as a stream that picks up its files as they land. Archive rows come with their ``copy``."""
     path = _path(data_dir, name)
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, but not the plain path of one file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(_STORED_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return _with_copy_marked(reader.parquet(path))

@@ -69,4 +69,4 @@ class HourlyTotals:
             return
         new = timely_rows(batch)
         known = sieve(self._intake.log.read(days.labels, before_batch=batch_id), new, "node", hour_start("ts"))
-        self.table.accumulate(batch_id, total_changes(known, new), "hour_start", dict.fromkeys(_TOTALS, F.sum))
+        self.table.accumulate(batch_id, total_changes(known, new), ["hour_start"], dict.fromkeys(_TOTALS, F.sum))

@@ -8,10 +8,10 @@ from meterloom.session import together
 from meterloom.sources.feed import placed_rows
 from meterloom.sources.meter_files import accepted, rejected, typed_lines
 from meterloom.sources.standing import sharded_table
-from meterloom.sources.store import Store
+from meterloom.sources.store import Store, no_rows
 
 LOAD_RECORD_SCHEMA = (
-    "file_name string, accepted bigint, blank bigint, rejected bigint, total_kwh double, "
+    "file_name string, copy bigint, accepted bigint, blank bigint, rejected bigint, total_kwh double, "
     "first_ts timestamp_ntz, last_ts timestamp_ntz, batch bigint"
 )
 NODE_STATUS_SCHEMA = (
@@ -19,10 +19,15 @@ NODE_STATUS_SCHEMA = (
     "last_kwh double, last_received_at timestamp_ntz"
 )
 
+_COPY = ["file_name", "copy"]
+_APPENDED_SCHEMA = (
+    "file_node string, line_no bigint, node string, ts timestamp_ntz, kwh double, file_name string, copy bigint"
+)
+
 
 def load_records(parsed_lines: DataFrame) -> DataFrame:
-    """Per meter file: its accepted, blank and rejected lines after the header, its energy and its times."""
-    files = parsed_lines.where("line_no > 1").groupBy("file_name")
+    """Per copy of a meter file: its accepted, blank and rejected lines after the header, its energy and its times."""
+    files = parsed_lines.where("line_no > 1").groupBy(_COPY)
     return files.agg(
         F.count("ts").alias("accepted"),
         (F.count("*") - F.count("ts") - F.count("reason")).alias("blank"),
@@ -34,7 +39,10 @@ def load_records(parsed_lines: DataFrame) -> DataFrame:
 
 
 class FileLoads:
-    """Parses each batch of lines once, appends its readings and rejects, and adds it to the files' load records."""
+    """Parses each batch of lines once, appends its readings and rejects, and adds it to the files' load records.
+
+    Everything is kept by file and ``copy``, so a file that is fetched again is never added to its earlier self.
+    """
 
     _FIGURES = dict.fromkeys(["accepted", "blank", "rejected", "total_kwh"], F.sum)
     _FIGURES |= {"first_ts": F.min, "last_ts": F.max}
@@ -50,12 +58,19 @@ class FileLoads:
         lines = typed_lines(batch)
         together(
             self._store.spark,
-            lambda: append("meter_readings", accepted(lines)),
-            lambda: append("rejected_lines", rejected(lines)),
-            lambda: self.table.accumulate(batch_id, load_records(lines), "file_name", self._FIGURES),
+            lambda: append("meter_readings", accepted(lines, *_COPY)),
+            lambda: append("rejected_lines", rejected(lines, "copy")),
+            lambda: self.table.accumulate(batch_id, load_records(lines), _COPY, self._FIGURES),
         )
 
 
+def appended_readings(store: Store) -> DataFrame:
+    """The readings of all copies that ``FileLoads`` has stored; no rows before its first batch."""
+    if not (store.root / "meter_readings").exists():
+        return no_rows(store.spark, _APPENDED_SCHEMA)
+    return store.read("meter_readings", _APPENDED_SCHEMA)
+
+
 def node_status(readings: DataFrame) -> DataFrame:
     """Per node, over all its rows: counts, mean and spread, its latest reading and its latest arrival."""
     latest = F.max(F.struct("ts", "received_at", "reading_id", "kwh"))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from meterloom.jobs import archive, integration, landing, scan
+from meterloom.jobs import archive, integration, landing, live, scan
 from meterloom.sources.tables import read_table
 from tests.faults import Stop, stopping_at
 from tests.tables import forecast_body, rows_of, stored_rows
@@ -62,6 +62,22 @@ def test_a_file_fetched_again_replaces_its_broken_copy_and_is_scanned_anew(spark
     assert stored_rows(out_dir, "standing_report", "status") == [("OK",)]
 
 
+def test_the_live_ingest_counts_only_the_newest_copy_of_a_file(spark, download, data_dir, out_dir):
+    download("kept.txt", b"header\nkept;01.03.2021;7\n")
+    download("emptied.txt", b"header\nemptied;01.03.2021;8\n")
+    landing.land_archive(spark, download("n.txt", b"header\nn;01.03.2021;1\nn;02.03.20"), data_dir)
+    assert landing.streamed_readings(spark, data_dir, out_dir).isEmpty()
+    live.stream_file_ingest(spark, data_dir, out_dir)
+    download("emptied.txt", b"", day=2)
+    landing.land_archive(spark, download("n.txt", b"header\nn;01.03.2021;1\nn;02.03.2021;2\n", day=2), data_dir)
+    for resumed_or_fresh in (out_dir, None):
+        records = live.stream_file_ingest(spark, data_dir, resumed_or_fresh)
+        figures = rows_of(records, "file_name", "accepted", "rejected", "total_kwh")
+        assert figures == [("kept.txt", 1, 0, 7), ("n.txt", 2, 0, 3)]
+    readings = landing.streamed_readings(spark, data_dir, out_dir)
+    assert rows_of(readings, "file_node", "kwh") == [("kept", 7), ("n", 1), ("n", 2)]
+
+
 def test_the_audit_sees_what_went_wrong_in_a_download(spark, download, data_dir, tmp_path):
     with_marks = "\ufeffNode;Time;kWh\r\nn;01.03.2021;1,5".encode()
     download("whole.txt", with_marks)

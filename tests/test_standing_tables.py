@@ -60,7 +60,7 @@ def test_a_change_shows_whole_or_not_at_all_wherever_it_stops(table, rows, out_d
 def test_a_repeated_batch_is_added_once(spark, rows, out_dir):
     totals = sharded_table(Store(spark, out_dir), "totals", f"{SCHEMA}, batch bigint", "key", shards=3)
     for batch_id, batch in (0, rows(a=1, b=1)), (1, rows(b=2, c=2)), (1, rows(b=2, c=2)):
-        totals.accumulate(batch_id, batch, "key", {"value": lambda name: F.sum(name).cast("int")})
+        totals.accumulate(batch_id, batch, ["key"], {"value": lambda name: F.sum(name).cast("int")})
     assert rows_of(totals.read(), "key", "value") == [("a", 1), ("b", 3), ("c", 2)]
     with pytest.raises(BadParameter, match="shard_of_3"):
         sharded_table(Store(spark, out_dir), "totals", SCHEMA, "key", shards=4).read()
