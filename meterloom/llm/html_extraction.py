@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from functools import cached_property
-from itertools import islice
+from itertools import filterfalse, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +22,9 @@ from meterloom.llm.arrays import strings
 from meterloom.llm.html_tree import Element, Page
 
 # Tags, ARIA roles, and words in class names and ids, by which pages commonly mark their parts.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+)
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
@@ -33,7 +35,8 @@ _FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
     pagination popup promo recommended related share sharing side sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget widgets""".split()
 )
-_CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_CONTENT_NAMES = _ARTICLE_NAMES | frozenset("body content main text".split())
 
 _CONTENT_TAGS = frozenset({"article", "main"})
 _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -41,7 +44,7 @@ _PARAGRAPH_TAGS = _HEADING_TAGS | {"blockquote", "p", "pre"}
 _GROUPING_TAGS = frozenset("div dl ol section table ul".split())
 
 # A class such as "has-sidebar" or "tag-social" describes the page or its topic, not the element's own purpose.
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|(?<!\S)\S+[-_](?:enabled|disabled|free)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
@@ -49,6 +52,7 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _ONE_PIECE_SHARE = 0.7
+_PAGE_FORM_SHARE, _PAGE_FORM_PARAGRAPHS = 0.9, 3
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.5
 
 
@@ -65,7 +69,8 @@ class _Paragraph(NamedTuple):
 
 
 def _names(element: Element) -> set[str]:
-    if not element.attributes:
+    """The words in an element's class and id. Those of the outermost elements describe the page, and do not count."""
+    if not element.attributes or element.tag in ("html", "body", "main"):
         return set()
     names = _DESCRIPTIVE_NAME.sub("", f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}")
     return {word.lower() for word in _NAME_WORD.findall(names)}
@@ -73,7 +78,7 @@ def _names(element: Element) -> set[str]:
 
 def _is_marked_as_content(element: Element) -> bool:
     by_role = element.tag in _CONTENT_TAGS or element.attributes.get("role") in _CONTENT_TAGS
-    return by_role or element.tag not in ("html", "body") and bool(_names(element) & _CONTENT_NAMES)
+    return by_role or bool(_names(element) & _CONTENT_NAMES)
 
 
 def _is_declared_furniture(element: Element) -> bool:
@@ -90,14 +95,6 @@ def _is_declared_furniture(element: Element) -> bool:
     )
 
 
-def _is_suspect(element: Element, names: set[str], in_article: bool) -> bool:
-    """Whether an element is likely furniture. A header within an article holds that article's own headline."""
-    if element.tag in ("html", "body", "main"):
-        return False
-    is_page_header = "header" in {element.tag, *names} and not in_article
-    return element.tag == "form" or is_page_header or bool(names & _FURNITURE_NAMES)
-
-
 def _with_descendants(page: Page, elements: Iterable[Element]) -> set[Element]:
     found = set(elements)
     for element in page.elements:
@@ -115,26 +112,52 @@ def _subtree_totals(page: Page, amounts: Iterable[tuple[Element, int]]) -> dict[
     return totals
 
 
+def _page_headers(page: Page, names: dict[Element, set[str]]) -> set[Element]:
+    """The headers of the site. One that belongs to an article holds that article's own headline."""
+    in_article = _with_descendants(page, (element for element in names if element.tag in _CONTENT_TAGS))
+    headers = (element for element, own in names.items() if element.tag == "header" or "header" in own)
+    return {
+        header
+        for header in headers
+        if header not in in_article and not (names[header] | names[header.parent]) & _ARTICLE_NAMES
+    }
+
+
+def _landmarks(
+    page: Page, names: dict[Element, set[str]], suspects: set[Element], headers: set[Element]
+) -> list[Element]:
+    """The surest signs that a page has of where its article is. A headline in the site's header is the weakest."""
+    headlines = [element for element in names if element.tag in ("main", "h1")]
+    in_header = _with_descendants(page, headers)
+    if clear := [element for element in headlines if element.tag == "main" or element not in in_header]:
+        return clear
+    comments = _with_descendants(page, (element for element in suspects if names[element] & _COMMENT_NAMES))
+    doubtful = comments | {element for element in suspects if element.tag != "article"}
+    return [element for element in names if _is_marked_as_content(element) and element not in doubtful] or headlines
+
+
 def _furniture(page: Page) -> set[Element]:
     """The elements that are no part of the article.
 
-    Forms and telling names are only suspect: such an element stays if it wraps the headline and most of the text.
+    Forms and telling names are only suspect: such an element stays if it wraps a landmark and most of the text.
+    So does a form around a whole page of paragraphs.
     """
     declared = _with_descendants(page, filter(_is_declared_furniture, page.elements))
     names = {element: _names(element) for element in page.elements if element not in declared}
-    in_article = _with_descendants(page, (element for element in names if element.tag in _CONTENT_TAGS))
-    suspects = [element for element in names if _is_suspect(element, names[element], element in in_article)]
-    comments = _with_descendants(page, (element for element in suspects if names[element] & _COMMENT_NAMES))
-    doubtful = comments | {element for element in suspects if element.tag != "article"}
-    landmarks = [element for element in names if element.tag in ("main", "h1")] or [
-        element for element in names if _is_marked_as_content(element) and element not in doubtful
-    ]
-    holds_landmark = _subtree_totals(page, ((element, 1) for element in landmarks))
+    headers = _page_headers(page, names)
+    suspects = headers | {element for element in names if element.tag == "form" or names[element] & _FURNITURE_NAMES}
+    landmarks = _subtree_totals(page, ((element, 1) for element in _landmarks(page, names, suspects, headers)))
+    paragraphs = _subtree_totals(page, ((element, 1) for element in names if element.tag == "p"))
     texts = (run for block in page.blocks for run in block)
     chars = _subtree_totals(page, ((element, len(text.strip())) for element, text in texts if element in names))
-    half = chars[page.elements[0]] / 2
-    wrappers = {element for element in suspects if holds_landmark[element] and chars[element] > half}
-    return declared | _with_descendants(page, (e for e in suspects if e not in wrappers or e.tag == "header"))
+
+    def wraps_article(suspect: Element) -> bool:
+        share = chars[suspect] / max(chars[page.elements[0]], 1)
+        if suspect.tag == "form" and share > _PAGE_FORM_SHARE and paragraphs[suspect] >= _PAGE_FORM_PARAGRAPHS:
+            return True
+        return suspect.tag != "header" and landmarks[suspect] > 0 and share > 1 / 2
+
+    return declared | _with_descendants(page, filterfalse(wraps_article, suspects))
 
 
 def _paragraphs(page: Page) -> list[_Paragraph]:
@@ -206,8 +229,9 @@ class _ScoredTree:
         alike = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
         if best.tag in _CONTENT_TAGS:
             return alike and scores_well
+        is_headline = sibling in self.headed and best.parent is not None and _is_marked_as_content(best.parent)
         same_series = alike and (best.tag == "section" or "class" in best.attributes)
-        return scores_well or same_series or sibling.tag in _PARAGRAPH_TAGS
+        return scores_well or same_series or is_headline or sibling.tag in _PARAGRAPH_TAGS
 
     def article(self) -> set[Element]:
         """The elements of the best container and its continuing siblings, without the lists of links in them."""

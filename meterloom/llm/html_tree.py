@@ -41,6 +41,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{8})[0-9]*+|&#0++([0-9]*+)")
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends with a slash that is no part of an unquoted value."""
+    return attributes.endswith("/") and (attributes.endswith(('"/', "'/")) or "=" not in attributes.split()[-1])
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """One element. ``block`` is the nearest element around it, or itself, that starts a block of text."""
@@ -83,7 +88,7 @@ class Page:
             tag = tag.lower()
             if closing:
                 self._end_tag(tag)
-            elif tag in _RAW_TEXT_ENDS and not attributes.endswith("/"):
+            elif tag in _RAW_TEXT_ENDS and not _closes_itself(attributes):
                 position = _RAW_TEXT_ENDS[tag].search(html, position).end()
             elif tag:
                 self._start_tag(tag, attributes)
@@ -110,7 +115,7 @@ class Page:
                 self._end_block()
             self._text(" ")
             self._after_break = True
-        if tag not in _VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
+        if tag not in _VOID_TAGS and not _closes_itself(attributes):
             named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
             self._current = Element(tag, named, self._current)
             self.elements.append(self._current)
@@ -125,3 +130,5 @@ class Page:
                 if closed.tag == tag:
                     self._current = closed.parent
                     return
+        elif tag == "p":
+            self._end_block()

@@ -34,12 +34,41 @@ LINKS = "".join(
         f"<div>{STORY}</div><div>{'<div><p>Kim</p><p>Fine, thanks.</p></div>' * 5}</div>",
         f"<div class=left-side><div class=content>{STORY}</div></div><div class=sidebar-text>Tags, and more</div>",
         f"<div role=dialog>{CHATTER}</div><div style='display: none'>{CHATTER}</div><div>{STORY}</div>",
+        f"<header><h1>Site</h1></header><div class=content-sidebar-wrap><div class=content>{STORY}</div></div>",
+        f"<div id=header><h1>Site</h1></div><div class=widget><div class=post>{STORY}</div></div><p class=widget>Me",
+        f"<body><form><nav>Home</nav><div>{STORY}<label>Search</label><input></div></form>",
+        f"<div class='story share-enabled'>{STORY}</div><div>Imprint</div>",
+        f"<div data-url=/flood/>{STORY}<script src=/js/>a = '<p>b, c</p>'</script></div><div>Imprint</div>",
+        f"<div>{FIRST}</p>Short.<script src='a.js'/><p>{SECOND}</div>",
     ],
 )
 def test_only_the_story_is_kept(html):
     assert main_text(html) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div class=post><header><h1>Flood</h1></header><div class=entry-content>{STORY}</div></div>",
+        f"<main><div class=entry-header><h1>Flood</h1></div><div class=entry-content>{STORY}</div></main>",
+    ],
+)
+def test_the_headline_of_the_story_is_kept_and_that_of_the_site_is_not(html):
+    assert main_text(f"<body class=single-post><header><h1>Site</h1></header>{html}") == f"Flood\n\n{STORY_TEXT}"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<form><p>{FIRST}</p><input></form>",
+        f"<header><h1>Site</h1></header><div class=sidebar><div>{STORY}</div></div>",
+        f"<header><h1>Site</h1></header><div class=comments><div class=text>{CHATTER}</div></div>",
+    ],
+)
+def test_a_page_of_nothing_but_furniture_has_no_text(html):
+    assert main_text(html) == ""
+
+
 def test_commas_and_length_decide_between_unmarked_containers():
     assert main_text(
         f"<div><p>A notice of some length without any commas</p><p>OK</p></div><div>{STORY}</div>"
