@@ -13,6 +13,9 @@ from meterloom.streaming.intake import Intake, timely_rows
 
 _TOTALS = ("total_kwh", "readings", "nodes")
 
+# A value beyond this rounds away digits of the others in a total, and subtracting it does not bring them back.
+_OUTSIZED_KWH = 1e6
+
 
 class DistinctReadings:
     """Appends each node, time and value once, however often and under whatever id it is delivered."""
@@ -55,7 +58,10 @@ def total_changes(known: DataFrame, new: DataFrame) -> DataFrame:
 
 
 class HourlyTotals:
-    """Adds what a batch changes to the totals, so a correction takes the place of the value before it."""
+    """Adds what a batch changes to the totals, so a correction takes the place of the value before it.
+
+    An hour that may be losing an outsized value, such as a meter's error code, is added up afresh.
+    """
 
     SCHEMA = "hour_start timestamp_ntz, total_kwh double, readings bigint, nodes bigint, batch bigint"
 
@@ -70,3 +76,8 @@ class HourlyTotals:
         new = timely_rows(batch)
         known = sieve(self._intake.log.read(days.labels, before_batch=batch_id), new, "node", hour_start("ts"))
         self.table.accumulate(batch_id, total_changes(known, new), ["hour_start"], dict.fromkeys(_TOTALS, F.sum))
+        outsized = known.where(~F.col("kwh").between(-_OUTSIZED_KWH, _OUTSIZED_KWH))
+        if not outsized.isEmpty():
+            whole_hours = sieve(self._intake.log.read(days.labels), outsized, hour_start("ts"))
+            afresh = total_changes(whole_hours.limit(0), whole_hours)
+            self.table.upsert(afresh.withColumn("batch", F.lit(batch_id).cast("bigint")), ["hour_start"])

@@ -114,6 +114,14 @@ def test_a_timely_correction_changes_a_total_and_a_late_one_is_set_aside(spark,
     assert set(shared_dir.glob("scratch-*")) == scratch_before
 
 
+def test_a_huge_value_leaves_no_trace_in_a_total_once_it_is_corrected(spark, data_dir, out_dir):
+    # The meter's error code, the largest 32-bit float, is made up for the test.
+    land(data_dir, "readings", feed_rows([("a", 0, 3.4e38), ("b", 0, 2.5), ("c", 0, 0.25), ("a", 1, 1.0)]))
+    live.stream_hourly_totals(spark, data_dir, out_dir)
+    land(data_dir, "readings", [(50, "a", at(0), 1.0, at(5)), (51, "b", at(1), 2.0, at(5))])
+    assert rows_of(live.stream_hourly_totals(spark, data_dir, out_dir)) == [(at(0), 3.75, 3, 3), (at(1), 3, 2, 2)]
+
+
 def test_the_lines_of_a_file_may_come_in_several_batches(spark, tables, out_dir):
     # The unreadable line is made up for the test.
     data_dir = tables(**archive_tables({"n.txt": ["header", "n;01.01.2024;1,5", "n;never;1"]}))
