@@ -93,13 +93,13 @@ class SpanClassifier:
     def find(self, text: str) -> list[tuple[Span, bool]]:
         """A text's spans by start and kind, each with whether it is certain.
 
-        Certain spans always count. Accepted candidates are added, the likeliest first, unless they overlap each other.
-        One may enclose a certain span, as an email address with accents encloses its ASCII end.
+        Certain spans always count. Accepted candidates are added, the likeliest first, unless they start or end in
+        another. One may enclose other spans, as an email address with accents encloses its ASCII end.
         """
         certain = list(certain_spans(text))
         found, taken = [(span, True) for span in certain], bytearray(len(text))
         for span in self._around(text, certain) if certain else self._accepted(text):
-            if 1 not in taken[span.start : span.end]:
+            if not (taken[span.start] or taken[span.end - 1]):
                 taken[span.start : span.end] = b"\1" * (span.end - span.start)
                 found.append((span, False))
         return sorted(found, key=lambda each: (each[0].start, _KIND_ORDER[each[0].kind]))

@@ -28,6 +28,10 @@ def _any_of(words: str) -> str:
     return rf"\b(?:{'|'.join(words.split())})\b"
 
 
+def _either(*patterns: str) -> re.Pattern:
+    return re.compile("|".join(patterns))
+
+
 def _announced_by(words: str) -> re.Pattern:
     """Matches text that ends with one of some words, and at most two more in the same sentence."""
     return re.compile(rf"(?<![^\W_])(?:{'|'.join(words.split())})\b\.?(?:[^\w.\n]+[^\W\d]+){{0,2}}[^\w.\n]*\Z", re.I)
@@ -116,11 +120,25 @@ class Kind(NamedTuple):
 
 
 _TECHNICAL = re.compile(r"[0-9@=:\[(]")
-_CAPITAL = re.compile("[A-ZÀ-Þ]")
-_NAME_WORD = "[A-ZÀ-Þ][a-zß-ÿ]{1,24}+(?:-[A-ZÀ-Þ][a-zß-ÿ]{1,24}+)?"
+# The Latin letters of European languages, up to the end of Unicode's block Latin Extended-A.
+_UPPER, _LOWER = (f"[{''.join(filter(is_case, map(chr, range(0x180))))}]" for is_case in (str.isupper, str.islower))
+_NAME_WORD = f"(?:O['’]|Ma?c)?{_UPPER}{_LOWER}{{1,24}}+(?:-{_UPPER}{_LOWER}{{1,24}}+)?"
 _TITLES = "Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Mx Prof Señor Señora"
 _NAME_OPENERS = f"{_TITLES} Ask Call Contact Dear Hello Hi Thanks"
-_SECRET_WORDS = "apikey bearer key passwd password passwort pwd secret token"
+_PASSWORD_WORDS = "passwd password passwort pwd"
+_SECRET_WORDS = f"{_PASSWORD_WORDS} apikey bearer key secret token"
+_STREET_WORDS = "Ave Avenue Blvd Boulevard Drive Lane Road Street avenue rue"
+# German and Spanish streets, whose house number comes last.
+_STREET_ENDING = r"(?:allee|gasse|platz|str\.|strasse|straße|weg)"
+_STREET_OPENERS = "Avenida Calle Paseo Plaza"
+_DAY = r"[0-9]{1,2}(?:st|nd|rd|th|er|\.)?"
+_URL_USER = r"://[^\s:/@]*+:"
+_WEB_TOKEN = r"eyJ[\w-]++\.[\w-]++\.[\w-]++"
+# A key in the textual encoding of RFC 7468, whole or cut short.
+_PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|(?:\s++[A-Za-z0-9+/=]{16,}+)++)"
+)
 
 KINDS = {
     "email": Kind(
@@ -146,8 +164,9 @@ KINDS = {
     ),
     "phone": Kind(
         _TECHNICAL,
-        re.compile(
-            r"(?<![\w.+-])(?:\+?[0-9]{1,4}[ .-]?)?(?:\([0-9]{2,5}\) ?)?[0-9]{2,5}(?:[ ./-][0-9]{2,8}){1,4}(?!\w)"
+        _either(
+            r"(?<![\w.+-])(?:\+?[0-9]{1,4}[ .-]?)?(?:\([0-9]{2,5}\) ?)?[0-9]{2,5}(?:[ ./-][0-9]{2,8}){1,4}(?!\w)",
+            r"(?<![\w.+-])[0-9]{9,12}(?!\w)",
         ),
         _announced_by("call cell fax mobile phone tel telefon telephone teléfono téléphone"),
         typical=re.compile(r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"),
@@ -167,33 +186,49 @@ KINDS = {
     ),
     "secret": Kind(
         _TECHNICAL,
-        re.compile(
-            rf"""(?<![^\W_])(?:(?i:{'|'.join(_SECRET_WORDS.split())})["']? ?[=:] ?["']?"""
-            r"""(?=[^\s"']{0,64}?[0-9_])([\w!@#$%^&*+/=.-]{5,}[\w=])"""
-            r"|(?<![_-])(?=[A-Za-z_-]{0,64}+[0-9]|AKIA)[A-Za-z0-9_-]{20,}+)"
+        _either(
+            rf"""(?<![^\W_])(?i:{'|'.join(_PASSWORD_WORDS.split())})["']? ?[=:] ?["']([^\s"'\[]{{4,}}+)["']""",
+            rf"""(?<![^\W_])(?i:{'|'.join(_SECRET_WORDS.split())})["']? ?[=:] ?["']?"""
+            r"""(?=[^\s"']{0,64}?[0-9_])([\w!@#$%^&*+/=.-]{5,}[\w=])""",
+            rf"{_URL_USER}([^\s@/\[]++)@",
+            rf"(?<![\w-])(?:{_WEB_TOKEN}|(?=[A-Za-z_-]{{0,64}}+[0-9]|AKIA)[A-Za-z0-9_-]{{20,}}+)",
         ),
-        _announced_by(_SECRET_WORDS),
-        typical=re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_\w{36}"),
+        _either(f"(?i:{_announced_by(_SECRET_WORDS).pattern})", rf"{_URL_USER}\Z"),
+        typical=_either(r"(?:AKIA|ASIA)[A-Z0-9]{16}", r"gh[pousr]_\w{36}", _WEB_TOKEN),
         listed=re.compile(r"\A(?:AIza|AKIA|ASIA|gh[pousr]_|sk[-_]|xox[abp]-)"),
     ),
+    "private_key": Kind(
+        _PRIVATE_KEY,
+        _PRIVATE_KEY,
+        _announced_by(_SECRET_WORDS),
+        typical=re.compile(r".*?[A-Za-z0-9+/]{32}.*+", re.S),
+        listed=re.compile(_any_of("DSA EC ENCRYPTED OPENSSH PGP RSA")),
+    ),
     "birthdate": Kind(
         _TECHNICAL,
-        re.compile(r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?!\w)"),
+        _either(
+            r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b",
+            rf"\b(?:{_DAY} (?:de )?[^\W\d]{{3,10}}\.?|[A-Z][a-z]{{2,8}}\.? {_DAY}),? (?:de )?[0-9]{{4}}\b",
+        ),
         _announced_by("birth birthday born dob geboren nacida nacido naissance"),
     ),
     "address": Kind(
         _TECHNICAL,
-        re.compile(rf"(?<![\w.-])[0-9]{{1,5}}(?: (?:rue|avenue)(?: d[eu])?(?: la)?)?(?: {_NAME_WORD}){{1,4}}\b"),
-        _announced_by("address adresse dirección lives resides"),
-        listed=re.compile(_any_of("Ave Avenue Blvd Boulevard Drive Lane Road Street avenue rue")),
+        _either(
+            rf"(?<![\w.-])[0-9]{{1,5}}(?: (?:rue|avenue)(?: d[eu])?(?: la)?)?(?: {_NAME_WORD}){{1,4}}\b",
+            rf"\b{_UPPER}{_LOWER}{{2,24}}{_STREET_ENDING} [0-9]{{1,3}}[a-z]?\b",
+            rf"{_any_of(_STREET_OPENERS)}(?: del?)?(?: l[ao]s?)?(?: {_NAME_WORD}){{1,3}},? [0-9]{{1,3}}\b",
+        ),
+        _announced_by("address adresse dirección habite lives resides vive wohnt"),
+        listed=_either(_any_of(f"{_STREET_WORDS} {_STREET_OPENERS}"), f"{_STREET_ENDING} [0-9]"),
     ),
     "name": Kind(
-        _CAPITAL,
-        re.compile(
-            r"[A-ZÀ-Þ](?<!\w.)(?:"
+        re.compile(_UPPER),
+        _either(
+            rf"{_UPPER}(?<!\w.)(?:"
             + "|".join(f"(?<={opener[0]}){opener[1:]}" for opener in _NAME_OPENERS.split())
-            + rf")(?:\.? {_any_of(_TITLES)})?\.? ({_NAME_WORD}(?: {_NAME_WORD}){{0,2}})\b"
-            + rf"|[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]{{1,24}}+(?: [A-Z]\.)?(?: {_NAME_WORD}){{1,2}}\b"
+            + rf")(?:\.? {_any_of(_TITLES)})?\.? ({_NAME_WORD}(?: {_NAME_WORD}){{0,2}})\b",
+            rf"{_UPPER}(?<!\w.){_LOWER}{{1,24}}+(?: [A-Z]\.)?(?: {_NAME_WORD}){{1,2}}\b",
         ),
         re.compile(rf"(?:{_any_of(_TITLES)}\.?|\b(?i:name is|name:|signed by|heiße|llamo|appelle)) \Z"),
         listed=re.compile(_any_of(f"{_GIVEN_NAMES} {_SURNAMES}")),
@@ -250,7 +285,7 @@ _KINDS_BY_TRIGGER = {
 
 
 def candidates(text: str) -> Iterator[Candidate]:
-    """All candidates in a text. None spans several lines; those of different kinds may overlap."""
+    """All candidates in a text. Only private keys span several lines; those of different kinds may overlap."""
     for trigger, names in _KINDS_BY_TRIGGER.items():
         end = 0
         while hit := trigger.search(text, end):
