@@ -26,35 +26,45 @@ MAX_FEATURES = 8_192
 
 _SHORTEST_GRAM, _LONGEST_GRAM = 3, 7
 _BUCKET_BITS = 22
+_CHARS_AT_ONCE = 1 << 19
 _SMOOTHING = 1.0
 _PENALTY = 1.0
 
 
-def _buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _buckets(symbols: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of n-gram: the number of the text at every position, and the bucket of the n-gram there.
 
-    White space is one space, and frames each text. N-grams that run into the next text get bucket 0,
+    The last few ``symbols`` only complete n-grams. Those that run past one of the texts' ``ends`` get bucket 0,
     which is never a feature.
     """
-    framed = [f" {' '.join(text.lower().split())} " for text in strings(texts)]
-    lengths = np.array([len(text) for text in framed])
-    owners, ends = np.repeat(np.arange(len(framed)), lengths), np.cumsum(lengths)
-    symbols = code_points("".join(framed) + " " * _LONGEST_GRAM).astype(np.uint64)
-    hashes, crossing = np.zeros(len(owners), np.uint64), np.empty(0, int)
+    size = len(symbols) - _LONGEST_GRAM
+    owners = np.repeat(np.arange(len(ends)), np.diff(np.clip(ends, 0, size), prepend=0))
+    hashes, crossing = np.zeros(size, np.uint64), np.empty(0, int)
     for n in range(1, _LONGEST_GRAM + 1):
-        hashes += symbols[n - 1 : n - 1 + len(owners)]
+        hashes += symbols[n - 1 : n - 1 + size]
         hashes *= np.uint64(MULTIPLIER)
         if n >= _SHORTEST_GRAM:
             buckets = (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
             buckets[crossing] = 0
             yield owners, buckets
-        crossing = np.append(crossing, np.maximum(ends - n, 0))
+        crossing = np.append(crossing, ends[(n <= ends) & (ends < size + n)] - n)
+
 
+def _present(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text's number and a bucket, or a wanted one, that occurs in it; once, and sorted.
 
-def _distinct_pairs(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and a bucket or feature once, sorted."""
-    keys = np.sort(np.concatenate([owners << _BUCKET_BITS | values for owners, values in pairs]))
-    keys = keys[run_starts(keys)]
+    White space is one space, and frames each text. Long texts are hashed a stretch at a time, to bound the memory.
+    """
+    framed = [f" {' '.join(text.lower().split())} " for text in strings(texts)]
+    symbols, ends = code_points("".join(framed) + " " * _LONGEST_GRAM), np.cumsum([len(text) for text in framed])
+    keys = np.empty(0, np.int64)
+    for start in range(0, ends[-1], _CHARS_AT_ONCE):
+        stretch, found = symbols[start : start + _CHARS_AT_ONCE + _LONGEST_GRAM].astype(np.uint64), [keys]
+        for owners, buckets in _buckets(stretch, ends - start):
+            hits = slice(None) if is_wanted is None else np.flatnonzero(is_wanted.take(buckets))
+            found.append(owners[hits] << _BUCKET_BITS | buckets[hits])
+        keys = np.sort(np.concatenate(found))
+        keys = keys[run_starts(keys)]
     return keys >> _BUCKET_BITS, keys & ((1 << _BUCKET_BITS) - 1)
 
 
@@ -66,13 +76,8 @@ class _FeatureFinder:
         self._is_feature = np.zeros(1 << _BUCKET_BITS, bool)
         self._is_feature[buckets] = True
 
-    def _hits(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for owners, buckets in _buckets(texts):
-            hits = np.flatnonzero(self._is_feature.take(buckets))
-            yield owners[hits], buckets[hits]
-
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        owners, buckets = _distinct_pairs(self._hits(texts))
+        owners, buckets = _present(texts, self._is_feature)
         return owners, np.searchsorted(self._buckets, buckets)
 
 
@@ -88,7 +93,7 @@ class ToxicityModel:
 def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2 << _BUCKET_BITS, np.int32)
     for rows in pieces(batches, "text"):
-        owners, buckets = _distinct_pairs(_buckets(rows["text"]))
+        owners, buckets = _present(rows["text"])
         np.add.at(counts, 2 * buckets + rows["toxic"].to_numpy()[owners], np.int32(1))
     clean, toxic = counts[::2], counts[1::2]
     seen = np.flatnonzero(clean[1:] + toxic[1:]) + 1

@@ -3,9 +3,11 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterloom.llm import jobs, toxicity
+from meterloom.llm.arrays import MULTIPLIER
 from meterloom.llm.logistic import fit_logistic, sigmoid
 from meterloom.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
@@ -19,6 +21,20 @@ def labelled(rng, size):
     return list(enumerate(texts)), [(n, None, int(n % 5 == 0)) for n in range(size)]
 
 
+def plain_buckets(text):
+    framed = f" {' '.join((text or '').lower().split())} "
+    grams = (framed[start : start + n] for n in range(3, 8) for start in range(len(framed) - n + 1))
+    return {sum(ord(char) * MULTIPLIER**power for power, char in enumerate(g[::-1], 1)) % 2**64 >> 42 for g in grams}
+
+
+@pytest.mark.parametrize("chars_at_once", [1, 5, 64, 10_000])
+def test_no_ngram_is_lost_or_made_up_where_a_text_is_cut(rng, monkeypatch, chars_at_once):
+    monkeypatch.setattr(toxicity, "_CHARS_AT_ONCE", chars_at_once)
+    texts = [*ODD_TEXTS, prose(rng, 60), "", prose(rng, 3)]
+    found = [(number, bucket) for number, bucket in zip(*toxicity._present(pa.array(texts))) if bucket]
+    assert found == [(number, bucket) for number, text in enumerate(texts) for bucket in sorted(plain_buckets(text))]
+
+
 def test_the_regression_finds_the_rates_of_its_groups():
     targets = np.array([1, 1, 1, 0, 1, 0, 0, 0, 0])
     weights, intercept = fit_logistic(np.arange(4), np.zeros(4, int), targets, np.array([2.0]), penalty=1e-6)
