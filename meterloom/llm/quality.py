@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import is_true
 from meterloom.llm.robust_distance import SUPPORT, chi_square_limit, robust_estimates, with_distance
-from meterloom.llm.tables import WORD, or_empty, words
+from meterloom.llm.tables import WORD, document_key, or_empty, words
 from meterloom.operators.lineage import stage
 
 MIN_WORDS = 10
@@ -114,3 +114,13 @@ def judge_quality(
     return with_distance(rows, estimates, len(_FEATURES)).select(
         *statistics.columns, "base_failed", "distance", (~F.col("base_failed") & ~outlying).alias("kept")
     )
+
+
+def drop_low_quality(
+    docs: DataFrame, coverage: float = COVERAGE, support: float = SUPPORT, min_peers: int = MIN_PEERS
+) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns."""
+    key = F.struct(document_key().alias("doc"), "lang", "source").alias("doc_id")
+    judged = judge_quality(docs.select(key, "lang", "source", "text"), coverage, support, min_peers)
+    rejected = stage(judged.where(~F.col("kept")).select("doc_id").distinct())
+    return docs.select(key, F.struct("*").alias("row")).join(rejected, "doc_id", "left_anti").select("row.*")

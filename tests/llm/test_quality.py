@@ -7,7 +7,7 @@ import pytest
 
 from meterloom.llm import jobs, quality
 from meterloom.llm.robust_distance import chi_square_limit, robust_estimates, with_distance
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns, words_of
 
 
 def plain_counts(text):
@@ -68,3 +68,11 @@ def test_documents_are_judged_among_their_own_peers(spark, corpus_dir, rng, as_i
 def test_a_tiny_corpus_is_judged_by_the_base_rules_alone(spark, rng):
     judged = quality.judge_quality(documents(spark, [prose(rng, 10), "short"]))
     assert sorted(judged.select("doc_id", "distance", "kept").collect()) == [(0, None, True), (1, None, False)]
+
+
+def test_the_rows_that_are_kept_stay_whole(spark, rng):
+    good = [(None, prose(rng, 12)), (1, prose(rng, 12), "en", "web")] * 2
+    docs = with_clashing_columns(table(spark, "documents", [*good, (None, None), (1, "short", "en", "web")]))
+    kept = quality.drop_low_quality(docs)
+    assert kept.columns == docs.columns
+    assert Counter(row[:2] for row in kept.collect()) == Counter(row[:2] for row in good)
