@@ -11,7 +11,7 @@ Null is a source like any other.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.numbers import is_true, or_zero, total
+from meterloom.functions.numbers import finite, is_true, or_zero, total
 from meterloom.llm.tables import words
 from meterloom.operators.joins import join_lookup
 from meterloom.operators.lineage import stage
@@ -83,10 +83,10 @@ def plan_mix(
 ) -> DataFrame:
     """Plan a mix of ``share`` times all words, from ``document_sizes`` and a table of ``source`` and ``weight``.
 
-    A source without words or without a positive weight gives nothing. If all sources together cannot
+    A source without words or without a positive, finite weight gives nothing. If all sources together cannot
     fill the budget, each gives ``max_epochs``. A source misses its target by half a document at most.
     """
-    weights = weights.where("weight > 0").groupBy(_origin()).agg(F.sum("weight").cast("double").alias("weight"))
+    weights = weights.where(finite("weight") > 0).groupBy(_origin()).agg(F.sum("weight").cast("double").alias("weight"))
     sources = sizes.groupBy(_origin()).agg(F.sum("size").alias("source_size"))
     sources = stage(sources.join(weights, "origin", "left").fillna(0.0, "weight"))
     epochs = or_zero(F.floor(F.try_divide("target", "source_size")))

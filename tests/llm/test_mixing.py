@@ -49,3 +49,9 @@ def test_the_mix_repeats_whole_rows_and_stops_at_the_cap(spark):
     found = mix.collect()
     assert Counter((row.doc_id, row.epoch) for row in found) == {(1, 1): 2, (1, 2): 2, (None, 1): 1, (None, 2): 1}
     assert all(found[0][name] == name for name in CLASHING_NAMES if name != "epoch")
+
+
+def test_a_source_with_an_unusable_weight_gives_nothing(spark):
+    docs = table(spark, "documents", [(n, "word", None, source) for n, source in enumerate("aaaabcde")])
+    mix = mixing.mix_sources(docs, weights(spark, a=1.0, b=float("nan"), c=float("inf"), d=-1.0, e=None))
+    assert Counter(row.source for row in mix.collect()) == {"a": 8}
