@@ -1,8 +1,7 @@
 """Finding the documents that quote a benchmark, also in part, in other case or with small edits.
 
-Texts are compared with their case folded and white space as single spaces. An item is searched as a whole if it
-is short, and else as passages that overlap by half, so that any quote of one and a half passages is found.
-``qgram_filter`` does the search.
+Texts are compared with their case folded and white space as single spaces. A quote may start and end anywhere
+in an item. ``qgram_filter`` does the search.
 
 The benchmark is indexed in blocks of bounded size, and each block is one pass over the documents. Texts are
 never shuffled for the search.
@@ -53,31 +52,37 @@ def _original_spans(texts: list[str], text: np.ndarray, start: np.ndarray, end:
 
 @dataclass(frozen=True)
 class QuoteRule:
-    """What counts as a quote: ``passage_chars`` characters of an item, or all of it, with ``error_rate`` edits each.
+    """What counts as a quote: any ``passage_chars`` or more characters of an item in a row, or all of a shorter one.
 
+    A quote may have ``error_rate`` edits for each of its characters.
     Items under ``min_chars``, such as null and empty ones, would match by chance and are not searched.
     ``passages_per_block`` bounds the index that is sent to the executors, and never affects the result.
     """
 
-    passage_chars: int = 120
+    passage_chars: int = 80
     error_rate: float = 0.1
     min_chars: int = 30
-    passages_per_block: int = 20_000
+    passages_per_block: int = 6_000
 
     def passages(self, item: str) -> list[str]:
-        """The passages by which an item is searched."""
+        """An item as it is indexed: whole, or if it is long, in parts that overlap so far that no quote is lost."""
         item = normalise(item)
         if len(item) < max(self.min_chars, Q):
             return []
-        last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, self.passage_chars // 2), last]
-        return [item[start : start + self.passage_chars] for start in starts]
+        # A quote that is longer than the overlap has a half that is a quote too.
+        size, overlap = 5 * self.passage_chars, 2 * self.passage_chars
+        return [item[start : start + size] for start in range(0, max(len(item) - overlap, 1), size - overlap)]
 
 
-def _search_block(texts: DataFrame, block: list[tuple[int | None, str]], error_rate: float) -> DataFrame:
-    item_ids, passages = zip(*block)
+def _with_cuts(passages: list[str]) -> list[tuple[str, tuple[bool, bool]]]:
+    """An item's passages, each with whether the item goes on before it and after it."""
+    return [(passage, (n > 0, n < len(passages) - 1)) for n, passage in enumerate(passages)]
+
+
+def _search_block(texts: DataFrame, block: list[tuple], rule: QuoteRule) -> DataFrame:
+    item_ids, passages, cuts = zip(*block)
     listed = pa.record_batch({"item_id": pa.array(item_ids, pa.int64()), "passage": pa.array(passages)})
-    index = PassageIndex(list(passages), error_rate)
+    index = PassageIndex(list(passages), rule.error_rate, rule.passage_chars, cuts)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in pieces(batches, "text", _PIECE_BYTES):
@@ -90,26 +95,25 @@ def _search_block(texts: DataFrame, block: list[tuple[int | None, str]], error_r
 
 
 def find_quotes(docs: DataFrame, benchmark: DataFrame, rule: QuoteRule = QuoteRule()) -> DataFrame:
-    """One row for each document key ``doc``, ``item_id`` and quoted ``passage``.
+    """Quotes by document key ``doc``, ``item_id`` and the ``passage`` of the item that they are taken from.
 
-    ``edits``, ``start`` and ``end`` describe the closest quote, the first on a tie. The offsets count code points
-    of the document's own text, and the end is no part of the quote.
+    ``edits``, ``start`` and ``end`` describe a quote. Quotes may overlap, and the closest is always among them.
+    The offsets count code points of the document's own text, and the end is no part of the quote.
     """
     texts = docs.select(document_key().alias("doc"), or_empty("text"))
     items = benchmark.select("item_id", or_empty("text")).toLocalIterator()
-    passages = ((item_id, passage) for item_id, text in items for passage in rule.passages(text))
+    passages = ((item_id, *passage) for item_id, text in items for passage in _with_cuts(rule.passages(text)))
     matches = no_rows(docs.sparkSession, _MATCHES)
     while block := list(islice(passages, rule.passages_per_block)):
-        matches = matches.union(_search_block(texts, block, rule.error_rate))
-    closest = matches.groupBy("doc", "item_id", "passage").agg(F.min(F.struct("edits", "start", "end")).alias("quote"))
-    return closest.select("doc", "item_id", "passage", "quote.*")
+        matches = matches.union(_search_block(texts, block, rule))
+    return matches.select("doc", "item_id", "passage", "edits", "start", "end").distinct()
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: QuoteRule = QuoteRule()) -> DataFrame:
     """For every row: ``doc_id``, whether it is ``contaminated``, the quoted ``item_ids`` and the ``fewest_edits``.
 
     ``quotes`` lists the ``start``, ``end`` and ``item_id`` of what ``find_quotes`` finds, with an item's overlapping
-    passages joined. Null and empty texts are clean, and so is everything if the benchmark is empty.
+    quotes joined. Null and empty texts are clean, and so is everything if the benchmark is empty.
     """
     quotes = merge_spans(find_quotes(docs, benchmark, rule).repartition("doc"), "doc", "item_id", edits=F.min("edits"))
     quoting = quotes.groupBy("doc").agg(

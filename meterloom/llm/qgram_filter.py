@@ -1,39 +1,85 @@
-"""Approximate search for a bounded set of passages: a q-gram filter, and banded alignment behind it.
+"""Approximate search for any stretch of some passages: a q-gram filter, and local banded alignment behind it.
 
-If a passage of ``m`` characters occurs with at most ``k`` edits, then ``m + 1 - q(k + 1)`` of its q-grams
+If a stretch of ``m`` characters occurs with at most ``k`` edits, then ``m + 1 - q(k + 1)`` of its q-grams
 survive (the q-gram lemma), and they lie on ``k + 1`` neighbouring diagonals, a diagonal being the difference
-between a q-gram's positions in the text and in the passage. Shared q-grams are counted in bands of diagonals that
-overlap by half, so that one band holds them all. Only bands that reach the bound are aligned. Nothing within
-the edit budget is missed, and nothing beyond it is reported.
+between a q-gram's positions in the text and in the passage. The index finds the bands of diagonals that reach this
+bound. In those, the bound for shorter q-grams is applied to a window that slides one position at a time, and what
+passes is aligned. Nothing within the edit budget is missed, and nothing beyond it is reported.
+
+A match of twice the least length has a half that is a match too, so the bounds need only hold for shorter ones.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from meterloom.llm.arrays import code_points, expand, gram_hashes, run_starts
 
 Q = 8
 
+# Too common to look up in an index, but within a band their bound is much harder to reach by chance.
+_SHORT_Q = 5
 _HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 1 << 12
+_CELLS_TO_FILTER, _CELLS_TO_ALIGN = 1 << 20, 1 << 16
+
+
+def _in_parts(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[first : first + size] for first in range(0, len(values), size))
+
+
+def _is_first(group: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Whether each element is its group's first in the given order."""
+    first = np.zeros(len(group), bool)
+    first[order[np.unique(group[order], return_index=True)[1]]] = True
+    return first
+
+
+def _best(matches: np.ndarray, at_edges: np.ufunc) -> np.ndarray:
+    """A passage's closest match in each text, and those that are best at their start and (or) at their end.
+
+    An edit must gain ``Q`` characters to make a match better, so spare edits do not stretch it beyond the quote.
+    """
+    text, passage, edits, start, end, offset, length = matches
+    order = np.lexsort((offset, end, start, edits, Q * edits - length))
+    best = at_edges(_is_first(passage << 32 | start, order), _is_first(passage << 32 | end, order))
+    closest = _is_first(passage << 32 | text, order[np.argsort(edits[order], kind="stable")])
+    return matches[:, best | closest]
 
 
 class PassageIndex:
     """The q-grams of some passages, each at least ``Q`` characters long and free of line feeds.
 
-    A passage's edit budget is ``error_rate`` of its length, but no more than leaves one q-gram whole.
+    A match is any stretch of at least ``least_chars`` of a passage, or a whole one. A stretch's edit budget is
+    ``error_rate`` of its length, but no more than leaves one q-gram whole.
+
+    ``cuts`` tells for each passage whether its start, and its end, overlaps another part of the same text by twice
+    ``least_chars``. A match close to such a cut is left to that part, which sees how it goes on.
     """
 
-    def __init__(self, passages: list[str], error_rate: float):
+    def __init__(
+        self,
+        passages: list[str],
+        error_rate: float,
+        least_chars: int | None = None,
+        cuts: Sequence[tuple[bool, bool]] = ((False, False),),
+    ):
+        self._cuts = np.broadcast_to(cuts, (len(passages), 2))
         self.lengths = np.array([len(passage) for passage in passages])
-        self.budgets = np.minimum((self.lengths * error_rate).astype(int), self.lengths // Q - 1)
-        self._needed = self.lengths + 1 - Q * (self.budgets + 1)
-        self._longest, self._slack = int(self.lengths.max()), int(self.budgets.max())
-        self._half_band = self._slack + 1
+        self._longest = int(self.lengths.max())
+        self._least = min(least_chars or self._longest, self._longest)
+        self._window = min(2 * self._least - 1, self._longest)
+        sizes = np.arange(self._window + 1)
+        self._budget_by_size = np.minimum((sizes * error_rate).astype(int), sizes // Q - 1)
+        self.budgets = self._budget_by_size.take(self.lengths, mode="clip")
+        self._needed, self._needed_short = self._surviving(Q), self._surviving(_SHORT_Q)
+        self._slack = int(self.budgets.max())
+        self._width = 3 * self._slack + 1
         padded = code_points("".join(passage.ljust(self._longest) for passage in passages))
-        self._symbols = padded.reshape(len(passages), -1)
+        self._symbols = padded.reshape(len(passages), -1).copy()
+        # The padding must equal no character.
+        self._symbols[np.arange(self._longest) >= self.lengths[:, None]] = np.iinfo(np.uint32).max
 
         passage, offset = expand(self.lengths - Q + 1)
         self._slot_bits = len(passage).bit_length() + 3
@@ -43,14 +89,20 @@ class PassageIndex:
         self._slot_starts = np.append(0, np.cumsum(np.bincount(slots, minlength=1 << self._slot_bits))).astype(np.int32)
         self._occupied = np.diff(self._slot_starts) > 0
 
+    def _surviving(self, q: int) -> np.ndarray:
+        """For each passage, the fewest q-grams that a match leaves whole."""
+        by_size = np.arange(self._window + 1) + 1 - q * (self._budget_by_size + 1)
+        by_size[self._least :] = np.minimum.accumulate(by_size[self._least :])
+        return by_size.take(self.lengths, mode="clip")
+
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
         """Each q-gram's place in the hash table. Collisions add hits, which costs time but loses nothing."""
         return (gram_hashes(symbols, Q) >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
-    def _bands(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passage and lowest diagonal of each band that holds enough shared q-grams."""
-        slots = self._slots(symbols)
-        positions = np.flatnonzero(self._occupied.take(slots))
+    def _bands(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of the passage and lowest diagonal of each band that holds enough shared q-grams."""
+        slots, step = self._slots(symbols), self._slack + 1
+        positions = np.flatnonzero(self._occupied.take(slots) & (symbols[: len(slots)] != ord("\n")))
         firsts = self._slot_starts[slots[positions]]
         counts = self._slot_starts[slots[positions] + 1] - firsts
         # Hits are expanded a stretch at a time, and each stretch reaches back far enough to hold a whole match.
@@ -58,43 +110,80 @@ class PassageIndex:
             start = np.searchsorted(positions, positions[start] - self._longest - self._slack)
             hit, nth = expand(counts[start:end])
             entry = firsts[start:end][hit] + nth
-            halves = (positions[start:end][hit] - self._offset[entry]) // self._half_band
-            keys = np.sort(self._passage[entry] << 32 | halves)
-            # A band is two neighbouring halves. It has enough hits if the key so many places on is still within it.
+            keys = np.sort(self._passage[entry] << 32 | positions[start:end][hit] - self._offset[entry])
+            # A hit can be the lowest of a match if the key so many places on is still within the budget of it.
             enough = np.arange(len(keys)) + self._needed[keys >> 32] - 1
-            bands = keys[(enough < len(keys)) & (keys.take(enough, mode="clip") - keys <= 1)]
-            bands = bands[run_starts(bands)]
-            for some in np.split(bands, range(_BANDS_AT_ONCE, len(bands), _BANDS_AT_ONCE)):
-                if len(some):
-                    yield some >> 32, (some & 0xFFFFFFFF) * self._half_band
-
-    def _align(self, symbols: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each band, the fewest edits with which its passage occurs around it, and that match's start and end."""
-        width = 2 * self._half_band + 2 * self._slack
-        start, lengths = diagonal - self._slack, self.lengths[passage]
-        text = symbols[start + np.arange(self._longest + width)[:, None]]
-        # An edit costs the band's width, so a cost's remainder tells on which diagonal its alignment began.
-        diagonals, edit = np.arange(width, dtype=np.int32)[:, None], np.int32(width)
-        costs, steps = np.tile(diagonals, len(passage)), diagonals * edit
-        final = costs.copy()
-        for row, wanted in enumerate(self._symbols[passage].T):
-            reached = costs + (text[row : row + width] != wanted) * edit
-            np.minimum(reached[:-1], costs[1:] + edit, out=reached[:-1])
-            costs = np.minimum.accumulate(reached - steps) + steps
-            np.copyto(final, costs, where=lengths == row + 1)
-        edits, began = np.divmod(final.min(axis=0), edit)
-        return edits, start + began, start + lengths + final.argmin(axis=0)
+            keys = keys[(enough < len(keys)) & (keys.take(enough, mode="clip") - keys <= self._slack)]
+            keys = np.unique(keys - (keys & 0xFFFFFFFF) % step)
+            keys = keys[np.argsort(self.lengths[keys >> 32], kind="stable")]
+            yield np.column_stack([keys >> 32, (keys & 0xFFFFFFFF) - self._slack])
+
+    def _equal(self, symbols: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """By band, diagonal and position in the passage, whether the text has the passage's character."""
+        passage, lowest = bands.T
+        length = self.lengths[passage].max()
+        text = sliding_window_view(symbols, length + self._width - 1)[lowest]
+        return sliding_window_view(text, length, axis=1) == self._symbols[passage, None, :length]
+
+    def _promising(self, symbols: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """The bands in which some window of the passage shares enough short q-grams with the text."""
+        shared = self._equal(symbols, bands)
+        for _ in range(_SHORT_Q - 1):
+            shared = shared[..., :-1] & shared[..., 1:]
+        in_window = np.cumsum(shared.any(axis=1), axis=1)
+        in_window[:, self._window :] -= in_window[:, : -self._window].copy()
+        return bands[in_window.max(axis=1) >= self._needed_short[bands[:, 0]]]
+
+    def _align(self, symbols: np.ndarray, bands: np.ndarray) -> Iterator[np.ndarray]:
+        """The matches within some bands, as rows of passage, edits, start, end, and offset and length in the passage.
+
+        For one more edit at a time, each cell holds where the longest alignment that ends in it began.
+        """
+        passage, lowest = bands.T
+        equal = np.pad(self._equal(symbols, bands), [(0, 0), (0, 0), (1, 1)])
+        after_equal, ends_run = equal[..., :-1], equal[..., :-1] & ~equal[..., 1:]
+        shape, bits = after_equal.shape, self._width.bit_length()
+        run_start = np.maximum.accumulate(np.arange(after_equal.size) * ~after_equal.ravel()).reshape(shape)
+        positions = np.arange(shape[2], dtype=np.int32)
+        lengths = self.lengths[passage, None, None].astype(np.int32)
+        least, inside = np.minimum(lengths, self._least), positions <= lengths
+        reached = np.broadcast_to(positions << bits | np.arange(self._width, dtype=np.int32)[:, None], shape)
+        for edits in range(int(self.budgets[passage].max()) + 1):
+            began = reached.take(run_start)
+            length = positions - (began >> bits)
+            good = inside & (length >= np.maximum(least, int(np.searchsorted(self._budget_by_size, edits))))
+            # A match need only end in an edit if it would be too short without it.
+            cell = np.unravel_index(np.flatnonzero(good & (ends_run | (length == least))), shape)
+            band, diagonal, position = cell
+            offset, first_diagonal = np.divmod(began[cell], 1 << bits)
+            start, end = lowest[band] + first_diagonal + offset, lowest[band] + diagonal + position
+            yield np.stack([passage[band], np.full(len(band), edits), start, end, offset, length[cell]])
+            reached = began.copy()
+            np.minimum(reached[..., 1:], began[..., :-1], out=reached[..., 1:])
+            np.minimum(reached[:, :-1, 1:], began[:, 1:, :-1], out=reached[:, :-1, 1:])
+            np.minimum(reached[:, 1:], began[:, :-1], out=reached[:, 1:])
+
+    def _clear_of_cuts(self, matches: np.ndarray) -> np.ndarray:
+        """The matches that are not left to a neighbouring part. None is close to both ends of an overlap."""
+        _, passage, *_, offset, length = matches
+        head, tail = self._cuts[passage].T * (self._least + self._least // 2)
+        return matches[:, (offset + length > head) & (offset <= self.lengths[passage] - tail)]
 
     def search(self, texts: list[str]) -> Iterator[tuple[np.ndarray, ...]]:
         """Matches, some more than once, as arrays of text, passage, edits, start and end. Texts hold no line feeds."""
         # No alignment can afford to bridge this gap, and the margins keep every band within the array.
-        gap, margin = "\n" * (self._slack + 1), "\n" * (self._longest + 4 * self._half_band)
+        gap, margin = "\n" * (2 * self._slack + 1), "\n" * (self._longest + self._width)
         symbols = code_points(margin + gap.join(texts) + margin)
         sizes = np.array([len(text) for text in texts])
         starts = len(margin) + np.cumsum(sizes + len(gap)) - sizes - len(gap)
-        for passage, diagonal in self._bands(symbols):
-            edits, start, end = self._align(symbols, passage, diagonal)
-            good = edits <= self.budgets[passage]
-            text = np.searchsorted(starts, end[good] - self.lengths[passage[good]] // 2, "right") - 1
-            start, end = (np.clip(edge[good] - starts[text], 0, sizes[text]) for edge in (start, end))
-            yield text, passage[good], edits[good], start, end
+        cells, found = self._longest * self._width, []
+        for bands in self._bands(symbols):
+            passed = [self._promising(symbols, some) for some in _in_parts(bands, _CELLS_TO_FILTER // cells + 1)]
+            for some in _in_parts(np.concatenate([bands[:0], *passed]), _CELLS_TO_ALIGN // cells + 1):
+                passage, edits, start, end, *stretch = np.hstack(list(self._align(symbols, some)))
+                text = np.searchsorted(starts, (start + end) // 2, "right") - 1
+                found.append(_best(np.stack([text, passage, edits, start, end, *stretch]), np.logical_or))
+        if found:
+            text, passage, edits, start, end, *_ = self._clear_of_cuts(_best(np.hstack(found), np.logical_and))
+            start, end = (np.clip(edge - starts[text], 0, sizes[text]) for edge in (start, end))
+            yield text, passage, edits.astype(np.int32), start, end

@@ -17,6 +17,20 @@ def fewest_edits(passage, text):
     return row.min()
 
 
+def closest_quote(item, text, least):
+    """The fewest edits of any stretch of at least so many characters that has no more than a tenth of them."""
+    wanted, symbols = (np.array([ord(char) for char in chars]) for chars in (item, text))
+    columns, rows = np.arange(len(text) + 1), np.zeros((len(item) - least + 1, len(text) + 1), int)
+    for length in range(1, len(item) + 1):
+        rows = rows[: len(item) - length + 1]
+        differs = symbols != wanted[length - 1 :][: len(rows), None]
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, 1:] + 1, rows[:, :-1] + differs)])
+        rows = np.minimum.accumulate(rows - columns, axis=1) + columns
+        if length >= least and rows.min() <= length // 10:
+            return rows.min()
+    return None
+
+
 def garbled(rng, text, edits):
     kinds = rng.choice([["", "#", "##"], [""], ["##"]])
     places = rng.choice([rng.sample(range(len(text)), edits), range(7, len(text), 8)[:edits]])
@@ -44,6 +58,32 @@ def test_the_filter_loses_nothing_within_the_budget(rng, monkeypatch, hits_at_on
     assert found == {pair: edits for pair, edits in distances.items() if edits <= index.budgets[pair[1]]}
 
 
+def test_edited_parts_of_an_item_are_found_as_by_full_alignment(spark, rng):
+    item, texts = prose(rng, 130)[:560].replace(" ", "-"), []
+    for length in (72, 80, 81, 99, 120, 159, 200) * 12:
+        start = rng.randrange(len(item) - length + 1)
+        quote = garbled(rng, item[start : start + length], length // 10 + rng.choice([-3, 0, 0, 1, 4]))
+        texts.append(prose(rng, rng.choice([0, 3])) + quote + prose(rng, rng.choice([0, 3])))
+    report = sorted(contamination_report(documents(spark, texts), table(spark, "benchmark", [(1, item)])).collect())
+    assert {row.contaminated for row in report} == {True, False}
+    assert [row.fewest_edits for row in report] == [closest_quote(item, text, 80) for text in texts]
+
+
+@pytest.mark.parametrize(("length", "rule"), [(80, QuoteRule()), (150, QuoteRule()), (120, QuoteRule(120))])
+def test_a_quote_is_found_at_every_offset_of_an_item(spark, rng, length, rule):
+    item = prose(rng, 130).replace(" ", "-")
+    texts = [f"so [{item[start : start + length]}] it goes" for start in range(len(item) - length + 1)]
+    report = contamination_report(documents(spark, texts), table(spark, "benchmark", [(1, item)]), rule)
+    assert [row[1:] for row in report.collect()] == [(True, [1], 0, [(4, 4 + length, 1)])] * len(texts)
+
+
+def test_a_longer_quote_may_have_all_its_edits_in_the_middle(spark, rng):
+    item = prose(rng, 70).replace(" ", "-")
+    texts = [item[30:84] + "#" * edits + item[84 + edits : 150] for edits in (12, 13)]
+    kept = drop_contaminated(documents(spark, texts), table(spark, "benchmark", [(1, item)]))
+    assert [row.text for row in kept.collect()] == texts[1:]
+
+
 def test_quotes_are_found_in_any_case_in_part_and_at_the_end(spark, corpus_dir, rng):
     item, other = prose(rng, 70), prose(rng, 14)
     benchmark = [(1, item), (2, other), (2, other), (3, None), (4, "one")]
@@ -65,7 +105,9 @@ def test_quotes_are_located_in_the_text_as_it_was_given(spark, rng):
     texts = [other, f"{lead}{spread_out}{lead}{other}\n", f"{item[:120]} {prose(rng, 40)} {item[-120:]}", lead, None]
     report = contamination_report(documents(spark, texts), table(spark, "benchmark", [(1, item), (2, other)]))
     quoted = [[(n, texts[row.doc_id][start:end]) for start, end, n in row.quotes] for row in sorted(report.collect())]
-    assert quoted == [[(2, other)], [(1, spread_out), (2, other)], [(1, item[:120]), (1, item[-120:])], [], []]
+    # The filler happens to end as the item does before its last 120 characters, so that quote has 123.
+    assert texts[2].endswith(item[-123:]) and not texts[2].endswith(item[-124:])
+    assert quoted == [[(2, other)], [(1, spread_out), (2, other)], [(1, item[:120]), (1, item[-123:])], [], []]
 
 
 @pytest.mark.parametrize("items", [0, 3])
