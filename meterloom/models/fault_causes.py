@@ -8,13 +8,13 @@ from datetime import date
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions import hour_sets
-from meterloom.functions.clock import day_of, days_spanned, hour_start, hours, hours_between, wall_time
+from meterloom.functions.clock import day_of, hour_start, hours, hours_between, wall_time
 from meterloom.functions.numbers import or_zero
-from meterloom.operators.joins import join_lookup
+from meterloom.operators.joins import join_lookup, stacked
 from meterloom.operators.lineage import checkpoint
 from meterloom.plans.areas import node_areas
 from meterloom.plans.operations import area_availability, service_days
@@ -24,9 +24,6 @@ from meterloom.sources.feed import placed_rows
 _SPANS_AFTER_START = {"onset": (1, 3), "next_day": (18, 30)}
 _UNKNOWN = -1.0
 
-# A fault's first month shows its cause. An end far beyond that is more likely a slip of the pen.
-_TRACED_HOURS = 31 * 24
-
 
 def _hour_states() -> dict[str, Column]:
     return {
@@ -39,7 +36,10 @@ def _hour_states() -> dict[str, Column]:
 
 
 def _node_traces(tickets: DataFrame, readings: DataFrame) -> DataFrame:
-    """Per ticket and span, the share of the node's hours that are in each state."""
+    """Per ticket and span, the share of the node's hours that are in each state.
+
+    A span's hours are the difference of the node's running totals at its two ends, so its length costs nothing.
+    """
     states = _hour_states()
     node_days = (
         placed_rows(readings)
@@ -48,19 +48,34 @@ def _node_traces(tickets: DataFrame, readings: DataFrame) -> DataFrame:
     )
     start = F.col("started_at")
     spans = {name: (start + hours(first), start + hours(last)) for name, (first, last) in _SPANS_AFTER_START.items()}
-    spans["during"] = (start, F.least(F.coalesce("ended_at", start + hours(6)), start + hours(_TRACED_HOURS)))
+    spans["during"] = (start, F.coalesce("ended_at", start + hours(6)))
     rows = (F.struct(F.lit(name).alias("span"), a.alias("start"), b.alias("end")) for name, (a, b) in spans.items())
-    span_days = (
-        tickets.select("ticket_id", "node", F.inline(F.array(*rows)))
-        .withColumn("day", F.explode(days_spanned("start", "end")))
-        .withColumn("covered", hour_sets.hours_spanned("day", "start", "end"))
+    both_ends = (
+        F.struct(F.lit(sign).alias("sign"), day_of(end).alias("day"), hour.alias("hour"))
+        for sign, end, hour in ((-1, "start", F.hour("start")), (1, "end", F.hour("end") + 1))
     )
-
-    def hours_in(span: str, hour_set: str) -> Column:
-        return F.expr(f"sum(bit_count(covered & coalesce({hour_set}, 0))) FILTER (WHERE span = '{span}')")
-
-    shares = F.array(*(hours_in(span, state) / hours_in(span, "covered") for span in spans for state in states))
-    return span_days.join(node_days, ["node", "day"], "left").groupBy("ticket_id").agg(shares.alias("node_trace"))
+    ends = tickets.select("ticket_id", "node", F.inline(F.array(*rows)))
+    ends = ends.select("ticket_id", "node", "span", F.inline(F.array(*both_ends)))
+    is_end = F.col("sign").isNotNull()
+    so_far = Window.partitionBy("node").orderBy("day", is_end).rowsBetween(Window.unboundedPreceding, 0)
+    day_has_readings = F.max(F.when(~is_end, F.col("day"))).over(so_far) == F.col("day")
+
+    def hours_before(state: str) -> Column:
+        rest_of_day = F.call_function("shiftright", F.last(state, ignorenulls=True).over(so_far), F.col("hour"))
+        total = or_zero(F.sum(F.bit_count(state)).over(so_far))
+        return total - or_zero(F.when(day_has_readings, F.bit_count(rest_of_day)))
+
+    def hours_in(span: str, total: str) -> Column:
+        return F.sum(F.when(F.col("span") == span, F.col("sign") * F.col(total)))
+
+    totals = (
+        stacked(ends, node_days)
+        .withColumns({state: hours_before(state) for state in states})
+        .where(is_end)
+        .withColumn("elapsed", F.unix_date("day").cast("bigint") * 24 + F.col("hour"))
+    )
+    shares = F.array(*(hours_in(span, state) / hours_in(span, "elapsed") for span in spans for state in states))
+    return totals.groupBy("ticket_id").agg(shares.alias("node_trace"))
 
 
 def _area_traces(tickets: DataFrame, readings: DataFrame, buses: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ import pytest
 
 from meterloom.jobs import learning
 from meterloom.jobs.shared_sql import FEED, NODE_AREAS
+from meterloom.models.fault_causes import ticket_features
 from meterloom.session import together
+from meterloom.sources.tables import read_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.rough_grid import rough_grid
 from tests.tables import at, hourly_readings, rows_of, stored_rows, summary, write_tables
@@ -132,6 +134,18 @@ def test_fault_causes_beat_the_commonest_cause(spark, sample_dir, out_dir):
     assert summary(out_dir, "fault_cause_classifier") == {"tickets": len(labelled), "accuracy": pytest.approx(accuracy)}
 
 
+def test_a_long_fault_is_traced_to_its_end(spark, tables):
+    readings = hourly_readings(n=[0.0] * 40 * 24 + [1.0] * 20 * 24)
+    spans = [(5, 50 * 24 + 7), (-100, 70 * 24), (23, 24), (61 * 24, 99 * 24), (0, 7_000 * 365 * 24)]
+    tickets = [(n, "n", at(first + 0.5), at(last + 0.5)) for n, (first, last) in enumerate(spans)]
+    inputs = read_tables(spark, tables(fault_tickets=tickets, readings=readings), "fault_tickets", "readings", "buses")
+    for (first, last), row in zip(spans, ticket_features(*inputs).orderBy("ticket_id").collect(), strict=True):
+        reported = [hour for hour in range(60 * 24) if first <= hour <= last]
+        zero = sum(hour < 40 * 24 for hour in reported)
+        hours_during = row.features.toArray()[10:15] * (last - first + 1)
+        assert hours_during == pytest.approx([len(reported), zero, 0, 0, len(reported) - zero])
+
+
 def test_every_other_ticket_gets_a_cause_from_neither_its_note_nor_its_label(with_and_without_tampering, rough_dir):
     honest, tampered = with_and_without_tampering(learning.fault_cause_classifier, "fault_tickets", with_other_answer)
     assert_same_rows(honest.drop("cause").toArrow(), tampered.drop("cause").toArrow())
