@@ -1,10 +1,10 @@
 """Series that are put together from several sources, such that no order or repetition of loads changes them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions import hour_sets
-from meterloom.functions.clock import days_spanned, hour_start, hours, midnight
+from meterloom.functions.clock import day_of, days_spanned, hour_start, hours, midnight
 from meterloom.functions.numbers import finite, or_zero
 from meterloom.operators.joins import stacked
 from meterloom.plans.consumption import date_range
@@ -83,10 +83,24 @@ def weather_offers(weather_history: DataFrame, forecast_entries: DataFrame) -> D
 
 
 def empty_hours(series: DataFrame) -> DataFrame:
-    """A 'missing' row for every hour from each area's first time to its last."""
-    spans = series.groupBy("area").agg(F.min("time_utc").alias("first"), F.max("time_utc").alias("last"))
-    days = spans.withColumn("day", F.explode(days_spanned("first", "last")))
-    each_hour = days.withColumn("hour", F.explode(hour_sets.members(hour_sets.hours_spanned("day", "first", "last"))))
-    return each_hour.select(
-        "area", (midnight("day") + hours("hour")).alias("time_utc"), F.lit("missing").alias("origin")
+    """A 'missing' row for every hour that has no row, from each area's first time to its last."""
+    filled_days = series.groupBy("area", day_of("time_utc").alias("filled_day")).agg(
+        F.min("time_utc").alias("first"),
+        F.max("time_utc").alias("last"),
+        hour_sets.collect_hours("time_utc").alias("filled"),
+    )
+    # Each day with rows answers for the hours up to the first row of the next such day.
+    resumed = F.lead("first").over(Window.partitionBy("area").orderBy("filled_day"))
+    spans = filled_days.withColumn("last", F.coalesce(resumed - hours(1), "last"))
+    filled = F.when(F.col("day") == F.col("filled_day"), F.col("filled"))
+    empty = hour_sets.without(hour_sets.hours_spanned("day", "first", "last"), filled)
+    # Spark would merge the few bytes of these days into one task, blind to the hours they become. A count forbids that.
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        spans.withColumn("day", F.explode(days_spanned("first", "last")))
+        .select("area", "day", empty.alias("empty"))
+        .where(F.col("empty") != 0)
+        .repartition(tasks, "area", "day")
+        .withColumn("hour", F.explode(hour_sets.members("empty")))
+        .select("area", (midnight("day") + hours("hour")).alias("time_utc"), F.lit("missing").alias("origin"))
     )

@@ -3,9 +3,12 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterloom.jobs import cleaning, history, landing
+from meterloom.plans.backfill import empty_hours
 from meterloom.sources.standing import StandingTable
+from meterloom.sources.tables import read_table
 from tests.faults import Stop, stopping_at
 from tests.tables import (
     archive_tables,
@@ -62,6 +65,27 @@ def test_observations_replace_forecasts_and_older_forecasts_replace_nothing(spar
     assert summary(out_dir, "weather_backfill") == {"bad_payloads": 1}
 
 
+def test_the_empty_hours_of_the_weather_series_are_shared_among_tasks(spark, tables):
+    data_dir = tables(weather_history=[(area, at(hour), 1.0) for area in (1, 2) for hour in (0, 10_001)])
+    empty = empty_hours(read_table(spark, data_dir, "weather_history"))
+    per_task = [count for _, count in empty.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 20_000 / 4
+    assert sum(per_task) == 20_000
+
+
+def test_the_weather_series_is_unbroken_across_days_months_and_loads(spark, tmp_path, out_dir):
+    loads = [{1: [5, 7, 23, 24, 100], 2: [47]}, {1: [-800, 6], 2: [48, 1500], 3: [0]}]
+    for number, load in enumerate(loads):
+        rows = [(area, at(hour), 1.0) for area, hours in load.items() for hour in hours]
+        series = history.weather_backfill(spark, write_tables(tmp_path / str(number), weather_history=rows), out_dir)
+    observed = {area: [hour for load in loads for hour in load.get(area, [])] for area in (1, 2, 3)}
+    assert rows_of(series, "area", "time_utc", "origin") == [
+        (area, at(hour), "observed" if hour in hours else "missing")
+        for area, hours in observed.items()
+        for hour in range(min(hours), max(hours) + 1)
+    ]
+
+
 def test_a_refetched_file_is_replaced_whole_even_after_a_crash(spark, tmp_path, out_dir):
     files = {"page.txt": ["<html>"], "long.txt": meter_file("long", [1, -2, 3]), "kept.csv": ["a"], "gone.csv": ["b"]}
     again = {"page.txt": ["h", "p;01.01.2024;1"], "long.txt": ["h"], "gone.csv": []}
