@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from meterloom.operators.clipping import clip_repeatedly
 from meterloom.operators.interpolation import fill_hours, interpolate_marked
+from meterloom.operators.joins import size_in_bytes
 from meterloom.operators.lineage import checkpoint, stage
 from meterloom.operators.spikes import is_spike, with_bands_in_place
 from meterloom.plans import adjustments, gaps, submission, validation
 from meterloom.rules import SHORT_GAP_HOURS, SPIKE_SIGMAS
-from meterloom.session import together
+from meterloom.session import together, with_settings
 from meterloom.sources.feed import current_readings, current_values, newest_readings, node_loads
 from meterloom.sources.store import Store
 from meterloom.sources.tables import read_table, read_tables
 
+# Readings take many times as much room in memory as on disk, so a task of the submission gets only this much.
+_BYTES_PER_TASK = 8 << 20
+
+# A task writes up to this many months side by side. Only beyond them does it sort its records by month.
+_OPEN_MONTHS = 120
+
 
 def node_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense each node's feed to one row per day, so that long series can be charted with their extremes."""
@@ -104,21 +111,33 @@ def regulatory_export(
     return export
 
 
+def _submission_session(spark: SparkSession, data_dir: str) -> SparkSession:
+    """A session in which a larger feed makes more tasks and not larger ones, so that they need not spill."""
+    tasks = size_in_bytes(read_table(spark, data_dir, "readings")) // _BYTES_PER_TASK
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_BYTES_PER_TASK),
+        "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_MONTHS),
+    }
+    return with_settings(spark, settings)
+
+
 def regulator_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliver one validated, documented value per metering point and UTC hour to the regulator.
 
     The delivery is semicolon text with decimal commas in one folder per month, with control totals
     and a list of the nodes that could not be reported. Returns the same series, typed.
     """
-    store = Store(spark, out_dir)
-    readings, node_registry, buses = read_tables(spark, data_dir, "readings", "node_registry", "buses")
+    session = _submission_session(spark, data_dir)
+    store = Store(session, out_dir)
+    readings, node_registry, buses = read_tables(session, data_dir, "readings", "node_registry", "buses")
     points = stage(submission.metering_points(node_registry, buses))
     series = store.write("submission/series", submission.settlement_series(readings, points))
     withheld = submission.withheld_nodes(readings, node_registry, buses)
     together(
-        spark,
+        session,
         lambda: store.write("submission/records", submission.delivery_records(series), "csv", "year_month", sep=";"),
         lambda: store.write("submission/control_totals", submission.control_totals(series), "csv", sep=";"),
         lambda: store.write("submission/withheld_nodes", withheld, "csv", sep=";"),
     )
-    return series
+    return Store(spark, store.root.path).read("submission/series", series.schema)

@@ -23,14 +23,18 @@ def stacked(*tables: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """For a stored table the size of its files, and for a computed one Spark's cautious estimate."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Whether a table's size is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    For a stored table that is the size of its files, and for a computed one Spark's cautious estimate.
     PySpark has no public call for either figure.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return size_in_bytes(rows) <= limit
 
 
 def join_lookup(

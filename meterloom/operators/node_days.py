@@ -31,6 +31,17 @@ def by_node_day(series: DataFrame) -> DataFrame:
     return series.repartition(*NODE_DAY).select(*NODE_DAY, F.inline(F.array(F.struct(*others))))
 
 
+def by_node(series: DataFrame) -> DataFrame:
+    """Bring together the days of each node, for a series with few rows a day. The result has no ``day``.
+
+    A day travels sorted, as one row with an array per column, which compresses far better than its single rows.
+    """
+    others = [name for name in series.columns if name not in NODE_DAY]
+    days = series.groupBy(*NODE_DAY).agg(F.sort_array(F.collect_list(F.struct(*others))).alias("rows"))
+    packed = days.select("node", *(F.col("rows")[name].alias(name) for name in others))
+    return packed.repartition("node").select("node", F.inline(F.arrays_zip(*others)))
+
+
 def join_days(series: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
     """Join a table with a row or two per node and day. Only that table moves, and nothing is broadcast."""
     return series.join(days.hint("merge"), NODE_DAY, how)

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import hourly, local_to_utc, midnight, minute_label, utc_to_local, year_month
 from meterloom.functions.numbers import is_true, total
 from meterloom.operators.interpolation import fill_hours
+from meterloom.operators.joins import sieve
+from meterloom.operators.node_days import NODE_DAY, by_node
 from meterloom.plans.anomalies import limit_kwh
 from meterloom.plans.areas import node_areas
 from meterloom.plans.validation import flagged_readings
@@ -41,12 +43,13 @@ def withheld_nodes(readings: DataFrame, node_registry: DataFrame, buses: DataFra
 
 def _utc_hours(readings: DataFrame) -> DataFrame:
     """Each node's energy in both directions per UTC hour, and the doubts about it."""
-    flagged = flagged_readings(current_readings(readings)).withColumn("ts_utc", local_to_utc("ts"))
+    current = current_readings(readings, without=["received_at", "reading_id"])
+    flagged = flagged_readings(current).withColumn("ts_utc", local_to_utc("ts"))
     # A time that the spring clock change skips would fall on the same UTC hour as the next, and double it.
     is_real, kwh = utc_to_local("ts_utc") == F.col("ts"), F.col("kwh")
     doubts = {name: F.col("flag") == name for name in ("negative", "no_value", "zero_run")}
     doubts["spike"] = F.col("is_spike")
-    return flagged.groupBy("node", hourly("ts_utc").alias("hour_start")).agg(
+    within_days = flagged.groupBy(*NODE_DAY, hourly("ts_utc").alias("hour_start")).agg(
         F.sum(F.when(is_real, kwh)).alias("kwh"),
         total(kwh, is_real & (kwh > 0)).alias("drawn_kwh"),
         total(-kwh, is_real & (kwh < 0)).alias("fed_in_kwh"),
@@ -54,6 +57,11 @@ def _utc_hours(readings: DataFrame) -> DataFrame:
         F.bool_or(~is_real).alias("has_skipped_time"),
         *(F.bool_or(is_real & doubt).alias(name) for name, doubt in doubts.items()),
     )
+    # Under the zone's historical offsets, a UTC hour can reach into two local days.
+    merges = dict.fromkeys(("kwh", *_DIRECTIONS), F.sum) | {"largest_kwh": F.max}
+    merges |= dict.fromkeys(("has_skipped_time", *doubts), F.bool_or)
+    utc_hours = by_node(within_days).groupBy("node", "hour_start")
+    return utc_hours.agg(*(merge(name).alias(name) for name, merge in merges.items()))
 
 
 def settlement_series(readings: DataFrame, points: DataFrame) -> DataFrame:
@@ -77,7 +85,7 @@ def settlement_series(readings: DataFrame, points: DataFrame) -> DataFrame:
         .when(F.col("zero_run"), "zero_run")
     )
     # With one row per hour no node is large, so the joins and the filling share one partitioning by node.
-    delivered = _utc_hours(readings).join(points, "node")
+    delivered = _utc_hours(sieve(readings, points, "node")).join(points, "node")
     delivered = delivered.withColumns(
         {"kwh": F.when(refusal.isNull(), F.col("kwh")), "remark": F.coalesce(refusal, note)}
     )

@@ -39,10 +39,13 @@ def flagged_readings(current: DataFrame) -> DataFrame:
     All others are 'valid'. Every step reads the partitions that the readings are in, and only zeros move again.
     """
     days = current.groupBy(*NODE_DAY).agg(*zero_day_aggregates())
-    zero_day_rows = join_days(current, days.where("has_zero"), "left_semi")
-    runs = runs_across_days(zero_day_rows, days.where("NOT has_zero"), "reading_id", MAX_NORMAL_ZEROS)
+    # Spark would move a semi join below the shared shuffle, and so repeat that shuffle.
+    zero_day_rows = join_days(current, days.where("has_zero").select(*NODE_DAY))
+    # A node has one current reading per time, so there is never a tie to break.
+    zero_day_rows = zero_day_rows.withColumn("tie", F.lit(0).cast("bigint"))
+    runs = runs_across_days(zero_day_rows, days.where("NOT has_zero"), "tie", MAX_NORMAL_ZEROS)
     spans = runs.selectExpr("node", "first_ts AS start", "last_ts AS end", "true AS in_run")
-    tested = with_bands_in_place(current).select(*NODE_DAY, "ts", "reading_id", "kwh", is_spike().alias("is_spike"))
+    tested = with_bands_in_place(current).select(*current.columns, is_spike().alias("is_spike"))
     flag = (
         F.when(F.col("kwh").isNull(), "no_value")
         .when(F.col("kwh") < 0, "negative")
@@ -51,12 +54,12 @@ def flagged_readings(current: DataFrame) -> DataFrame:
         .otherwise("valid")
     )
     rows = stacked(tested.where(~is_zero()), attach_latest(tested.where(is_zero()), spans, "in_run"))
-    return rows.select("node", "ts", "reading_id", "kwh", "is_spike", flag.alias("flag"))
+    return rows.select(*current.columns, "is_spike", flag.alias("flag"))
 
 
 def flagged_series(readings: DataFrame) -> DataFrame:
     """The flagged readings, unaltered, and a row flagged 'missing' for every expected hour without one."""
-    current = current_readings(readings)
+    current = current_readings(readings, without=["received_at"])
     gaps = missing_times(current).selectExpr("node", "missing_ts AS ts", "'missing' AS flag")
     return stacked(flagged_readings(current), gaps).select(
         "node", "ts", year_month("ts").alias("year_month"), "reading_id", "kwh", "flag"

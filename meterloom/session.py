@@ -3,10 +3,12 @@
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -30,6 +32,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some other SQL settings. Whatever else runs on the original does not see them."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Spark refuses the settings that belong to the whole application.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's or package's code along with each task that uses it, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,5 +1,7 @@
 """The three views of the live meter feed: its rows, its messages and its current readings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +41,12 @@ def newest_readings(readings: DataFrame) -> DataFrame:
     return newest_per_time(with_day(placed_rows(readings)))
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
-    """The newest message for each node and time, even if it has no value, partitioned by node and ``day``."""
-    return by_node_day(newest_readings(readings))
+def current_readings(readings: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """The newest message for each node and time, even if it has no value, partitioned by node and ``day``.
+
+    Spark prunes no column from that shuffle, so name those that are not needed in ``without``.
+    """
+    return by_node_day(newest_readings(readings).drop(*without))
 
 
 def current_values(readings: DataFrame) -> DataFrame:

@@ -41,6 +41,12 @@ def _scan_counters(plan: dict, table: str) -> set[int]:
     return own.union(*(_scan_counters(child, table) for child in plan["children"]))
 
 
+def final_plans(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[str]:
+    """Run an action and return the plan of each of its queries as executed."""
+    events = (event for event in _logged_events(spark, folder, action) if "physicalPlanDescription" in event)
+    return list({event["executionId"]: event["physicalPlanDescription"] for event in events}.values())
+
+
 def measure(spark: SparkSession, folder: Path, action: Callable[[], object], table: str | None = None) -> Traffic:
     """Run an action and return its traffic. With ``table``, only the rows read from that input table count."""
     events = _logged_events(spark, folder, action)

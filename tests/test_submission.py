@@ -17,6 +17,7 @@ READINGS = {
     "solar": {at(hour): -500.0 if hour == 8 else 1.0 for hour in range(1, 17)},
     "both_ways": {at(1): 3.0, at(1.5): -3.0},
     "new": {at(-2): 1.0, at(0): 3.0},
+    "wrong_century": {datetime(1890, 1, 1, 23, 58): 1.0, datetime(1890, 1, 2, 0, 10): 2.0},
 }
 REGISTERED = {"limited": {"max_kwh": 5.0}, "new": {"commissioned_on": date(2024, 1, 1)}}
 
@@ -71,3 +72,13 @@ def test_readings_before_commissioning_are_marked_as_a_trial(delivered):
     assert [hour[3:] for hour in delivered["new"]] == [
         ("measured", "trial"), ("estimated", "deployment_gap"), ("measured", None)
     ]
+
+
+def test_a_utc_hour_that_reaches_into_two_local_days_is_delivered_once(delivered):
+    assert delivered["wrong_century"] == [(datetime(1890, 1, 1, 23), 3, 0, "measured", None)]
+
+
+def test_the_submission_leaves_the_caller_s_session_as_it_was(spark, empty_dir):
+    settings = spark.conf.getAll
+    assert cleaning.regulator_submission(spark, empty_dir).sparkSession is spark
+    assert spark.conf.getAll == settings

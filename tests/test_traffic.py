@@ -6,7 +6,7 @@ import pytest
 
 from meterloom.jobs import archive, cleaning, grid, integration, live, quality, scan
 from meterloom.sources.tables import read_table
-from tests.event_log import measure
+from tests.event_log import final_plans, measure
 from tests.tables import at, feed_rows, land, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -55,6 +55,28 @@ def test_the_feed_is_not_moved_more_than_needed(spark, traffic, sample):
     assert traffic(grid.voltage_band_violations, sample).shuffled < 4 * events + 0.1 * feed
 
 
+@pytest.fixture
+def metered(tables):
+    """Ten metering points with 240 hourly readings each."""
+    nodes = [f"n{number}" for number in range(10)]
+    return tables(
+        readings=feed_rows((node, hour, float(hour % 100)) for node in nodes for hour in range(240)),
+        node_registry=[{"node": node} for node in nodes],
+        buses=[{"bus_i": node, "bus_area": 1} for node in nodes],
+    )
+
+
+@pytest.mark.parametrize("job", [cleaning.regulatory_export, cleaning.regulator_submission])
+def test_flagged_readings_move_singly_only_to_become_current(traffic, metered, job):
+    assert traffic(job, metered).shuffled < 2.5 * 2400
+
+
+def test_the_submission_writes_its_months_without_sorting_the_records(spark, metered, tmp_path):
+    plans = final_plans(spark, tmp_path, lambda: cleaning.regulator_submission(spark, metered))
+    [delivery] = [plan for plan in plans if "submission/records" in plan]
+    assert "Sort" not in delivery
+
+
 def test_a_gap_of_fifty_years_stays_one_row(traffic, tables):
     data_dir = tables(readings=feed_rows([("n", -438_000, 1.0), ("n", 0, 1.0)]))
     assert traffic(quality.gap_intervals, data_dir).shuffled < 20
