@@ -117,6 +117,8 @@ def _submission_session(spark: SparkSession, data_dir: str) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": str(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_BYTES_PER_TASK),
+        # A task that reads the feed sorts its rows only once, so it can take more.
+        "spark.sql.files.maxPartitionBytes": str(4 * _BYTES_PER_TASK),
         "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_MONTHS),
     }
     return with_settings(spark, settings)

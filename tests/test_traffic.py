@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from meterloom.jobs import archive, cleaning, grid, integration, live, quality, scan
+from meterloom.operators.joins import size_in_bytes
 from meterloom.sources.tables import read_table
 from tests.event_log import final_plans, measure
 from tests.tables import at, feed_rows, land, rows_of
@@ -77,6 +78,13 @@ def test_the_submission_writes_its_months_without_sorting_the_records(spark, met
     assert "Sort" not in delivery
 
 
+def test_a_larger_feed_gives_the_submission_more_tasks_and_not_larger_ones(spark, metered, monkeypatch):
+    monkeypatch.setattr(cleaning, "_BYTES_PER_TASK", size_in_bytes(read_table(spark, metered, "readings")) // 100)
+    feed = read_table(cleaning._submission_session(spark, metered), metered, "readings")
+    assert feed.rdd.getNumPartitions() >= 25
+    assert feed.repartition("node").rdd.getNumPartitions() >= 100
+
+
 def test_a_gap_of_fifty_years_stays_one_row(traffic, tables):
     data_dir = tables(readings=feed_rows([("n", -438_000, 1.0), ("n", 0, 1.0)]))
     assert traffic(quality.gap_intervals, data_dir).shuffled < 20
