meter_history_backfill: hold fewer rows in each task

Symptom: The back-fill spilled to disk while merging and writing the feed, and its tasks grew with the input.
Evidence: The merge hash-grouped rows that were already unique (7,892,249 in and out, 235 MB in one task at 0.10 GB); on a 0.43 GB copy it spilled 837 MB and the write's sort 170 MB.
Fix: Merge stored and loaded rows with a full join, and run the loads with scan splits and shuffle partitions sized from the data, so more input makes more tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1976 -> 1449 s, shuffle 6.83 -> 5.16 GB, spill 1.43 -> 0.00 GB, read 3.45 -> 3.61 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 1007 -> 134 MB; at 6 GB of input CPU 7529 -> 5206 s, shuffle 39.61 -> 32.28 GB, spill 11.05 -> 0.00 GB, read 25.32 -> 26.36 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 1409 -> 218 MB; with hot keys, at 1 GB of input CPU 1566 -> 822 s, shuffle 6.00 -> 4.55 GB, spill 0.98 -> 0.00 GB, read 3.28 -> 3.45 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 1040 -> 134 MB.

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.functions.clock import year_month
-from meterloom.operators.joins import stacked
+from meterloom.operators.joins import size_in_bytes, stacked
 from meterloom.plans import backfill
 from meterloom.rules import BadParameter
+from meterloom.session import with_bounded_tasks
 from meterloom.sources import forecasts, meter_files
 from meterloom.sources.feed import is_placed
 from meterloom.sources.standing import StandingTable
@@ -26,6 +27,18 @@ def _feed_load(store: Store, data_dir: str) -> DataFrame:
 
 
 _LOADS = {"archive": _archive_load, "feed": _feed_load}
+_INPUTS = {"archive": "file_lines", "feed": "readings"}
+
+
+def _history_table(store: Store) -> StandingTable:
+    return StandingTable(store, "meter_history", backfill.HISTORY_SCHEMA, "month", year_month("ts"))
+
+
+def _load_history(store: Store, data_dir: str, names: list[str]) -> None:
+    spark, table = store.spark, _history_table(store)
+    for name in names:
+        loaded = stacked(no_rows(spark, backfill.HISTORY_SCHEMA), _LOADS[name](store, data_dir))
+        table.merge(loaded, backfill.merge_history)
 
 
 def meter_history_backfill(
@@ -39,10 +52,10 @@ def meter_history_backfill(
     if source not in (None, *_LOADS):
         raise BadParameter(f"The source must be one of: {', '.join(_LOADS)}.")
     store = Store(spark, out_dir)
-    table = StandingTable(store, "meter_history", backfill.HISTORY_SCHEMA, "month", year_month("ts"))
-    for name in [source] if source else _LOADS:
-        loaded = stacked(no_rows(spark, backfill.HISTORY_SCHEMA), _LOADS[name](store, data_dir))
-        table.merge(loaded, backfill.merge_history)
+    table, names = _history_table(store), [source] if source else list(_LOADS)
+    inputs = [table.read(), *(read_table(spark, data_dir, _INPUTS[name]) for name in names)]
+    session = with_bounded_tasks(spark, sum(map(size_in_bytes, inputs)))
+    _load_history(Store(session, store.root.path), data_dir, names)
     history = backfill.resolved_history(table.read())
     sources = sorted(backfill.source_summary(history).collect())
     store.report("meter_history_backfill", sources=[row.asDict() for row in sources])

@@ -38,15 +38,18 @@ def feed_history(readings: DataFrame) -> DataFrame:
 
 
 def merge_history(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Take each source's columns from the load if it has a row of that source, and else from what is stored."""
-    both = stacked(stored.withColumn("is_new", F.lit(False)), loaded.withColumn("is_new", F.lit(True)))
-    return both.groupBy("ts", "node").agg(
-        *(
-            F.max_by(name, F.when(F.isnotnull(count), F.col("is_new"))).alias(name)
-            for kwh, count in (("archive_kwh", "archive_lines"), ("feed_kwh", "feed_rows"))
-            for name in (kwh, count)
-        )
-    )
+    """Take each source's columns from the load if it has a row of that source, and else from what is stored.
+
+    Each side has one row per node and time, and neither is ever null. So grouping the rows would fill every
+    task's memory before the shuffle without shrinking them, and the join has no hot key.
+    """
+    both = stored.alias("old").join(loaded.alias("new"), ["ts", "node"], "full")
+    merged = [
+        F.when(F.isnotnull(f"new.{count}"), F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+        for kwh, count in (("archive_kwh", "archive_lines"), ("feed_kwh", "feed_rows"))
+        for name in (kwh, count)
+    ]
+    return both.select("ts", "node", *merged)
 
 
 def resolved_history(stored: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Narrow rows take ten to twenty times their size in Parquet while a task sorts or groups them.
+_PARQUET_BYTES_PER_TASK = 8 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. The jobs give the same results on any other."""
@@ -44,6 +47,22 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return session
 
 
+def with_bounded_tasks(spark: SparkSession, parquet_bytes: int) -> SparkSession:
+    """A session for sorting or grouping tables of this size, in which more data makes more tasks, not larger ones.
+
+    A setting that already makes the tasks smaller is kept.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limits = {
+        "spark.sql.files.maxPartitionBytes": _PARQUET_BYTES_PER_TASK,
+        # The same rows are at least twice as large in a shuffle.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * _PARQUET_BYTES_PER_TASK,
+    }
+    sizes = {key: str(min(limit, as_bytes(spark.conf.get(key)))) for key, limit in limits.items()}
+    tasks = max(parquet_bytes // _PARQUET_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return with_settings(spark, sizes | {"spark.sql.shuffle.partitions": str(tasks)})
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's or package's code along with each task that uses it, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -47,6 +47,16 @@ def final_plans(spark: SparkSession, folder: Path, action: Callable[[], object])
     return list({event["executionId"]: event["physicalPlanDescription"] for event in events}.values())
 
 
+def most_rows_held(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """Run an action and return the most rows that went into any one task that sorts or groups."""
+    tasks = (event["Task Metrics"] for event in _logged_events(spark, folder, action) if "Task Metrics" in event)
+    return max(
+        task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
+        for task in tasks
+        if task["Peak Execution Memory"]
+    )
+
+
 def measure(spark: SparkSession, folder: Path, action: Callable[[], object], table: str | None = None) -> Traffic:
     """Run an action and return its traffic. With ``table``, only the rows read from that input table count."""
     events = _logged_events(spark, folder, action)

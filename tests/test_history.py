@@ -5,10 +5,13 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from meterloom import session
 from meterloom.jobs import cleaning, history, landing
+from meterloom.operators.joins import size_in_bytes
 from meterloom.plans.backfill import empty_hours
 from meterloom.sources.standing import StandingTable
 from meterloom.sources.tables import read_table
+from tests.event_log import final_plans, most_rows_held
 from tests.faults import Stop, stopping_at
 from tests.tables import (
     archive_tables,
@@ -43,6 +46,61 @@ def test_the_feed_overrules_the_archive_in_any_order_of_loading(spark, tables, o
     assert stored_rows(out_dir, "meter_history_rejects/readings", "reading_id") == [(4,)]
 
 
+def test_a_later_load_changes_only_what_its_source_says_of_its_own_times(spark, tmp_path, out_dir):
+    readings = feed_rows([("n", 0, 5.0), ("n", 1, 6.0), ("", 0, 7.0), (None, 0, 1.0)]) + [(9, "n", None, 1.0, at(0))]
+    files = {"n.txt": meter_file("n", [1, 2, 3, 4]), ".txt": meter_file("", [8])}
+    first = write_tables(tmp_path / "first", readings=readings * 2, **archive_tables(files))
+    later = write_tables(
+        tmp_path / "later",
+        readings=feed_rows([("n", 1, None), ("n", 800, 9.0), (None, 0, 1.0)]),
+        **archive_tables({"n.txt": meter_file("n", [None], at(2)) + ["n;01.01.2024;1"] * 2}),
+    )
+    for data_dir in first, later, later, write_tables(tmp_path / "empty"):
+        result = history.meter_history_backfill(spark, data_dir, out_dir)
+    assert result.sparkSession is spark
+    assert rows_of(result) == [
+        ("", at(0), 7, "feed", 1, 2),
+        ("n", at(0), 5, "feed", 2, 2),
+        ("n", at(1), None, "feed", 1, 1),
+        ("n", at(2), None, "archive", 1, 0),
+        ("n", at(3), 4, "archive", 1, 0),
+        ("n", at(800), 9, "feed", 0, 1),
+    ]
+
+
+def test_a_load_is_merged_into_the_history_without_grouping_its_rows_again(spark, tables, out_dir, tmp_path):
+    data_dir = tables(readings=feed_rows([("n", 0, 5.0)]), **archive_tables({"n.txt": meter_file("n", [1, 2])}))
+    history.meter_history_backfill(spark, data_dir, out_dir, "archive")
+    plans = final_plans(spark, tmp_path, lambda: history.meter_history_backfill(spark, data_dir, out_dir, "feed"))
+    [merge] = [plan for plan in plans if "REBALANCE" in plan]
+    assert "Aggregate" not in merge
+
+
+def test_a_larger_history_makes_more_tasks_not_larger_ones(spark, configure, data_dir, out_dir, tmp_path, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    rows = feed_rows((f"n{node}", hour, float(hour)) for hour in range(300) for node in range(20))
+    for first in range(0, len(rows), 300):
+        land(data_dir, "readings", rows[first : first + 300])
+    feed_bytes = size_in_bytes(read_table(spark, data_dir, "readings"))
+    monkeypatch.setattr(session, "_PARQUET_BYTES_PER_TASK", feed_bytes // 40)
+
+    def load_twice():
+        for _ in range(2):
+            history.meter_history_backfill(spark, data_dir, out_dir, "feed")
+
+    assert most_rows_held(spark, tmp_path, load_twice) < len(rows) / 4
+
+
+def test_bounding_the_tasks_keeps_smaller_sizes_and_leaves_the_session_alone(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    before = spark.conf.getAll
+    small, large = (session.with_bounded_tasks(spark, size).conf for size in (0, 1 << 33))
+    assert small.get("spark.sql.files.maxPartitionBytes") == str(1 << 20)
+    assert small.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert large.get("spark.sql.shuffle.partitions") == "1024"
+    assert spark.conf.getAll == before
+
+
 def test_observations_replace_forecasts_and_older_forecasts_replace_nothing(spark, tmp_path, out_dir):
     def forecast(degrees_by_time):
         return forecast_body(
