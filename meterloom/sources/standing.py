@@ -156,7 +156,8 @@ class BatchLog:
         """The stored rows, optionally only those of some periods or of earlier batches."""
         paths = [folder.path for folder in self._folder.glob(f"period={{{','.join(periods)}}}")]
         if not paths or before_batch == 0:
-            return no_rows(self._store.spark, self._schema)
+            # With this filter, Spark drops a join with these rows before it has computed the other side.
+            return no_rows(self._store.spark, self._schema).where(F.lit(False))
         reader = self._store.spark.read.schema(StructType([*self._schema, StructField("batch", LongType())]))
         rows = reader.option("basePath", self._folder.path).parquet(*paths)
         if before_batch is not None:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import day_label, day_of, hours, year_month
+from meterloom.functions.columns import ColumnOrName
 from meterloom.rules import LATE_HOURS
 from meterloom.session import together
 from meterloom.sources.feed import is_placed, placed_rows
@@ -16,6 +18,8 @@ from meterloom.sources.standing import BatchLog
 from meterloom.sources.store import Store
 from meterloom.sources.tables import SCHEMAS
 
+_EPOCH = date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class Days:
@@ -24,9 +28,19 @@ class Days:
     dates: frozenset[date]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Days:
-        """The days on which some rows have their ``ts``."""
-        return cls(frozenset(day for (day,) in rows.select(day_of("ts")).distinct().collect()))
+    def of(cls, rows: DataFrame, ts: ColumnOrName = "ts", write: Callable[[DataFrame], None] | None = None) -> Days:
+        """The days on which some rows have their time. Rows without one are left out.
+
+        A ``write`` that goes through all the rows anyway is called with them, and the days are noted as they pass.
+        """
+        dated, days = rows.withColumn("day_number", F.unix_date(day_of(ts))), F.collect_set("day_number").alias("days")
+        if write is None:
+            found = dated.agg(days).first()
+        else:
+            passing = Observation()
+            write(dated.observe(passing, days).drop("day_number"))
+            found = passing.get
+        return cls(frozenset(_EPOCH + timedelta(number) for number in found["days"]))
 
     def __bool__(self) -> bool:
         return bool(self.dates)
@@ -74,11 +88,11 @@ class Intake:
     def screen(self, batch: DataFrame, batch_id: int) -> Days:
         """Set aside a batch's unusable rows with their reason, and return the days of the others."""
         reason = F.when(~is_placed(), "no_node_or_time").when(is_late(), "late")
-        unusable = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
-        days, _ = together(
-            self._spark, lambda: Days.of(timely_rows(batch)), lambda: self._set_aside.append(batch_id, unusable)
-        )
-        return days
+
+        def set_aside(rows: DataFrame) -> None:
+            self._set_aside.append(batch_id, rows.withColumn("reason", reason).where(F.col("reason").isNotNull()))
+
+        return Days.of(batch, F.when(is_placed() & ~is_late(), F.col("ts")), write=set_aside)
 
     def admit(self, batch: DataFrame, batch_id: int) -> Days:
         """Like ``screen``, and add the timely rows to the log."""

@@ -1,5 +1,6 @@
 """The live jobs alert in time, and end with the same rows whatever the batches, their order and any crashes."""
 
+from datetime import datetime
 from functools import partial
 from random import Random
 
@@ -114,6 +115,22 @@ def test_a_timely_correction_changes_a_total_and_a_late_one_is_set_aside(spark,
     assert set(shared_dir.glob("scratch-*")) == scratch_before
 
 
+def test_deduplicating_copes_with_empty_unusable_and_repeated_batches(spark, data_dir, out_dir):
+    # The meter whose clock is centuries off is made up for the test.
+    long_ago = datetime(1582, 10, 10)
+    unusable = [(1, None, at(0), 1.0, at(0)), (2, "n", None, 1.0, at(0)), (3, "n", at(-99), 1.0, at(0))]
+    never_received = (4, "n", at(200), 1.0, None)
+    timely = [(5, "n", at(0), None, at(1)), (6, "", at(30), 2.0, at(29)), (7, "n", long_ago, 3.0, long_ago)]
+    for rows in [], [*unusable, *unusable, never_received]:
+        land(data_dir, "readings", rows)
+        assert rows_of(live.stream_deduplicate(spark, data_dir, out_dir)) == []
+    for _ in range(2):
+        land(data_dir, "readings", timely * 2)
+        assert rows_of(live.stream_deduplicate(spark, data_dir, out_dir), "reading_id") == [(5,), (6,), (7,)]
+    set_aside = stored_rows(out_dir, "stream_deduplicate/set_aside", "reading_id", "reason")
+    assert set_aside == sorted([(1, "no_node_or_time"), (2, "no_node_or_time"), (3, "late")] * 2)
+
+
 def test_a_huge_value_leaves_no_trace_in_a_total_once_it_is_corrected(spark, data_dir, out_dir):
     # The meter's error code, the largest 32-bit float, is made up for the test.
     land(data_dir, "readings", feed_rows([("a", 0, 3.4e38), ("b", 0, 2.5), ("c", 0, 0.25), ("a", 1, 1.0)]))

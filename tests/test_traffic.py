@@ -105,6 +105,15 @@ def test_a_batch_shuffles_what_it_brings_and_not_the_days_that_it_touches(spark,
     assert traffic(run, data_dir).shuffled < 15 * nodes
 
 
+def test_deduplicating_reads_a_batch_of_new_days_once_for_each_table_that_it_writes(traffic, data_dir, out_dir):
+    run = partial(live.stream_deduplicate, out_dir=out_dir)
+    rows = feed_rows((f"n{node}", hour, 1.0) for hour in range(48) for node in range(10))
+    for stored in 240, 480:
+        land(data_dir, "readings", rows[stored - 240 : stored])
+        # The stored rows are read as the result.
+        assert traffic(run, data_dir).read == 2 * 240 + stored
+
+
 def test_a_batch_continues_a_zero_run_without_reading_its_past(spark, traffic, tables, out_dir):
     hours, run = 30 * 24, partial(live.stream_zero_run_alerts, out_dir=out_dir)
     data_dir = tables(readings=feed_rows(("vacant", hour, 0.0) for hour in range(hours)))
