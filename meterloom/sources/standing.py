stream_outage_confirmation: read a batch once instead of four times

Symptom: Each micro-batch read both feeds from their files four times.
Evidence: Four stages each read all 8,462,245 rows; the dearest shuffled 68 MB into a 42 MB broadcast only to find signals that the same batch had brought.
Fix: One write logs the readings, notes the days and puts the new signals apart, and readings are fetched only for the days of the signals to judge. A batch is read again only if earlier signals may need revising.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1545 -> 644 s, shuffle 0.29 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 1.48 GB, longest task 52 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7310 -> 4080 s, shuffle 2.63 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 27.17 -> 13.08 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1298 -> 568 s, shuffle 0.28 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 1.48 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -163,3 +163,8 @@ class BatchLog:
         if before_batch is not None:
             rows = rows.where(F.col("batch") < before_batch)
         return rows.select(*self._schema.names)
+
+    def read_batch(self, period: str, batch_id: int) -> DataFrame:
+        """The rows that one batch has stored for one period."""
+        name = f"{self.name}/period={period}/batch={batch_id}"
+        return self._store.read(name, self._schema) if (self._store.root / name).exists() else self.read([])

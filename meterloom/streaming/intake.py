@@ -47,7 +47,7 @@ class Days:
 
     def with_neighbours(self, offset: int) -> Days:
         """These days, and each of them moved by a number of days."""
-        inner = self.dates - {date.min, date.max}
+        inner = self.dates - {date.max if offset > 0 else date.min}
         return Days(self.dates | {day + timedelta(offset) for day in inner})
 
     @property

@@ -1,5 +1,7 @@
 """Checking the control system's outage signals against what the meters report just after them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from meterloom.streaming.intake import Days, is_late
 
 CONFIRM_WITHIN_HOURS = 2
 
+# The write that logs a batch's readings by day puts its signals under this label, so that it is read once for both.
+_SIGNALS = "signals"
+
 
 def signals_and_readings(grid_states: DataFrame, readings: DataFrame) -> DataFrame:
     """The timely outage signals and meter readings as one stream, so that one checkpoint covers both feeds."""
@@ -62,19 +67,18 @@ class OutageVerdicts:
     def __init__(self, store: Store):
         self._spark = store.spark
         self._signals = BatchLog(store, "outage_signals", self.LOG_SCHEMA, day_label("ts"))
-        self._metered = BatchLog(store, "meter_signs_of_life", self.LOG_SCHEMA, day_label("ts"))
+        period = F.when(F.col("is_signal"), _SIGNALS).otherwise(day_label("ts"))
+        self._metered = BatchLog(store, "meter_signs_of_life", self.LOG_SCHEMA, period)
         self.table = StandingTable(store, "outage_verdicts", self.SCHEMA, "month", year_month("event_time"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        days, _, _ = together(
-            self._spark,
-            lambda: Days.of(batch),
-            lambda: self._signals.append(batch_id, batch.where("is_signal")),
-            lambda: self._metered.append(batch_id, batch.where(~F.col("is_signal"))),
-        )
+        days = Days.of(batch, write=partial(self._metered.append, batch_id))
         if not days:
             return
+        new = self._metered.read_batch(_SIGNALS, batch_id)
         # A reading just after midnight may answer a signal of the day before.
-        signal_days = days.with_neighbours(-1)
-        signals = stage(_near(self._signals.read(signal_days.labels), batch, -CONFIRM_WITHIN_HOURS).distinct())
-        self.table.upsert(verdicts(signals, self._metered.read(signal_days.with_neighbours(1).labels)), ["event_id"])
+        earlier = self._signals.read(days.with_neighbours(-1).labels, before_batch=batch_id)
+        due = new.union(_near(earlier, batch, -CONFIRM_WITHIN_HOURS)).distinct()
+        signals, _ = together(self._spark, lambda: stage(due), lambda: self._signals.append(batch_id, new))
+        metered = self._metered.read(Days.of(signals).with_neighbours(1).labels)
+        self.table.upsert(verdicts(signals, metered), ["event_id"])

@@ -131,6 +131,34 @@ def test_deduplicating_copes_with_empty_unusable_and_repeated_batches(spark, dat
     assert set_aside == sorted([(1, "no_node_or_time"), (2, "no_node_or_time"), (3, "late")] * 2)
 
 
+def test_verdicts_cope_with_empty_unusable_and_repeated_batches(spark, tables, out_dir):
+    data_dir = tables()
+
+    def verdicts_after(**deliveries):
+        for table, rows in deliveries.items():
+            land(data_dir, table, rows * 2)
+        return rows_of(live.stream_outage_confirmation(spark, data_dir, out_dir), "event_id", "readings", "verdict")
+
+    def signal(event_id, bus, time, energized=False):
+        return event_id, bus, time, 0.0, energized, time or at(0)
+
+    assert verdicts_after() == []
+    assert verdicts_after(readings=feed_rows([("n", 24, 0.0), ("", 24, None), (None, 24, 1.0)])) == []
+    unusable = [signal(7, None, at(23)), signal(8, "n", None), signal(9, "n", at(23), None)]
+    signals = [signal(1, "n", at(23)), signal(2, "n", at(24.5)), signal(3, "", at(23)), *unusable]
+    for _ in range(2):
+        assert verdicts_after(grid_states=signals) == [(1, 1, "confirmed"), (2, 0, "silent"), (3, 1, "confirmed")]
+    # The clock that was reset to the first day of the calendar is made up for the test.
+    reset, answered = at(23, datetime.min), at(24, datetime.min)
+    readings = [(50, "n", at(25), 2.0, at(26)), (51, "n", at(25), 2.0, at(99)), (52, "m", answered, 0.0, answered)]
+    assert verdicts_after(readings=readings, grid_states=[signal(4, "m", reset)]) == [
+        (1, 2, "contradicted"),
+        (2, 1, "contradicted"),
+        (3, 1, "confirmed"),
+        (4, 1, "confirmed"),
+    ]
+
+
 def test_a_huge_value_leaves_no_trace_in_a_total_once_it_is_corrected(spark, data_dir, out_dir):
     # The meter's error code, the largest 32-bit float, is made up for the test.
     land(data_dir, "readings", feed_rows([("a", 0, 3.4e38), ("b", 0, 2.5), ("c", 0, 0.25), ("a", 1, 1.0)]))

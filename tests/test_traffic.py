@@ -114,6 +114,28 @@ def test_deduplicating_reads_a_batch_of_new_days_once_for_each_table_that_it_wri
         assert traffic(run, data_dir).read == 2 * 240 + stored
 
 
+@pytest.fixture
+def signalled(tables):
+    """Four days of hourly readings from ten nodes, each with an outage signal on the last day."""
+    return tables(
+        readings=feed_rows((f"n{node}", hour, 1.0) for hour in range(96) for node in range(10)),
+        grid_states=[(node, f"n{node}", at(80), 0.0, False, at(80)) for node in range(10)],
+    )
+
+
+@pytest.mark.parametrize(("table", "rows"), [("readings", 960), ("grid_states", 10)])
+def test_confirming_new_signals_reads_each_feed_once(traffic, signalled, table, rows):
+    assert traffic(live.stream_outage_confirmation, signalled, table).read == rows
+
+
+def test_revising_a_verdict_reads_no_day_before_its_signal(spark, traffic, signalled, out_dir):
+    run = partial(live.stream_outage_confirmation, out_dir=out_dir)
+    run(spark, signalled)
+    land(signalled, "readings", [(10_000, "n0", at(80.5), 1.0, at(96))])
+    assert traffic(run, signalled).read < 2 * 240
+    assert rows_of(run(spark, signalled), "readings") == [(2,)] * 9 + [(3,)]
+
+
 def test_a_batch_continues_a_zero_run_without_reading_its_past(spark, traffic, tables, out_dir):
     hours, run = 30 * 24, partial(live.stream_zero_run_alerts, out_dir=out_dir)
     data_dir = tables(readings=feed_rows(("vacant", hour, 0.0) for hour in range(hours)))
